@@ -1,0 +1,80 @@
+"""The one step of a guarded balance that Spark has no function for, as it runs inside a task.
+
+Each function gets the Arrow batches of one sorted block. `carried` maps a block to the balance that
+its first account brings along from the block before. Memory use is that of a single batch.
+"""
+
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import asdict, dataclass
+
+import numpy as np
+import pyarrow as pa
+
+Batches = Iterable[pa.RecordBatch]
+
+_UNLIMITED = 2**63 - 1
+
+
+@dataclass
+class Trial:
+    """What one account's rows in one block did to an assumed `opening` balance.
+
+    Any opening at most `may_fall` lower or `may_rise` higher would have met the same refusals.
+    `trough` and `peak` bound the balances passed through, and `step` divides every withdrawal.
+    """
+
+    block: int
+    opening: int
+    closing: int = 0
+    may_fall: int = _UNLIMITED
+    may_rise: int = _UNLIMITED
+    trough: int = _UNLIMITED
+    peak: int = -_UNLIMITED
+    step: int = 0
+
+
+def apply_changes(batches: Batches, carried: Mapping[int, int], floor: int) -> Batches:
+    """Append to each row: is it its account's first, was its change applied, the new balance."""
+    for batch, first, before, after in _fold(batches, carried, floor):
+        added = {"is_first": first, "applied": after != before, "balance": after}
+        yield pa.record_batch([*batch.columns, *added.values()], [*batch.column_names, *added])
+
+
+def try_block(batches: Batches, carried: Mapping[int, int], floor: int) -> Batches:
+    """Reduce the rows of one account in one block to a `Trial`."""
+    trial = None
+    for batch, _, before, after in _fold(batches, carried, floor):
+        trial = trial or Trial(batch["_block"][0].as_py(), before[0])
+        change = batch["_change"].to_numpy()
+        margin = (before + change - floor)[change < 0]
+        trial.closing = after[-1]
+        trial.may_fall = margin[margin >= 0].min(initial=trial.may_fall)
+        trial.may_rise = (-margin[margin < 0] - 1).min(initial=trial.may_rise)
+        trial.trough = before.min(initial=trial.trough)
+        trial.peak = before.max(initial=trial.peak)
+        trial.step = np.gcd.reduce(change[change < 0], initial=trial.step)
+    if trial:
+        yield pa.RecordBatch.from_pylist([asdict(trial)])
+
+
+def _fold(
+    batches: Batches, carried: Mapping[int, int], floor: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each batch with its first-of-account flags and the balances before and after each row."""
+    account, balance = None, 0
+    for batch in filter(len, batches):
+        accounts = batch["_account"].to_numpy()
+        block = batch["_block"][0].as_py()
+        if account is None and block in carried:
+            account, balance = accounts[0], carried[block]
+        first = np.append(accounts[0] != account, accounts[1:] != accounts[:-1])
+        openings, changes = batch["_opening"].to_numpy(), batch["_change"].to_numpy()
+        trail = [balance]
+        for is_first, opening, change in zip(first.tolist(), openings.tolist(), changes.tolist()):
+            if is_first:
+                balance = opening
+            if change > 0 or balance + change >= floor:
+                balance += change
+            trail.append(balance)
+        account, balances = accounts[-1], np.array(trail, dtype=np.int64)
+        yield batch, first, np.where(first, openings, balances[:-1]), balances[1:]
