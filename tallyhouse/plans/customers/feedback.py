@@ -1,0 +1,39 @@
+"""Product and service feedback, matched to the purchases and customers it is about."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.numbers import integer_key
+
+
+def product_feedback(feedback: DataFrame) -> DataFrame:
+    """The product feedback, with `purchase_id` read as a number or null if it is not one."""
+    return feedback.where(F.col("kind") == "product").select(
+        "feedback_id", integer_key("purchase_id").alias("purchase_id"), "rating", "review"
+    )
+
+
+def first_product_feedback(feedback: DataFrame) -> DataFrame:
+    """The earliest feedback on each purchase: its id, `product_rating` and `review`."""
+    per_purchase = product_feedback(feedback).groupBy("purchase_id")
+    return per_purchase.agg(
+        F.min("feedback_id").alias("product_feedback_id"),
+        F.min_by("rating", "feedback_id").alias("product_rating"),
+        F.min_by("review", "feedback_id").alias("review"),
+    )
+
+
+def first_service_feedback(feedback: DataFrame) -> DataFrame:
+    """The earliest `service_rating` and `service_comment` of each user."""
+    service = feedback.where(F.col("kind") == "service")
+    return service.groupBy(F.col("customer_id").alias("user_id")).agg(
+        F.min_by("rating", "feedback_id").alias("service_rating"),
+        F.min_by("review", "feedback_id").alias("service_comment"),
+    )
+
+
+def matched_to_lines(feedback: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each product feedback once, with the order line it names or nulls if there is none."""
+    ratings = product_feedback(feedback).drop("review").distinct()
+    matched = ratings.join(lines, F.col("purchase_id") == F.col("order_detail_id"), "left")
+    return matched.select("feedback_id", "rating", "order_detail_id", "product_id")
