@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.functions.columns import ColumnOrName, Schema, column, struct_type
+from tallyhouse.functions.columns import ColumnOrName, Schema, struct_type
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ENCODING = {"ignoreNullFields": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS"}
 _LOCAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
+_NUMBER_TYPES = ("BIGINT", "DECIMAL", "DOUBLE")
 _SEAL = "_seal"
 
 
@@ -28,39 +29,40 @@ def decode_json(messages: DataFrame, payload: str, schema: Schema) -> DataFrame:
     others = [name for name in messages.columns if name != payload]
     # As the output of a generator the payload is parsed once. As a plain column it would be parsed
     # again for each mention in a later filter.
-    parsed = F.explode_outer(_object_and_seal(F.col(payload).cast("string"), fields.names))
-    return messages.select(*others, parsed.alias("_object")).select(
-        *others,
-        *(_typed(F.col("_object")[f.name], f.dataType).alias(f.name) for f in fields),
+    parsed = F.inline(F.array(_sealed_parse(F.col(payload).cast("string"), fields)))
+    is_whole = F.get("_items", 1)[_SEAL] == F.col(_SEAL)
+    found = F.when(is_whole, F.get("_items", 0))
+    return messages.select(*others, parsed).select(
+        *others, *(_typed(found[f.name], f.dataType).alias(f.name) for f in fields)
     )
 
 
-def _object_and_seal(text: Column, names: list[str]) -> Column:
-    """An array holding the wanted fields as variants if `text` is one whole object, else none.
+def _sealed_parse(text: Column, fields: T.StructType) -> Column:
+    """Parse `text` as the first of two `_items`, the second being its checksum, the `_seal`.
 
-    The text is parsed as the first item of a list that ends in the text's checksum. The checksum
-    arrives as the second item only if the text is a single complete value.
+    The checksum comes out in second place only if the text is a single complete value.
     """
-    item = T.StructType([T.StructField(name, T.VariantType()) for name in names])
+    item = T.StructType([T.StructField(f.name, _parsed_as(f.dataType)) for f in fields])
     checksum = F.crc32(text.cast("binary"))
     sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), checksum, F.lit("}]"))
     items = F.from_json(sealed, T.ArrayType(item.add(_SEAL, T.LongType())), _STRICT_JSON)
-    return F.transform(
-        F.array(items), lambda found: F.when(F.get(found, 1)[_SEAL] == checksum, F.get(found, 0))
-    )
+    return F.struct(items.alias("_items"), checksum.alias(_SEAL))
+
+
+def _parsed_as(wanted: T.DataType) -> T.DataType:
+    """The type to parse a field as: its own where the parser is strict, else one to check later."""
+    if isinstance(wanted, (T.StringType, T.DecimalType)):
+        return T.VariantType()
+    return T.StringType() if isinstance(wanted, T.TimestampNTZType) else wanted
 
 
-def _typed(variant: ColumnOrName, wanted: T.DataType) -> Column:
-    """The value of a variant if its JSON type suits `wanted`, else null."""
-    value = column(variant)
-    json_type = F.schema_of_variant(value)
-    if isinstance(wanted, T.TimestampNTZType):
-        text = value.try_cast("string")
-        return F.when(text.rlike(_LOCAL_TIME), text.try_cast(wanted))
+def _typed(value: Column, wanted: T.DataType) -> Column:
     if isinstance(wanted, T.StringType):
-        return F.when(json_type == "STRING", value.try_cast(wanted))
-    if isinstance(wanted, T.IntegralType):
-        return F.when(json_type == "BIGINT", value.try_cast(wanted))
-    if isinstance(wanted, T.NumericType):
-        return F.when(json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast(wanted))
-    return value.try_cast(wanted)
+        suits = F.schema_of_variant(value) == "STRING"
+    elif isinstance(wanted, T.DecimalType):
+        suits = F.substring_index(F.schema_of_variant(value), "(", 1).isin(*_NUMBER_TYPES)
+    elif isinstance(wanted, T.TimestampNTZType):
+        suits = value.rlike(_LOCAL_TIME)
+    else:
+        return value
+    return F.when(suits, value.try_cast(wanted))

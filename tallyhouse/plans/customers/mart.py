@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import plain_number
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import join_afresh, lookup
 from tallyhouse.plans.customers.feedback import first_product_feedback, first_service_feedback
 from tallyhouse.sources.store import Store
 
@@ -125,7 +125,8 @@ class CustomerTables:
         users = self._read("shop_users").select("user_id")
         blanks = users.join(buyers.select("user_id").distinct(), "user_id", "left_anti")
         described = self.with_feedback(self.with_products(self.purchases()))
-        return described.unionByName(blanks, allowMissingColumns=True).join(profiles, "user_id")
+        purchases = described.unionByName(blanks, allowMissingColumns=True)
+        return join_afresh(purchases, profiles, "user_id")
 
 
 def build_customer_mart(source: Store, target: Store, table: str = MART_TABLE) -> None:
