@@ -18,6 +18,10 @@ class Path:
     def __truediv__(self, name: str) -> "Path":
         return Path(self._spark, f"{self}/{name}")
 
+    def qualified(self) -> str:
+        """The path in full, with its file system, as it is for every way of spelling it."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

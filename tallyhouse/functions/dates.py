@@ -13,7 +13,8 @@ _MONTH = "(?:January|February|March|April|May|June|July|August|September|October
 
 _YEAR = "(?!0000)[0-9]{4}"
 _ONE_OR_TWO_DIGITS = "[0-9]{1,2}"
-_ISO_DATE = rf"\A{_YEAR}-{_ONE_OR_TWO_DIGITS}-{_ONE_OR_TWO_DIGITS}\z"
+_ISO_DATE = f"{_YEAR}-{_ONE_OR_TWO_DIGITS}-{_ONE_OR_TWO_DIGITS}"
+_TIME_OF_DAY = r"[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?"
 
 # What follows the weekday in each newspaper style, and its date pattern with the year in full.
 _NEWSPAPER_STYLES = {
@@ -29,7 +30,13 @@ _FIRST_YEAR_OF_1900S = "69"
 def iso_date(text: ColumnOrName) -> Column:
     """The day written as year-month-day (`2023-2-1` will do) with nothing around it, or null."""
     text = column(text)
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return F.when(text.rlike(rf"\A{_ISO_DATE}\z"), text.try_cast("date"))
+
+
+def iso_day(text: ColumnOrName) -> Column:
+    """Like `iso_date`, but a time of day may follow the date."""
+    text = column(text)
+    return F.when(text.rlike(rf"\A{_ISO_DATE}(?:{_TIME_OF_DAY})?\z"), text.try_cast("date"))
 
 
 def newspaper_date(text: ColumnOrName) -> Column:

@@ -15,11 +15,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.operators.marginals import TEXT, Marginal, fit_marginals, on_scale
 
 DEFAULT_RESOLUTION = 4096
 
+_CHUNK_ROWS = 10_000
 _NORMAL = NormalDist()
 _MOMENTS = ("rows", "sum", "sum_of_squares", "sum_of_products")
 # Sums of doubles differ in their last digits with the order of the rows; the model must not.
@@ -82,34 +84,41 @@ def fit(rows: DataFrame, resolution: int = DEFAULT_RESOLUTION) -> Copula:
 def sample(spark: SparkSession, model: Copula, count: int, seed: int, key: str) -> DataFrame:
     """Draw `count` rows, numbered from 1 in the column `key`.
 
-    All randomness is a hash of the row number and the seed. The rows therefore do not depend on
-    the partitioning, a task that is run again repeats its rows, and nothing is shuffled.
+    Rows are drawn in chunks, each from a generator seeded by `seed` and its first row number. They
+    therefore do not depend on the partitioning, a task that is run again repeats its rows, and
+    nothing is shuffled.
     """
+    marginals, mixing = model.marginals, _mixing(model)
+    edges = [_normal_edges(marginal) for marginal in marginals]
+    values = [pa.array(m.values, pa.string() if m.scale == TEXT else "double") for m in marginals]
+    null_shares = np.array([[marginal.null_share] for marginal in marginals])
+    fields = [(marginal.name, known.type) for marginal, known in zip(marginals, values)]
+    schema = pa.schema([(key, pa.int64()), *fields])
+
+    def draw_chunk(first: int) -> pa.RecordBatch:
+        numbers = np.arange(first, min(first + _CHUNK_ROWS, count + 1))
+        random = np.random.default_rng([seed % 2**64, first])
+        scores = mixing @ random.standard_normal((len(mixing), len(numbers)))
+        missing = random.random(scores.shape) < null_shares
+        drawn = [
+            known.take(pa.array(edges[index].searchsorted(scores[index]), mask=missing[index]))
+            for index, known in enumerate(values)
+        ]
+        return pa.record_batch([numbers, *drawn], schema)
+
+    def draw_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(draw_chunk, batch["id"].to_pylist())
 
-    def uniform(purpose: str, index: int) -> str:
-        bits = f"xxhash64(xxhash64({int(seed)}L, '{purpose}', {index}), id)"
-        return f"((shiftrightunsigned({bits}, 12) + 0.5D) / {2**52}D)"
-
-    def normal(index: int) -> str:
-        radius, angle = uniform("radius", index), uniform("angle", index)
-        return f"sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle})"
+    chunks = spark.range(1, count + 1, _CHUNK_ROWS)
+    rows = chunks.mapInArrow(draw_chunks, from_arrow_schema(schema))
+    return rows.withColumns({marginal.name: marginal.in_own_type() for marginal in marginals})
 
-    def mixed(weights: np.ndarray) -> str:
-        return " + ".join(f"{w:.9f}D * normal_{index}" for index, w in enumerate(weights) if w)
 
-    indexes = range(len(model.marginals))
-    scores = (
-        spark.range(1, count + 1)
-        .selectExpr("id", *(f"{normal(index)} AS normal_{index}" for index in indexes))
-        .selectExpr("id", *(f"{mixed(row)} AS z_{i}" for i, row in enumerate(_mixing(model))))
-    )
-    values = []
-    for index, marginal in enumerate(model.marginals):
-        # The normal distribution function to within 0.00015, after Page (1977).
-        share = F.expr(f"1 / (1 + exp(-z_{index} * (1.5976D + 0.070566D * z_{index} * z_{index})))")
-        is_filled = F.expr(f"{uniform('null', index)} >= {marginal.null_share:.12f}D")
-        values.append(F.when(is_filled, marginal.value_at(share)).alias(marginal.name))
-    return scores.select(F.col("id").alias(key), *values)
+def _normal_edges(marginal: Marginal) -> np.ndarray:
+    """The normal draws at which one value of a column gives way to the next."""
+    shares = np.cumsum(marginal.slots[:-1]) / max(sum(marginal.slots), 1)
+    return np.array([_NORMAL.inv_cdf(share) for share in shares])
 
 
 def _normal_scores(marginal: Marginal) -> np.ndarray:
@@ -173,5 +182,5 @@ def _fidelity(marginal: Marginal) -> float:
         return 1.0
     shares = np.array(marginal.slots) / sum(marginal.slots)
     scores = _normal_scores(marginal)[1::2]
-    densities = [_NORMAL.pdf(_NORMAL.inv_cdf(edge)) for edge in shares.cumsum()[:-1]]
+    densities = [_NORMAL.pdf(edge) for edge in _normal_edges(marginal)]
     return np.diff(scores) @ densities / np.sqrt(shares @ scores**2 - (shares @ scores) ** 2)

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import record
 
 
-def each_day(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
-    """Repeat each row for every day it covers. A null or reversed range covers none."""
-    days_after_first = F.sequence(F.lit(0), F.datediff(last, first))
+def each_day(rows: DataFrame, first: str, last: str, name: str, fewest_days: int = 1) -> DataFrame:
+    """Repeat each row for every day it covers.
+
+    A range that is null, reversed or shorter than `fewest_days` covers none.
+    """
+    span = F.datediff(last, first)
+    days_after_first = F.sequence(F.lit(0), span)
     return (
-        rows.where(F.col(first) <= F.col(last))
+        rows.where(span >= max(fewest_days - 1, 0))
         .withColumn(name, F.explode(days_after_first))
         .withColumn(name, F.date_add(first, name))
     )

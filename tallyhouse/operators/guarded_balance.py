@@ -11,25 +11,26 @@ Even so, no account has to pass through a single task.
    balance exactly. Blocks whose opening lies outside are tried again, from that better guess.
 4. When every opening lies inside its range, all blocks are replayed at once.
 
-The result is always exact; only the number of passes depends on the data. It stays small because a
-well-funded account refuses the same withdrawals from any nearby opening, and a strained one soon
-forgets where it began. At worst a pass settles one more block of each account.
+The result is always exact; only the number of passes depends on the data. It is usually two or
+three, because a well-funded account refuses the same withdrawals from any nearby opening. Where
+guesses keep failing, ever fewer blocks are tried ahead, so the work stays linear in the rows even
+if an account has to be followed one block at a time.
 """
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, fields
+from collections.abc import Mapping, Sequence
+from dataclasses import fields
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import literal_array
 from tallyhouse.operators import balance_tasks
 from tallyhouse.operators.balance_tasks import Trial, apply_changes, try_block
-from tallyhouse.operators.ordered import BLOCK, sorted_blocks
+from tallyhouse.operators.ordered import BLOCK, ROW, per_block, sorted_blocks
+from tallyhouse.scratch import snapshot
 
 # The task functions travel with the job, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(balance_tasks)
@@ -39,15 +40,8 @@ _log = logging.getLogger(__name__)
 _TASK_COLUMNS = ("_account", "_opening", "_change")
 _TRIAL_SCHEMA = ", ".join(f"{field.name} bigint" for field in fields(Trial))
 
-
-@dataclass(frozen=True)
-class Handover:
-    """An account that runs from `block` into `next_block`; `inherited` if it began even earlier."""
-
-    account: int
-    block: int
-    next_block: int
-    inherited: bool
+# The balance that an account brings into each block; None for the block that it begins in.
+Openings = dict[int, int | None]
 
 
 def guarded_balance(
@@ -71,31 +65,38 @@ def guarded_balance(
     )
     replay = partial(apply_changes, carried=_carried_balances(steps, floor), floor=floor)
     result = f"{steps.schema.toDDL()}, is_first boolean, applied boolean, balance bigint"
-    return steps.mapInArrow(replay, result).drop(*_TASK_COLUMNS)
-
-
-def follow_accounts(
-    handovers: Iterable[Handover], trials: Mapping[int, Trial]
-) -> tuple[dict[int, int], list[Handover]]:
-    """The balance carried into each block, and the handovers that still rest on a guess."""
-    carried, unsettled = {}, []
-    for handover in handovers:
-        trial = trials.get(handover.block)
-        if trial is None:
-            closing, exact = 0, False
-        elif handover.inherited:
-            closing, exact = _closing_balance(trial, carried[handover.block])
-        else:
-            closing, exact = trial.closing, True
-        carried[handover.next_block] = closing
-        if not exact:
-            unsettled.append(handover)
-    return carried, unsettled
-
-
-def _closing_balance(trial: Trial, opening: int) -> tuple[int, bool]:
-    """The block's closing balance from `opening`, and whether it is exact rather than a guess."""
-    shift = opening - trial.opening
+    return steps.mapInArrow(replay, result).drop(ROW, *_TASK_COLUMNS)
+
+
+class Relay:
+    """One account on its way through several `blocks`, and the exact balances `carried` so far."""
+
+    def __init__(self, blocks: Sequence[int]):
+        self.blocks = blocks
+        self.carried: dict[int, int] = {}
+        self._reach = 4 * len(blocks)
+
+    def advance(self, trials: Mapping[int, Trial]) -> Openings:
+        """Carry the balance as far as `trials` prove it, and name the blocks to try next."""
+        proven = len(self.carried)
+        opening = self.carried.get(self.blocks[proven])
+        to_try = {}
+        for block, next_block in pairwise(self.blocks[proven:]):
+            closing, exact = _closing_balance(trials.get(block), opening)
+            if not exact:
+                to_try[block] = opening
+            elif not to_try:
+                self.carried[next_block] = closing
+            opening = closing
+        self._reach = max(self._reach // 2, 2 * (len(self.carried) - proven))
+        return dict(islice(to_try.items(), self._reach))
+
+
+def _closing_balance(trial: Trial | None, opening: int | None) -> tuple[int, bool]:
+    """A block's closing balance from `opening`, and whether it is exact rather than a guess."""
+    if trial is None:
+        return 0, False
+    shift = 0 if opening is None else opening - trial.opening
     if -trial.may_fall <= shift <= trial.may_rise:
         return trial.closing + shift, True
     level = trial.closing if trial.trough <= opening <= trial.peak else opening
@@ -105,34 +106,37 @@ def _closing_balance(trial: Trial, opening: int) -> tuple[int, bool]:
 
 def _carried_balances(steps: DataFrame, floor: int) -> dict[int, int]:
     """The exact balance carried into each block. What is collected is one row per block."""
-    handovers, trials = _handovers(steps), {}
-    while True:
-        carried, unsettled = follow_accounts(handovers, trials)
-        if not unsettled:
-            return carried
-        _log.debug("Trying %d of %d handovers.", len(unsettled), len(handovers))
-        trials |= _run_trials(steps, unsettled, carried, floor)
-
-
-def _handovers(steps: DataFrame) -> list[Handover]:
+    relays = _relays(steps)
+    if not relays:
+        return {}
+    leaving = {block: account for account, relay in relays.items() for block in relay.blocks[:-1]}
+    stretches = steps.where(F.col("_account") == per_block(leaving))
+    trials = {}
+    # Stored block by block, so that a pass reads only the blocks that it tries.
+    with snapshot(stretches.select(BLOCK, ROW, *_TASK_COLUMNS), BLOCK) as stored:
+        while to_try := dict(item for r in relays.values() for item in r.advance(trials).items()):
+            _log.debug("Trying %d of %d blocks.", len(to_try), len(leaving))
+            trials |= _run_trials(stored, to_try, floor)
+    return dict(item for relay in relays.values() for item in relay.carried.items())
+
+
+def _relays(steps: DataFrame) -> dict[int, Relay]:
+    """The accounts that lie in more than one block."""
     edges = sorted(steps.groupBy(BLOCK).agg(F.min("_account"), F.max("_account")).collect())
-    handovers = []
+    spans = {}
     for (block, _, last), (next_block, first, _) in pairwise(edges):
         if last == first:
-            inherited = bool(handovers) and handovers[-1].account == last
-            handovers.append(Handover(last, block, next_block, inherited))
-    return handovers
+            spans.setdefault(last, [block]).append(next_block)
+    return {account: Relay(blocks) for account, blocks in spans.items()}
 
 
-def _run_trials(
-    steps: DataFrame, handovers: Sequence[Handover], carried: Mapping[int, int], floor: int
-) -> dict[int, Trial]:
-    accounts = {handover.block: handover.account for handover in handovers}
-    by_block = literal_array([accounts.get(block) for block in range(max(accounts) + 1)], "bigint")
-    openings = {h.block: carried[h.block] for h in handovers if h.inherited}
+def _run_trials(stretches: DataFrame, to_try: Openings, floor: int) -> dict[int, Trial]:
+    carried = {block: opening for block, opening in to_try.items() if opening is not None}
+    task = per_block({block: index for index, block in enumerate(to_try)})
     trials = (
-        steps.where(F.col("_account") == F.get(by_block, F.col(BLOCK)))
-        .select(BLOCK, *_TASK_COLUMNS)
-        .mapInArrow(partial(try_block, carried=openings, floor=floor), _TRIAL_SCHEMA)
+        stretches.where(task.isNotNull())
+        .repartitionById(len(to_try), task.cast("int"))
+        .sortWithinPartitions(ROW)
+        .mapInArrow(partial(try_block, carried=carried, floor=floor), _TRIAL_SCHEMA)
     )
     return {row.block: Trial(*row) for row in trials.collect()}

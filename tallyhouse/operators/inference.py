@@ -2,15 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallyhouse.functions.columns import column
-from tallyhouse.functions.dates import iso_date
-from tallyhouse.operators.profile import cells, estimated_distinct, per_column
+from tallyhouse.functions.dates import iso_day
+from tallyhouse.operators.profile import cells, distinct_sketch, per_column, sketch_groups
 
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+INTEGER, FRACTION, DATE, TEXT = "integer", "fraction", "date", "text"
+ID, CATEGORY, NUMBER = "id", "category", "number"
+
+_DECIMAL_NUMBER = r"\A[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)\z"
+_AFTER_THE_DIGITS = chr(ord("9") + 1)
 _PADDED_DATE_LENGTH = len("yyyy-MM-dd")
 _BIGINT_DIGITS = 18
 _DECIMAL_DIGITS = 38
@@ -21,36 +25,34 @@ def infer_kinds(text: DataFrame) -> DataFrame:
 
     The kinds are `integer`, `fraction`, `date` and `text`, which a column without values also has.
     Returns `column_name`, `column_no`, `value_count`, `inferred_kind`, and the most `whole_digits`
-    and `decimals` that any value has. All rows are read: one misfit changes the kind.
+    and `decimals` that any number has. All rows are read: one misfit changes the kind.
     """
-    value = F.col("value")
-    is_date = (F.length(value) == _PADDED_DATE_LENGTH) & iso_date(value).isNotNull()
-    kind = (
-        F.when(F.count(value) == 0, "text")
-        .when(F.every(value.rlike(_INTEGER)), "integer")
-        .when(F.every(value.rlike(_NUMBER)), "fraction")
-        .when(F.count_if(is_date) == F.count(value), "date")
-        .otherwise("text")
+    kind, length = F.col("kind"), F.octet_length("value")
+    inferred = (
+        F.when(F.every(kind == INTEGER), INTEGER)
+        .when(F.every(kind.isin(INTEGER, FRACTION)), FRACTION)
+        .when(F.every((kind == DATE) & (length == _PADDED_DATE_LENGTH)), DATE)
+        .otherwise(TEXT)
     )
-    whole_digits = F.length(F.substring_index(value, ".", 1))
+    whole_digits = F.octet_length(F.substring_index("value", ".", 1))
     return per_column(
-        cells(text),
+        _classified_cells(text),
         text.columns,
-        F.count(value).alias("value_count"),
-        kind.alias("inferred_kind"),
+        F.count(kind).alias("value_count"),
+        inferred.alias("inferred_kind"),
         F.max(whole_digits).alias("whole_digits"),
-        F.greatest(F.max(F.length(value) - whole_digits - 1), F.lit(0)).alias("decimals"),
+        F.greatest(F.max(length - whole_digits - 1), F.lit(0)).alias("decimals"),
     )
 
 
 def with_inferred_types(text: DataFrame) -> DataFrame:
     """Cast text columns to their inferred kinds, choosing types that hold every value exactly."""
     types = {}
-    for found in infer_kinds(text).where(F.col("inferred_kind") != "text").collect():
+    for found in infer_kinds(text).where(F.col("inferred_kind") != TEXT).collect():
         digits = found.whole_digits + found.decimals
-        if found.inferred_kind == "date":
+        if found.inferred_kind == DATE:
             types[found.column_name] = "date"
-        elif found.inferred_kind == "integer" and digits <= _BIGINT_DIGITS:
+        elif found.inferred_kind == INTEGER and digits <= _BIGINT_DIGITS:
             types[found.column_name] = "bigint"
         elif digits <= _DECIMAL_DIGITS:
             types[found.column_name] = f"decimal({digits},{found.decimals})"
@@ -79,31 +81,73 @@ def detect_roles(rows: DataFrame, thresholds: RoleThresholds = RoleThresholds())
     Declared types and column names play no part, and a few unreadable values do not change a
     role. The counts that the verdict rests on are returned beside it.
     """
-    value = F.col("value")
-    whole = F.when(value.rlike(_INTEGER), value.try_cast("double"))
+    kind = F.col("kind")
+    whole = F.when(kind == INTEGER, F.col("value").try_cast("bigint").cast("double"))
+    filled = _classified_cells(rows).dropna(subset="value").withColumn("whole", whole)
+    partial = sketch_groups(filled, "column_no", "kind").agg(
+        F.count("*").alias("values"),
+        distinct_sketch(F.col("value")).alias("sketch"),
+        F.min("whole").alias("lowest"),
+        F.max("whole").alias("highest"),
+    )
+
+    def count_of(*kinds: str) -> Column:
+        return F.coalesce(F.sum(F.when(kind.isin(*kinds), F.col("values"))), F.lit(0))
+
     evidence = per_column(
-        cells(rows),
+        partial,
         rows.columns,
-        F.count(value).alias("value_count"),
-        estimated_distinct(value).alias("approx_distinct"),
-        F.count_if(value.rlike(_NUMBER)).alias("number_count"),
-        F.count(iso_date(value)).alias("date_count"),
-        F.count(whole).alias("whole_count"),
-        (F.max(whole) - F.min(whole) + 1).alias("whole_range"),
+        count_of(INTEGER, FRACTION, DATE, TEXT).alias("value_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("approx_distinct"),
+        count_of(INTEGER, FRACTION).alias("number_count"),
+        count_of(DATE).alias("date_count"),
+        count_of(INTEGER).alias("whole_count"),
+        (F.max("highest") - F.min("lowest") + 1).alias("whole_range"),
     )
-
+    counts = ["value_count", "approx_distinct", "number_count", "whole_count", "date_count"]
+    return evidence.select("column_name", "column_no", _role(thresholds).alias("role"), *counts)
+
+
+def without_ids(rows: DataFrame, thresholds: RoleThresholds = RoleThresholds()) -> DataFrame:
+    """The columns that `detect_roles` does not take for ids, numbers and dates read from text."""
+    kept = []
+    for found in detect_roles(rows, thresholds).orderBy("column_no").collect():
+        value = column(found.column_name)
+        is_text = isinstance(rows.schema[found.column_name].dataType, StringType)
+        if is_text and found.role == DATE:
+            value = iso_day(value)
+        elif is_text and found.role == NUMBER:
+            all_whole = found.whole_count == found.number_count
+            value = value.try_cast("bigint" if all_whole else "double")
+        if found.role != ID:
+            kept.append(value.alias(found.column_name))
+    return rows.select(*kept)
+
+
+def _role(thresholds: RoleThresholds) -> Column:
     values, distinct = F.col("value_count"), F.col("approx_distinct")
     most = values * thresholds.readable
     unique = distinct >= values * thresholds.unique
     dense = distinct >= F.col("whole_range") * thresholds.dense
     serial = (distinct > thresholds.scale_points) & dense
-    role = (
-        F.when(values == 0, "category")
-        .when(F.col("date_count") >= most, "date")
-        .when((F.col("whole_count") >= most) & (unique | serial), "id")
-        .when(F.col("number_count") >= most, "number")
-        .when(unique, "id")
-        .otherwise("category")
+    return (
+        F.when(values == 0, CATEGORY)
+        .when(F.col("date_count") >= most, DATE)
+        .when((F.col("whole_count") >= most) & (unique | serial), ID)
+        .when(F.col("number_count") >= most, NUMBER)
+        .when(unique, ID)
+        .otherwise(CATEGORY)
+    )
+
+
+def _classified_cells(rows: DataFrame) -> DataFrame:
+    """Every cell with the `kind` of its value. Most words are told by their first letter alone."""
+    value = F.col("value")
+    number = F.when(value.contains("."), FRACTION).otherwise(INTEGER)
+    kind = (
+        F.when(value >= _AFTER_THE_DIGITS, TEXT)
+        .when(value.rlike(_DECIMAL_NUMBER), number)
+        .when(iso_day(value).isNotNull(), DATE)
+        .when(value.isNotNull(), TEXT)
     )
-    counts = ["value_count", "approx_distinct", "number_count", "date_count"]
-    return evidence.select("column_name", "column_no", role.alias("role"), *counts)
+    return cells(rows).withColumn("kind", kind)

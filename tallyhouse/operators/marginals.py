@@ -28,17 +28,11 @@ class Marginal:
     values: list[float] | list[str]
     slots: list[int]
 
-    def value_at(self, share: Column) -> Column:
-        """The value, in the column's type, below which `share` (0 to 1) of the others lie."""
-        if not self.values:
-            return F.lit(None).cast(self.data_type)
-        owners = [index for index, slots in enumerate(self.slots) for _ in range(slots)]
-        slot = F.least((share * len(owners)).cast("int"), F.lit(len(owners) - 1))
-        values = literal_array(self.values, "string" if self.scale == TEXT else "double")
-        value = values[literal_array(owners, "int")[slot]]
+    def in_own_type(self) -> Column:
+        """The column of this name, holding some of `values`, as the type it was learnt from."""
         if self.scale == DATE:
-            return F.date_from_unix_date(value.cast("int"))
-        return value.cast(self.data_type)
+            return F.date_from_unix_date(column(self.name).cast("int"))
+        return column(self.name).cast(self.data_type)
 
 
 def scale_of(data_type: T.DataType) -> str:

@@ -4,7 +4,7 @@ A window puts all rows of its partition into a single task. These operators inst
 rows into blocks of about equal size, work inside each block, and pass one number between blocks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,20 +13,27 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnOrName, literal_array
 from tallyhouse.scratch import checkpoint
 
-BLOCK = "_block"
+BLOCK, ROW = "_block", "_row"
 
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
 def sorted_blocks(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
-    """Sort `rows` into consecutive blocks, one per partition, numbered in the column `BLOCK`.
+    """Sort `rows` into one block per partition, numbering each `BLOCK` and each `ROW` within it.
 
     Spark places the cuts by sampling, so the blocks are checkpointed: every later pass, and every
     task that is run again, then sees the same ones. Rows that tie in `order_by` share a block.
     """
     in_order = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    return checkpoint(in_order.withColumn(BLOCK, F.spark_partition_id()))
+    row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
+    return checkpoint(in_order.withColumns({BLOCK: F.spark_partition_id(), ROW: row}))
+
+
+def per_block(numbers: Mapping[int, int]) -> Column:
+    """The number given for each row's `BLOCK`, or null if there is none."""
+    listed = [numbers.get(block) for block in range(max(numbers, default=0) + 1)]
+    return F.get(literal_array(listed, "bigint"), F.col(BLOCK))
 
 
 def number_rows(
@@ -34,12 +41,9 @@ def number_rows(
 ) -> DataFrame:
     """Add the column `name`, counting from `start` without gaps along a total order."""
     blocks = sorted_blocks(rows, order_by)
-    sizes = dict(blocks.groupBy(BLOCK).count().collect())
-    earlier_blocks = range(max(sizes, default=0))
-    first_numbers = accumulate((sizes.get(block, 0) for block in earlier_blocks), initial=start)
-    first_number = F.get(literal_array(list(first_numbers), "bigint"), F.col(BLOCK))
-    row_in_block = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-    return blocks.withColumn(name, first_number + row_in_block).drop(BLOCK)
+    sizes = dict(sorted(blocks.groupBy(BLOCK).count().collect()))
+    first_numbers = dict(zip(sizes, accumulate(sizes.values(), initial=start)))
+    return blocks.withColumn(name, per_block(first_numbers) + F.col(ROW)).drop(BLOCK, ROW)
 
 
 def next_key(table: DataFrame, key: str) -> int:

@@ -25,9 +25,10 @@ def estimated_distinct(value: Column) -> Column:
     return F.hll_sketch_estimate(distinct_sketch(value))
 
 
-def sketch_groups(rows: DataFrame) -> GroupedData:
-    """Group whole input partitions, so that their sketches are not all merged by one task."""
-    return rows.withColumn("_group", F.spark_partition_id() % _SKETCH_GROUPS).groupBy("_group")
+def sketch_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group by `keys` and sets of input partitions, so no task merges all sketches of a key."""
+    grouped = rows.withColumn("_group", F.spark_partition_id() % _SKETCH_GROUPS)
+    return grouped.groupBy(*keys, "_group")
 
 
 def cells(rows: DataFrame) -> DataFrame:
@@ -109,11 +110,8 @@ def percentile_grid(rows: DataFrame) -> DataFrame:
     Each is one of the column's own values, as a double. The two ends are exact.
     """
     values = F.array(*(column(name).cast("double") for name in rows.columns))
-    found = rows.select(
-        (F.spark_partition_id() % _SKETCH_GROUPS).alias("group"),
-        F.posexplode(values).alias("index", "value"),
-    ).dropna()
-    partial = found.groupBy("index", "group").agg(
+    found = rows.select(F.posexplode(values).alias("index", "value")).dropna()
+    partial = sketch_groups(found, "index").agg(
         F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE).alias("sketch"),
         F.min("value").alias("lowest"),
         F.max("value").alias("highest"),

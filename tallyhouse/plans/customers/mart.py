@@ -1,18 +1,16 @@
 """The customer mart: everything known about each customer, one row per purchase.
 
-A purchase is an order line whose order, of any status, belongs to a known user. Feedback and
-contact channels are reduced to one row per key before they are joined, so they can neither
-multiply nor drop purchases.
+Feedback and contact channels are reduced to one row per key before they are joined, so they can
+neither multiply nor drop purchases. The parts use the mart's column names: a report can run on the
+stored mart, or on just the parts it needs without the cost of the other joins.
 """
 
-from functools import cache
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import plain_number
-from tallyhouse.operators.joins import join_afresh, lookup
-from tallyhouse.plans.customers.feedback import first_product_feedback, first_service_feedback
+from tallyhouse.operators.salting import busy_keys, salted_left_join
+from tallyhouse.plans.customers.sources import CustomerSource
 from tallyhouse.sources.store import Store
 
 MART_TABLE = "customer_mart"
@@ -29,106 +27,83 @@ WIDE_COLUMNS = """
 """.split()
 
 
-class CustomerTables:
-    """The source tables of the mart, and the parts it is put together from.
-
-    The parts use the mart's column names. A report can thus run on the stored mart, or on just the
-    parts it needs without the cost of the other joins.
-    """
-
-    def __init__(self, store: Store):
-        self._read = cache(store.read)
-
-    def purchases(self) -> DataFrame:
-        """Each purchase with its user, day, product id and quantity."""
-        orders = self._read("shop_orders").join(self._read("shop_users"), "user_id", "left_semi")
-        lines = self._read("order_details").join(orders, "order_id")
-        return lines.select(
-            "user_id",
-            F.col("order_detail_id").alias("purchase_id"),
-            F.col("order_date").cast("date").alias("purchase_date"),
-            "product_id",
-            "quantity",
-        )
-
-    def with_products(self, purchases: DataFrame) -> DataFrame:
-        """Add the product's name, group, `list_price` as written and `price` as a number."""
-        products = self._read("shop_products").select(
-            "product_id",
-            "product_name",
-            "product_group",
-            "list_price",
-            plain_number("list_price").alias("price"),
-        )
-        return purchases.join(products, "product_id", "left")
-
-    def with_feedback(self, purchases: DataFrame) -> DataFrame:
-        """Add the id, rating and review of the earliest feedback on each purchase."""
-        feedback = first_product_feedback(self._read("customer_feedback"))
-        return purchases.join(feedback, "purchase_id", "left")
-
-    def segmented_users(self) -> DataFrame:
-        """The users with their `segment_name` and its `discount`, 0 where there is none."""
-        segments = self._list("segment", "segment_name", "discount")
-        users = lookup(self._read("shop_users"), segments, on="segment_id", key="entry_id")
-        return users.fillna({"discount": 0})
-
-    def mart(self) -> DataFrame:
-        """One row per purchase, and one with null purchase columns per user without any."""
-        profiles = (
-            self._with_location_and_service(self.segmented_users())
-            .withColumn("name", F.concat_ws(" ", "first_name", "last_name"))
-            .join(self._contact_lists(), "user_id", "left")
-        )
-        return self._with_purchases(profiles).select(*MART_COLUMNS)
-
-    def wide(self) -> DataFrame:
-        """One row per user, contact channel and purchase. Money must not be summed over it."""
-        profiles = self._with_location_and_service(self._read("shop_users"))
-        channels = F.array_distinct(F.array_compact("contact_type_ids"))
-        rows = self._with_purchases(profiles.withColumn("contact_type_ids", channels))
-        rows = rows.withColumn("contact_type_id", F.explode_outer("contact_type_ids"))
-        contacts = self._list("contact", "contact_type")
-        return lookup(rows, contacts, on="contact_type_id", key="entry_id").select(*WIDE_COLUMNS)
-
-    def _list(self, list_name: str, entry_name: str, *others: str) -> DataFrame:
-        entries = self._read("lookup_lists").where(F.col("list_name") == list_name)
-        return entries.select("entry_id", F.col("entry_name").alias(entry_name), *others)
-
-    def _with_location_and_service(self, users: DataFrame) -> DataFrame:
-        locations = self._list("location", "location_name")
-        service = first_service_feedback(self._read("customer_feedback"))
-        located = lookup(users, locations, on="location_id", key="entry_id")
-        return located.join(service, "user_id", "left")
-
-    def _contact_lists(self) -> DataFrame:
-        """Each user's known channels as one text, in the user's order and with repeats."""
-        chosen = self._read("shop_users").select(
-            "user_id", F.posexplode("contact_type_ids").alias("position", "entry_id")
-        )
-        in_order = F.sort_array(F.collect_list(F.struct("position", "contact_type")))
-        return (
-            chosen.join(self._list("contact", "contact_type").dropna(), "entry_id")
-            .groupBy("user_id")
-            .agg(F.array_join(in_order["contact_type"], ", ").alias("contact_types"))
-        )
-
-    def _with_purchases(self, profiles: DataFrame) -> DataFrame:
-        """`profiles` left-joined to the described purchases, with the sides swapped.
-
-        Spark cannot split a busy user's rows on the right of a left join. So each user without
-        purchases gets a blank one instead, which makes an inner join do.
-        """
-        buyers = self._read("shop_orders").join(
-            self._read("order_details").select("order_id").distinct(), "order_id", "left_semi"
-        )
-        users = self._read("shop_users").select("user_id")
-        blanks = users.join(buyers.select("user_id").distinct(), "user_id", "left_anti")
-        described = self.with_feedback(self.with_products(self.purchases()))
-        purchases = described.unionByName(blanks, allowMissingColumns=True)
-        return join_afresh(purchases, profiles, "user_id")
-
-
-def build_customer_mart(source: Store, target: Store, table: str = MART_TABLE) -> None:
-    """Replace the stored mart. `source` may be a database or a folder of Parquet or CSV tables."""
-    target.replace(table, CustomerTables(source).mart())
+def mart_rows(source: CustomerSource) -> DataFrame:
+    """One row per purchase, and one with null purchase columns per user without any."""
+    profiles = _with_location_and_service(segmented_users(source), source)
+    reachable = profiles.join(_contact_lists(source), "user_id", "left")
+    return _with_purchases(reachable, source).select(*MART_COLUMNS)
+
+
+def wide_rows(source: CustomerSource) -> DataFrame:
+    """One row per user, contact channel and purchase. Money must not be summed over it."""
+    channels = F.array_distinct(F.array_compact("contact_type_ids"))
+    users = source.users().withColumn("contact_type_ids", channels)
+    return (
+        _with_purchases(_with_location_and_service(users, source), source)
+        .withColumn("contact_type_id", F.explode_outer("contact_type_ids"))
+        .join(source.contact_types(), "contact_type_id", "left")
+        .select(*WIDE_COLUMNS)
+    )
+
+
+def build_customer_mart(source: CustomerSource, target: Store, table: str = MART_TABLE) -> None:
+    """Replace the stored mart."""
+    target.replace(table, mart_rows(source))
+
+
+def segmented_users(source: CustomerSource) -> DataFrame:
+    """The users with their `segment_name` and its `discount`, 0 where there is none."""
+    return source.users().join(source.segments(), "segment_id", "left").fillna({"discount": 0})
+
+
+def with_products(purchases: DataFrame, source: CustomerSource) -> DataFrame:
+    """Add the product's name, group, `list_price` as written and `price` as a number."""
+    products = source.products().withColumn("price", plain_number("list_price"))
+    return purchases.join(products, "product_id", "left")
+
+
+def with_feedback(purchases: DataFrame, source: CustomerSource) -> DataFrame:
+    """Add the id, rating and review of the earliest feedback on each purchase."""
+    per_purchase = source.product_feedback().groupBy("purchase_id")
+    earliest = per_purchase.agg(
+        F.min("feedback_id").alias("product_feedback_id"),
+        F.min_by("rating", "feedback_id").alias("product_rating"),
+        F.min_by("review", "feedback_id").alias("review"),
+    )
+    return purchases.join(earliest, "purchase_id", "left")
+
+
+def feedback_with_lines(product_feedback: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each product feedback once, with the order line it names or nulls if there is none."""
+    ratings = product_feedback.drop("review").distinct()
+    matched = ratings.join(lines, F.col("purchase_id") == F.col("order_detail_id"), "left")
+    return matched.select("feedback_id", "rating", "order_detail_id", "product_id")
+
+
+def _with_location_and_service(users: DataFrame, source: CustomerSource) -> DataFrame:
+    per_user = source.service_feedback().groupBy("user_id")
+    earliest = per_user.agg(
+        F.min_by("rating", "feedback_id").alias("service_rating"),
+        F.min_by("review", "feedback_id").alias("service_comment"),
+    )
+    return users.join(source.locations(), "location_id", "left").join(earliest, "user_id", "left")
+
+
+def _contact_lists(source: CustomerSource) -> DataFrame:
+    """Each user's known channels as one text, in the user's order and with repeats."""
+    chosen = source.users().select(
+        "user_id", F.posexplode("contact_type_ids").alias("position", "contact_type_id")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("position", "contact_type")))
+    return (
+        chosen.join(source.contact_types().dropna(), "contact_type_id")
+        .groupBy("user_id")
+        .agg(F.array_join(in_order["contact_type"], ", ").alias("contact_types"))
+    )
+
+
+def _with_purchases(profiles: DataFrame, source: CustomerSource) -> DataFrame:
+    sales = source.sales()
+    described = with_products(with_feedback(sales, source), source)
+    busy = busy_keys(sales, "user_id")
+    return salted_left_join(profiles, described, "user_id", "purchase_id", busy)

@@ -2,40 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.customers import reports
-from tallyhouse.plans.customers.feedback import matched_to_lines
-from tallyhouse.plans.customers.mart import MART_TABLE, CustomerTables, build_customer_mart
+from tallyhouse.plans.customers import mart, reports
+from tallyhouse.plans.customers.sources import ShopCustomers
 from tallyhouse.sources.parquet import ParquetStore
 
 
 def customer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each customer's profile, purchases, products and feedback."""
     target = ParquetStore.scratch(spark, "customers")
-    build_customer_mart(ParquetStore(spark, data_dir), target)
-    return target.read(MART_TABLE).drop("product_feedback_id")
+    mart.build_customer_mart(_shop(spark, data_dir), target)
+    return target.read(mart.MART_TABLE).drop("product_feedback_id")
 
 
 def customer_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer, contact channel and purchase."""
-    return _tables(spark, data_dir).wide()
+    return mart.wide_rows(_shop(spark, data_dir))
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: purchases, spend after the segment discount, and reviewed purchases."""
-    tables = _tables(spark, data_dir)
-    return reports.customer_totals(tables.segmented_users(), _rated_purchases(tables))
+    shop = _shop(spark, data_dir)
+    return reports.customer_totals(mart.segmented_users(shop), _rated_purchases(shop))
 
 
 def first_purchases_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's first five purchases with their prices."""
-    tables = _tables(spark, data_dir)
-    priced = tables.with_products(reports.first_purchases(tables.purchases()))
+    shop = _shop(spark, data_dir)
+    priced = mart.with_products(reports.first_purchases(shop.purchases()), shop)
     return priced.select("user_id", "place", "purchase_id", "product_id", "price")
 
 
 def product_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating and number of ratings for every purchased product name."""
-    return reports.rating_stats(_rated_purchases(_tables(spark, data_dir)))
+    return reports.rating_stats(_rated_purchases(_shop(spark, data_dir)))
 
 
 def top_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,17 +70,18 @@ def category_share_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def feedback_purchase_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product feedback with the order line it is about, if there is one."""
     store = ParquetStore(spark, data_dir)
-    return matched_to_lines(store.read("customer_feedback"), store.read("order_details"))
+    feedback = ShopCustomers(store).product_feedback()
+    return mart.feedback_with_lines(feedback, store.read("order_details"))
 
 
-def _tables(spark: SparkSession, data_dir: str) -> CustomerTables:
-    return CustomerTables(ParquetStore(spark, data_dir))
+def _shop(spark: SparkSession, data_dir: str) -> ShopCustomers:
+    return ShopCustomers(ParquetStore(spark, data_dir))
 
 
 def _priced_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = _tables(spark, data_dir)
-    return tables.with_products(tables.purchases())
+    shop = _shop(spark, data_dir)
+    return mart.with_products(shop.purchases(), shop)
 
 
-def _rated_purchases(tables: CustomerTables) -> DataFrame:
-    return tables.with_products(tables.with_feedback(tables.purchases()))
+def _rated_purchases(shop: ShopCustomers) -> DataFrame:
+    return mart.with_products(mart.with_feedback(shop.purchases(), shop), shop)

@@ -1,6 +1,6 @@
 """The retailer's order file: its columns, its declared schema and keys for its rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -8,7 +8,7 @@ from tallyhouse.functions.columns import struct_type
 from tallyhouse.operators.ordered import next_key, number_rows
 from tallyhouse.operators.reshape import conform
 from tallyhouse.schemas import DEVICE_SALES
-from tallyhouse.sources.csv import read_csv
+from tallyhouse.sources.csv import under_schema
 
 ID_COLUMNS = ("row_no", "customer_id")
 NUMBER_COLUMNS = ("age", "rating", "total_price", "unit_price", "quantity", "addon_total")
@@ -28,10 +28,10 @@ def typed_orders(raw: DataFrame) -> DataFrame:
     return conform(raw, DEVICE_SALES)
 
 
-def read_order_file(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
-    """The typed orders from CSV with a header. The file needs no `row_no`, and none is returned."""
+def typed_order_file(file: DataFrame) -> DataFrame:
+    """`typed_orders` for a file with its own headings. It needs no `row_no` and gets none."""
     schema = StructType([field for field in struct_type(DEVICE_SALES) if field.name != "row_no"])
-    return read_csv(spark, path, separator, schema)
+    return under_schema(file, schema)
 
 
 def new_order_ids(orders: DataFrame, shop_orders: DataFrame) -> DataFrame:

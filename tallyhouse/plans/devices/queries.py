@@ -85,12 +85,17 @@ def copula_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.where(F.col("column_a").isin(ordered) & F.col("column_b").isin(ordered))
 
 
+def copula_fit_detected_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the raw order file with no schema given, and return all correlations of the model."""
+    return upscaling.learn_table(ParquetStore(spark, data_dir).read("device_sales")).pairs(spark)
+
+
 def copula_sample(
     spark: SparkSession, data_dir: str, count: int = SYNTHETIC_ROWS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Scale the order file up to a million statistically similar rows."""
     model = upscaling.learn_orders(typed_ingest(spark, data_dir))
-    return upscaling.synthetic_orders(spark, model, count, seed)
+    return upscaling.synthetic_rows(spark, model, count, seed)
 
 
 def upscaled_price_spread(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import copula
+from tallyhouse.operators.inference import without_ids
 from tallyhouse.plans.devices.orders import ID_COLUMNS
 
 SYNTHETIC_ROWS = 1_000_000
@@ -14,8 +15,13 @@ def learn_orders(orders: DataFrame) -> copula.Copula:
     return copula.fit(orders.drop(*ID_COLUMNS))
 
 
-def synthetic_orders(
+def learn_table(raw: DataFrame) -> copula.Copula:
+    """Model a table that has no declared schema, telling its columns' roles by their values."""
+    return copula.fit(without_ids(raw))
+
+
+def synthetic_rows(
     spark: SparkSession, model: copula.Copula, count: int = SYNTHETIC_ROWS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """New orders under the declared types, numbered by `synthetic_id`. Needs no source table."""
+    """New rows under the learnt types, numbered by `synthetic_id`. Needs no source table."""
     return copula.sample(spark, model, count, seed, key="synthetic_id")

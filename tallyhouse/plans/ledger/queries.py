@@ -14,12 +14,12 @@ def ledger_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's accepted deposits, then its accepted withdrawals, with time and balance."""
-    return statement(_operations(spark, data_dir))
+    return statement(replay(_operations(spark, data_dir)))
 
 
 def ledger_monthly_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and month: opening balance, money in and out, refusals and closing balance."""
-    return monthly_balances(_operations(spark, data_dir))
+    return monthly_balances(replay(_operations(spark, data_dir)))
 
 
 def _operations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tallyhouse.functions.dates import text_to_the_second
 from tallyhouse.functions.numbers import MONEY, money_total
 from tallyhouse.operators.guarded_balance import guarded_balance
 from tallyhouse.operators.ordered import BLOCK, running_total
+from tallyhouse.sources.store import Store
 
 OPEN, DEPOSIT, WITHDRAW = "open", "deposit", "withdraw"
 
@@ -23,16 +24,32 @@ _ORDER = ("op_time", "operation_id")
 
 
 def replay(operations: DataFrame, allow_zero: bool = False) -> DataFrame:
-    """Add `accepted` and `balance_after` to each operation.
+    """Add `accepted` and `balance_after` to each operation, and the `BLOCK` it was decided in.
 
     With `allow_zero`, a withdrawal may take the whole balance.
     """
-    return _replayed(operations, allow_zero).drop(BLOCK)
+    kind, cents = F.col("kind"), (F.col("amount") * 100).cast("bigint")
+    opens = kind.eqNullSafe(OPEN) & F.col("amount").isNotNull()
+    sign = F.when(kind == DEPOSIT, 1).when(kind == WITHDRAW, -1).otherwise(0)
+    balanced = guarded_balance(
+        operations,
+        "account_id",
+        _ORDER,
+        opening=F.when(opens, cents).otherwise(0),
+        change=sign * F.greatest(cents, F.lit(0)),
+        floor=0 if allow_zero else 1,
+    )
+    return balanced.select(
+        *operations.columns,
+        (F.col("applied") | (opens & F.col("is_first"))).alias("accepted"),
+        (F.col("balance") * F.expr("0.01")).cast(MONEY).alias("balance_after"),
+        BLOCK,
+    )
 
 
-def statement(operations: DataFrame, allow_zero: bool = False) -> DataFrame:
+def statement(replayed: DataFrame) -> DataFrame:
     """Each account's accepted deposits and then its accepted withdrawals, numbered by line."""
-    moves = _replayed(operations, allow_zero).where(F.col("accepted") & (F.col("kind") != OPEN))
+    moves = replayed.where(F.col("accepted") & (F.col("kind") != OPEN))
     numbered = running_total(
         moves, F.lit(1), "line_no", ["account_id"], _ORDER, stretches=["kind", BLOCK]
     )
@@ -42,11 +59,10 @@ def statement(operations: DataFrame, allow_zero: bool = False) -> DataFrame:
     )
 
 
-def monthly_balances(operations: DataFrame, allow_zero: bool = False) -> DataFrame:
+def monthly_balances(replayed: DataFrame) -> DataFrame:
     """Per account and active month: the balances at both ends, money in and out, and refusals."""
     month = F.trunc(F.col("op_time").cast("date"), "month").alias("month_start")
-    per_month = replay(operations, allow_zero).groupBy("account_id", month)
-    months = per_month.agg(
+    months = replayed.groupBy("account_id", month).agg(
         _paid_in().alias("paid_in"),
         _paid_out().alias("paid_out"),
         F.count_if(~F.col("accepted")).alias("refused"),
@@ -91,24 +107,12 @@ def advance_balances(
     )
 
 
-def _replayed(operations: DataFrame, allow_zero: bool) -> DataFrame:
-    kind, cents = F.col("kind"), (F.col("amount") * 100).cast("bigint")
-    opens = kind.eqNullSafe(OPEN) & F.col("amount").isNotNull()
-    sign = F.when(kind == DEPOSIT, 1).when(kind == WITHDRAW, -1).otherwise(0)
-    balanced = guarded_balance(
-        operations,
-        "account_id",
-        _ORDER,
-        opening=F.when(opens, cents).otherwise(0),
-        change=sign * F.greatest(cents, F.lit(0)),
-        floor=0 if allow_zero else 1,
-    )
-    return balanced.select(
-        *operations.columns,
-        (F.col("applied") | (opens & F.col("is_first"))).alias("accepted"),
-        (F.col("balance") * F.expr("0.01")).cast(MONEY).alias("balance_after"),
-        BLOCK,
-    )
+def write_reports(operations: DataFrame, target: Store, allow_zero: bool = False) -> None:
+    """Store the decided operations, the statements and the monthly balances, from one replay."""
+    replayed = replay(operations, allow_zero)
+    target.replace("ledger_replay", replayed.drop(BLOCK))
+    target.replace("ledger_statement", statement(replayed))
+    target.replace("ledger_monthly_balances", monthly_balances(replayed))
 
 
 def _paid_in() -> Column:

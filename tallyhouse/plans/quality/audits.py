@@ -93,3 +93,11 @@ def orders_with_defaults(orders: DataFrame, load_time: datetime | None = None) -
     """The orders with a missing status or order date filled in as the database would."""
     status, now = rules.DEFAULT_ORDER_STATUS, load_timestamp(load_time)
     return with_defaults(orders, {"status": status, "order_date": now})
+
+
+def write_audits(source: Store, target: Store) -> None:
+    """Store what each audit finds in `source` as a table of its own."""
+    target.replace("check_row_constraints", row_violations(source))
+    target.replace("check_foreign_keys", missing_parents(source))
+    target.replace("check_unique", repeated_values(source))
+    target.replace("line_total_audit", wrong_line_totals(source.read("order_details")))

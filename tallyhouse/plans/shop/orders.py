@@ -9,21 +9,16 @@ from tallyhouse.operators.profile import estimated_distinct
 from tallyhouse.sources.store import UpdatableStore
 
 
-def with_recomputed_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The orders with `total_amount` set to the sum of their lines, 0 for one without any."""
-    sums = lines.groupBy("order_id").agg(F.sum("total_price").alias("lines_total"))
-    return (
-        orders.join(sums, "order_id", "left")
-        .withColumn("total_amount", F.coalesce("lines_total", F.lit(0)).cast(MONEY))
-        .select(*orders.columns)
-    )
-
-
 def update_order_totals(
     store: UpdatableStore, lines: DataFrame, table: str = "shop_orders"
 ) -> None:
-    """Bring the stored orders' totals into line with `lines`. Doing so again changes nothing."""
-    store.rewrite(table, with_recomputed_totals(store.open(table), lines))
+    """Set each stored order's total to the sum of its `lines`, 0 for an order without any.
+
+    Doing so again changes nothing, so a run that was stopped is simply repeated.
+    """
+    sums = lines.groupBy("order_id").agg(F.sum("total_price").alias("lines_total"))
+    total = F.coalesce("lines_total", F.lit(0)).cast(MONEY)
+    store.update(table, sums, "order_id", {"total_amount": total})
 
 
 def total_changes(before: DataFrame, after: DataFrame) -> DataFrame:

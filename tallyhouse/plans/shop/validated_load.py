@@ -11,7 +11,7 @@ from tallyhouse.operators.constraints import breaks_any
 from tallyhouse.operators.reshape import stack
 from tallyhouse.parallel import for_each
 from tallyhouse.plans.shop.rules import ORDER_STATUS, PRIMARY_KEYS, USER_LENGTHS, USER_STATUS
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import Store, require_separate
 
 LOADED_TABLES = ("shop_users", "shop_orders", "order_details")
 
@@ -42,8 +42,7 @@ def check_lines(lines: DataFrame, accepted_orders: DataFrame, products: DataFram
 
 def load_validated(source: Store, target: Store, quarantine: Store) -> None:
     """Replace the three tables in `target` by their sound rows and in `quarantine` by the rest."""
-    if target == quarantine or source in (target, quarantine):
-        raise ValueError("Source, target and quarantine must be three different stores.")
+    require_separate(source, target, quarantine)
 
     def load(table: str, checked: DataFrame) -> DataFrame:
         sound = F.col("reason").isNull()

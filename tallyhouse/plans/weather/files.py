@@ -1,10 +1,10 @@
 """The weather jobs' CSV inputs and outputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallyhouse.plans.weather import temperatures
 from tallyhouse.schemas import CITY_WEATHER, LOOKUP_LISTS
-from tallyhouse.sources.csv import read_csv, under_schema, with_record_numbers, write_csv
+from tallyhouse.sources.csv import under_schema, with_record_numbers, write_csv
 
 REPORT_SCHEMA = """
     city string, avg_city_temp decimal(5,1), district string, city_temp_deviation decimal(5,1),
@@ -13,17 +13,16 @@ REPORT_SCHEMA = """
 EXPORT_SCHEMA = "city string, district string, daily_temp decimal(5,1)"
 
 
-def read_readings(spark: SparkSession, path: str) -> DataFrame:
+def typed_readings(file: DataFrame) -> DataFrame:
     """Readings from a file of city, day, highest and lowest temperature."""
-    return read_csv(spark, path, schema=CITY_WEATHER)
+    return under_schema(file, CITY_WEATHER)
 
 
-def read_city_list(spark: SparkSession, path: str) -> DataFrame:
-    """The city list from an export of the lookup lists, or from a file of district and city."""
-    text = read_csv(spark, path)
-    if "list_name" in text.columns:
-        return temperatures.city_list_of(under_schema(text, LOOKUP_LISTS))
-    numbered = with_record_numbers(text, "position")
+def typed_city_list(file: DataFrame) -> DataFrame:
+    """The city list from the lookup lists, or from a freshly read file of district and city."""
+    if "list_name" in file.columns:
+        return temperatures.city_list_of(under_schema(file, LOOKUP_LISTS))
+    numbered = with_record_numbers(file, "position")
     return under_schema(numbered, "district string, city string, position bigint")
 
 

@@ -36,12 +36,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def snapshot(rows: DataFrame) -> Iterator[DataFrame]:
+def snapshot(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Keep `rows` as a table in the shared folder for the length of the block."""
     spark = rows.sparkSession
     folder = new_folder(spark, "snapshot")
     try:
-        rows.write.parquet(folder)
+        rows.write.partitionBy(*partition_by).parquet(folder)
         yield spark.read.schema(rows.schema).parquet(folder)
     finally:
         Path(spark, folder).remove()

@@ -15,10 +15,12 @@ from tallyhouse.operators.reshape import NESTED_TYPES, conform
 from tallyhouse.sources.store import Store
 
 _SUFFIX = ".csv"
+_OUTPUT_FILE = re.compile(r"\.?(part-\d+-|_SUCCESS|_temporary).*")
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -32,8 +34,12 @@ def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
     """Write a folder of files, each with a header, replacing earlier output.
 
     Sorted rows stay sorted across the files in name order. Null and empty text both become an
-    empty field, and nested values become JSON.
+    empty field, and nested values become JSON. A path that holds anything but earlier output is
+    refused, so that a mistyped one cannot wipe out a folder.
     """
+    entries = Path(rows.sparkSession, path).names()
+    if foreign := [name for name in entries if not _OUTPUT_FILE.fullmatch(name)]:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not earlier output.")
     nested = [f.name for f in rows.schema if isinstance(f.dataType, NESTED_TYPES)]
     flat = rows.withColumns({name: F.to_json(column(name)) for name in nested})
     writer = flat.write.options(sep=separator, emptyValue="", **_DIALECT, **_FULL_PRECISION)
@@ -100,6 +106,9 @@ class CsvStore(Store):
     schemas: Mapping[str, Schema] = field(default_factory=dict, repr=False)
     multi_line: bool = True
 
+    def address(self) -> str:
+        return f"csv:{Path(self.spark, self.root).qualified()}"
+
     def location(self, table: str) -> str:
         return f"{self.root}/{table}{_SUFFIX}"
 

@@ -5,10 +5,11 @@ is first written in full to `<root>/_pending`, then published from there. Publis
 without harm, which lets the next writer finish a change that a stopped job left behind.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.files import Path
 from tallyhouse.functions.columns import Schema
@@ -36,37 +37,61 @@ class ParquetStore(UpdatableStore):
         """A new, empty store in the cluster's shared folder."""
         return cls(spark, new_folder(spark, purpose))
 
+    def address(self) -> str:
+        return Path(self.spark, self.root).qualified()
+
     def location(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, schema: Schema | None = None) -> DataFrame:
+        """The whole table. With a `schema`, one that does not exist yet counts as empty."""
         if self._unpublished(table):
             raise UnfinishedChange(f"{table} is being changed. If its job stopped, run it again.")
+        if schema is not None and not self._has_files(table):
+            return no_rows(self.spark, schema)
         return self.spark.read.parquet(self.location(table))
 
     def open(self, table: str, schema: Schema | None = None) -> DataFrame:
         self._settle(table)
-        if schema is not None and not self._has_files(table):
-            return no_rows(self.spark, schema)
-        return self.spark.read.parquet(self.location(table))
+        return self.read(table, schema)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         self._settle(table)
         rows.write.parquet(self.location(table), mode="overwrite")
 
     def append(self, table: str, rows: DataFrame) -> None:
-        stored = self.open(table, rows.schema).schema
-        if unknown := set(rows.columns) - set(stored.names):
+        stored = self.open(table, rows.schema)
+        if unknown := set(rows.columns) - set(stored.columns):
             raise ValueError(f"{table} has no columns {sorted(unknown)}.")
-        self._change(table, rows.to(stored), "append")
+        added = rows.to(stored.schema)
+        location = Path(self.spark, self.location(table))
+        if any("=" in name for name in location.names()):
+            raise ValueError(f"{table} is partitioned; change it with rewrite_partitions.")
+        if location.is_file():
+            self.rewrite(table, stored.union(added))
+        else:
+            self._change(table, added, "append")
+
+    def update(self, table: str, source: DataFrame, key: str, values: Mapping[str, Column]) -> None:
+        stored = self.open(table)
+        updated = stored.join(source, key, "left").withColumns(dict(values))
+        self.rewrite(table, updated.select(*stored.columns))
 
     def rewrite(self, table: str, rows: DataFrame) -> None:
+        """Like `replace`, but `rows` may come from the table itself and a stop loses nothing."""
         self._change(table, rows, "rewrite")
 
     def rewrite_partitions(self, table: str, rows: DataFrame, partition: str) -> None:
         """Like `rewrite`, but only for the values of the column `partition` that `rows` hold."""
         self._change(table, rows, f"partitions-{partition}")
 
+    def claim(self, table: str, writer: str) -> None:
+        """Reserve the table for `writer`, or fail if another one has claimed it before."""
+        claims = Path(self.spark, f"{self.root}/_writers/{table}")
+        if others := set(claims.names()) - {writer}:
+            raise RuntimeError(f"{table} is written by {', '.join(others)}, not by {writer}.")
+        (claims / writer).touch()
+
     def _change(self, table: str, rows: DataFrame, action: str) -> None:
         self._settle(table)
         change = f"{action}-{uuid4().hex}"

@@ -1,9 +1,9 @@
 """What a job may ask of the place its tables are kept in."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.functions.columns import Schema
 
@@ -13,6 +13,10 @@ class Store(ABC):
 
     spark: SparkSession
 
+    @abstractmethod
+    def address(self) -> str:
+        """Where the tables are. Stores with one address hold the same tables."""
+
     @abstractmethod
     def read(self, table: str) -> DataFrame:
         """The whole table."""
@@ -37,8 +41,12 @@ class UpdatableStore(Store):
         """Add all of `rows` or none of them. Columns they lack get their default, or null."""
 
     @abstractmethod
-    def rewrite(self, table: str, rows: DataFrame) -> None:
-        """Like `replace`, but `rows` may come from the table itself and a stop loses nothing."""
+    def update(self, table: str, source: DataFrame, key: str, values: Mapping[str, Column]) -> None:
+        """Set the columns named in `values`, in all rows or in none. The others stay as they are.
+
+        The values are computed from each row joined to the row of `source` with the same unique
+        `key`. Where there is no such row, the columns of `source` are null.
+        """
 
     def load_if_empty(
         self, table: str, schema: Schema, build: Callable[[DataFrame], DataFrame]
@@ -52,3 +60,9 @@ class UpdatableStore(Store):
             return False
         self.append(table, build(stored))
         return True
+
+
+def require_separate(*stores: Store) -> None:
+    """Fail if any two stores are one, since replacing a table would then destroy its source."""
+    if len({store.address() for store in stores}) < len(stores):
+        raise ValueError("This job keeps the tables' names, so it needs separate stores.")

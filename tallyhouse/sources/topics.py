@@ -94,11 +94,12 @@ class KafkaTopic(Topic):
 
 
 def messages_of_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages, each identified by its partition and offset together."""
+    """Kafka records as messages, timed in UTC and identified by partition and offset together."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     partition = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS)
     return records.select(
         (partition + F.col("offset")).alias("message_id"),
-        F.col("timestamp").cast("timestamp_ntz").alias("arrived_at"),
+        F.timestamp_add("MICROSECOND", F.unix_micros("timestamp"), epoch).alias("arrived_at"),
         F.col("value").cast("string").alias("payload"),
     )
 

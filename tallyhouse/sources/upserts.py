@@ -28,8 +28,12 @@ class RunningTotals:
     period: str
     sequence: str
 
+    def read(self) -> DataFrame:
+        """The stored totals."""
+        return self._declared(self.store.read(self.table, self.schema))
+
     def open(self) -> DataFrame:
-        """The stored totals, after settling a batch that was cut short."""
+        """The stored totals as their writer must see them, after settling a batch cut short."""
         return self._declared(self.store.open(self.table, self.schema))
 
     def add(self, batch: DataFrame) -> None:
@@ -81,31 +85,25 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        return self._newest(self._versions()).drop(BATCH_ID)
+        return self._newest(self.store.read(self.table, self._stored_schema)).drop(BATCH_ID)
 
     def upsert(self, batch_id: int, changes: Callable[[DataFrame], DataFrame]) -> None:
         """Store the rows that `changes` derives from the table as it stood before this batch.
 
         A batch that is run again starts from the same rows and so stores the same result.
         """
-        versions = self._versions()
-        require_unbroken_history(versions, batch_id, self.table)
+        versions = self.store.open(self.table, self._stored_schema)
         earlier = F.col(BATCH_ID) < batch_id
-        if batch_id % self.compact_every == 0 and not versions.isEmpty():
+        if batch_id > 0 and batch_id % self.compact_every == 0:
             self.store.rewrite(self.table, self._newest(versions.where(earlier)))
-            versions = self._versions()
+            versions = self.store.open(self.table, self._stored_schema)
         changed = changes(self._newest(versions.where(earlier)).drop(BATCH_ID))
         self.store.append(self.table, changed.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")))
 
-    def _versions(self) -> DataFrame:
-        return self.store.open(self.table, f"{self.schema}, {BATCH_ID} bigint")
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, {BATCH_ID} bigint"
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in versions.columns if name not in self.keys]
         return versions.groupBy(*self.keys).agg(*(F.max_by(v, BATCH_ID).alias(v) for v in values))
-
-
-def require_unbroken_history(stored: DataFrame, batch_id: int, table: str) -> None:
-    """Refuse to start a stream afresh on a table that an earlier stream has filled."""
-    if batch_id == 0 and not stored.where(F.col(BATCH_ID) > 0).isEmpty():
-        raise RuntimeError(f"{table} belongs to another checkpoint. Use that one, or a new table.")

@@ -10,6 +10,7 @@ from tallyhouse.plans.events.activity import BOARD_SIZE, action_counts, board_or
 from tallyhouse.sources.parquet import ParquetStore
 from tallyhouse.sources.topics import Topic
 from tallyhouse.sources.upserts import KeyedTable
+from tallyhouse.streaming.runner import into_table
 
 _log = logging.getLogger(__name__)
 
@@ -36,7 +37,7 @@ def count_actions(activity: Topic, counts: KeyedTable) -> DataStreamWriter:
         counts.upsert(batch_id, lambda _: changed)
 
     running = action_counts(decode_activity(activity.subscribe())).drop("first_seen")
-    return running.writeStream.outputMode("update").foreachBatch(store_batch)
+    return into_table(running, counts, store_batch)
 
 
 def leaderboard_table(store: ParquetStore, table: str = "leaderboard") -> KeyedTable:
@@ -65,4 +66,4 @@ def rank_users(activity: Topic, board: KeyedTable, size: int = BOARD_SIZE) -> Da
                 _log.info("%d. %s: %d actions", row.place, row.user_id, row.action_count)
 
     running = action_counts(decode_activity(activity.subscribe()))
-    return running.writeStream.outputMode("update").foreachBatch(publish_batch)
+    return into_table(running, board, publish_batch)

@@ -9,7 +9,8 @@ from tallyhouse.operators.messages import decode_json, encode_json
 from tallyhouse.plans.events.transactions import SuspicionRule, decode_transactions
 from tallyhouse.sources.parquet import ParquetStore
 from tallyhouse.sources.topics import Topic
-from tallyhouse.sources.upserts import BATCH_ID, RunningTotals, require_unbroken_history
+from tallyhouse.sources.upserts import BATCH_ID, RunningTotals
+from tallyhouse.streaming.runner import into_table
 
 ALERT_SCHEMA = """
     user_id bigint, transaction_id bigint, amount decimal(10,2), timestamp timestamp_ntz,
@@ -53,7 +54,6 @@ def total_alerts(
     """
 
     def add_batch(suspicious: DataFrame, batch_id: int) -> None:
-        require_unbroken_history(totals.open(), batch_id, totals.table)
         totals.add(suspicious.withColumn(BATCH_ID, F.lit(batch_id)))
 
     suspicious = rule.apply(decode_transactions(transactions.subscribe())).select(
@@ -62,4 +62,4 @@ def total_alerts(
         F.lit(1).alias("alert_count"),
         F.col("amount").alias("alert_amount"),
     )
-    return suspicious.writeStream.foreachBatch(add_batch)
+    return into_table(suspicious, totals, add_batch)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.plans.ledger.replay import BALANCES_SCHEMA, advance_balances
 from tallyhouse.sources.parquet import ParquetStore
 from tallyhouse.sources.upserts import KeyedTable
+from tallyhouse.streaming.runner import into_table
 
 
 def balances_table(store: ParquetStore, table: str = "balances") -> KeyedTable:
@@ -28,4 +29,4 @@ def keep_balances(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         balances.upsert(batch_id, lambda stored: advance_balances(stored, batch, allow_zero))
 
-    return operations.writeStream.foreachBatch(apply_batch)
+    return into_table(operations, balances, apply_batch)

@@ -29,7 +29,7 @@ def stream_daily_alert_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running number and value of suspicious payments per user and day."""
     totals = alerts.alert_totals_table(ParquetStore.scratch(spark, "alerts"))
     _drain(spark, alerts.total_alerts(logged_topic(spark, data_dir, TRANSACTION_TOPIC), totals))
-    return totals.open().drop(BATCH_ID)
+    return totals.read().drop(BATCH_ID)
 
 
 def stream_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,32 @@
 """Running a streaming job, continuously or until it has caught up."""
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.sources.upserts import KeyedTable, RunningTotals
+
+# Spark sets this to an id that a stream keeps for as long as it keeps its checkpoint.
+_STREAM_ID = "sql.streaming.queryId"
+
+
+def into_table(
+    stream: DataFrame, target: KeyedTable | RunningTotals, write: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """A job that calls `write` with each batch and its id, as the only stream to fill `target`.
+
+    The table tells repeated batches by their ids. Those start again under a new checkpoint, so a
+    stream is refused a table that was filled under another.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty(_STREAM_ID)
+        target.store.claim(target.table, f"stream-{stream_id}")
+        write(batch, batch_id)
+
+    return stream.writeStream.outputMode("update").foreachBatch(write_batch)
+
 
 def start(job: DataStreamWriter, checkpoint: str, every: str = "0 seconds") -> StreamingQuery:
     """Start the job, or resume it where the last run under this checkpoint stopped."""
