@@ -4,6 +4,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
@@ -33,6 +34,8 @@ _log = logging.getLogger(__name__)
 
 _SHOWN_ROWS = 20
 
+QueryName = StrEnum("QueryName", list(available_queries()))
+
 
 def replicate(
     source: Store, target: Store, *, tables: Sequence[str] = replication.SHOP_TABLES
@@ -60,7 +63,11 @@ def sales_mart(
 
 
 def catch_up_sales_mart(
-    source: Store, target: ParquetStore, *, table: str = "sales_totals", period: str = "month"
+    source: Store,
+    target: ParquetStore,
+    *,
+    table: str = "sales_totals",
+    period: sales.Period = sales.Period.MONTH,
 ) -> None:
     """Fold the order lines that SOURCE has gained into the incremental mart in TARGET.
 
@@ -207,16 +214,15 @@ def describe(table: DataFrame, *, exact: bool = False) -> None:
     columns.orderBy("column_no").show(len(table.columns), truncate=False)
 
 
-def query(name: str, tables: ParquetStore, *, target: Store | None = None) -> None:
-    """Show or store the result of the ready-made query NAME over the store TABLES.
+def query(name: QueryName, tables: ParquetStore, *, target: Store | None = None) -> None:
+    """Show or store the result of the ready-made query NAME over the store TABLES."""
+    _deliver(available_queries()[name](tables.spark, tables.root), target, name)
 
-    An unknown NAME lists the queries.
-    """
-    known = available_queries()
-    if name not in known:
-        listing = (f"  {key}: {inspect.getdoc(run).splitlines()[0]}" for key, run in known.items())
-        raise SystemExit("\n".join([f"There is no query {name}. Choose from:", *listing]))
-    _deliver(known[name](tables.spark, tables.root), target, name)
+
+def list_queries() -> None:
+    """Name and describe the ready-made queries."""
+    for name, function in available_queries().items():
+        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
 
 
 def _deliver(rows: DataFrame, target: Store | None, table: str) -> None:
@@ -251,4 +257,5 @@ COMMANDS = (
     audit,
     describe,
     query,
+    list_queries,
 )

@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
+from enum import EnumType
 from types import UnionType
 from typing import get_args, get_origin
 
@@ -27,6 +28,9 @@ def main(words: Sequence[str] | None = None) -> None:
     """Run the command that `words`, by default the process's arguments, ask for."""
     parser = build_parser()
     given = parser.parse_args(words)
+    parameters = inspect.signature(given.run).parameters
+    if not parameters:
+        return given.run()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     connections = read_connections(given.connections) if given.connections else {}
@@ -35,7 +39,7 @@ def main(words: Sequence[str] | None = None) -> None:
     try:
         arguments = {
             name: _opened(getattr(given, name), _declared_type(parameter), name, places)
-            for name, parameter in inspect.signature(given.run).parameters.items()
+            for name, parameter in parameters.items()
         }
     except LocationError as error:
         parser.error(str(error))
@@ -104,7 +108,7 @@ def _parser_of(kind: type) -> Callable[[str], object]:
         datetime: datetime.fromisoformat,
         tuple[str, str]: pair,
     }
-    return parsers.get(kind, str)
+    return kind if isinstance(kind, EnumType) else parsers.get(kind, str)
 
 
 def amount(text: str) -> Decimal:

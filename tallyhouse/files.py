@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -28,11 +30,12 @@ class Path:
     def is_file(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._path).isFile()
 
-    def names(self) -> list[str]:
-        """The sorted names of a folder's entries; none if the folder is missing."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def names(self) -> Iterator[str]:
+        """The names of a folder's entries, listed as they are asked for; none if it is missing."""
+        if self.exists():
+            entries = self._files.listStatusIterator(self._path)
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
 
     def touch(self) -> None:
         """Create an empty file unless the path exists."""

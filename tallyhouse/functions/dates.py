@@ -39,6 +39,12 @@ def iso_day(text: ColumnOrName) -> Column:
     return F.when(text.rlike(rf"\A{_ISO_DATE}(?:{_TIME_OF_DAY})?\z"), text.try_cast("date"))
 
 
+def iso_spellings(day: date) -> list[str]:
+    """Every text that `iso_date` reads as `day`."""
+    months, days = ({str(number), f"{number:02}"} for number in (day.month, day.day))
+    return sorted(f"{day.year:04}-{month}-{number}" for month in months for number in days)
+
+
 def newspaper_date(text: ColumnOrName) -> Column:
     """A struct of `day` and `style` for a weekday followed by a date, or null for other text.
 

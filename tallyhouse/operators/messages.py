@@ -9,7 +9,8 @@ from tallyhouse.functions.columns import ColumnOrName, Schema, struct_type
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ENCODING = {"ignoreNullFields": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS"}
 _LOCAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
-_NUMBER_TYPES = ("BIGINT", "DECIMAL", "DOUBLE")
+_LOOKS_LIKE_JSON = r"\A(?:[-0-9\[{]|true\z|false\z)"
+_DIGITS_OF_A_DOUBLE = 15
 _SEAL = "_seal"
 
 
@@ -27,14 +28,12 @@ def decode_json(messages: DataFrame, payload: str, schema: Schema) -> DataFrame:
     """
     fields = struct_type(schema)
     others = [name for name in messages.columns if name != payload]
+    text = F.col(payload).cast("string")
     # As the output of a generator the payload is parsed once. As a plain column it would be parsed
     # again for each mention in a later filter.
-    parsed = F.inline(F.array(_sealed_parse(F.col(payload).cast("string"), fields)))
-    is_whole = F.get("_items", 1)[_SEAL] == F.col(_SEAL)
-    found = F.when(is_whole, F.get("_items", 0))
-    return messages.select(*others, parsed).select(
-        *others, *(_typed(found[f.name], f.dataType).alias(f.name) for f in fields)
-    )
+    parsed = messages.select("*", F.inline(F.array(_sealed_parse(text, fields))))
+    found = F.when(F.get("_items", 1)[_SEAL] == F.col(_SEAL), F.get("_items", 0))
+    return parsed.select(*others, *(_typed(found[f.name], f, text).alias(f.name) for f in fields))
 
 
 def _sealed_parse(text: Column, fields: T.StructType) -> Column:
@@ -50,19 +49,22 @@ def _sealed_parse(text: Column, fields: T.StructType) -> Column:
 
 
 def _parsed_as(wanted: T.DataType) -> T.DataType:
-    """The type to parse a field as: its own where the parser is strict, else one to check later."""
-    if isinstance(wanted, (T.StringType, T.DecimalType)):
-        return T.VariantType()
+    """The type to parse a field as. A double, unlike a decimal, is never read from a string."""
+    if isinstance(wanted, T.DecimalType) and wanted.precision <= _DIGITS_OF_A_DOUBLE:
+        return T.DoubleType()
     return T.StringType() if isinstance(wanted, T.TimestampNTZType) else wanted
 
 
-def _typed(value: Column, wanted: T.DataType) -> Column:
-    if isinstance(wanted, T.StringType):
-        suits = F.schema_of_variant(value) == "STRING"
-    elif isinstance(wanted, T.DecimalType):
-        suits = F.substring_index(F.schema_of_variant(value), "(", 1).isin(*_NUMBER_TYPES)
-    elif isinstance(wanted, T.TimestampNTZType):
-        suits = value.rlike(_LOCAL_TIME)
-    else:
-        return value
-    return F.when(suits, value.try_cast(wanted))
+def _typed(value: Column, field: T.StructField, text: Column) -> Column:
+    """A parsed value as its field's type. Only a doubtful one costs another look at the `text`."""
+    as_written = F.from_json(text, T.StructType().add(field.name, T.VariantType()))[field.name]
+    is_quoted = F.schema_of_variant(as_written) == "STRING"
+    match field.dataType:
+        case T.StringType():
+            doubtful = value.rlike(_LOOKS_LIKE_JSON)
+            return F.when(doubtful, F.when(is_quoted, value)).otherwise(value)
+        case T.TimestampNTZType():
+            value = F.when(value.rlike(_LOCAL_TIME), value)
+        case T.DecimalType(precision=digits) if digits > _DIGITS_OF_A_DOUBLE:
+            value = F.when(~is_quoted, value)
+    return value.try_cast(field.dataType)

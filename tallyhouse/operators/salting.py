@@ -15,12 +15,11 @@ _MOST_BUSY_KEYS = 10_000
 _SALTS, _SALT = "_salts", "_salt"
 
 
-def busy_keys(children: DataFrame, key: str, rows_per_salt: int = _ROWS_PER_SALT) -> DataFrame:
-    """The keys that are worth splitting, each with the number of salts to split it by.
+def busy_keys(counts: DataFrame, key: str, rows_per_salt: int = _ROWS_PER_SALT) -> DataFrame:
+    """From the `count` of children per key, the keys worth splitting and into how many salts.
 
-    They are counted now and fixed, so that both sides of a join are salted alike.
+    They are chosen now and fixed, so that both sides of a join are salted alike.
     """
-    counts = children.where(F.col(key).isNotNull()).groupBy(key).count()
     salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(_MOST_SALTS))
     busiest = (
         counts.where(F.col("count") > rows_per_salt)
@@ -28,7 +27,7 @@ def busy_keys(children: DataFrame, key: str, rows_per_salt: int = _ROWS_PER_SALT
         .limit(_MOST_BUSY_KEYS)
         .select(key, salts.cast("int").alias(_SALTS))
     )
-    return F.broadcast(children.sparkSession.createDataFrame(busiest.toArrow()))
+    return F.broadcast(counts.sparkSession.createDataFrame(busiest.toArrow()))
 
 
 def salted_left_join(

@@ -27,6 +27,7 @@ WITH purchases AS (
 )
 SELECT user_id,
     (coalesce(round_even(
-        (COLUMNS(* EXCLUDE (user_id, whole)) * 1000000)::HUGEINT / nullif(whole * 100, 0)::HUGEINT, 0
+        (COLUMNS(* EXCLUDE (user_id, whole)) * 1000000)::HUGEINT / nullif(whole * 100, 0)::HUGEINT,
+        0
     ), 0)::BIGINT * 0.01)::DECIMAL(20, 2)
 FROM totalled

@@ -103,7 +103,6 @@ def _contact_lists(source: CustomerSource) -> DataFrame:
 
 
 def _with_purchases(profiles: DataFrame, source: CustomerSource) -> DataFrame:
-    sales = source.sales()
-    described = with_products(with_feedback(sales, source), source)
-    busy = busy_keys(sales, "user_id")
+    described = with_products(with_feedback(source.sales(), source), source)
+    busy = busy_keys(source.sales_per_user(), "user_id")
     return salted_left_join(profiles, described, "user_id", "purchase_id", busy)

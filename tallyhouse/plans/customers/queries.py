@@ -22,7 +22,8 @@ def customer_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: purchases, spend after the segment discount, and reviewed purchases."""
     shop = _shop(spark, data_dir)
-    return reports.customer_totals(mart.segmented_users(shop), _rated_purchases(shop))
+    purchases = mart.with_products(mart.with_feedback(shop.purchases(), shop), shop)
+    return reports.customer_totals(mart.segmented_users(shop), purchases)
 
 
 def first_purchases_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,9 @@ def first_purchases_per_customer(spark: SparkSession, data_dir: str) -> DataFram
 
 def product_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating and number of ratings for every purchased product name."""
-    return reports.rating_stats(_rated_purchases(_shop(spark, data_dir)))
+    shop = _shop(spark, data_dir)
+    per_product = reports.rating_sums(mart.with_feedback(shop.purchases(), shop), "product_id")
+    return reports.rating_stats(mart.with_products(per_product, shop))
 
 
 def top_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +52,9 @@ def most_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product groups ranked by number of purchases."""
-    return reports.group_popularity(_priced_purchases(spark, data_dir))
+    shop = _shop(spark, data_dir)
+    per_product = reports.purchase_counts(shop.purchases(), "product_id")
+    return reports.group_popularity(mart.with_products(per_product, shop))
 
 
 def category_spend_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +86,3 @@ def _shop(spark: SparkSession, data_dir: str) -> ShopCustomers:
 def _priced_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = _shop(spark, data_dir)
     return mart.with_products(shop.purchases(), shop)
-
-
-def _rated_purchases(shop: ShopCustomers) -> DataFrame:
-    return mart.with_products(mart.with_feedback(shop.purchases(), shop), shop)

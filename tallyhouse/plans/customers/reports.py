@@ -36,11 +36,18 @@ def first_purchases(purchases: DataFrame, count: int = 5) -> DataFrame:
     return top_per_group(real, ["user_id"], ["purchase_id"], count)
 
 
-def rating_stats(purchases: DataFrame, key: str = "product_name") -> DataFrame:
-    """Mean rating (halves to even) and number of ratings. Products that share a name are one."""
-    ratings = F.count("product_rating")
-    mean = F.bround(quotient(F.sum("product_rating"), ratings), 2).cast("decimal(12,2)")
-    known = purchases.where(F.col(key).isNotNull())
+def rating_sums(purchases: DataFrame, key: str) -> DataFrame:
+    """The `rating_sum` and `rating_count` of the purchases, by product or any of its attributes."""
+    return purchases.groupBy(key).agg(
+        F.sum("product_rating").alias("rating_sum"), F.count("product_rating").alias("rating_count")
+    )
+
+
+def rating_stats(sums: DataFrame, key: str = "product_name") -> DataFrame:
+    """`rating_sums` as a mean (halves to even) and a count. Products that share a name are one."""
+    ratings = F.sum("rating_count")
+    mean = F.bround(quotient(F.sum("rating_sum"), ratings), 2).cast("decimal(12,2)")
+    known = sums.where(F.col(key).isNotNull())
     return known.groupBy(key).agg(mean.alias("mean_rating"), ratings.alias("rating_count"))
 
 
@@ -54,10 +61,15 @@ def most_rated(stats: DataFrame, count: int = 10) -> DataFrame:
     return top_rows(stats, [F.desc("rating_count"), "product_name"], count)
 
 
-def group_popularity(purchases: DataFrame) -> DataFrame:
-    """The product groups ranked by their number of purchases, not of units."""
-    counts = _grouped(purchases).groupBy("product_group").agg(F.count("*").alias("purchases"))
-    return rank_all(counts, [F.desc("purchases"), "product_group"])
+def purchase_counts(purchases: DataFrame, key: str) -> DataFrame:
+    """The number of `purchases`, not of units, by product or any of its attributes."""
+    return purchases.groupBy(key).agg(F.count("*").alias("purchases"))
+
+
+def group_popularity(counts: DataFrame) -> DataFrame:
+    """The product groups ranked by their `purchase_counts`."""
+    groups = _grouped(counts).groupBy("product_group").agg(F.sum("purchases").alias("purchases"))
+    return rank_all(groups, [F.desc("purchases"), "product_group"])
 
 
 def group_spend(purchases: DataFrame) -> DataFrame:
@@ -99,11 +111,11 @@ def write_reports(store: Store, mart_table: str = MART_TABLE) -> None:
     earliest = first_purchases(mart.select("user_id", "purchase_id", "product_id", "price"))
     store.replace("customer_summary", customer_totals(customers, mart))
     store.replace("first_purchases_per_customer", earliest)
-    store.replace("category_popularity", group_popularity(mart))
+    store.replace("category_popularity", group_popularity(purchase_counts(mart, "product_group")))
     store.replace("category_spend_pivot", spend_matrix(mart))
     store.replace("category_share", group_shares(mart))
     store.replace("category_share_pivot", share_matrix(mart))
-    store.replace("product_rating_stats", rating_stats(mart))
+    store.replace("product_rating_stats", rating_stats(rating_sums(mart, "product_name")))
     stats = store.read("product_rating_stats")
     store.replace("top_rated_products", best_rated(stats))
     store.replace("most_reviewed_products", most_rated(stats))

@@ -52,6 +52,10 @@ class CustomerSource(ABC):
         """The sales to known users."""
         return self.sales().join(self.users(), "user_id", "left_semi")
 
+    def sales_per_user(self) -> DataFrame:
+        """Each `user_id` among the sales, with their `count`."""
+        return self.sales().groupBy("user_id").count()
+
 
 class ShopCustomers(CustomerSource):
     """The shop's tables, in any store. A sale is an order line of an order in any status."""
@@ -82,6 +86,11 @@ class ShopCustomers(CustomerSource):
     def purchases(self) -> DataFrame:
         return self._lines_of(self._read("shop_orders").join(self.users(), "user_id", "left_semi"))
 
+    def sales_per_user(self) -> DataFrame:
+        per_order = self._read("order_details").groupBy("order_id").count()
+        orders = per_order.join(self._read("shop_orders"), "order_id")
+        return orders.groupBy("user_id").agg(F.sum("count").alias("count"))
+
     def product_feedback(self) -> DataFrame:
         purchase = integer_key("purchase_id").alias("purchase_id")
         return self._feedback("product").select("feedback_id", purchase, "rating", "review")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.columns import struct_type
+from tallyhouse.functions.columns import Schema, struct_type
 from tallyhouse.operators.ordered import next_key, number_rows
 from tallyhouse.operators.reshape import conform
 from tallyhouse.schemas import DEVICE_SALES
@@ -23,9 +23,9 @@ CATEGORY_COLUMNS = (
 )
 
 
-def typed_orders(raw: DataFrame) -> DataFrame:
+def typed_orders(raw: DataFrame, schema: Schema = DEVICE_SALES) -> DataFrame:
     """The orders under their declared schema; a `purchase_date` that is no ISO date is null."""
-    return conform(raw, DEVICE_SALES)
+    return conform(raw, schema)
 
 
 def typed_order_file(file: DataFrame) -> DataFrame:

@@ -5,17 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import Schema
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.devices import reports, spreads, upscaling
 from tallyhouse.plans.devices.orders import NUMBER_COLUMNS, new_order_ids, typed_orders
 from tallyhouse.plans.devices.spreads import SALES_DAY
 from tallyhouse.plans.devices.upscaling import DEFAULT_SEED, SYNTHETIC_ROWS
+from tallyhouse.schemas import DEVICE_SALES
 from tallyhouse.sources.parquet import ParquetStore
 
 
-def typed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_ingest(spark: SparkSession, data_dir: str, schema: Schema = DEVICE_SALES) -> DataFrame:
     """The order file under its declared schema."""
-    return typed_orders(ParquetStore(spark, data_dir).read("device_sales"))
+    return typed_orders(_raw_orders(spark, data_dir), schema)
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +28,7 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_and_last_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last five rows of the order file as it was delivered."""
-    raw = ParquetStore(spark, data_dir).read("device_sales")
+    raw = _raw_orders(spark, data_dir)
     shown = ("row_no", "customer_id", "sku", "purchase_date", "total_price")
     return reports.both_ends(raw.select(*shown))
 
@@ -68,8 +70,8 @@ def price_spread(
     spark: SparkSession, data_dir: str, day: date = SALES_DAY, addon_count: int = 1
 ) -> DataFrame:
     """For one day's orders with one add-on, the price ranges by gender, by age and by both."""
-    chosen = spreads.orders_of_day(typed_ingest(spark, data_dir), day, addon_count)
-    return spreads.price_spreads(chosen).drop("row_count")
+    chosen = spreads.orders_of_day(_raw_orders(spark, data_dir), day, addon_count)
+    return spreads.price_spreads(typed_orders(chosen)).drop("row_count")
 
 
 def price_spread_reuse_modes(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
@@ -87,7 +89,7 @@ def copula_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copula_fit_detected_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the raw order file with no schema given, and return all correlations of the model."""
-    return upscaling.learn_table(ParquetStore(spark, data_dir).read("device_sales")).pairs(spark)
+    return upscaling.learn_table(_raw_orders(spark, data_dir)).pairs(spark)
 
 
 def copula_sample(
@@ -103,3 +105,7 @@ def upscaled_price_spread(
 ) -> DataFrame:
     """One day's price ranges, computed on the upscaled order file."""
     return spreads.price_spreads(spreads.orders_of_day(copula_sample(spark, data_dir, count, seed)))
+
+
+def _raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ParquetStore(spark, data_dir).read("device_sales")

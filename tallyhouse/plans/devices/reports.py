@@ -45,18 +45,24 @@ def payment_methods(orders: DataFrame) -> DataFrame:
 
 def revenue_sections(orders: DataFrame) -> DataFrame:
     """Revenue by shipping and product type, and add-on revenue by month and quarter of any year."""
+    calendar = {"month": F.month("purchase_date"), "quarter": F.quarter("purchase_date")}
+    subtotals = (
+        orders.withColumns(calendar)
+        .groupBy("shipping_type", "product_type", *calendar)
+        .agg(*(F.sum(amount).alias(amount) for amount in ("total_price", "addon_total")))
+    )
     sections = {
-        "shipping": (F.col("shipping_type"), "total_price"),
-        "product": (F.col("product_type"), "total_price"),
-        "addon_month": (F.month("purchase_date").cast("string"), "addon_total"),
-        "addon_quarter": (F.quarter("purchase_date").cast("string"), "addon_total"),
+        "shipping": ("shipping_type", "total_price"),
+        "product": ("product_type", "total_price"),
+        "addon_month": ("month", "addon_total"),
+        "addon_quarter": ("quarter", "addon_total"),
     }
     entries = [
-        record(section=section, group_value=group, amount=F.col(amount))
+        record(section=section, group_value=F.col(group).cast("string"), amount=F.col(amount))
         for section, (group, amount) in sections.items()
     ]
     return (
-        orders.select(F.inline(F.array(*entries)))
+        subtotals.select(F.inline(F.array(*entries)))
         .where(F.col("group_value").isNotNull())
         .groupBy("section", "group_value")
         .agg(money_total("amount").alias("revenue"))

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import on_day
+from tallyhouse.functions.dates import iso_spellings, on_day
 from tallyhouse.functions.text import list_items
 from tallyhouse.operators.reuse import Measurement, Reuse, measure
 
@@ -22,9 +22,14 @@ INPUT_SCHEMA = """
 
 
 def orders_of_day(orders: DataFrame, day: date = SALES_DAY, addon_count: int = 1) -> DataFrame:
-    """The day's orders whose add-on list has exactly `addon_count` items, blank ones included."""
-    has_count = F.size(list_items("addons")) == addon_count
-    return orders.where(on_day("purchase_date", day) & has_count)
+    """The day's orders whose add-on list has exactly `addon_count` items, blank ones included.
+
+    Dates that are still text are matched as text, so that the scan can skip other days' files.
+    """
+    is_text = dict(orders.dtypes)["purchase_date"] == "string"
+    purchased = F.col("purchase_date")
+    that_day = purchased.isin(iso_spellings(day)) if is_text else on_day(purchased, day)
+    return orders.where(that_day & (F.size(list_items("addons")) == addon_count))
 
 
 def price_spreads(orders: DataFrame) -> DataFrame:

@@ -114,7 +114,7 @@ class CsvStore(Store):
 
     def tables(self) -> list[str]:
         """The names of the tables in the folder."""
-        entries = Path(self.spark, self.root).names()
+        entries = sorted(Path(self.spark, self.root).names())
         return [entry.removesuffix(_SUFFIX) for entry in entries if entry.endswith(_SUFFIX)]
 
     def read_text(self, table: str) -> DataFrame:

@@ -17,8 +17,8 @@ from tallyhouse.operators.reshape import no_rows
 from tallyhouse.scratch import new_folder
 from tallyhouse.sources.store import UpdatableStore
 
-_WRITTEN = "_SUCCESS"
-_PUBLISHED = "_PUBLISHED"
+# The entries of a pending change: its rows, and marks for how far it has got.
+_ROWS, _WRITTEN, _PUBLISHED = "rows", "_WRITTEN", "_PUBLISHED"
 
 
 class UnfinishedChange(RuntimeError):
@@ -47,7 +47,7 @@ class ParquetStore(UpdatableStore):
         """The whole table. With a `schema`, one that does not exist yet counts as empty."""
         if self._unpublished(table):
             raise UnfinishedChange(f"{table} is being changed. If its job stopped, run it again.")
-        if schema is not None and not self._has_files(table):
+        if schema is not None and not self._any_entry(table):
             return no_rows(self.spark, schema)
         return self.spark.read.parquet(self.location(table))
 
@@ -64,10 +64,9 @@ class ParquetStore(UpdatableStore):
         if unknown := set(rows.columns) - set(stored.columns):
             raise ValueError(f"{table} has no columns {sorted(unknown)}.")
         added = rows.to(stored.schema)
-        location = Path(self.spark, self.location(table))
-        if any("=" in name for name in location.names()):
+        if "=" in self._any_entry(table):
             raise ValueError(f"{table} is partitioned; change it with rewrite_partitions.")
-        if location.is_file():
+        if Path(self.spark, self.location(table)).is_file():
             self.rewrite(table, stored.union(added))
         else:
             self._change(table, added, "append")
@@ -96,9 +95,8 @@ class ParquetStore(UpdatableStore):
         self._settle(table)
         change = f"{action}-{uuid4().hex}"
         staged = self._pending(table) / change
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            str(staged)
-        )
+        rows.write.parquet(str(staged / _ROWS))
+        (staged / _WRITTEN).touch()
         self._publish(table, change)
         # The mark goes first, so that a half-removed copy is never taken for a pending change.
         (staged / _WRITTEN).remove()
@@ -111,7 +109,7 @@ class ParquetStore(UpdatableStore):
             (self._pending(table) / change / _PUBLISHED).touch()
 
     def _publish(self, table: str, change: str) -> None:
-        staged = self._pending(table) / change
+        staged = self._pending(table) / change / _ROWS
         target = self.location(table)
         match change.rpartition("-")[0].split("-", 1):
             case ["append"]:
@@ -126,7 +124,7 @@ class ParquetStore(UpdatableStore):
     def _move_in(self, staged: Path, target: Path) -> None:
         if not target.exists():
             staged.move_to(target)
-        for name in staged.names():
+        for name in sorted(staged.names()):
             if name.endswith(".parquet"):
                 (staged / name).move_to(target / name)
         self.spark.catalog.refreshByPath(str(target))
@@ -139,6 +137,7 @@ class ParquetStore(UpdatableStore):
         written = [name for name in pending.names() if (pending / name / _WRITTEN).exists()]
         return [name for name in written if not (pending / name / _PUBLISHED).exists()]
 
-    def _has_files(self, table: str) -> bool:
+    def _any_entry(self, table: str) -> str:
+        """The name of one of the table's files or partitions; empty text if it has none."""
         entries = Path(self.spark, self.location(table)).names()
-        return any(not name.startswith(("_", ".")) for name in entries)
+        return next((name for name in entries if not name.startswith(("_", "."))), "")

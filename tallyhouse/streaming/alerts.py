@@ -26,7 +26,10 @@ _TOTALS_SCHEMA = f"""
 def publish_alerts(
     transactions: Topic, clients: DataFrame, alerts: Topic, rule: SuspicionRule = SuspicionRule()
 ) -> DataStreamWriter:
-    """Publish one JSON alert per suspicious payment, with the details of its client if known."""
+    """Publish one JSON alert per suspicious payment, with the details of its client if known.
+
+    `clients` from a database are read anew for each batch; files are those found at the start.
+    """
     suspicious = rule.apply(decode_transactions(transactions.subscribe()))
     known = suspicious.join(clients, "user_id", "left").withColumnRenamed("event_time", "timestamp")
     alert = encode_json(*struct_type(ALERT_SCHEMA).names)

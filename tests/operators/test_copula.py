@@ -1,6 +1,5 @@
 from statistics import NormalDist
 
-import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F

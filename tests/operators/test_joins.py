@@ -23,7 +23,7 @@ def test_a_salted_join_equals_a_plain_one():
     children = table("id int, key int", enumerate(keys))
 
     # With as many salts as children, some copies of the busy parent are dealt none.
-    busy = busy_keys(children, "key", rows_per_salt=1)
+    busy = busy_keys(children.groupBy("key").count(), "key", rows_per_salt=1)
     salted = salted_left_join(parents, children, "key", "id", busy)
     assert bag(salted) == bag(parents.join(children, "key", "left"))
 
@@ -31,7 +31,7 @@ def test_a_salted_join_equals_a_plain_one():
 def test_a_salted_join_spreads_a_key_with_half_of_the_rows(spark):
     parents = spark.range(1000).toDF("key")
     children = spark.range(80_000).withColumn("key", F.expr("if(id % 2 = 0, 7, id % 1000)"))
-    busy = busy_keys(children, "key", rows_per_salt=200)
+    busy = busy_keys(children.groupBy("key").count(), "key", rows_per_salt=200)
     with settings(MANY_PARTITIONS | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = salted_left_join(parents, children, "key", "id", busy)
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]

@@ -28,6 +28,19 @@ def test_a_mistyped_field_spoils_only_itself():
     ) == [(None, None, None, "x"), (1, None, None, None), (None, Decimal("0.1"), None, None)]
 
 
+def test_text_that_looks_like_another_json_type_counts_only_in_quotes():
+    texts = ["7", "-1.5", "true", "[1]", "{}"]
+    assert [row[3] for row in decoded(*(f'{{"place": "{text}"}}' for text in texts))] == texts
+    assert decoded(*(f'{{"place": {text}}}' for text in texts)) == [NOTHING] * len(texts)
+
+
+def test_a_long_decimal_keeps_every_digit():
+    digits = "1234567890123456789012.34"
+    messages = table("payload string", [(f'{{"sum": {digits}}}',), (f'{{"sum": "{digits}"}}',)])
+    found = decode_json(messages, "payload", "sum decimal(24,2)")
+    assert listed(found) == [(Decimal(digits),), (None,)]
+
+
 def test_anything_but_one_whole_object_gives_nulls():
     # Deliberately broken messages, made up for this test.
     broken = [None, "", "null", '{"id": 1', '{"id": 1} x', '{"id": 1}{"id": 2}', '[{"id": 1}]']
@@ -51,5 +64,6 @@ def test_rows_survive_a_round_trip_through_bytes():
 
 def test_a_payload_is_parsed_once_however_often_its_fields_are_used(spark):
     messages = spark.range(3).select(F.col("id").cast("string").alias("payload"))
-    chosen = decode_json(messages, "payload", SCHEMA).where("amount > 5 OR place = 'x'")
-    assert plan_of(chosen).count("from_json(") == 1
+    chosen = decode_json(messages, "payload", SCHEMA).where("amount > 5 OR hour(at) = 1")
+    assert plan_of(chosen.drop("place")).count("from_json(") == 1
+    assert plan_of(chosen.where("place = 'x'")).count("from_json(ArrayType") == 1

@@ -75,8 +75,9 @@ def test_a_discount_needs_no_feedback_and_no_purchase_counts_as_none(export, row
 
 
 def test_products_that_share_a_name_are_rated_together_unless_told_apart(rows):
-    assert listed(reports.rating_stats(rows)) == [("Rake", Decimal("6.5"), 2)]
-    assert bag(reports.rating_stats(rows, key="product_id")) == bag([(1, 9, 1), (2, 4, 1)])
+    by_name, by_id = (reports.rating_sums(rows, key) for key in ("product_name", "product_id"))
+    assert listed(reports.rating_stats(by_name)) == [("Rake", Decimal("6.5"), 2)]
+    assert bag(reports.rating_stats(by_id, key="product_id")) == bag([(1, 9, 1), (2, 4, 1)])
 
 
 def test_shares_round_halves_to_even_and_are_zero_of_nothing():

@@ -65,6 +65,7 @@ def test_the_join_on_a_hot_key_is_split(spark, skewed, name, table, key):
     [
         ("json_decode", "EqualTo(topic,transactions)", "arrived_at"),
         ("product_rating_stats", "EqualTo(kind,product)", "review"),
+        ("price_spread", "In(purchase_date, [2024-09-03,2024-09-3,", "sku"),
         ("district_mean", "IsNotNull(temp_high)", "reading_date"),
         ("extract_plates", "IsNotNull(delivery_note)", "offer_text"),
     ],

@@ -187,11 +187,14 @@ def test_a_stream_into_a_table(shop, store, tmp_path, assert_holds, command, top
     assert_holds(store.read(table), query)
 
 
-def test_a_query_is_shown_and_an_unknown_one_lists_the_others(shop, capsys):
+def test_queries_can_be_listed_and_shown(shop, capsys):
+    run("list-queries")
+    assert "district_mean: Each district" in capsys.readouterr().out
     run(f"query district_mean {shop.root}")
     assert "avg_district_temp" in capsys.readouterr().out
-    with pytest.raises(SystemExit, match="district_mean: Each district"):
+    with pytest.raises(SystemExit):
         run(f"query nonsense {shop.root}")
+    assert "nonsense" in capsys.readouterr().err
 
 
 def test_a_store_of_the_wrong_kind_is_a_usage_error(files, capsys):
