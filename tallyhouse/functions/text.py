@@ -45,13 +45,19 @@ def plate_pattern(letters: str = PLATE_LETTERS, whole_text: bool = False) -> str
     return rf"\A{plate}\z" if whole_text else plate
 
 
-def collapse_repeats(text: ColumnOrName, letters: str = ANY_LETTER) -> Column:
+def collapse_repeats(
+    text: ColumnOrName, letters: str = ANY_LETTER, whole_words: bool = True
+) -> Column:
     """Drop the copies that follow a word across nothing but white space, whatever their case.
 
     A word is a whole run of letters, marks, digits and underscores, and only words made entirely
     of `letters` (the inside of a character class) are collapsed. All else stays as it was.
+    Without `whole_words`, the end of one word and the start of the next count as copies too.
     """
     text = column(text)
+    if not whole_words:
+        part_of_word = rf"[{letters}&&[^\x{{10000}}-\x{{10FFFF}}]]++"
+        return F.regexp_replace(text, rf"(?U)({part_of_word})(?:\s++(?i:\1))++", "$1")
     in_word = f"[{_WORD_CHARACTERS}]"
     # Possessive repeats keep the matcher off the stack however long a run of copies is.
     run_of_copies = rf"(?U)(?<!{in_word})([{letters}]++)(?:\s++(?i:\1)(?!{in_word}))++"

@@ -1,11 +1,11 @@
-"""The one step of a guarded balance that Spark has no function for, as it runs inside a task.
+"""The steps of a guarded balance that Spark has no function for, as they run inside a task.
 
-Each function gets the Arrow batches of one sorted block. `carried` maps a block to the balance that
-its first account brings along from the block before. Memory use is that of a single batch.
+Each function gets the Arrow batches of one sorted partition, and holds one batch at a time.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,18 +14,24 @@ Batches = Iterable[pa.RecordBatch]
 
 _UNLIMITED = 2**63 - 1
 
+TRIAL_SCHEMA = """
+    leg bigint, opening bigint, closings array<bigint>, may_fall bigint, may_rise bigint,
+    trough bigint, peak bigint, step bigint
+"""
+
 
 @dataclass
 class Trial:
-    """What one account's rows in one block did to an assumed `opening` balance.
+    """What the rows of one `leg` did to an assumed `opening` balance.
 
-    Any opening at most `may_fall` lower or `may_rise` higher would have met the same refusals.
-    `trough` and `peak` bound the balances passed through, and `step` divides every withdrawal.
+    `closings` are the balances after each of its blocks. Any opening at most `may_fall` lower or
+    `may_rise` higher would have met the same refusals. `trough` and `peak` bound the balances
+    passed through, and `step` divides every withdrawal.
     """
 
-    block: int
+    leg: int
     opening: int
-    closing: int = 0
+    closings: list[int] = field(default_factory=list)
     may_fall: int = _UNLIMITED
     may_rise: int = _UNLIMITED
     trough: int = _UNLIMITED
@@ -34,47 +40,66 @@ class Trial:
 
 
 def apply_changes(batches: Batches, carried: Mapping[int, int], floor: int) -> Batches:
-    """Append to each row: is it its account's first, was its change applied, the new balance."""
-    for batch, first, before, after in _fold(batches, carried, floor):
+    """Append to each row: is it its account's first, was its change applied, the new balance.
+
+    `carried` maps a block to the balance that its first account brings from the block before.
+    """
+    account, balance = None, 0
+    for batch in filter(len, batches):
+        accounts, block = batch["_account"].to_numpy(), batch["_block"][0].as_py()
+        if account is None and block in carried:
+            account, balance = accounts[0], carried[block]
+        first = np.append(accounts[0] != account, accounts[1:] != accounts[:-1])
+        openings, changes = batch["_opening"].to_numpy(), batch["_change"].to_numpy().tolist()
+        trail = [balance]
+        for start, end in pairwise([0, *np.flatnonzero(first).tolist(), len(batch)]):
+            opening = int(openings[start]) if first[start] else balance
+            trail += _balances(opening, changes[start:end], floor)
+        account, balance = accounts[-1], trail[-1]
+        balances = np.array(trail, dtype=np.int64)
+        before, after = np.where(first, openings, balances[:-1]), balances[1:]
         added = {"is_first": first, "applied": after != before, "balance": after}
         yield pa.record_batch([*batch.columns, *added.values()], [*batch.column_names, *added])
 
 
-def try_block(batches: Batches, carried: Mapping[int, int], floor: int) -> Batches:
-    """Reduce the rows of one account in one block to a `Trial`."""
-    trial = None
-    for batch, _, before, after in _fold(batches, carried, floor):
-        trial = trial or Trial(batch["_block"][0].as_py(), before[0])
-        change = batch["_change"].to_numpy()
-        margin = (before + change - floor)[change < 0]
-        trial.closing = after[-1]
-        trial.may_fall = margin[margin >= 0].min(initial=trial.may_fall)
-        trial.may_rise = (-margin[margin < 0] - 1).min(initial=trial.may_rise)
-        trial.trough = before.min(initial=trial.trough)
-        trial.peak = before.max(initial=trial.peak)
-        trial.step = np.gcd.reduce(change[change < 0], initial=trial.step)
+def pack_changes(batches: Batches) -> Batches:
+    """Shrink each batch of one account to its first row, with an array of all its `_change`s."""
+    for batch in filter(len, batches):
+        changes = pa.ListArray.from_arrays([0, len(batch)], batch["_change"])
+        yield batch[:1].drop_columns("_change").append_column("_change", changes)
+
+
+def try_leg(batches: Batches, openings: Mapping[int, int | None], floor: int) -> Batches:
+    """Reduce the packed rows of one leg to a `Trial`. An opening of None is the account's own."""
+    trial, closings = None, {}
+    for batch in batches:
+        for row, packed in zip(batch.drop_columns("_change").to_pylist(), batch["_change"]):
+            if trial is None:
+                assumed = openings[row["_leg"]]
+                balance = row["_opening"] if assumed is None else assumed
+                trial = Trial(row["_leg"], balance)
+            balance = _extend(trial, balance, packed.values.to_numpy(), floor)
+            closings[row["_block"]] = balance
     if trial:
+        trial.closings = list(closings.values())
         yield pa.RecordBatch.from_pylist([asdict(trial)])
 
 
-def _fold(
-    batches: Batches, carried: Mapping[int, int], floor: int
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-    """Each batch with its first-of-account flags and the balances before and after each row."""
-    account, balance = None, 0
-    for batch in filter(len, batches):
-        accounts = batch["_account"].to_numpy()
-        block = batch["_block"][0].as_py()
-        if account is None and block in carried:
-            account, balance = accounts[0], carried[block]
-        first = np.append(accounts[0] != account, accounts[1:] != accounts[:-1])
-        openings, changes = batch["_opening"].to_numpy(), batch["_change"].to_numpy()
-        trail = [balance]
-        for is_first, opening, change in zip(first.tolist(), openings.tolist(), changes.tolist()):
-            if is_first:
-                balance = opening
-            if change > 0 or balance + change >= floor:
-                balance += change
-            trail.append(balance)
-        account, balances = accounts[-1], np.array(trail, dtype=np.int64)
-        yield batch, first, np.where(first, openings, balances[:-1]), balances[1:]
+def _extend(trial: Trial, balance: int, changes: np.ndarray, floor: int) -> int:
+    """Note in `trial` what `changes` do from `balance` on, and return the balance after them."""
+    trail = [balance, *_balances(balance, changes.tolist(), floor)]
+    before = np.array(trail[:-1], dtype=np.int64)
+    margin = (before + changes - floor)[changes < 0]
+    trial.may_fall = margin[margin >= 0].min(initial=trial.may_fall)
+    trial.may_rise = (-margin[margin < 0] - 1).min(initial=trial.may_rise)
+    trial.trough = before.min(initial=trial.trough)
+    trial.peak = before.max(initial=trial.peak)
+    trial.step = np.gcd.reduce(changes[changes < 0], initial=trial.step)
+    return trail[-1]
+
+
+def _balances(balance: int, changes: list[int], floor: int) -> Iterator[int]:
+    for change in changes:
+        if change > 0 or balance + change >= floor:
+            balance += change
+        yield balance

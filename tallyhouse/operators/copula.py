@@ -21,6 +21,7 @@ from tallyhouse.operators.marginals import TEXT, Marginal, fit_marginals, on_sca
 
 DEFAULT_RESOLUTION = 4096
 
+_SAVED_AS = "copula.json"
 _CHUNK_ROWS = 10_000
 _NORMAL = NormalDist()
 _MOMENTS = ("rows", "sum", "sum_of_squares", "sum_of_products")
@@ -53,14 +54,15 @@ class Copula:
         }
         return spark.createDataFrame(pa.table(columns))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as one line of JSON, replacing an earlier one."""
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model in `folder` as one line of JSON, replacing an earlier model there."""
         line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(self))).alias("json"))
-        line.write.mode("overwrite").text(path)
+        line.write.mode("overwrite").text(f"{folder}/{_SAVED_AS}")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Copula":
-        saved = json.loads(spark.read.text(path).first().value)
+    def load(cls, spark: SparkSession, folder: str) -> "Copula":
+        """The model that was saved in `folder`."""
+        saved = json.loads(spark.read.text(f"{folder}/{_SAVED_AS}").first().value)
         return cls(**saved | {"marginals": [Marginal(**found) for found in saved["marginals"]]})
 
 

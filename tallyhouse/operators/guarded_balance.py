@@ -1,25 +1,29 @@
 """A running balance per account that refuses withdrawals it cannot cover.
 
 This is not a running sum: whether a withdrawal counts depends on which earlier ones were refused.
-Even so, no account has to pass through a single task.
-
-1. The rows are sorted into blocks of about equal size, so a busy account spans many of them.
-2. Where an account runs on into the next block, the balance it carries across is needed. All such
-   blocks are tried at once from a guessed opening balance. Each trial reports its closing balance
-   and the range of openings that would have led to the same refusals.
-3. Following an account from its first block, an opening inside a trial's range gives the closing
-   balance exactly. Blocks whose opening lies outside are tried again, from that better guess.
+Ordinary accounts are shuffled once and applied in order. The busiest ones would overload a task, so
+they are divided:
+
+1. Their rows are sorted into blocks of about equal size, so that an account spans many of them.
+2. To replay a block, the balance carried into it is needed. The bare amounts of an account's blocks
+   are put together into legs of a few million, and all legs are tried at once from a guessed
+   opening balance. Each trial reports the balance after each block, and the range of openings that
+   would have led to the same refusals.
+3. Following an account from its first leg, an opening inside a trial's range gives those balances
+   exactly. Legs whose opening lies outside are tried again, from that better guess.
 4. When every opening lies inside its range, all blocks are replayed at once.
 
-The result is always exact; only the number of passes depends on the data. It is usually two or
-three, because a well-funded account refuses the same withdrawals from any nearby opening. Where
-guesses keep failing, ever fewer blocks are tried ahead, so the work stays linear in the rows even
-if an account has to be followed one block at a time.
+The result is always exact; only the number of passes depends on the data. A well-funded account
+refuses the same withdrawals from any nearby opening, and a strained one with everyday amounts
+forgets its opening within a million rows or so, which is why legs are long. Where guesses keep
+failing, ever fewer legs are tried ahead: at worst an account is followed one leg per pass, with
+work that is still linear in its rows.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import fields
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import nullcontext
+from dataclasses import dataclass
 from functools import partial
 from itertools import islice, pairwise
 
@@ -28,8 +32,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import balance_tasks
-from tallyhouse.operators.balance_tasks import Trial, apply_changes, try_block
+from tallyhouse.operators.balance_tasks import (
+    TRIAL_SCHEMA,
+    Trial,
+    apply_changes,
+    pack_changes,
+    try_leg,
+)
 from tallyhouse.operators.ordered import BLOCK, ROW, per_block, sorted_blocks
+from tallyhouse.operators.salting import busy_keys
 from tallyhouse.scratch import snapshot
 
 # The task functions travel with the job, so executors need no installed copy of this package.
@@ -38,12 +49,20 @@ cloudpickle.register_pickle_by_value(balance_tasks)
 _log = logging.getLogger(__name__)
 
 _TASK_COLUMNS = ("_account", "_opening", "_change")
-_TRIAL_SCHEMA = ", ".join(f"{field.name} bigint" for field in fields(Trial))
+_LEG = "_leg"
 
-# The balance that an account brings into each block; None for the block that it begins in.
+# The balance from which to try each leg; None for the leg that its account begins with.
 Openings = dict[int, int | None]
 
 
+@dataclass(frozen=True)
+class Division:
+    """Accounts of more than `busy_above` rows are divided, and tried in legs of `leg_rows`."""
+
+    busy_above: int = 50_000
+    leg_rows: int = 4_000_000
+
+
 def guarded_balance(
     rows: DataFrame,
     account: str,
@@ -51,92 +70,123 @@ def guarded_balance(
     opening: Column,
     change: Column,
     floor: int,
+    division: Division = Division(),
 ) -> DataFrame:
     """Apply each account's changes in order, skipping those that would fall below `floor`.
 
     Accounts and amounts are integers and not null, and `order_by` is a total order within an
     account. An account starts from the `opening` of its first row. Adds the columns `is_first`,
-    `applied` and `balance`, and `BLOCK`, which cuts an account into stretches that fit a task.
+    `applied` and `balance`, and `BLOCK`, which cuts a busy account into stretches that fit a task.
     """
-    blocks = sorted_blocks(rows, [account, *order_by])
     inputs = (F.col(account), opening, change)
-    steps = blocks.withColumns(
-        {name: value.cast("bigint") for name, value in zip(_TASK_COLUMNS, inputs)}
-    )
-    replay = partial(apply_changes, carried=_carried_balances(steps, floor), floor=floor)
+    steps = rows.withColumns({n: value.cast("bigint") for n, value in zip(_TASK_COLUMNS, inputs)})
+    busy = busy_keys(rows.groupBy(account).count(), account, division.busy_above)
+
+    ordinary = steps.join(busy, account, "left_anti").repartition(account)
+    in_order = ordinary.sortWithinPartitions(account, *order_by).withColumn(BLOCK, F.lit(0))
+    balanced = _applied(in_order, {}, floor)
+    if not busy.isEmpty():
+        blocks = sorted_blocks(steps.join(busy, account, "left_semi"), [account, *order_by])
+        carried = _carried_balances(blocks, floor, division.leg_rows)
+        balanced = balanced.unionByName(_applied(blocks.drop(ROW), carried, floor))
+    return balanced.select(*rows.columns, "is_first", "applied", "balance", BLOCK)
+
+
+def _applied(steps: DataFrame, carried: Mapping[int, int], floor: int) -> DataFrame:
     result = f"{steps.schema.toDDL()}, is_first boolean, applied boolean, balance bigint"
-    return steps.mapInArrow(replay, result).drop(ROW, *_TASK_COLUMNS)
+    return steps.mapInArrow(partial(apply_changes, carried=carried, floor=floor), result)
 
 
 class Relay:
-    """One account on its way through several `blocks`, and the exact balances `carried` so far."""
+    """One account on its way through its `legs`, and the exact `closings` of its blocks so far."""
 
-    def __init__(self, blocks: Sequence[int]):
-        self.blocks = blocks
-        self.carried: dict[int, int] = {}
-        self._reach = 4 * len(blocks)
+    def __init__(self, legs: Iterable[int]):
+        self.closings: list[int] = []
+        self._unproven = list(legs)
+        self._reach = 4 * len(self._unproven)
 
     def advance(self, trials: Mapping[int, Trial]) -> Openings:
-        """Carry the balance as far as `trials` prove it, and name the blocks to try next."""
-        proven = len(self.carried)
-        opening = self.carried.get(self.blocks[proven])
-        to_try = {}
-        for block, next_block in pairwise(self.blocks[proven:]):
-            closing, exact = _closing_balance(trials.get(block), opening)
+        """Carry the balance as far as `trials` prove it, and name the legs to try next."""
+        opening = self.closings[-1] if self.closings else None
+        to_try, proven = {}, 0
+        for leg in self._unproven:
+            closings, exact = _closings(trials.get(leg), opening)
             if not exact:
-                to_try[block] = opening
+                to_try[leg] = opening
             elif not to_try:
-                self.carried[next_block] = closing
-            opening = closing
-        self._reach = max(self._reach // 2, 2 * (len(self.carried) - proven))
+                self.closings += closings
+                proven += 1
+            opening = closings[-1]
+        del self._unproven[:proven]
+        self._reach = max(self._reach // 2, 2 * proven)
         return dict(islice(to_try.items(), self._reach))
 
 
-def _closing_balance(trial: Trial | None, opening: int | None) -> tuple[int, bool]:
-    """A block's closing balance from `opening`, and whether it is exact rather than a guess."""
+def _closings(trial: Trial | None, opening: int | None) -> tuple[list[int], bool]:
+    """A leg's exact closings from `opening` and True, or a guess at the last one and False."""
     if trial is None:
-        return 0, False
+        return [0], False
     shift = 0 if opening is None else opening - trial.opening
     if -trial.may_fall <= shift <= trial.may_rise:
-        return trial.closing + shift, True
-    level = trial.closing if trial.trough <= opening <= trial.peak else opening
+        return [closing + shift for closing in trial.closings], True
+    closing = trial.closings[-1]
+    level = closing if trial.trough <= opening <= trial.peak else opening
     # Other refusals can only move the result by whole steps, so its remainder is already known.
-    return level + (trial.closing + shift - level) % trial.step, False
+    return [level + (closing + shift - level) % trial.step], False
 
 
-def _carried_balances(steps: DataFrame, floor: int) -> dict[int, int]:
-    """The exact balance carried into each block. What is collected is one row per block."""
-    relays = _relays(steps)
-    if not relays:
+def _carried_balances(steps: DataFrame, floor: int, leg_rows: int) -> dict[int, int]:
+    """The exact balance carried into each block. What is collected is a few numbers per block."""
+    spans, block_rows = _spans(steps)
+    if not spans:
         return {}
-    leaving = {block: account for account, relay in relays.items() for block in relay.blocks[:-1]}
-    stretches = steps.where(F.col("_account") == per_block(leaving))
-    trials = {}
-    # Stored block by block, so that a pass reads only the blocks that it tries.
-    with snapshot(stretches.select(BLOCK, ROW, *_TASK_COLUMNS), BLOCK) as stored:
+    stride = max(leg_rows // block_rows, 1)
+    # A leg is named after its first block. An account's last block hands nothing on.
+    relays = {account: Relay(blocks[:-1:stride]) for account, blocks in spans.items()}
+    packed, trials = _packed_legs(steps, spans, stride), {}
+    # If there can be a second pass, the legs are stored so that it reads only those that it tries.
+    several_legs = any(len(blocks) - 1 > stride for blocks in spans.values())
+    with snapshot(packed, _LEG) if several_legs else nullcontext(packed) as legs:
         while to_try := dict(item for r in relays.values() for item in r.advance(trials).items()):
-            _log.debug("Trying %d of %d blocks.", len(to_try), len(leaving))
-            trials |= _run_trials(stored, to_try, floor)
-    return dict(item for relay in relays.values() for item in relay.carried.items())
-
-
-def _relays(steps: DataFrame) -> dict[int, Relay]:
-    """The accounts that lie in more than one block."""
-    edges = sorted(steps.groupBy(BLOCK).agg(F.min("_account"), F.max("_account")).collect())
+            _log.debug("Trying %d legs.", len(to_try))
+            trials |= _run_trials(legs, to_try, floor)
+    return {
+        block: closing
+        for account, blocks in spans.items()
+        for block, closing in zip(blocks[1:], relays[account].closings, strict=True)
+    }
+
+
+def _spans(steps: DataFrame) -> tuple[dict[int, list[int]], int]:
+    """The blocks of each account that lies in more than one, and the rows of the largest block."""
+    ends = [F.min("_account").alias("first"), F.max("_account").alias("last")]
+    blocks = sorted(steps.groupBy(BLOCK).agg(*ends, F.count("*").alias("rows")).collect())
     spans = {}
-    for (block, _, last), (next_block, first, _) in pairwise(edges):
-        if last == first:
-            spans.setdefault(last, [block]).append(next_block)
-    return {account: Relay(blocks) for account, blocks in spans.items()}
+    for block, following in pairwise(blocks):
+        if block.last == following.first:
+            spans.setdefault(block.last, [block[BLOCK]]).append(following[BLOCK])
+    return spans, max((block.rows for block in blocks), default=0)
+
+
+def _packed_legs(steps: DataFrame, spans: Mapping[int, list[int]], stride: int) -> DataFrame:
+    """The amounts before each handover, in arrays, marked with their leg of `stride` blocks."""
+    leaving, leg_of = {}, {}
+    for account, blocks in spans.items():
+        for index, block in enumerate(blocks[:-1]):
+            leaving[block], leg_of[block] = account, blocks[index - index % stride]
+    amounts = steps.where(F.col("_account") == per_block(leaving)).select(
+        per_block(leg_of).alias(_LEG), BLOCK, ROW, "_opening", "_change"
+    )
+    schema = f"{amounts.drop('_change').schema.toDDL()}, _change array<bigint>"
+    return amounts.mapInArrow(pack_changes, schema)
 
 
-def _run_trials(stretches: DataFrame, to_try: Openings, floor: int) -> dict[int, Trial]:
-    carried = {block: opening for block, opening in to_try.items() if opening is not None}
-    task = per_block({block: index for index, block in enumerate(to_try)})
+def _run_trials(legs: DataFrame, to_try: Openings, floor: int) -> dict[int, Trial]:
+    task = per_block({leg: index for index, leg in enumerate(to_try)}, _LEG)
     trials = (
-        stretches.where(task.isNotNull())
+        legs.where(task.isNotNull())
         .repartitionById(len(to_try), task.cast("int"))
-        .sortWithinPartitions(ROW)
-        .mapInArrow(partial(try_block, carried=carried, floor=floor), _TRIAL_SCHEMA)
+        .sortWithinPartitions(BLOCK, ROW)
+        .mapInArrow(partial(try_leg, openings=to_try, floor=floor), TRIAL_SCHEMA)
     )
-    return {row.block: Trial(*row) for row in trials.collect()}
+    return {row.leg: Trial(*row) for row in trials.collect()}

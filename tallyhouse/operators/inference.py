@@ -67,19 +67,21 @@ class RoleThresholds:
     text are ids if the share `unique` of the values is distinct. Whole numbers are also ids, of the
     kind that repeats, if there are more than `scale_points` different ones (more than an age, a
     rating or a percentage has) and they fill the share `dense` of their range, as serial keys do.
+    Scattered keys look just like amounts, so there a column name that matches `id_name` decides.
     """
 
     readable: float = 0.95
     unique: float = 0.95
     scale_points: int = 128
     dense: float = 0.25
+    id_name: str = r"(?i)(\A|[^a-z])(id|key|no)\z"
 
 
 def detect_roles(rows: DataFrame, thresholds: RoleThresholds = RoleThresholds()) -> DataFrame:
-    """Tell each column's `role` (`id`, `category`, `number` or `date`) from its values alone.
+    """Tell each column's `role` (`id`, `category`, `number` or `date`) from its values.
 
-    Declared types and column names play no part, and a few unreadable values do not change a
-    role. The counts that the verdict rests on are returned beside it.
+    Declared types play no part, and a few unreadable values do not change a role. The counts that
+    the choice rests on are returned beside it.
     """
     kind = F.col("kind")
     whole = F.when(kind == INTEGER, F.col("value").try_cast("bigint").cast("double"))
@@ -129,7 +131,8 @@ def _role(thresholds: RoleThresholds) -> Column:
     most = values * thresholds.readable
     unique = distinct >= values * thresholds.unique
     dense = distinct >= F.col("whole_range") * thresholds.dense
-    serial = (distinct > thresholds.scale_points) & dense
+    named_as_id = F.col("column_name").rlike(thresholds.id_name)
+    serial = (distinct > thresholds.scale_points) & (dense | named_as_id)
     return (
         F.when(values == 0, CATEGORY)
         .when(F.col("date_count") >= most, DATE)

@@ -30,10 +30,10 @@ def sorted_blocks(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFram
     return checkpoint(in_order.withColumns({BLOCK: F.spark_partition_id(), ROW: row}))
 
 
-def per_block(numbers: Mapping[int, int]) -> Column:
-    """The number given for each row's `BLOCK`, or null if there is none."""
+def per_block(numbers: Mapping[int, int], name: str = BLOCK) -> Column:
+    """The number given for the block in the column `name`, or null if there is none."""
     listed = [numbers.get(block) for block in range(max(numbers, default=0) + 1)]
-    return F.get(literal_array(listed, "bigint"), F.col(BLOCK))
+    return F.get(literal_array(listed, "bigint"), F.col(name))
 
 
 def number_rows(

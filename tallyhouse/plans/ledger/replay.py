@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import text_to_the_second
 from tallyhouse.functions.numbers import MONEY, money_total
-from tallyhouse.operators.guarded_balance import guarded_balance
+from tallyhouse.operators.guarded_balance import Division, guarded_balance
 from tallyhouse.operators.ordered import BLOCK, running_total
+from tallyhouse.scratch import checkpoint, snapshot
 from tallyhouse.sources.store import Store
 
 OPEN, DEPOSIT, WITHDRAW = "open", "deposit", "withdraw"
@@ -23,10 +24,12 @@ BALANCES_SCHEMA = (
 _ORDER = ("op_time", "operation_id")
 
 
-def replay(operations: DataFrame, allow_zero: bool = False) -> DataFrame:
+def replay(
+    operations: DataFrame, allow_zero: bool = False, division: Division = Division()
+) -> DataFrame:
     """Add `accepted` and `balance_after` to each operation, and the `BLOCK` it was decided in.
 
-    With `allow_zero`, a withdrawal may take the whole balance.
+    With `allow_zero`, a withdrawal may take the whole balance. `division` affects only speed.
     """
     kind, cents = F.col("kind"), (F.col("amount") * 100).cast("bigint")
     opens = kind.eqNullSafe(OPEN) & F.col("amount").isNotNull()
@@ -38,6 +41,7 @@ def replay(operations: DataFrame, allow_zero: bool = False) -> DataFrame:
         opening=F.when(opens, cents).otherwise(0),
         change=sign * F.greatest(cents, F.lit(0)),
         floor=0 if allow_zero else 1,
+        division=division,
     )
     return balanced.select(
         *operations.columns,
@@ -95,12 +99,12 @@ def advance_balances(
         "accepted_count",
         "refused_count",
     )
-    history = replay(operations.unionByName(brought_forward, allowMissingColumns=True), allow_zero)
+    combined = operations.unionByName(checkpoint(brought_forward), allowMissingColumns=True)
 
     def tally(name: str, counts: Column) -> Column:
         return F.sum(F.coalesce(name, counts.cast("bigint"))).alias(name)
 
-    return history.groupBy("account_id").agg(
+    return replay(combined, allow_zero).groupBy("account_id").agg(
         (_paid_in() - _paid_out()).cast(MONEY).alias("balance"),
         tally("accepted_count", F.col("accepted")),
         tally("refused_count", ~F.col("accepted")),
@@ -109,10 +113,10 @@ def advance_balances(
 
 def write_reports(operations: DataFrame, target: Store, allow_zero: bool = False) -> None:
     """Store the decided operations, the statements and the monthly balances, from one replay."""
-    replayed = replay(operations, allow_zero)
-    target.replace("ledger_replay", replayed.drop(BLOCK))
-    target.replace("ledger_statement", statement(replayed))
-    target.replace("ledger_monthly_balances", monthly_balances(replayed))
+    with snapshot(replay(operations, allow_zero)) as replayed:
+        target.replace("ledger_replay", replayed.drop(BLOCK))
+        target.replace("ledger_statement", statement(replayed))
+        target.replace("ledger_monthly_balances", monthly_balances(replayed))
 
 
 def _paid_in() -> Column:

@@ -19,14 +19,12 @@ from tests.awkward_tables import awkward_tables
 def spark(tmp_path_factory):
     """A session that retries a failed task once, in a time zone that no result may depend on."""
     folder = tmp_path_factory.mktemp("spark")
-    # Tests are too short to repay the optimizing compiler.
-    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = (
         SparkSession.builder.master("local[*,2]")
         .config(map=STARTUP_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"{java_options} -Dderby.system.home={folder}")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={folder}")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))

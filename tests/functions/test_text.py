@@ -64,6 +64,10 @@ def test_collapsing_can_be_kept_to_one_alphabet():
     assert applied(only_cyrillic, ["да Да no no"]) == ["да no no"]
 
 
+def test_parts_of_words_collapse_only_on_request():
+    assert applied(partial(collapse_repeats, whole_words=False), ["the Theme"]) == ["theme"]
+
+
 def test_words_are_what_stands_between_single_spaces():
     assert applied(words, [" a  B,\tc "]) == [["a", "B,\tc"]]
     assert applied(partial(words, keep_empty=True), [" a  b"]) == [["", "a", "", "b"]]

@@ -8,8 +8,8 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.balance_tasks import Trial, try_block
-from tallyhouse.operators.guarded_balance import Relay, guarded_balance
+from tallyhouse.operators.balance_tasks import Trial, pack_changes, try_leg
+from tallyhouse.operators.guarded_balance import Division, Relay, guarded_balance
 from tallyhouse.operators.ordered import BLOCK
 from tests.helpers import MANY_PARTITIONS, failing_once, settings, table
 
@@ -21,6 +21,11 @@ HABITS = {
 }
 
 
+def balanced_from(steps, opening, floor, leg_rows=1):
+    inputs = (F.lit(opening), F.col("change"), floor, Division(busy_above=12, leg_rows=leg_rows))
+    return guarded_balance(steps, "account", ["step"], *inputs)
+
+
 def balances_by_hand(changes, balance, floor):
     for change in changes:
         if change > 0 or balance + change >= floor:
@@ -28,29 +33,32 @@ def balances_by_hand(changes, balance, floor):
         yield balance
 
 
-def relay_by_hand(blocks, opening, floor):
-    """Run a relay without Spark; return the carried balances and the blocks tried in each pass."""
-    relay, trials, passes = Relay(range(len(blocks) + 1)), {}, []
+def relay_by_hand(legs, opening, floor):
+    """Run a relay without Spark; return the closing balances and the legs tried in each pass."""
+    relay, trials, passes = Relay(range(len(legs))), {}, []
     while to_try := relay.advance(trials):
         passes.append(len(to_try))
-        carried = {block: balance for block, balance in to_try.items() if balance is not None}
-        for block in to_try:
-            fixed = {"_block": block, "_account": 1, "_opening": opening}
-            rows = pa.RecordBatch.from_pylist([fixed | {"_change": c} for c in blocks[block]])
-            [result] = try_block([rows[:2], rows[2:]], carried, floor)
-            trials[block] = Trial(**result.to_pylist()[0])
-    return list(relay.carried.values()), passes
-
-
-@pytest.mark.parametrize("habit", HABITS)
-def test_an_account_that_spans_many_tasks_is_exact(habit):
+        for leg in to_try:
+            fixed = {"_leg": leg, "_block": leg, "_opening": opening}
+            columns = {name: pa.repeat(value, len(legs[leg])) for name, value in fixed.items()}
+            rows = pa.record_batch(columns | {"_change": legs[leg]})
+            [result] = try_leg(pack_changes([rows[:2], rows[2:]]), to_try, floor)
+            trials[leg] = Trial(**result.to_pylist()[0])
+    return relay.closings, passes
+
+
+@pytest.mark.parametrize(
+    ("habit", "leg_rows"),
+    [("well funded", 1200), ("strained", 1200), ("erratic", 10**6), ("round sums", 1)],
+)
+def test_an_account_that_spans_many_tasks_is_exact(habit, leg_rows):
     chance = random.Random(habit)
     accounts = [chance.choice([50, 50, 51, chance.randrange(100)]) for _ in range(4000)]
     rows = [(account, step, HABITS[habit](chance)) for step, account in enumerate(accounts)]
     steps = table("account int, step int, change bigint", rows)
 
     with settings(MANY_PARTITIONS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
-        balanced = guarded_balance(steps, "account", ["step"], F.lit(-20), F.col("change"), floor=1)
+        balanced = balanced_from(steps, opening=-20, floor=1, leg_rows=leg_rows)
         found = sorted(balanced.collect(), key=lambda row: row.step)
 
     assert [row[:3] for row in found] == rows
@@ -67,9 +75,7 @@ def test_failed_tasks_do_not_change_the_balances():
     changes = random.Random(2).choices(range(-9, 9), k=500)
     steps = failing_once(table("step int, change int", enumerate(changes)), "step")
     with settings(MANY_PARTITIONS):
-        balanced = guarded_balance(
-            steps.withColumn("account", F.lit(1)), "account", ["step"], F.lit(0), F.col("change"), 0
-        )
+        balanced = balanced_from(steps.withColumn("account", F.lit(1)), opening=0, floor=0)
         found = [row.balance for row in balanced.orderBy("step").collect()]
     assert found == list(balances_by_hand(changes, 0, floor=0))
 
@@ -80,21 +86,28 @@ def test_failed_tasks_do_not_change_the_balances():
     st.integers(-20, 40),
     st.sampled_from([0, 1]),
 )
-def test_a_relay_carries_exact_balances(blocks, opening, floor):
+def test_a_relay_carries_exact_balances(legs, opening, floor):
     expected = [opening]
-    for block in blocks:
-        expected.append(list(balances_by_hand(block, expected[-1], floor))[-1])
-    assert relay_by_hand(blocks, opening, floor)[0] == expected[1:]
+    for leg in legs:
+        expected.append(list(balances_by_hand(leg, expected[-1], floor))[-1])
+    assert relay_by_hand(legs, opening, floor)[0] == expected[1:]
 
 
 def test_a_well_funded_account_needs_few_passes_however_long():
     chance = random.Random(3)
-    blocks = [[HABITS["well funded"](chance) for _ in range(200)] for _ in range(500)]
-    assert len(relay_by_hand(blocks, 0, floor=1)[1]) <= 3
+    legs = [[HABITS["well funded"](chance) for _ in range(200)] for _ in range(500)]
+    assert len(relay_by_hand(legs, 0, floor=1)[1]) <= 3
+
+
+def test_each_further_pass_settles_most_of_what_is_left_of_a_strained_account():
+    chance = random.Random(5)
+    legs = [[HABITS["strained"](chance) for _ in range(3000)] for _ in range(200)]
+    _, passes = relay_by_hand(legs, 0, floor=1)
+    assert all(later < earlier / 2 for earlier, later in pairwise(passes[1:]))
 
 
 @pytest.mark.parametrize("habit", HABITS)
 def test_the_work_stays_linear_even_where_guesses_fail(habit):
     chance = random.Random(4)
-    blocks = [[HABITS[habit](chance) for _ in range(50)] for _ in range(200)]
-    assert sum(relay_by_hand(blocks, 0, floor=1)[1]) <= 8 * len(blocks)
+    legs = [[HABITS[habit](chance) for _ in range(50)] for _ in range(200)]
+    assert sum(relay_by_hand(legs, 0, floor=1)[1]) <= 8 * len(legs)

@@ -59,6 +59,17 @@ def test_roles_of_the_order_file(spark, request, size, as_text):
     }
 
 
+def test_only_scattered_whole_numbers_need_their_name_to_be_taken_for_ids(spark):
+    rows = spark.range(5000).selectExpr(
+        "id % 500 AS owner",
+        "id % 500 * 9973 AS owner_id",
+        "id % 500 * 9973 AS paid",
+        "id % 5 AS line_no",
+    )
+    roles = detect_roles(rows).orderBy("column_no")
+    assert [row.role for row in roles.collect()] == ["id", "id", "number", "number"]
+
+
 def test_ids_are_dropped_and_the_rest_is_read_by_its_role():
     text = text_table(
         code=[f"k{n}" for n in range(100)],

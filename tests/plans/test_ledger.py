@@ -1,6 +1,7 @@
-from tallyhouse.plans.ledger.replay import replay, statement
+from tallyhouse.operators.guarded_balance import Division
+from tallyhouse.plans.ledger.replay import monthly_balances, replay, statement
 from tallyhouse.schemas import ACCOUNT_OPERATIONS
-from tests.helpers import listed, table
+from tests.helpers import MANY_PARTITIONS, bag, listed, settings, table
 
 
 def account(*operations):
@@ -31,3 +32,11 @@ def test_a_statement_lists_deposits_before_withdrawals():
         (2, "deposit", "2024-03-10 02:30:00", 1, 12),
         (3, "withdraw", "2024-03-10 02:30:00", 4, 11),
     ]
+
+
+def test_dividing_the_busy_accounts_changes_no_report(spark, awkward_dir):
+    operations = spark.read.parquet(f"{awkward_dir}/account_operations.parquet")
+    with settings(MANY_PARTITIONS):
+        whole, divided = replay(operations), replay(operations, division=Division(busy_above=7))
+        for report in (statement, monthly_balances):
+            assert bag(report(divided)) == bag(report(whole))

@@ -1,6 +1,7 @@
 """Every ready-made query against its SQL, on ordinary, awkward and empty tables."""
 
 import tomllib
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,20 +13,40 @@ from tests.helpers import assert_equals_sql, plan_of
 QUERIES = available_queries()
 SQL_FILES = {path.stem: path for path in Path(tallyhouse.__file__).parent.rglob("*.sql")}
 COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
+STREAMS = [name for name in QUERIES if name.startswith("stream_")]
 
 
-def test_every_sql_file_belongs_to_a_query():
-    assert SQL_FILES.keys() <= QUERIES.keys()
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query(spark, any_dir, name):
-    result = QUERIES[name](spark, any_dir)
+def check(spark, name, data_dir):
+    result = QUERIES[name](spark, data_dir)
 
     assert [" ".join(pair) for pair in result.dtypes] == COLUMNS[name]
     for costly_step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
         assert costly_step not in plan_of(result)
     if name in SQL_FILES:
-        assert_equals_sql(result, SQL_FILES[name].read_text(encoding="utf-8"), any_dir)
+        assert_equals_sql(result, SQL_FILES[name].read_text(encoding="utf-8"), data_dir)
     else:
         result.write.format("noop").mode("overwrite").save()
+
+
+@pytest.fixture(scope="module")
+def batch_checks(request, spark, any_dir):
+    """The selected checks, run side by side because one small query leaves most cores idle."""
+    selected = [test for test in request.session.items if test.function is test_batch_query]
+    names = dict.fromkeys(test.callspec.params["name"] for test in selected)
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {name: pool.submit(check, spark, name, any_dir) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STREAMS])
+def test_batch_query(batch_checks, name):
+    batch_checks[name].result()
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_streaming_query(spark, any_dir, name):
+    check(spark, name, any_dir)
+
+
+def test_every_sql_file_belongs_to_a_query():
+    assert SQL_FILES.keys() <= QUERIES.keys()
