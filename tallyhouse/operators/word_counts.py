@@ -28,13 +28,12 @@ def frequent_words(rows: DataFrame, text: ColumnOrName, one_in: int) -> DataFram
     """
     tracked = math.ceil(_SKETCH_ERROR_FACTOR * 2 * one_in)
     found = rows.select(F.explode(words(text)).alias("word"))
-    summary = [
+    sketches = sketch_groups(found).agg(
         F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"),
         F.count("*").alias("words"),
-    ]
-    sketches = sketch_groups(found).agg(*summary).select("sketch", "words")
-    # Spark cannot merge zero sketches, so an empty one always takes part.
-    merged = sketches.unionByName(found.limit(0).agg(*summary)).agg(
+    )
+    # Without a group, even an empty partition would have to merge its sketches, and that fails.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("words").alias("total_words"),
     )

@@ -12,7 +12,13 @@ from tallyhouse.plans.devices.orders import NUMBER_COLUMNS
 from tallyhouse.plans.quality.queries import marginal_quantiles, table_profile_approx
 from tallyhouse.plans.shop.queries import approx_product_buyers
 from tallyhouse.plans.texts.queries import approx_frequent_words
-from tests.helpers import duck, listed, table
+from tests.helpers import MANY_PARTITIONS, duck, listed, settings, table
+
+
+@pytest.fixture(autouse=True)
+def some_partitions_empty():
+    with settings(MANY_PARTITIONS):
+        yield
 
 
 @pytest.fixture(params=["medium", "awkward", "empty"])
