@@ -140,7 +140,8 @@ def customer_reports(store: Store) -> None:
 
 def device_reports(order_file: DataFrame, target: Store) -> None:
     """Write the customer, payment and revenue reports on ORDER_FILE to the store TARGET."""
-    device_reporting.write_reports(typed_order_file(order_file), target)
+    typed = typed_order_file(order_file, device_reporting.INPUT_COLUMNS)
+    device_reporting.write_reports(typed, target)
 
 
 def price_spread(
@@ -151,14 +152,14 @@ def price_spread(
     target: Store | None = None,
 ) -> None:
     """Show or store the price ranges of one day of ORDER_FILE, by gender, by age and by both."""
-    chosen = spreads.orders_of_day(under_schema(order_file, spreads.INPUT_SCHEMA), day, addons)
+    chosen = spreads.orders_of_day(typed_order_file(order_file, spreads.INPUT_COLUMNS), day, addons)
     ranges = spreads.price_spreads(chosen).orderBy("grouped_by", "age", "gender")
     _deliver(ranges, target, "price_spread")
 
 
 def compare_reuse(order_file: DataFrame, *, day: date = spreads.SALES_DAY, runs: int = 3) -> None:
     """Time the price ranges of ORDER_FILE read afresh, cached, persisted and checkpointed."""
-    spreads.compare_reuse_modes(under_schema(order_file, spreads.INPUT_SCHEMA), runs, day)
+    spreads.compare_reuse_modes(typed_order_file(order_file, spreads.INPUT_COLUMNS), runs, day)
 
 
 def learn_model(table: DataFrame, model: str) -> None:

@@ -23,6 +23,7 @@ DEFAULT_RESOLUTION = 4096
 
 _SAVED_AS = "copula.json"
 _CHUNK_ROWS = 10_000
+_TASK_ROWS = 5_000_000
 _NORMAL = NormalDist()
 _MOMENTS = ("rows", "sum", "sum_of_squares", "sum_of_products")
 # Sums of doubles differ in their last digits with the order of the rows; the model must not.
@@ -112,7 +113,8 @@ def sample(spark: SparkSession, model: Copula, count: int, seed: int, key: str)
         for batch in batches:
             yield from map(draw_chunk, batch["id"].to_pylist())
 
-    chunks = spark.range(1, count + 1, _CHUNK_ROWS)
+    tasks = max(spark.sparkContext.defaultParallelism, count // _TASK_ROWS)
+    chunks = spark.range(1, count + 1, _CHUNK_ROWS, tasks)
     rows = chunks.mapInArrow(draw_chunks, from_arrow_schema(schema))
     return rows.withColumns({marginal.name: marginal.in_own_type() for marginal in marginals})
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 from tallyhouse.functions.columns import column
 from tallyhouse.functions.dates import iso_day
 from tallyhouse.operators.profile import cells, distinct_sketch, per_column, sketch_groups
+from tallyhouse.operators.reshape import NESTED_TYPES
 
 INTEGER, FRACTION, DATE, TEXT = "integer", "fraction", "date", "text"
 ID, CATEGORY, NUMBER = "id", "category", "number"
@@ -111,12 +112,14 @@ def detect_roles(rows: DataFrame, thresholds: RoleThresholds = RoleThresholds())
 
 
 def without_ids(rows: DataFrame, thresholds: RoleThresholds = RoleThresholds()) -> DataFrame:
-    """The columns that `detect_roles` does not take for ids, numbers and dates read from text."""
+    """The columns that `detect_roles` does not take for ids, each as a number, a date or text."""
     kept = []
     for found in detect_roles(rows, thresholds).orderBy("column_no").collect():
-        value = column(found.column_name)
-        is_text = isinstance(rows.schema[found.column_name].dataType, StringType)
-        if is_text and found.role == DATE:
+        value, data_type = column(found.column_name), rows.schema[found.column_name].dataType
+        is_text = isinstance(data_type, StringType)
+        if isinstance(data_type, NESTED_TYPES):
+            value = F.to_json(value)
+        elif is_text and found.role == DATE:
             value = iso_day(value)
         elif is_text and found.role == NUMBER:
             all_whole = found.whole_count == found.number_count

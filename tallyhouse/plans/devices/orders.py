@@ -1,5 +1,7 @@
 """The retailer's order file: its columns, its declared schema and keys for its rows."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,10 +30,14 @@ def typed_orders(raw: DataFrame, schema: Schema = DEVICE_SALES) -> DataFrame:
     return conform(raw, schema)
 
 
-def typed_order_file(file: DataFrame) -> DataFrame:
-    """`typed_orders` for a file with its own headings. It needs no `row_no` and gets none."""
-    schema = StructType([field for field in struct_type(DEVICE_SALES) if field.name != "row_no"])
-    return under_schema(file, schema)
+def typed_order_file(file: DataFrame, needed: Collection[str]) -> DataFrame:
+    """`typed_orders` for a file with its own headings and no `row_no`.
+
+    The file has either all the other columns or, under recognisable headings, those `needed`.
+    """
+    declared = [field for field in struct_type(DEVICE_SALES) if field.name != "row_no"]
+    complete = len(file.columns) == len(declared)
+    return under_schema(file, StructType([f for f in declared if complete or f.name in needed]))
 
 
 def new_order_ids(orders: DataFrame, shop_orders: DataFrame) -> DataFrame:

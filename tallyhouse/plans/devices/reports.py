@@ -10,6 +10,10 @@ from tallyhouse.operators.ranking import last_rows, rank_all, sample_rows, top_r
 from tallyhouse.operators.reshape import stack
 from tallyhouse.sources.store import Store
 
+INPUT_COLUMNS = """
+    customer_id product_type payment_method total_price purchase_date shipping_type addon_total
+""".split()
+
 
 def customer_spend(orders: DataFrame) -> DataFrame:
     """Per customer: the payment method used most, whatever its case, and the money spent.

@@ -15,10 +15,7 @@ _log = logging.getLogger(__name__)
 # The sales day that is analysed unless another is asked for.
 SALES_DAY = date(2024, 9, 3)
 
-INPUT_SCHEMA = """
-    age int, gender string, total_price decimal(10,2), unit_price decimal(10,2),
-    purchase_date date, addons string
-"""
+INPUT_COLUMNS = ("age", "gender", "total_price", "unit_price", "purchase_date", "addons")
 
 
 def orders_of_day(orders: DataFrame, day: date = SALES_DAY, addon_count: int = 1) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.columns import column, struct_type
 from tallyhouse.plans.weather import temperatures
 from tallyhouse.schemas import CITY_WEATHER, LOOKUP_LISTS
 from tallyhouse.sources.csv import under_schema, with_record_numbers, write_csv
@@ -14,8 +15,9 @@ EXPORT_SCHEMA = "city string, district string, daily_temp decimal(5,1)"
 
 
 def typed_readings(file: DataFrame) -> DataFrame:
-    """Readings from a file of city, day, highest and lowest temperature."""
-    return under_schema(file, CITY_WEATHER)
+    """Readings from a file whose first fields are city, day, highest and lowest temperature."""
+    leading = file.columns[: len(struct_type(CITY_WEATHER))]
+    return under_schema(file.select(*map(column, leading)), CITY_WEATHER)
 
 
 def typed_city_list(file: DataFrame) -> DataFrame:

@@ -53,6 +53,8 @@ CATALOG_FEED = """
     delivery_note string
 """
 
+DOCUMENTS = "doc_id bigint, text string"
+
 TABLES = {
     "shop_users": SHOP_USERS,
     "product_categories": PRODUCT_CATEGORIES,
@@ -66,4 +68,5 @@ TABLES = {
     "topic_messages": TOPIC_MESSAGES,
     "account_operations": ACCOUNT_OPERATIONS,
     "catalog_feed": CATALOG_FEED,
+    "documents": DOCUMENTS,
 }

@@ -44,19 +44,21 @@ class ParquetStore(UpdatableStore):
         return f"{self.root}/{table}.parquet"
 
     def read(self, table: str, schema: Schema | None = None) -> DataFrame:
-        """The whole table. With a `schema`, one that does not exist yet counts as empty."""
+        """The whole table; if its `schema` is given, one that does not exist yet is empty."""
         if self._unpublished(table):
             raise UnfinishedChange(f"{table} is being changed. If its job stopped, run it again.")
-        if schema is not None and not self._any_entry(table):
+        if schema is None:
+            return self.spark.read.parquet(self.location(table))
+        if not self._any_entry(table):
             return no_rows(self.spark, schema)
-        return self.spark.read.parquet(self.location(table))
+        return self.spark.read.schema(schema).parquet(self.location(table))
 
     def open(self, table: str, schema: Schema | None = None) -> DataFrame:
-        self._settle(table)
-        return self.read(table, schema)
+        self.settle(table)
+        return self.read(table, None if self._any_entry(table) else schema)
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        self._settle(table)
+        self.settle(table)
         rows.write.parquet(self.location(table), mode="overwrite")
 
     def append(self, table: str, rows: DataFrame) -> None:
@@ -84,6 +86,12 @@ class ParquetStore(UpdatableStore):
         """Like `rewrite`, but only for the values of the column `partition` that `rows` hold."""
         self._change(table, rows, f"partitions-{partition}")
 
+    def settle(self, table: str) -> None:
+        """Publish what a stopped job has staged. Its files are marked as done, not removed."""
+        for change in self._unpublished(table):
+            self._publish(table, change)
+            (self._pending(table) / change / _PUBLISHED).touch()
+
     def claim(self, table: str, writer: str) -> None:
         """Reserve the table for `writer`, or fail if another one has claimed it before."""
         claims = Path(self.spark, f"{self.root}/_writers/{table}")
@@ -92,7 +100,7 @@ class ParquetStore(UpdatableStore):
         (claims / writer).touch()
 
     def _change(self, table: str, rows: DataFrame, action: str) -> None:
-        self._settle(table)
+        self.settle(table)
         change = f"{action}-{uuid4().hex}"
         staged = self._pending(table) / change
         rows.write.parquet(str(staged / _ROWS))
@@ -102,12 +110,6 @@ class ParquetStore(UpdatableStore):
         (staged / _WRITTEN).remove()
         staged.remove()
 
-    def _settle(self, table: str) -> None:
-        """Publish what a stopped job has staged. Its files are marked as done, not removed."""
-        for change in self._unpublished(table):
-            self._publish(table, change)
-            (self._pending(table) / change / _PUBLISHED).touch()
-
     def _publish(self, table: str, change: str) -> None:
         staged = self._pending(table) / change / _ROWS
         target = self.location(table)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import struct_type
@@ -34,7 +34,8 @@ class RunningTotals:
 
     def open(self) -> DataFrame:
         """The stored totals as their writer must see them, after settling a batch cut short."""
-        return self._declared(self.store.open(self.table, self.schema))
+        self.store.settle(self.table)
+        return self.read()
 
     def add(self, batch: DataFrame) -> None:
         """Add the rows of `batch`, which has the table's columns, unless they were added before."""
@@ -85,25 +86,21 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        return self._newest(self.store.read(self.table, self._stored_schema)).drop(BATCH_ID)
+        return self._newest(F.lit(True)).drop(BATCH_ID)
 
     def upsert(self, batch_id: int, changes: Callable[[DataFrame], DataFrame]) -> None:
         """Store the rows that `changes` derives from the table as it stood before this batch.
 
         A batch that is run again starts from the same rows and so stores the same result.
         """
-        versions = self.store.open(self.table, self._stored_schema)
+        self.store.settle(self.table)
         earlier = F.col(BATCH_ID) < batch_id
         if batch_id > 0 and batch_id % self.compact_every == 0:
-            self.store.rewrite(self.table, self._newest(versions.where(earlier)))
-            versions = self.store.open(self.table, self._stored_schema)
-        changed = changes(self._newest(versions.where(earlier)).drop(BATCH_ID))
+            self.store.rewrite(self.table, self._newest(earlier))
+        changed = changes(self._newest(earlier).drop(BATCH_ID))
         self.store.append(self.table, changed.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")))
 
-    @property
-    def _stored_schema(self) -> str:
-        return f"{self.schema}, {BATCH_ID} bigint"
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
+    def _newest(self, among: Column) -> DataFrame:
+        versions = self.store.read(self.table, f"{self.schema}, {BATCH_ID} bigint").where(among)
         values = [name for name in versions.columns if name not in self.keys]
         return versions.groupBy(*self.keys).agg(*(F.max_by(v, BATCH_ID).alias(v) for v in values))

@@ -63,10 +63,8 @@ PARENTS |= {25: 99, 26: 25}
 def awkward_tables(seed=0):
     """Every input table by name, as an Arrow table."""
     chance = random.Random(seed)
-    schemas = TABLES | {
-        "device_sales": TABLES["device_sales"].replace("date date", "date string"),
-        "documents": "doc_id bigint, text string",
-    }
+    raw_sales = TABLES["device_sales"].replace("purchase_date date", "purchase_date string")
+    schemas = TABLES | {"device_sales": raw_sales}
 
     def drawn(keys, *pools):
         return [(key, *map(chance.choice, pools)) for key in keys]

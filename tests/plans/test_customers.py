@@ -2,10 +2,12 @@ from decimal import Decimal
 
 import pytest
 
+from tallyhouse.cli.main import main
 from tallyhouse.plans.customers import mart, reports
 from tallyhouse.plans.customers.sources import ExportedCustomers
+from tallyhouse.session import SQL_DEFAULTS
 from tallyhouse.sources.csv import CsvStore
-from tests.helpers import bag, listed, money, table
+from tests.helpers import bag, listed, money, settings, table
 
 # The people and their comments are made up for these tests.
 EXPORT = {
@@ -39,11 +41,16 @@ EXPORT = {
 
 
 @pytest.fixture(scope="module")
-def export(spark, tmp_path_factory):
+def folder(tmp_path_factory):
     folder = tmp_path_factory.mktemp("export")
     for name, lines in EXPORT.items():
         (folder / f"{name}.csv").write_text("\n".join(lines))
-    return ExportedCustomers(CsvStore(spark, str(folder), ";"), {"customers": "people"})
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def export(spark, folder):
+    return ExportedCustomers(CsvStore(spark, folder, ";"), {"customers": "people"})
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +70,13 @@ def test_feedback_and_channels_neither_multiply_nor_drop_purchases(rows):
     )
 
 
+def test_the_command_builds_the_same_mart(folder, rows, store):
+    options = ["--separator", ";", "--names", "customers=people"]
+    with settings(SQL_DEFAULTS):
+        main(["customer-mart-from-export", f"csv:{folder}", store.root, *options])
+    assert bag(store.read(mart.MART_TABLE)) == bag(rows)
+
+
 def test_the_wide_table_has_a_row_for_each_channel_and_purchase(export):
     counts = mart.wide_rows(export).groupBy("user_id").count()
     assert dict(listed(counts)) == {1: 6, 2: 1, 3: 1}

@@ -26,6 +26,13 @@ def test_overlapping_batches_count_once_and_touch_only_their_own_periods(store):
     assert january_files() == before != []
 
 
+def test_totals_can_begin_with_undated_rows_alone(store):
+    totals = RunningTotals(store, "totals", TOTALS, ["owner"], period="day", sequence="no")
+    for no in (1, 2):
+        totals.add(table(TOTALS, [(1, None, 5, no)]))
+    assert listed(totals.read()) == [(1, None, 10, 2)]
+
+
 def test_a_keyed_table_repeats_a_batch_from_the_same_start_and_drops_old_versions(store):
     counter = KeyedTable(store, "counter", "name string, n bigint", ["name"], compact_every=3)
     counter.upsert(0, lambda _: table(counter.schema, [("moving", 0), ("still", None)]))

@@ -131,9 +131,8 @@ def test_any_file_can_be_described_learnt_and_scaled_up(files, store, tmp_path,
 
 
 def test_the_weather_report_from_two_files(tmp_path):
-    (tmp_path / "readings.csv").write_text(
-        'town,day,max,min\n"Б, old",1 May,3.0,1.0\nА,2 May,-1,-2\nВ,2 May,5,5\n', encoding="utf-8"
-    )
+    readings = 'town,day,max,min,wind\n"Б, old",1 May,3.0,1.0,N\nА,2 May,-1,-2,\nВ,2 May,5,5,S\n'
+    (tmp_path / "readings.csv").write_text(readings, encoding="utf-8")
     (tmp_path / "cities.csv").write_text(
         'region,city\nWest,"Б, old"\nWest,А\nEast,А\nEast,В\n', encoding="utf-8"
     )
