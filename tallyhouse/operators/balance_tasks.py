@@ -46,8 +46,8 @@ def apply_changes(batches: Batches, carried: Mapping[int, int], floor: int) -> B
     """
     account, balance = None, 0
     for batch in filter(len, batches):
-        accounts, block = batch["_account"].to_numpy(), batch["_block"][0].as_py()
-        if account is None and block in carried:
+        accounts = batch["_account"].to_numpy()
+        if account is None and carried and (block := batch["_block"][0].as_py()) in carried:
             account, balance = accounts[0], carried[block]
         first = np.append(accounts[0] != account, accounts[1:] != accounts[:-1])
         openings, changes = batch["_opening"].to_numpy(), batch["_change"].to_numpy().tolist()

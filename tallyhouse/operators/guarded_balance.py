@@ -76,15 +76,15 @@ def guarded_balance(
 
     Accounts and amounts are integers and not null, and `order_by` is a total order within an
     account. An account starts from the `opening` of its first row. Adds the columns `is_first`,
-    `applied` and `balance`, and `BLOCK`, which cuts a busy account into stretches that fit a task.
+    `applied` and `balance`, and the `BLOCK` of a busy account's rows, null for any other's.
     """
     inputs = (F.col(account), opening, change)
     steps = rows.withColumns({n: value.cast("bigint") for n, value in zip(_TASK_COLUMNS, inputs)})
     busy = busy_keys(rows.groupBy(account).count(), account, division.busy_above)
 
     ordinary = steps.join(busy, account, "left_anti").repartition(account)
-    in_order = ordinary.sortWithinPartitions(account, *order_by).withColumn(BLOCK, F.lit(0))
-    balanced = _applied(in_order, {}, floor)
+    in_order = ordinary.sortWithinPartitions(account, *order_by)
+    balanced = _applied(in_order, {}, floor).withColumn(BLOCK, F.lit(None).cast("int"))
     if not busy.isEmpty():
         blocks = sorted_blocks(steps.join(busy, account, "left_semi"), [account, *order_by])
         carried = _carried_balances(blocks, floor, division.leg_rows)
@@ -147,7 +147,7 @@ def _carried_balances(steps: DataFrame, floor: int, leg_rows: int) -> dict[int,
     # If there can be a second pass, the legs are stored so that it reads only those that it tries.
     several_legs = any(len(blocks) - 1 > stride for blocks in spans.values())
     with snapshot(packed, _LEG) if several_legs else nullcontext(packed) as legs:
-        while to_try := dict(item for r in relays.values() for item in r.advance(trials).items()):
+        while to_try := _advance_all(relays.values(), trials):
             _log.debug("Trying %d legs.", len(to_try))
             trials |= _run_trials(legs, to_try, floor)
     return {
@@ -157,6 +157,10 @@ def _carried_balances(steps: DataFrame, floor: int, leg_rows: int) -> dict[int,
     }
 
 
+def _advance_all(relays: Iterable[Relay], trials: Mapping[int, Trial]) -> Openings:
+    return {leg: opening for relay in relays for leg, opening in relay.advance(trials).items()}
+
+
 def _spans(steps: DataFrame) -> tuple[dict[int, list[int]], int]:
     """The blocks of each account that lies in more than one, and the rows of the largest block."""
     ends = [F.min("_account").alias("first"), F.max("_account").alias("last")]

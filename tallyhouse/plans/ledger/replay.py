@@ -27,7 +27,7 @@ _ORDER = ("op_time", "operation_id")
 def replay(
     operations: DataFrame, allow_zero: bool = False, division: Division = Division()
 ) -> DataFrame:
-    """Add `accepted` and `balance_after` to each operation, and the `BLOCK` it was decided in.
+    """Add `accepted` and `balance_after` to each operation, and its `BLOCK` if it has one.
 
     With `allow_zero`, a withdrawal may take the whole balance. `division` affects only speed.
     """
@@ -54,11 +54,14 @@ def replay(
 def statement(replayed: DataFrame) -> DataFrame:
     """Each account's accepted deposits and then its accepted withdrawals, numbered by line."""
     moves = replayed.where(F.col("accepted") & (F.col("kind") != OPEN))
-    numbered = running_total(
-        moves, F.lit(1), "line_no", ["account_id"], _ORDER, stretches=["kind", BLOCK]
+    undivided = F.col(BLOCK).isNull()
+    line_no = F.row_number().over(Window.partitionBy("account_id").orderBy("kind", *_ORDER))
+    short = moves.where(undivided).withColumn("line_no", line_no)
+    long = running_total(
+        moves.where(~undivided), F.lit(1), "line_no", ["account_id"], _ORDER, ["kind", BLOCK]
     )
     time_text = text_to_the_second("op_time").alias("time_text")
-    return numbered.select(
+    return short.unionByName(long).select(
         "account_id", "line_no", "operation_id", "kind", time_text, "amount", "balance_after"
     )
 
