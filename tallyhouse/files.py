@@ -41,6 +41,14 @@ class Path:
         """Create an empty file unless the path exists."""
         self._files.createNewFile(self._path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file with the given content."""
+        stream = self._files.create(self._path)
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
+
     def move_to(self, target: "Path") -> None:
         """Give this file or folder the unused path `target`."""
         if not self._files.rename(self._path, target._path):

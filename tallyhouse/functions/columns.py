@@ -1,7 +1,7 @@
 """Helpers for naming columns and for embedding small constants in a plan."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,3 +31,8 @@ def record(**fields: Column | str | int | None) -> Column:
 def literal_array(values: Sequence[object], element_type: str) -> Column:
     """A constant array that is one node in the plan, where `lit` would make one per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once for a row however often the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.functions.columns import struct_type
+from tallyhouse.session import configured
 
 # Keeps Spark from merging the shuffle partitions of a small table into one.
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -79,19 +80,8 @@ def assert_equals_sql(result, sql, data_dir):
     )
 
 
-@contextmanager
 def settings(chosen):
-    conf = SparkSession.active().conf
-    before = {key: conf.get(key, None) for key in chosen}
-    try:
-        for key, value in chosen.items():
-            conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            conf.unset(key)
-            if value is not None:
-                conf.set(key, value)
+    return configured(SparkSession.active(), chosen)
 
 
 def plan_of(rows):
