@@ -35,6 +35,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` now and read them back from a new table in the shared folder."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def snapshot(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Keep `rows` as a table in the shared folder for the length of the block."""
