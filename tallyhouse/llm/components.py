@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, loops and edges with a null end count for nothing. A hub costs one row from each task:
     neighbours are reduced before they are shuffled, and never gathered.
     """
-    with Workspace("components") as work:
+    with Workspace() as work:
         graph = work.store(_simple(edges))
         rounds = []
         for seed in count():

@@ -63,7 +63,7 @@ def mark_leaks(
     if blocks == 1:
         return docs.withColumn(output, F.sort_array(matches(indexed(0))))
     doc, found = identity(doc_id, text), []
-    with Workspace("leaks") as work:
+    with Workspace() as work:
         for index in map(indexed, range(blocks)):
             found.append(work.store(docs.select(doc.alias("doc"), F.explode(matches(index)))))
             index.destroy()

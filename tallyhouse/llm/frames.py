@@ -1,44 +1,37 @@
 """DataFrame steps that several corpus operators share."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.files import Path
+from tallyhouse import scratch
 from tallyhouse.functions.columns import ColumnOrName, column
-from tallyhouse.scratch import new_folder
 from tallyhouse.session import configured
 
-# Once rows are stored, the shuffles that made them are of no further use.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Corpus tables are large, and once they are stored the shuffles that made them are of no use.
+_SPARING_DISK = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` now and read them back from a new table in the cluster's shared folder."""
-    return _write(rows, new_folder(rows.sparkSession, purpose))
+    with configured(rows.sparkSession, _SPARING_DISK):
+        return scratch.stored(rows, purpose)
 
 
-class Workspace:
+class Workspace(ExitStack):
     """Tables in the shared folder that last until the end of a `with` block.
 
     They cut lineage and outlive any executor. A join between stored tables also shuffles both
     sides afresh, which is what lets adaptive execution split a hot key.
     """
 
-    def __init__(self, purpose: str):
-        self._purpose = purpose
-        self._made: list[Path] = []
-
-    def __enter__(self) -> "Workspace":
-        return self
-
-    def __exit__(self, *failure: object) -> None:
-        for folder in self._made:
-            folder.remove()
-
     def store(self, rows: DataFrame) -> DataFrame:
-        folder = new_folder(rows.sparkSession, self._purpose)
-        self._made.append(Path(rows.sparkSession, folder))
-        return _write(rows, folder)
+        with configured(rows.sparkSession, _SPARING_DISK):
+            return self.enter_context(scratch.snapshot(rows))
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
@@ -84,10 +77,3 @@ def held_out(doc_id: ColumnOrName, folds: int = 5) -> Column:
     A document without an id is held out.
     """
     return F.coalesce(F.crc32(column(doc_id).cast("string")) % folds == 0, F.lit(True))
-
-
-def _write(rows: DataFrame, folder: str) -> DataFrame:
-    spark = rows.sparkSession
-    with configured(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(folder, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)

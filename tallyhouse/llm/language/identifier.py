@@ -71,7 +71,7 @@ class LanguageModel:
         """
         labelled = docs.select(column(lang).cast("string").alias("lang"), column(text).alias("text"))
         labelled = labelled.dropna().where(F.col("text").rlike(r"\p{L}"))
-        with Workspace("language") as work:
+        with Workspace() as work:
             sample = work.store(_sample_vectors(labelled, max_per_language, work))
             family_of = {
                 row.lang: _family(row.lang, families)

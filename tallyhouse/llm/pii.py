@@ -8,10 +8,12 @@ patterns are possessive, so long runs of digits or letters cost linear time and
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.arrays import running
 from tallyhouse.functions.columns import ColumnOrName, column, let, record
 from tallyhouse.llm import validators
 from tallyhouse.llm.frames import with_fields
@@ -162,7 +164,7 @@ def masked(text: ColumnOrName, spans: Column) -> Column:
         return F.concat(F.array_join(F.transform(ordered, piece), ""), rest)
 
     def with_order(ordered: Column) -> Column:
-        reaches = _running(ordered["end"], F.greatest)
+        reaches = running(ordered["end"], F.lit(0), F.greatest)
         rebuilt = let(_widened(text), lambda wide: let(reaches, lambda r: rebuild(wide, ordered, r)))
         return F.when(F.size(ordered) > 0, rebuilt).otherwise(column(text))
 
@@ -204,7 +206,7 @@ def _placed(proposal: Column) -> Column:
     """Each `match` with its `end`. Spark gives no positions, so they are summed from lengths."""
     kind, matches = proposal["kind"], proposal["matches"]
     steps = F.zip_with(proposal["gaps"], matches, lambda gap, m: F.length(gap) + F.length(m))
-    ends = F.slice(_running(steps, lambda total, step: total + step), 2, F.size(matches))
+    ends = F.slice(running(steps, F.lit(0), add), 2, F.size(matches))
     return F.zip_with(matches, ends, lambda match, end: record(kind=kind, match=match, end=end))
 
 
@@ -241,25 +243,3 @@ def _stretch(wide: Column, start: Column, end: Column) -> Column:
     # The decoder swallows one leading byte order mark, which must not be the text's own.
     cut = F.substring(wide, start * _WIDTH + 1, (end - start) * _WIDTH)
     return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), cut), _WIDE)
-
-
-def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """0, and then the result so far after each of the integers `values`, which are not empty.
-
-    Appending to an array copies it, so the array is built in blocks of about its square root.
-    """
-
-    def extend(results: Column, value: Column) -> Column:
-        return F.concat(results, F.array(combine(F.element_at(results, -1), value)))
-
-    def in_blocks(values: Column) -> Column:
-        width = F.ceil(F.sqrt(F.size(values))).cast("int")
-
-        def add_block(results: Column, first: Column) -> Column:
-            block = F.aggregate(F.slice(values, first, width), F.slice(results, -1, 1), extend)
-            return F.concat(results, F.slice(block, 2, width))
-
-        firsts = F.sequence(F.lit(1), F.size(values), width)
-        return F.aggregate(firsts, F.array(F.lit(0)), add_block)
-
-    return let(values, in_blocks)

@@ -56,7 +56,7 @@ class QualityModel:
         vector = per_text(
             features.vector, "indices array<int>, values array<float>", "text", F.col("metadata")
         )
-        with Workspace("quality") as work:
+        with Workspace() as work:
             picked = work.store(present.orderBy(F.xxhash64(F.lit(seed), "id")).limit(max_examples))
             sample = rows.join(F.broadcast(picked), F.col("doc.id") == F.col("id"))
             vectors = work.store(sample.select("doc", "label", vector.alias("vector")).distinct())

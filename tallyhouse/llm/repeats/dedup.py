@@ -50,7 +50,7 @@ def remove_repeats(
     prepare_tasks(docs.sparkSession)
     doc, name = identity(doc_id, text), unused_name(docs, "ranges")
     texts = docs.select(doc.alias("doc"), F.lit(0).alias("start"), utf8(text).alias("bytes"))
-    with Workspace("repeats") as work:
+    with Workspace() as work:
         ranges = reduce(DataFrame.union, _repeated_ranges(texts, min_length, largest_group, work))
         per_doc = ranges.groupBy("doc").agg(F.collect_set(F.array("start", "end")).alias(name))
         marked = attach(docs, doc, stored(per_doc, "repeats"), "doc")
@@ -86,7 +86,7 @@ def _repeated_ranges(
 
 def _candidates(texts: DataFrame, window: int, anchor: int, work: Workspace) -> DataFrame:
     """The segments, with their bytes, that may hold a repeat. They are found without moving text."""
-    with Workspace("anchors") as brief:
+    with Workspace() as brief:
         every = brief.store(_cut(texts, window, anchor, with_bytes=False))
         shared = every.join(brief.store(_shared_anchors(every)), "anchor", "left_semi")
         places = F.collect_set(F.struct("start", "length", "anchor", "periodic"))

@@ -44,7 +44,7 @@ def near_duplicate_groups(
     links reach, named after its smallest id, or null if all its ids are null. Texts without words
     are linked like any other. Repeated rows stay repeated, and no rows give no rows.
     """
-    with Workspace("simhash") as work:
+    with Workspace() as work:
         members = _members(docs, doc_id, text, shingle_words, max_distance, work)
         names = work.store(members.groupBy("group").agg(F.min("doc.id").alias("component_id")))
         named = members.join(names, "group")
@@ -65,7 +65,7 @@ def drop_near_duplicates(
     rows that are equal in id and text any one stays.
     """
     key = unused_name(docs, "doc")
-    with Workspace("simhash") as work:
+    with Workspace() as work:
         members = _members(docs, doc_id, text, shingle_words, max_distance, work)
         keepers = stored(members.groupBy("group").agg(F.min("doc").alias(key)), "simhash")
     kept = docs.withColumn(key, identity(doc_id, text)).join(keepers, key, "left_semi")

@@ -38,7 +38,7 @@ def hamming_links(
     if not 0 <= distance < BITS // 4:
         raise ValueError(f"The distance must be from 0 to {BITS // 4 - 1}, not {distance}.")
     prepare_tasks(rows.sparkSession)
-    with Workspace("hamming") as work:
+    with Workspace() as work:
         values = work.store(rows.select(rows[value].alias("value")).dropna().distinct())
         count = values.count()
         if not count:

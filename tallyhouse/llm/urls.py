@@ -74,7 +74,7 @@ def judge_urls(
     columns of the same names are replaced, and no pages give no rows.
     """
     page_url = F.coalesce(column(url), F.lit(""))
-    with Workspace("url-verdicts") as work:
+    with Workspace() as work:
         rules = work.store(_checked(rules))
         components = connected_components(aliases.select(_name("source"), _name("target")))
         urls = work.store(pages.select(page_url.alias("url")).distinct())
