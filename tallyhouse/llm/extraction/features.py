@@ -9,7 +9,14 @@ from dataclasses import dataclass
 from functools import lru_cache
 from itertools import accumulate, pairwise
 
-from tallyhouse.llm.extraction.blocks import TEXT_TAGS, Block, Element, Page, parse_attributes
+from tallyhouse.llm.extraction.blocks import (
+    HEADINGS,
+    TEXT_TAGS,
+    Block,
+    Element,
+    Page,
+    parse_attributes,
+)
 
 # The words in tags, classes, ids and ARIA roles that hint at each part of a page.
 HINT_WORDS = {
@@ -52,7 +59,7 @@ class Setting:
 
 def settings_of(page: Page) -> dict[Element, Setting]:
     lengths = [0, *accumulate(len(block.text) for block in page.blocks)]
-    landmarks = [e for e in page.elements if e.tag in ("h1", "main", "article") and e.last > e.first]
+    opening = _opening(page)
     root, *elements = page.elements
     settings = {root: Setting(frozenset(), frozenset(), root, "")}
     for element in elements:
@@ -61,7 +68,7 @@ def settings_of(page: Page) -> dict[Element, Setting]:
         above, (style, hints) = settings[element.parent], _naming(element)
         # A name such as "has-sidebar" on a frame around the whole page says nothing of its blocks.
         is_large = 2 * (lengths[element.last] - lengths[element.first]) > lengths[-1]
-        if element.tag in ("html", "body") or is_large and landmarks and element.holds(landmarks[0].first):
+        if element.tag in ("html", "body") or is_large and element.holds(opening):
             hints = hints & {"content"}
         if element.tag in TEXT_TAGS:
             box, wrapper = above.box, above.wrapper
@@ -85,12 +92,14 @@ def describe(page: Page) -> tuple[list[list[str]], list[int]]:
         amount = len(block.text) * (1.001 - block.linked) * (0.02 if setting.furniture else 1)
         prose[setting.box] += amount
         wrappers[setting.box, setting.wrapper] += amount
-    core = max(prose, key=prose.get)
+    siblings = Counter((box.parent, _naming(box)[0]) for box in prose)
+    # Boxes that come in rows are more often comments or teasers than the article.
+    core = max(prose, key=lambda box: prose[box] / siblings[box.parent, _naming(box)[0]] ** 0.5)
     headline = _headline(page, core)
     scope = core
     while headline is not None and not scope.holds(headline):
         scope = scope.parent
-    siblings = Counter((box.parent, _naming(box)[0]) for box in prose)
+    size = min(len(page.blocks).bit_length(), 4)
     of_box = {box: _box_features(box, core, prose, siblings, headline) for box in prose}
     features = []
     for index, (block, setting) in enumerate(zip(page.blocks, settings)):
@@ -107,6 +116,8 @@ def describe(page: Page) -> tuple[list[list[str]], list[int]]:
                 f"place:{place},{turn}",
                 f"place:{place},{block.element.tag}",
                 f"headline:{turn}",
+                f"page:{size},{marked},{block.linked > 0.5}",
+                f"end:{index == len(page.blocks) - 1},{size},{block.element.tag}",
                 f"wrapper:{bool(setting.wrapper)},{usual}",
                 f"furniture:{marked}",
                 f"furniture:{marked},{bool(setting.wrapper)},{'hint:content' in setting.ancestry}",
@@ -115,6 +126,13 @@ def describe(page: Page) -> tuple[list[list[str]], list[int]]:
     return features, [APART, *(_tie(*pair) for pair in pairwise(settings))]
 
 
+def _opening(page: Page) -> int:
+    """Where the markup says that the article starts: at its longest `h1` or a landmark; else -1."""
+    titles = [index for index, block in enumerate(page.blocks) if block.element.tag == "h1"]
+    landmarks = (element.first for element in page.elements if element.tag in ("main", "article"))
+    return max(titles, key=lambda index: len(page.blocks[index].text), default=next(landmarks, -1))
+
+
 def _headline(page: Page, core: Element) -> int | None:
     """The top-level heading that opens the box with most prose, or else is the last before it."""
     early = page.blocks[: min(core.first + 3, core.last)]
@@ -126,7 +144,7 @@ def _box_features(
 ) -> list[str]:
     style = _naming(box)[0]
     return [
-        f"share:{int(8 * (prose[box] / prose[core]) ** 0.5)}",
+        f"share:{min(int(8 * (prose[box] / prose[core]) ** 0.5), 8)}",
         f"blocks:{min((box.last - box.first).bit_length(), 5)}",
         f"siblings:{min(siblings[box.parent, style], 4)}",
         f"like core:{box.parent is core.parent},{style == _naming(core)[0]},{box is core}",
@@ -165,7 +183,9 @@ def _naming(element: Element) -> tuple[str, frozenset[str]]:
 def _read_names(tag: str, attributes: str) -> tuple[str, frozenset[str]]:
     values = parse_attributes(attributes)
     # The id of a heading or paragraph is usually made from its own words.
-    names = (values.get(name, "") for name in _NAMING_ATTRIBUTES if name != "id" or tag[0] not in "hp")
+    if tag in HEADINGS or tag == "p":
+        values.pop("id", None)
+    names = (values.get(name, "") for name in _NAMING_ATTRIBUTES)
     words = [tag, *_NAME_WORD.findall(" ".join(names))]
     hints = frozenset(_HINT_OF[word] for word in map(str.lower, words) if word in _HINT_OF)
     return f"{tag}.{values.get('class', '')}", hints

@@ -56,33 +56,53 @@ class _Site:
 
     def page(self) -> str:
         headline = self._phrase(8, 80)
-        story = self._article(headline) + self._some(0.3, self._teaser, self._advert, self._form)
-        story += self._some(0.45, self._comments)
-        columns = [self._maybe_in("main", story), self._some(0.6, self._sidebar)]
-        self._random.shuffle(columns)
+        title = self._random.choice([headline, f"{headline} | {self._phrase(4, 15)}", ""])
+        body = self._fragment(headline) if self._chance(0.12) else self._body(headline)
         if self._chance(0.1):
-            middle = f"<table><tr><td>{columns[0]}</td><td>{columns[1]}</td></tr></table>"
-        else:
-            middle = self._maybe_in("frame", "".join(columns))
+            return body
+        return f"<html><head><title>{escape(title)}</title></head><body>{body}</body></html>"
+
+    def _fragment(self, headline: str) -> str:
+        """Text alone, down to a word or two."""
+        if self._chance(0.5):
+            return self._headline(headline) + self._passage(5)
+        line = self._random.choice(["{}", "<p>{}</p>", "<div>{}</div>", "<h1>{}</h1>"])
+        return self._maybe_in("article", self._kept(line, self._prose(2, self._longest // 10, 0.5)))
+
+    def _body(self, headline: str) -> str:
+        story = self._article(headline) if self._chance(0.96) else ""
+        if story:
+            story += self._some(0.3, self._teaser, self._advert, self._form)
+            story += self._some(0.45, self._comments)
+        columns = [self._maybe_in("main", story), story and self._some(0.6, self._sidebar)]
+        self._random.shuffle(columns)
         top = self._some(0.7, self._header, self._menu) + self._some(0.3, self._notice, self._advert)
         bottom = self._some(0.85, self._footer) + self._some(0.15, self._notice)
-        title = self._random.choice([headline, f"{headline} | {self._phrase(4, 15)}", ""])
-        body = self._maybe_in("frame", top + middle + bottom) if self._chance(0.95) else story
-        return f"<html><head><title>{escape(title)}</title></head><body>{body}</body></html>"
+        if self._chance(0.1):
+            if self._chance(0.6):
+                top, bottom = self._links(3, 16), self._blurb(15, 120, "© " * self._chance(0.6))
+            rows = ("</td><td>".join(cells) for cells in ([top], columns, [bottom]))
+            return f"<table><tr><td>{'</td></tr><tr><td>'.join(rows)}</td></tr></table>"
+        return self._maybe_in("frame", top + self._maybe_in("frame", "".join(columns)) + bottom)
 
     def _article(self, headline: str) -> str:
-        random, head = self._random, ""
-        if self._chance(0.85):
-            level = "h1" if self._chance(0.85) else "h2"
-            head = self._kept(f"<{level}>{{}}</{level}>", headline) + self._some(0.3, self._byline)
-            head = self._box("title", head) if self._chance(0.25) else head
-        if self._chance(0.15):
-            parts = [self._box("section", self._passage(4)) for _ in range(random.randint(2, 4))]
-            body = self._some(0.4, self._advert).join(parts)
+        random, head = self._random, self._headline(headline)
+        if self._chance(0.2):
+            body = self._passage(3) if self._chance(0.5) else ""
+            parts = [self._box("section", self._passage(4)) for _ in range(random.randint(1, 4))]
+            body += self._some(0.4, self._advert).join(parts)
         else:
             body = self._passage(random.choice([1, 3, 6, 12, 20]))
         tail = self._some(0.12, self._share, self._teaser, self._comments, self._footer)
-        return self._box("article", head + self._maybe_in("body", body) + tail)
+        whole = head + self._maybe_in("body", body) + tail
+        return self._box("article", whole) if self._chance(0.9) else whole
+
+    def _headline(self, headline: str) -> str:
+        if self._chance(0.15):
+            return ""
+        level = "<h1>{}</h1>" if self._chance(0.85) else "<h2>{}</h2>"
+        head = self._kept(level, headline) + self._some(0.3, self._byline)
+        return self._box("title", head) if self._chance(0.25) else head
 
     def _passage(self, most: int) -> str:
         random, parts = self._random, []
