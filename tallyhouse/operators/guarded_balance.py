@@ -1,66 +1,42 @@
 """A running balance per account that refuses withdrawals it cannot cover.
 
 This is not a running sum: whether a withdrawal counts depends on which earlier ones were refused.
-Ordinary accounts are shuffled once and applied in order. The busiest ones would overload a task, so
-they are divided:
-
-1. Their rows are sorted into blocks of about equal size, so that an account spans many of them.
-2. To replay a block, the balance carried into it is needed. The bare amounts of an account's blocks
-   are put together into legs of a few million, and all legs are tried at once from a guessed
-   opening balance. Each trial reports the balance after each block, and the range of openings that
-   would have led to the same refusals.
-3. Following an account from its first leg, an opening inside a trial's range gives those balances
-   exactly. Legs whose opening lies outside are tried again, from that better guess.
-4. When every opening lies inside its range, all blocks are replayed at once.
-
-The result is always exact; only the number of passes depends on the data. A well-funded account
-refuses the same withdrawals from any nearby opening, and a strained one with everyday amounts
-forgets its opening within a million rows or so, which is why legs are long. Where guesses keep
-failing, ever fewer legs are tried ahead: at worst an account is followed one leg per pass, with
-work that is still linear in its rows.
+So rows are packed into pieces of bounded size, and each piece is folded with Spark's `aggregate`.
+
+An ordinary account is one piece. The rows of busy accounts are numbered in order and cut into
+pieces, and the bare amounts of many pieces form a leg. A `Relay` finds the balance that enters each
+leg, a fold of the leg gives the balance that enters each piece, and all pieces are replayed at
+once.
 """
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, pairwise
+from itertools import pairwise
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import balance_tasks
-from tallyhouse.operators.balance_tasks import (
-    TRIAL_SCHEMA,
-    Trial,
-    apply_changes,
-    pack_changes,
-    try_leg,
-)
-from tallyhouse.operators.ordered import BLOCK, ROW, per_block, sorted_blocks
-from tallyhouse.operators.salting import busy_keys
-from tallyhouse.scratch import snapshot
-
-# The task functions travel with the job, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(balance_tasks)
+from tallyhouse.functions.arrays import running
+from tallyhouse.functions.columns import record
+from tallyhouse.operators.ordered import BLOCK, number_rows, per_block
+from tallyhouse.operators.relay import Openings, Relay, Trial
+from tallyhouse.scratch import snapshot, stored
 
 _log = logging.getLogger(__name__)
 
-_TASK_COLUMNS = ("_account", "_opening", "_change")
-_LEG = "_leg"
-
-# The balance from which to try each leg; None for the leg that its account begins with.
-Openings = dict[int, int | None]
+_UNLIMITED = 2**63 - 1
+_ROUND_SUMS = (1, 5, 10, 50, 100, 500, 1_000, 2_000, 5_000, 10_000)
 
 
 @dataclass(frozen=True)
 class Division:
-    """Accounts of more than `busy_above` rows are divided, and tried in legs of `leg_rows`."""
+    """Accounts of over `busy_above` rows are cut into legs of `leg_pieces` times `piece_rows`."""
 
-    busy_above: int = 50_000
-    leg_rows: int = 4_000_000
+    busy_above: int = 20_000
+    piece_rows: int = 512
+    leg_pieces: int = 4_096
 
 
 def guarded_balance(
@@ -76,84 +52,100 @@ def guarded_balance(
 
     Accounts and amounts are integers and not null, and `order_by` is a total order within an
     account. An account starts from the `opening` of its first row. Adds the columns `is_first`,
-    `applied` and `balance`, and the `BLOCK` of a busy account's rows, null for any other's.
+    `applied` and `balance`, and as `BLOCK` the leg of a busy account's rows, null for any other's.
     """
-    inputs = (F.col(account), opening, change)
-    steps = rows.withColumns({n: value.cast("bigint") for n, value in zip(_TASK_COLUMNS, inputs)})
-    busy = busy_keys(rows.groupBy(account).count(), account, division.busy_above)
-
-    ordinary = steps.join(busy, account, "left_anti").repartition(account)
-    in_order = ordinary.sortWithinPartitions(account, *order_by)
-    balanced = _applied(in_order, {}, floor).withColumn(BLOCK, F.lit(None).cast("int"))
-    if not busy.isEmpty():
-        blocks = sorted_blocks(steps.join(busy, account, "left_semi"), [account, *order_by])
-        carried = _carried_balances(blocks, floor, division.leg_rows)
-        balanced = balanced.unionByName(_applied(blocks.drop(ROW), carried, floor))
-    return balanced.select(*rows.columns, "is_first", "applied", "balance", BLOCK)
-
-
-def _applied(steps: DataFrame, carried: Mapping[int, int], floor: int) -> DataFrame:
-    result = f"{steps.schema.toDDL()}, is_first boolean, applied boolean, balance bigint"
-    return steps.mapInArrow(partial(apply_changes, carried=carried, floor=floor), result)
-
-
-class Relay:
-    """One account on its way through its `legs`, and the exact `closings` of its blocks so far."""
-
-    def __init__(self, legs: Iterable[int]):
-        self.closings: list[int] = []
-        self._unproven = list(legs)
-        self._reach = 4 * len(self._unproven)
-
-    def advance(self, trials: Mapping[int, Trial]) -> Openings:
-        """Carry the balance as far as `trials` prove it, and name the legs to try next."""
-        opening = self.closings[-1] if self.closings else None
-        to_try, proven = {}, 0
-        for leg in self._unproven:
-            closings, exact = _closings(trials.get(leg), opening)
-            if not exact:
-                to_try[leg] = opening
-            elif not to_try:
-                self.closings += closings
-                proven += 1
-            opening = closings[-1]
-        del self._unproven[:proven]
-        self._reach = max(self._reach // 2, 2 * proven)
-        return dict(islice(to_try.items(), self._reach))
-
-
-def _closings(trial: Trial | None, opening: int | None) -> tuple[list[int], bool]:
-    """A leg's exact closings from `opening` and True, or a guess at the last one and False."""
-    if trial is None:
-        return [0], False
-    shift = 0 if opening is None else opening - trial.opening
-    if -trial.may_fall <= shift <= trial.may_rise:
-        return [closing + shift for closing in trial.closings], True
-    closing = trial.closings[-1]
-    level = closing if trial.trough <= opening <= trial.peak else opening
-    # Other refusals can only move the result by whole steps, so its remainder is already known.
-    return [level + (closing + shift - level) % trial.step], False
-
-
-def _carried_balances(steps: DataFrame, floor: int, leg_rows: int) -> dict[int, int]:
-    """The exact balance carried into each block. What is collected is a few numbers per block."""
-    spans, block_rows = _spans(steps)
+    steps = rows.withColumns({"_opening": opening.cast("bigint"), "_change": change.cast("bigint")})
+    fields = [*order_by, *(name for name in steps.columns if name not in order_by)]
+    in_order = F.sort_array(F.collect_list(F.struct(*fields))).alias("_rows")
+    sizes = rows.groupBy(account).count()
+    # Stored, the busy accounts have a known size, by which Spark decides whether to broadcast them.
+    busy = stored(sizes.where(F.col("count") > division.busy_above).select(account), "busy")
+
+    def replayed_whole(ordinary: DataFrame) -> DataFrame:
+        nothing = {BLOCK: F.lit(None).cast("int"), "_carried": F.lit(None).cast("bigint")}
+        pieces = ordinary.repartition(account).groupBy(account).agg(in_order)
+        return _replayed(pieces.withColumns(nothing), rows.columns, floor)
+
+    if busy.isEmpty():
+        return replayed_whole(steps)
+    numbered = number_rows(steps.join(busy, account, "left_semi"), [account, *order_by], "_no", 0)
+    placed = numbered.withColumn("_piece", F.expr(f"_no div {division.piece_rows}"))
+    placed = placed.withColumn(BLOCK, F.expr(f"int(_piece div {division.leg_pieces})"))
+    pieces = stored(placed.groupBy(account, BLOCK, "_piece").agg(in_order), "pieces")
+    divided = pieces.join(_carried_into_pieces(pieces, account, floor), [account, "_piece"])
+    whole = replayed_whole(steps.join(busy, account, "left_anti"))
+    return whole.union(_replayed(divided, rows.columns, floor))
+
+
+def _after(balance: Column, change: Column, floor: int) -> Column:
+    return F.when((change > 0) | (balance + change >= floor), balance + change).otherwise(balance)
+
+
+def _replayed(pieces: DataFrame, columns: Sequence[str], floor: int) -> DataFrame:
+    """The `_rows` of each piece, from the balance `_carried` into it or else from its opening."""
+    rows, carried, trail = F.col("_rows"), F.col("_carried"), F.col("_trail")
+    start = F.coalesce(carried, rows[0]["_opening"])
+
+    def decided(row: Column, index: Column) -> Column:
+        is_first, after = (index == 0) & carried.isNull(), trail[index + 1]
+        return record(row=row, is_first=is_first, applied=after != trail[index], balance=after)
+
+    return (
+        pieces.withColumn("_trail", running(rows["_change"], start, partial(_after, floor=floor)))
+        .select(BLOCK, F.inline(F.transform(rows, decided)))
+        .select(
+            *(F.col("row")[n].alias(n) for n in columns), "is_first", "applied", "balance", BLOCK
+        )
+    )
+
+
+def _carried_into_pieces(pieces: DataFrame, account: str, floor: int) -> DataFrame:
+    """For each account and `_piece`, the balance `_carried` into it; null for a first piece."""
+    rows, parts = F.col("_rows"), F.col("parts")
+    amounts = record(piece=F.col("_piece"), opening=rows["_opening"][0], changes=rows["_change"])
+    legs = pieces.groupBy(account, BLOCK).agg(F.sort_array(F.collect_list(amounts)).alias("parts"))
+    ends = pieces.groupBy(BLOCK).agg(F.min(account).alias("first"), F.max(account).alias("last"))
+    leaving = {
+        leg[BLOCK]: leg.last
+        for leg, following in pairwise(sorted(ends.collect()))
+        if leg.last == following.first
+    }
+    closings = _closings(legs.where(F.col(account) == per_block(leaving)), leaving, floor)
+    entering = per_block({leg + 1: owner for leg, owner in leaving.items()})
+    brought = per_block({leg + 1: closing for leg, closing in closings.items()})
+    handed_on = F.when(F.col(account) == entering, brought)
+
+    def after_piece(balance: Column, part: Column) -> Column:
+        return F.aggregate(part["changes"], balance, lambda b, change: _after(b, change, floor))
+
+    trail = running(parts, F.coalesce(handed_on, parts[0]["opening"]), after_piece)
+    carried = F.array_prepend(F.slice(trail, 2, F.size(parts) - 1), handed_on)
+    per_piece = legs.select(account, F.inline(F.arrays_zip(parts["piece"], carried)))
+    return per_piece.toDF(account, "_piece", "_carried")
+
+
+def _closings(legs: DataFrame, owners: Mapping[int, int], floor: int) -> dict[int, int]:
+    """The exact balance at the end of each leg. What is collected is a few numbers per leg."""
+    spans: dict[int, list[int]] = {}
+    for leg, account in owners.items():
+        spans.setdefault(account, []).append(leg)
     if not spans:
         return {}
-    stride = max(leg_rows // block_rows, 1)
-    # A leg is named after its first block. An account's last block hands nothing on.
-    relays = {account: Relay(blocks[:-1:stride]) for account, blocks in spans.items()}
-    packed, trials = _packed_legs(steps, spans, stride), {}
-    # If there can be a second pass, the legs are stored so that it reads only those that it tries.
-    several_legs = any(len(blocks) - 1 > stride for blocks in spans.values())
-    with snapshot(packed, _LEG) if several_legs else nullcontext(packed) as legs:
-        while to_try := _advance_all(relays.values(), trials):
+    relays, trials = [Relay(span) for span in spans.values()], {}
+    amounts = legs.select(
+        BLOCK,
+        F.col("parts")[0]["opening"].alias("own"),
+        F.flatten("parts.changes").alias("changes"),
+    )
+    # Stored by leg, so that a pass reads only the legs that it tries.
+    with snapshot(amounts, BLOCK) as by_leg:
+        while to_try := _advance_all(relays, trials):
             _log.debug("Trying %d legs.", len(to_try))
-            trials |= _run_trials(legs, to_try, floor)
+            trials |= run_trials(by_leg, to_try, floor)
     return {
-        block: closing
-        for account, blocks in spans.items()
-        for block, closing in zip(blocks[1:], relays[account].closings, strict=True)
+        leg: closing
+        for span, relay in zip(spans.values(), relays)
+        for leg, closing in zip(span, relay.closings, strict=True)
     }
 
 
@@ -161,36 +153,26 @@ def _advance_all(relays: Iterable[Relay], trials: Mapping[int, Trial]) -> Openin
     return {leg: opening for relay in relays for leg, opening in relay.advance(trials).items()}
 
 
-def _spans(steps: DataFrame) -> tuple[dict[int, list[int]], int]:
-    """The blocks of each account that lies in more than one, and the rows of the largest block."""
-    ends = [F.min("_account").alias("first"), F.max("_account").alias("last")]
-    blocks = sorted(steps.groupBy(BLOCK).agg(*ends, F.count("*").alias("rows")).collect())
-    spans = {}
-    for block, following in pairwise(blocks):
-        if block.last == following.first:
-            spans.setdefault(block.last, [block[BLOCK]]).append(following[BLOCK])
-    return spans, max((block.rows for block in blocks), default=0)
-
-
-def _packed_legs(steps: DataFrame, spans: Mapping[int, list[int]], stride: int) -> DataFrame:
-    """The amounts before each handover, in arrays, marked with their leg of `stride` blocks."""
-    leaving, leg_of = {}, {}
-    for account, blocks in spans.items():
-        for index, block in enumerate(blocks[:-1]):
-            leaving[block], leg_of[block] = account, blocks[index - index % stride]
-    amounts = steps.where(F.col("_account") == per_block(leaving)).select(
-        per_block(leg_of).alias(_LEG), BLOCK, ROW, "_opening", "_change"
-    )
-    schema = f"{amounts.drop('_change').schema.toDDL()}, _change array<bigint>"
-    return amounts.mapInArrow(pack_changes, schema)
-
-
-def _run_trials(legs: DataFrame, to_try: Openings, floor: int) -> dict[int, Trial]:
-    task = per_block({leg: index for index, leg in enumerate(to_try)}, _LEG)
-    trials = (
-        legs.where(task.isNotNull())
-        .repartitionById(len(to_try), task.cast("int"))
-        .sortWithinPartitions(BLOCK, ROW)
-        .mapInArrow(partial(try_leg, openings=to_try, floor=floor), TRIAL_SCHEMA)
-    )
-    return {row.leg: Trial(*row) for row in trials.collect()}
+def run_trials(legs: DataFrame, to_try: Openings, floor: int) -> dict[int, Trial]:
+    """Fold the `changes` of each leg to try, from the opening given for it or else its `own`."""
+
+    def note(seen: Column, change: Column) -> Column:
+        before = seen["closing"]
+        margin = F.when(change < 0, before + change - floor)
+        return record(
+            closing=_after(before, change, floor),
+            may_fall=F.least(seen["may_fall"], F.when(margin >= 0, margin)),
+            may_rise=F.least(seen["may_rise"], F.when(margin < 0, -1 - margin)),
+            trough=F.least(seen["trough"], before),
+            peak=F.greatest(seen["peak"], before),
+        )
+
+    def divides_withdrawals(step: Column) -> Column:
+        return F.forall("changes", lambda change: (change >= 0) | (change % step == 0))
+
+    opening, far = F.coalesce(per_block(to_try), "own"), F.lit(_UNLIMITED)
+    start = record(closing=opening, may_fall=far, may_rise=far, trough=opening, peak=opening)
+    step = F.array_max(F.filter(F.lit(list(_ROUND_SUMS)), divides_withdrawals))
+    chosen = legs.where(per_block(dict.fromkeys(to_try, 1)).isNotNull())
+    found = chosen.select(BLOCK, opening, F.aggregate("changes", start, note), step).collect()
+    return {leg: Trial(assumed, *seen, step) for leg, assumed, seen, step in found}

@@ -1,17 +1,17 @@
 import random
 from itertools import pairwise
+from math import gcd
 
-import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.balance_tasks import Trial, pack_changes, try_leg
-from tallyhouse.operators.guarded_balance import Division, Relay, guarded_balance
+from tallyhouse.operators.guarded_balance import Division, guarded_balance, run_trials
 from tallyhouse.operators.ordered import BLOCK
-from tests.helpers import MANY_PARTITIONS, failing_once, settings, table
+from tallyhouse.operators.relay import Relay, Trial
+from tests.helpers import MANY_PARTITIONS, duck, failing_once, settings, table
 
 HABITS = {
     "well funded": lambda chance: chance.randint(-900, 1500),
@@ -21,8 +21,8 @@ HABITS = {
 }
 
 
-def balanced_from(steps, opening, floor, leg_rows=1):
-    inputs = (F.lit(opening), F.col("change"), floor, Division(busy_above=12, leg_rows=leg_rows))
+def balanced_from(steps, opening, floor, leg_pieces=10):
+    inputs = (F.lit(opening), F.col("change"), floor, Division(12, 7, leg_pieces))
     return guarded_balance(steps, "account", ["step"], *inputs)
 
 
@@ -33,32 +33,52 @@ def balances_by_hand(changes, balance, floor):
         yield balance
 
 
+def trial_by_hand(changes, opening, floor):
+    trail = [opening, *balances_by_hand(changes, opening, floor)]
+    margins = [before + change - floor for before, change in zip(trail, changes) if change < 0]
+    return Trial(
+        opening,
+        closing=trail[-1],
+        may_fall=min((margin for margin in margins if margin >= 0), default=2**63 - 1),
+        may_rise=min((-1 - margin for margin in margins if margin < 0), default=2**63 - 1),
+        trough=min(trail[:-1]),
+        peak=max(trail[:-1]),
+        step=gcd(*(change for change in changes if change < 0)),
+    )
+
+
 def relay_by_hand(legs, opening, floor):
     """Run a relay without Spark; return the closing balances and the legs tried in each pass."""
     relay, trials, passes = Relay(range(len(legs))), {}, []
     while to_try := relay.advance(trials):
         passes.append(len(to_try))
-        for leg in to_try:
-            fixed = {"_leg": leg, "_block": leg, "_opening": opening}
-            columns = {name: pa.repeat(value, len(legs[leg])) for name, value in fixed.items()}
-            rows = pa.record_batch(columns | {"_change": legs[leg]})
-            [result] = try_leg(pack_changes([rows[:2], rows[2:]]), to_try, floor)
-            trials[leg] = Trial(**result.to_pylist()[0])
+        for leg, guess in to_try.items():
+            trials[leg] = trial_by_hand(legs[leg], opening if guess is None else guess, floor)
     return relay.closings, passes
 
 
+def test_a_trial_in_spark_notes_what_a_plain_fold_does():
+    chance = random.Random(1)
+    changes = [[HABITS[habit](chance) for _ in range(300)] for habit in HABITS]
+    legs = [(leg, 40, amounts) for leg, amounts in enumerate(changes)]
+    legs = table(f"{BLOCK} int, own bigint, changes array<bigint>", legs)
+    assert run_trials(legs, {0: None, 1: 7, 3: -2}, floor=1) == {
+        leg: trial_by_hand(changes[leg], opening, 1) for leg, opening in [(0, 40), (1, 7), (3, -2)]
+    }
+
+
 @pytest.mark.parametrize(
-    ("habit", "leg_rows"),
-    [("well funded", 1200), ("strained", 1200), ("erratic", 10**6), ("round sums", 1)],
+    ("habit", "leg_pieces"),
+    [("well funded", 20), ("strained", 50), ("erratic", 60), ("round sums", 40)],
 )
-def test_an_account_that_spans_many_tasks_is_exact(habit, leg_rows):
+def test_an_account_that_spans_many_tasks_is_exact(habit, leg_pieces):
     chance = random.Random(habit)
     accounts = [chance.choice([50, 50, 51, chance.randrange(100)]) for _ in range(4000)]
     rows = [(account, step, HABITS[habit](chance)) for step, account in enumerate(accounts)]
     steps = table("account int, step int, change bigint", rows)
 
-    with settings(MANY_PARTITIONS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
-        balanced = balanced_from(steps, opening=-20, floor=1, leg_rows=leg_rows)
+    with settings(MANY_PARTITIONS):
+        balanced = balanced_from(steps, opening=-20, floor=1, leg_pieces=leg_pieces)
         found = sorted(balanced.collect(), key=lambda row: row.step)
 
     assert [row[:3] for row in found] == rows
@@ -103,11 +123,27 @@ def test_each_further_pass_settles_most_of_what_is_left_of_a_strained_account():
     chance = random.Random(5)
     legs = [[HABITS["strained"](chance) for _ in range(3000)] for _ in range(200)]
     _, passes = relay_by_hand(legs, 0, floor=1)
-    assert all(later < earlier / 2 for earlier, later in pairwise(passes[1:]))
+    wide = [tried for tried in passes[1:] if tried > 2]
+    assert wide and all(later < earlier / 2 for earlier, later in pairwise(wide))
 
 
 @pytest.mark.parametrize("habit", HABITS)
 def test_the_work_stays_linear_even_where_guesses_fail(habit):
     chance = random.Random(4)
     legs = [[HABITS[habit](chance) for _ in range(50)] for _ in range(200)]
-    assert sum(relay_by_hand(legs, 0, floor=1)[1]) <= 8 * len(legs)
+    assert sum(relay_by_hand(legs, 0, floor=1)[1]) <= 5 * len(legs)
+
+
+@pytest.mark.parametrize("legs", [10, 60])
+def test_a_history_that_repeats_takes_about_two_folds_for_each_leg(large_dir, legs):
+    amounts = duck(large_dir).sql("""
+        SELECT (greatest(amount, 0) * if(kind = 'deposit', 100, -100))::BIGINT
+        FROM account_operations
+        WHERE kind IN ('deposit', 'withdraw')
+            AND account_id = (SELECT mode(account_id) FROM account_operations)
+        ORDER BY op_time, operation_id
+    """)
+    history = [amount for (amount,) in amounts.fetchall()] * 2
+    closings, passes = relay_by_hand([history] * legs, 0, floor=1)
+    assert closings[-1] == list(balances_by_hand(history * legs, 0, floor=1))[-1]
+    assert sum(passes) <= 2.2 * legs

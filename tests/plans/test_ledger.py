@@ -37,6 +37,6 @@ def test_a_statement_lists_deposits_before_withdrawals():
 def test_dividing_the_busy_accounts_changes_no_report(spark, awkward_dir):
     operations = spark.read.parquet(f"{awkward_dir}/account_operations.parquet")
     with settings(MANY_PARTITIONS):
-        whole, divided = replay(operations), replay(operations, division=Division(busy_above=7))
+        whole, divided = replay(operations), replay(operations, division=Division(7, 3, 10))
         for report in (statement, monthly_balances):
             assert bag(report(divided)) == bag(report(whole))
