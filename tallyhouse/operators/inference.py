@@ -1,5 +1,7 @@
 """Working out from a table's values what its columns hold."""
 
+import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +13,11 @@ from tallyhouse.functions.dates import iso_day
 from tallyhouse.operators.profile import cells, distinct_sketch, per_column, sketch_groups
 from tallyhouse.operators.reshape import NESTED_TYPES
 
+_log = logging.getLogger(__name__)
+
 INTEGER, FRACTION, DATE, TEXT = "integer", "fraction", "date", "text"
 ID, CATEGORY, NUMBER = "id", "category", "number"
+ROLES = (ID, CATEGORY, NUMBER, DATE)
 
 _DECIMAL_NUMBER = r"\A[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)\z"
 _AFTER_THE_DIGITS = chr(ord("9") + 1)
@@ -64,17 +69,20 @@ def with_inferred_types(text: DataFrame) -> DataFrame:
 class RoleThresholds:
     """Where `detect_roles` draws its lines.
 
-    A column holds numbers or dates if the share `readable` of its values does. Whole numbers and
-    text are ids if the share `unique` of the values is distinct. Whole numbers are also ids, of the
-    kind that repeats, if there are more than `scale_points` different ones (more than an age, a
-    rating or a percentage has) and they fill the share `dense` of their range, as serial keys do.
-    Scattered keys look just like amounts, so there a column name that matches `id_name` decides.
+    A column holds numbers or dates if the share `readable` of its values does. Text is an id if the
+    share `unique` of the values is distinct. So are whole numbers that also fill the share `dense`
+    of their range, which amounts cannot do without repeating.
+
+    Keys that repeat or lie scattered look just like amounts, so they count as ids only if a column
+    name that matches `id_name` agrees and their variety grows with the rows: the share `varied` is
+    distinct, or more than `scale_points` are (more than an age, a rating or a percentage has).
     """
 
     readable: float = 0.95
     unique: float = 0.95
+    dense: float = 0.5
+    varied: float = 0.1
     scale_points: int = 128
-    dense: float = 0.25
     id_name: str = r"(?i)(\A|[^a-z])(id|key|no)\z"
 
 
@@ -82,7 +90,7 @@ def detect_roles(rows: DataFrame, thresholds: RoleThresholds = RoleThresholds())
     """Tell each column's `role` (`id`, `category`, `number` or `date`) from its values.
 
     Declared types play no part, and a few unreadable values do not change a role. The counts that
-    the choice rests on are returned beside it.
+    the choice rests on are returned beside it, and a number that might be a key is `doubtful`.
     """
     kind = F.col("kind")
     whole = F.when(kind == INTEGER, F.col("value").try_cast("bigint").cast("double"))
@@ -108,42 +116,61 @@ def detect_roles(rows: DataFrame, thresholds: RoleThresholds = RoleThresholds())
         (F.max("highest") - F.min("lowest") + 1).alias("whole_range"),
     )
     counts = ["value_count", "approx_distinct", "number_count", "whole_count", "date_count"]
-    return evidence.select("column_name", "column_no", _role(thresholds).alias("role"), *counts)
+    role, doubtful = _role_and_doubt(thresholds)
+    return evidence.select("column_name", "column_no", role, *counts, doubtful)
 
 
-def without_ids(rows: DataFrame, thresholds: RoleThresholds = RoleThresholds()) -> DataFrame:
-    """The columns that `detect_roles` does not take for ids, each as a number, a date or text."""
+def without_ids(
+    rows: DataFrame,
+    overrides: Mapping[str, str] | None = None,
+    thresholds: RoleThresholds = RoleThresholds(),
+) -> DataFrame:
+    """The columns that are not ids, each as a number, a date or text; the dropped ones are logged.
+
+    A column has the role that `overrides` gives it, or else the one that `detect_roles` finds.
+    """
+    overrides = overrides or {}
+    if not (overrides.keys() <= set(rows.columns) and set(overrides.values()) <= set(ROLES)):
+        raise ValueError(f"An override gives one of {rows.columns} one of the roles {ROLES}.")
     kept = []
     for found in detect_roles(rows, thresholds).orderBy("column_no").collect():
-        value, data_type = column(found.column_name), rows.schema[found.column_name].dataType
+        name, role = found.column_name, overrides.get(found.column_name, found.role)
+        if role == ID:
+            _log.warning("Leaving out the column %s, which holds ids.", name)
+            continue
+        value, data_type = column(name), rows.schema[name].dataType
         is_text = isinstance(data_type, StringType)
         if isinstance(data_type, NESTED_TYPES):
             value = F.to_json(value)
-        elif is_text and found.role == DATE:
+        elif overrides.get(name) == CATEGORY:
+            value = value.cast("string")
+        elif is_text and role == DATE:
             value = iso_day(value)
-        elif is_text and found.role == NUMBER:
+        elif is_text and role == NUMBER:
             all_whole = found.whole_count == found.number_count
             value = value.try_cast("bigint" if all_whole else "double")
-        if found.role != ID:
-            kept.append(value.alias(found.column_name))
+        kept.append(value.alias(name))
     return rows.select(*kept)
 
 
-def _role(thresholds: RoleThresholds) -> Column:
+def _role_and_doubt(thresholds: RoleThresholds) -> tuple[Column, Column]:
     values, distinct = F.col("value_count"), F.col("approx_distinct")
     most = values * thresholds.readable
+    whole = F.col("whole_count") >= most
     unique = distinct >= values * thresholds.unique
     dense = distinct >= F.col("whole_range") * thresholds.dense
+    varied = distinct >= values * thresholds.varied
     named_as_id = F.col("column_name").rlike(thresholds.id_name)
-    serial = (distinct > thresholds.scale_points) & (dense | named_as_id)
-    return (
+    keyed = (unique & dense) | (named_as_id & (varied | (distinct > thresholds.scale_points)))
+    role = (
         F.when(values == 0, CATEGORY)
         .when(F.col("date_count") >= most, DATE)
-        .when((F.col("whole_count") >= most) & (unique | serial), ID)
+        .when(whole & keyed, ID)
         .when(F.col("number_count") >= most, NUMBER)
         .when(unique, ID)
         .otherwise(CATEGORY)
     )
+    return role.alias("role"), ((role == NUMBER) & whole & (varied | named_as_id)).alias("doubtful")
 
 
 def _classified_cells(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Scaling the order file up to any number of synthetic orders that resemble it."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import copula
@@ -15,9 +17,9 @@ def learn_orders(orders: DataFrame) -> copula.Copula:
     return copula.fit(orders.drop(*ID_COLUMNS))
 
 
-def learn_table(raw: DataFrame) -> copula.Copula:
-    """Model a table that has no declared schema, telling its columns' roles by their values."""
-    return copula.fit(without_ids(raw))
+def learn_table(raw: DataFrame, roles: Mapping[str, str] | None = None) -> copula.Copula:
+    """Model a table without a declared schema. Columns not in `roles` are told by their values."""
+    return copula.fit(without_ids(raw, roles))
 
 
 def synthetic_rows(

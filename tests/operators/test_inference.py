@@ -59,15 +59,44 @@ def test_roles_of_the_order_file(spark, request, size, as_text):
     }
 
 
-def test_only_scattered_whole_numbers_need_their_name_to_be_taken_for_ids(spark):
-    rows = spark.range(5000).selectExpr(
-        "id % 500 AS owner",
-        "id % 500 * 9973 AS owner_id",
-        "id % 500 * 9973 AS paid",
-        "id % 5 AS line_no",
-    )
-    roles = detect_roles(rows).orderBy("column_no")
-    assert [row.role for row in roles.collect()] == ["id", "id", "number", "number"]
+def test_whole_numbers_that_repeat_or_scatter_are_kept_unless_named_as_ids(spark):
+    columns = {
+        "id AS serial": ("id", False),
+        "id % 1000 AS owner": ("number", True),
+        "id * 9973 AS paid": ("number", True),
+        "id % 500 * 9973 AS owner_id": ("id", False),
+        "id % 5 AS line_no": ("number", True),
+        "id % 200 AS height": ("number", False),
+    }
+    roles = detect_roles(spark.range(5000).selectExpr(*columns)).orderBy("column_no")
+    assert listed(roles.select("role", "doubtful")) == list(columns.values())
+
+
+@pytest.mark.parametrize("size", ["small", "medium", "large"])
+def test_more_rows_never_turn_an_amount_into_an_id(spark, request, size):
+    shop = ParquetStore(spark, request.getfixturevalue(f"{size}_dir"))
+    orders = shop.read("device_sales").selectExpr("row_no", "customer_id", "int(unit_price)")
+    stock = [shop.read(name).select("stock_quantity") for name in ("shop_products", "catalog_feed")]
+    found = [
+        row.role
+        for rows in (orders, *stock)
+        for row in detect_roles(rows).sort("column_no").collect()
+    ]
+    assert found == ["id", "id", "number", "number", "number"]
+
+
+def test_a_key_is_recognised_in_a_short_file(shop):
+    first = shop.read("device_sales").orderBy("row_no").limit(120)
+    assert detect_roles(first.select("customer_id")).first().role == "id"
+
+
+def test_roles_can_be_overruled_and_dropped_columns_are_named(spark, caplog):
+    rows = spark.range(100).selectExpr("id AS serial", "id % 7 AS owner", "id % 3 AS zone")
+    kept = without_ids(rows, {"serial": "number", "owner": "id", "zone": "category"})
+    assert kept.dtypes == [("serial", "bigint"), ("zone", "string")]
+    assert ["owner" in message for message in caplog.messages] == [True]
+    with pytest.raises(ValueError, match="override"):
+        without_ids(rows, {"owner": "key"})
 
 
 def test_ids_are_dropped_and_the_rest_is_read_by_its_role():
