@@ -7,8 +7,9 @@ Synthetic Data Vault" (2016).
 """
 
 import json
-from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import asdict, dataclass, field
+from functools import cache
 from statistics import NormalDist
 
 import numpy as np
@@ -17,11 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.operators.marginals import TEXT, Marginal, fit_marginals, on_scale
+from tallyhouse.functions.columns import column
+from tallyhouse.operators.marginals import (
+    RARE_TEXTS_SCHEMA,
+    TEXT,
+    Marginal,
+    fit_marginals,
+    on_scale,
+)
 
 DEFAULT_RESOLUTION = 4096
 
-_SAVED_AS = "copula.json"
+_SAVED_AS, _RARE_TEXTS_SAVED_AS = "copula.json", "rare_texts.parquet"
+# Rare texts are found by rank through buckets of so many ranks, so no bucket holds more texts.
+_RANKS_PER_BUCKET = 64
 _CHUNK_ROWS = 10_000
 _TASK_ROWS = 5_000_000
 _NORMAL = NormalDist()
@@ -36,12 +46,14 @@ class Copula:
     """A fitted model. Entry `[i][j]` of each matrix belongs to marginals `i` and `j`.
 
     `pair_counts` counts the rows in which both columns have a value. `correlations` is taken over
-    those rows, and is 0 where they do not define one.
+    those rows, and is 0 where they do not define one. `rare_texts` holds the texts that lie between
+    the marginals' landmarks; it is the only part that grows with the source.
     """
 
     marginals: list[Marginal]
     pair_counts: list[list[int]]
     correlations: list[list[float]]
+    rare_texts: DataFrame = field(compare=False, repr=False)
 
     def pairs(self, spark: SparkSession) -> DataFrame:
         """One row per pair of columns, `column_a` before `column_b`."""
@@ -56,20 +68,25 @@ class Copula:
         return spark.createDataFrame(pa.table(columns))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Keep the model in `folder` as one line of JSON, replacing an earlier model there."""
-        line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(self))).alias("json"))
+        """Keep the model in `folder` as a line of JSON and a table, replacing an earlier model."""
+        parts = [list(map(asdict, self.marginals)), self.pair_counts, self.correlations]
+        line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(parts)).alias("json"))
+        self.rare_texts.write.parquet(f"{folder}/{_RARE_TEXTS_SAVED_AS}", mode="overwrite")
         line.write.mode("overwrite").text(f"{folder}/{_SAVED_AS}")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Copula":
         """The model that was saved in `folder`."""
-        saved = json.loads(spark.read.text(f"{folder}/{_SAVED_AS}").first().value)
-        return cls(**saved | {"marginals": [Marginal(**found) for found in saved["marginals"]]})
+        marginals, *matrices = json.loads(spark.read.text(f"{folder}/{_SAVED_AS}").first().value)
+        rare_texts = spark.read.schema(RARE_TEXTS_SCHEMA).parquet(
+            f"{folder}/{_RARE_TEXTS_SAVED_AS}"
+        )
+        return cls([Marginal(**found) for found in marginals], *matrices, rare_texts)
 
 
 def fit(rows: DataFrame, resolution: int = DEFAULT_RESOLUTION) -> Copula:
     """Learn all columns of `rows` in two scans: one for the distributions, one for the scores."""
-    marginals = fit_marginals(rows, resolution)
+    marginals, rare_texts = fit_marginals(rows, resolution)
     count, total, squares, products = _score_moments(rows, marginals)
     spread = count * squares - total**2
     varies = spread > _NEGLIGIBLE * count**2
@@ -79,35 +96,34 @@ def fit(rows: DataFrame, resolution: int = DEFAULT_RESOLUTION) -> Copula:
         out=np.zeros_like(count),
         where=varies & varies.T,
     )
-    return Copula(
-        marginals, count.astype(int).tolist(), correlations.round(_CORRELATION_DIGITS).tolist()
-    )
+    rounded = correlations.round(_CORRELATION_DIGITS)
+    return Copula(marginals, count.astype(int).tolist(), rounded.tolist(), rare_texts)
 
 
 def sample(spark: SparkSession, model: Copula, count: int, seed: int, key: str) -> DataFrame:
     """Draw `count` rows, numbered from 1 in the column `key`.
 
     Rows are drawn in chunks, each from a generator seeded by `seed` and its first row number. They
-    therefore do not depend on the partitioning, a task that is run again repeats its rows, and
-    nothing is shuffled.
+    therefore do not depend on the partitioning, and a task that is run again repeats its rows. A
+    draw between two landmarks is interpolated if it is a number or a date, and looked up among the
+    rare texts otherwise. That join is the only shuffle, and only such columns need it.
     """
     marginals, mixing = model.marginals, _mixing(model)
-    edges = [_normal_edges(marginal) for marginal in marginals]
-    values = [pa.array(m.values, pa.string() if m.scale == TEXT else "double") for m in marginals]
+    readers = [_reader(marginal) for marginal in marginals]
     null_shares = np.array([[marginal.null_share] for marginal in marginals])
-    fields = [(marginal.name, known.type) for marginal, known in zip(marginals, values)]
-    schema = pa.schema([(key, pa.int64()), *fields])
+    ranks = {index: f"_rank_{index}" for index, m in enumerate(marginals) if m.has_rare_texts()}
+    fields = [(m.name, pa.string() if m.scale == TEXT else pa.float64()) for m in marginals]
+    schema = pa.schema(
+        [(key, pa.int64()), *fields, *((name, pa.int64()) for name in ranks.values())]
+    )
 
     def draw_chunk(first: int) -> pa.RecordBatch:
         numbers = np.arange(first, min(first + _CHUNK_ROWS, count + 1))
         random = np.random.default_rng([seed % 2**64, first])
         scores = mixing @ random.standard_normal((len(mixing), len(numbers)))
         missing = random.random(scores.shape) < null_shares
-        drawn = [
-            known.take(pa.array(edges[index].searchsorted(scores[index]), mask=missing[index]))
-            for index, known in enumerate(values)
-        ]
-        return pa.record_batch([numbers, *drawn], schema)
+        values, drawn_ranks = zip(*(read(*draws) for read, *draws in zip(readers, scores, missing)))
+        return pa.record_batch([numbers, *values, *(drawn_ranks[index] for index in ranks)], schema)
 
     def draw_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,20 +132,70 @@ def sample(spark: SparkSession, model: Copula, count: int, seed: int, key: str)
     tasks = max(spark.sparkContext.defaultParallelism, count // _TASK_ROWS)
     chunks = spark.range(1, count + 1, _CHUNK_ROWS, tasks)
     rows = chunks.mapInArrow(draw_chunks, from_arrow_schema(schema))
+    for index, rank in ranks.items():
+        texts = model.rare_texts.where(F.col("index") == index)
+        rows = _with_rare_texts(rows, marginals[index].name, rank, key, texts)
     return rows.withColumns({marginal.name: marginal.in_own_type() for marginal in marginals})
 
 
+def _reader(marginal: Marginal) -> Callable[[np.ndarray, np.ndarray], tuple[pa.Array, np.ndarray]]:
+    """Maps normal draws and a mask of nulls to values, and to ranks of rare texts (else -1)."""
+    is_text, edges, masses = marginal.scale == TEXT, _normal_edges(marginal), marginal.masses()
+    # A column without values is all nulls, which still need something to stand in for them.
+    values = pa.array(marginal.values, "string") if is_text else np.array(marginal.values or [0.0])
+    below, curve = np.cumsum(masses) - masses, _normal_curve()
+
+    def read(scores: np.ndarray, missing: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        places, ranks = edges.searchsorted(scores), np.full(len(scores), -1)
+        between = np.flatnonzero((places % 2 == 0) & ~missing)
+        gaps = places[between]
+        into_gap = np.interp(scores[between], *curve) * masses.sum() - below[gaps]
+        if is_text:
+            ranks[between] = below[gaps] + into_gap.clip(0, masses[gaps] - 1).astype(np.int64)
+            return values.take(pa.array(places // 2, mask=missing)), ranks
+        drawn, lower = values[places // 2], values[gaps // 2 - 1]
+        drawn[between] = lower + (into_gap / masses[gaps]).clip(0, 1) * (drawn[between] - lower)
+        return pa.array(drawn, mask=missing), ranks
+
+    return read
+
+
+def _with_rare_texts(
+    rows: DataFrame, name: str, rank: str, key: str, texts: DataFrame
+) -> DataFrame:
+    """Where a row has drawn a `rank`, put the text that covers it into the column `name`."""
+    width = _RANKS_PER_BUCKET
+    buckets = F.explode(F.expr(f"sequence(below div {width}, (below + count - 1) div {width})"))
+    texts = texts.select(F.struct("*").alias("_rare"), buckets.alias("_bucket"))
+    # The other rows get a bucket of their own that matches nothing, so they do not meet in a task.
+    bucket = F.when(F.col(rank) >= 0, F.expr(f"{rank} div {width}")).otherwise(-column(key))
+    covered = (F.col(rank) - F.col("_rare.below")).between(0, F.col("_rare.count") - 1)
+    joined = rows.join(texts, (bucket == F.col("_bucket")) & covered, "left")
+    filled = joined.withColumn(name, F.coalesce("_rare.text", column(name)))
+    return filled.drop("_rare", "_bucket", rank)
+
+
+@cache
+def _normal_curve() -> tuple[np.ndarray, np.ndarray]:
+    """Points of the normal distribution function, close enough to interpolate between."""
+    scores = np.linspace(-8, 8, 16_001)
+    return scores, np.array([_NORMAL.cdf(score) for score in scores.tolist()])
+
+
 def _normal_edges(marginal: Marginal) -> np.ndarray:
-    """The normal draws at which one value of a column gives way to the next."""
-    shares = np.cumsum(marginal.slots[:-1]) / max(sum(marginal.slots), 1)
-    return np.array([_NORMAL.inv_cdf(share) for share in shares])
+    """The normal draws at which one of a column's masses gives way to the next."""
+    masses = marginal.masses()
+    return _normal_quantiles(np.cumsum(masses)[:-1] / max(masses.sum(), 1))
 
 
 def _normal_scores(marginal: Marginal) -> np.ndarray:
-    """Scores of: anything below the first value, that value, anything up to the next, and so on."""
-    total = max(sum(marginal.slots), 1)
-    mid_ranks = np.cumsum([0, *np.repeat(marginal.slots, 2) / 2]).clip(0.25, total - 0.25)
-    return np.array([_NORMAL.inv_cdf(rank / total) for rank in mid_ranks])
+    """The score of the middle rank of each of a column's masses."""
+    masses = marginal.masses()
+    return _normal_quantiles((np.cumsum(masses) - masses / 2).clip(min=0.25) / max(masses.sum(), 1))
+
+
+def _normal_quantiles(shares: np.ndarray) -> np.ndarray:
+    return np.array([_NORMAL.inv_cdf(share) if share else -np.inf for share in shares.tolist()])
 
 
 def _score_moments(rows: DataFrame, marginals: list[Marginal]) -> np.ndarray:
@@ -184,7 +250,7 @@ def _fidelity(marginal: Marginal) -> float:
     """
     if len(marginal.values) < 2:
         return 1.0
-    shares = np.array(marginal.slots) / sum(marginal.slots)
-    scores = _normal_scores(marginal)[1::2]
-    densities = [_NORMAL.pdf(edge) for edge in _normal_edges(marginal)]
+    masses, scores = marginal.masses(), _normal_scores(marginal)
+    shares = masses / masses.sum()
+    densities = np.exp(-(_normal_edges(marginal) ** 2) / 2) / np.sqrt(2 * np.pi)
     return np.diff(scores) @ densities / np.sqrt(shares @ scores**2 - (shares @ scores) ** 2)

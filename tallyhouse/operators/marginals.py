@@ -1,8 +1,9 @@
-"""The distribution of each column on its own, in a form that does not grow with the table."""
+"""Each column's own distribution: a bounded list of landmarks, and a table of the other texts."""
 
 from collections import defaultdict
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,14 +12,15 @@ from tallyhouse.functions.columns import column, literal_array
 from tallyhouse.operators.ordered import running_total, sorted_blocks
 
 NUMBER, DATE, TEXT = "number", "date", "text"
+RARE_TEXTS_SCHEMA = "index int, text string, below bigint, count bigint"
 
 
 @dataclass(frozen=True)
 class Marginal:
-    """A column's share of nulls, and its other values in rising order, spread over equal slots.
+    """A column's share of nulls, and landmarks among its other values, from lowest to highest.
 
-    `values[i]` fills `slots[i]` of the slots, so its share and the share below it are right to
-    within one slot. Numbers are held as doubles, dates as day numbers and all else as text.
+    Exactly `counts[i]` rows hold `values[i]`, and `gaps[i]` rows lie between it and the landmark
+    before. Numbers are held as doubles, dates as day numbers and all else as text.
     """
 
     name: str
@@ -26,13 +28,23 @@ class Marginal:
     scale: str
     null_share: float
     values: list[float] | list[str]
-    slots: list[int]
+    counts: list[int]
+    gaps: list[int]
+
+    def masses(self) -> np.ndarray:
+        """The rows before the first landmark (none), on it, before the second, on it, and so on."""
+        return np.column_stack([self.gaps, self.counts]).ravel().astype(np.int64)
+
+    def has_rare_texts(self) -> bool:
+        return self.scale == TEXT and any(self.gaps)
 
     def in_own_type(self) -> Column:
-        """The column of this name, holding some of `values`, as the type it was learnt from."""
+        """The column of this name, holding values on its scale, as the type it was learnt from."""
+        value = column(self.name)
         if self.scale == DATE:
-            return F.date_from_unix_date(column(self.name).cast("int"))
-        return column(self.name).cast(self.data_type)
+            return F.date_from_unix_date(F.rint(value).cast("int"))
+        is_whole = self.scale == NUMBER and self.data_type.endswith("int")
+        return (F.rint(value) if is_whole else value).cast(self.data_type)
 
 
 def scale_of(data_type: T.DataType) -> str:
@@ -50,39 +62,46 @@ def on_scale(name: str, scale: str) -> Column:
     return F.nanvl(number.cast("double"), F.lit(None))
 
 
-def fit_marginals(rows: DataFrame, resolution: int) -> list[Marginal]:
-    """Learn every column's distribution over `resolution` slots.
+def fit_marginals(rows: DataFrame, resolution: int) -> tuple[list[Marginal], DataFrame]:
+    """Every column's `Marginal`, and the table of the texts that are not landmarks.
 
-    The slots come from exact counts, so they do not depend on how the table is laid out, and at
-    most `resolution` values per column are collected however many different ones there are.
+    If a column has up to `resolution` different values, all are landmarks. Otherwise they are those
+    at so many evenly spaced ranks, and at the ranks 1, 2, 4, 8 and so on from either end, which
+    keeps the extremes and the shape of the tails. Every other text is in the table, with the
+    `index` of its column, its `count` and the rows `below` it. All counts are exact.
     """
     scales = [scale_of(field.dataType) for field in rows.schema]
-    counts = sorted_blocks(_value_counts(rows, scales), ["index", "number", "text"])
+    counts = sorted_blocks(value_counts(rows, scales), ["index", "number", "text"])
     is_filled = F.col("number").isNotNull() | F.col("text").isNotNull()
-    totals = counts.groupBy("index").agg(F.sum("count"), F.sum(F.when(is_filled, F.col("count"))))
-    filled, null_shares = [0] * len(scales), [1.0] * len(scales)
-    for index, row_count, value_count in totals.collect():
+    totals = counts.groupBy("index").agg(
+        F.sum("count"), F.sum(F.when(is_filled, F.col("count"))), F.count_if(is_filled)
+    )
+    filled, null_shares, few_values = [0] * len(scales), [1.0] * len(scales), []
+    for index, row_count, value_count, distinct in totals.collect():
         filled[index] = value_count or 0
         null_shares[index] = 1 - filled[index] / row_count
-
-    owners = defaultdict(list)
-    for owner in sorted(_slot_owners(counts.where(is_filled), filled, resolution).collect()):
-        owners[owner["index"]].append(owner)
-    return [
-        Marginal(
-            name=field.name,
-            data_type=field.dataType.simpleString(),
-            scale=scale,
-            null_share=null_shares[index],
-            values=[owner.text if scale == TEXT else owner.number for owner in owners[index]],
-            slots=[owner.slots for owner in owners[index]],
-        )
-        for index, (field, scale) in enumerate(zip(rows.schema, scales))
-    ]
-
-
-def _value_counts(rows: DataFrame, scales: list[str]) -> DataFrame:
-    """How often each column, given by `index`, holds each `number` or `text`."""
+        few_values += [index] * (distinct <= resolution)
+
+    count = F.col("count")
+    ranked = running_total(counts.where(is_filled), count, "rank", ["index"], ["number", "text"])
+    ranked = ranked.select("index", (F.col("rank") - count).alias("below"), count, "number", "text")
+    is_landmark = F.col("index").isin(few_values) | _covers_a_chosen_rank(filled, resolution)
+    landmarks = defaultdict(list)
+    for index, below, rows_on, number, text in sorted(ranked.where(is_landmark).collect()):
+        landmarks[index].append((below, rows_on, number if text is None else text))
+    marginals = []
+    for index, (field, scale) in enumerate(zip(rows.schema, scales)):
+        below, rows_on, values = ([mark[part] for mark in landmarks[index]] for part in range(3))
+        passed = [0, *map(sum, zip(below, rows_on))]
+        gaps = [start - end for start, end in zip(below, passed)]
+        described = field.name, field.dataType.simpleString(), scale, null_shares[index]
+        marginals.append(Marginal(*described, values, rows_on, gaps))
+    rare = ranked.where(~is_landmark & F.col("text").isNotNull())
+    return marginals, rare.select("index", "text", "below", "count")
+
+
+def value_counts(rows: DataFrame, scales: list[str]) -> DataFrame:
+    """How often each column, given by `index`, holds each `number` or `text`, or a null."""
     no_number, no_text = F.expr("double(NULL) AS number"), F.expr("string(NULL) AS text")
     cells = [
         F.struct(no_number, on_scale(name, scale).alias("text"))
@@ -94,14 +113,11 @@ def _value_counts(rows: DataFrame, scales: list[str]) -> DataFrame:
     return exploded.groupBy("index", "cell.number", "cell.text").count()
 
 
-def _slot_owners(counts: DataFrame, filled: list[int], resolution: int) -> DataFrame:
-    """The values that cover the middle of at least one slot, with the number of such `slots`."""
+def _covers_a_chosen_rank(filled: list[int], resolution: int) -> Column:
+    total = F.get(literal_array(filled, "double"), F.col("index"))
 
-    def slots_within(rank: Column) -> Column:
-        share = rank / F.get(literal_array(filled, "double"), F.col("index"))
-        return F.floor(share * resolution + 0.5)
+    def stage(rank: Column) -> Column:
+        doublings = (F.floor(F.log2(2 * distance + 1)) for distance in (rank, total - rank))
+        return F.array(F.floor(rank / total * resolution), *doublings)
 
-    ranked = running_total(counts, F.col("count"), "rank", ["index"], ["number", "text"])
-    slots = slots_within(F.col("rank")) - slots_within(F.col("rank") - F.col("count"))
-    owners = ranked.select("rank", "index", "number", "text", slots.alias("slots"))
-    return owners.where(F.col("slots") > 0)
+    return stage(F.col("below")) != stage(F.col("below") + F.col("count"))

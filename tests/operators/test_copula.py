@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import copula
 from tallyhouse.operators.marginals import TEXT, fit_marginals, on_scale, scale_of
 from tallyhouse.plans.devices.orders import ID_COLUMNS
-from tallyhouse.plans.devices.queries import typed_ingest
+from tallyhouse.plans.devices.queries import copula_fit_detected_roles, typed_ingest
 from tests.helpers import MANY_PARTITIONS, bag, listed, settings, table
 
 
@@ -48,12 +48,25 @@ def test_correlations_are_those_of_the_exact_normal_scores(spark, model, source)
         assert correlation == pytest.approx(exact[a][b], abs=0.005)
 
 
+def test_a_model_with_detected_roles_has_every_column_but_the_ids(spark, medium_dir, source):
+    shares = (source.rank() - 0.5) / source.count()
+    exact = shares.map(NormalDist().inv_cdf, na_action="ignore").corr()
+    pairs = listed(copula_fit_detected_roles(spark, medium_dir))
+    assert len(source.columns) == 15 and len(pairs) == 15 * 14 / 2
+    assert {name for pair in pairs for name in pair[:2]} == set(source.columns)
+    for a, b, pair_count, correlation in pairs:
+        assert pair_count == len(source[[a, b]].dropna())
+        assert correlation == pytest.approx(exact[a][b], abs=0.005)
+
+
 def test_drawn_rows_keep_each_columns_distribution(model, source, drawn):
     for marginal in model.marginals:
         old, new = source[marginal.name], drawn[marginal.name]
         assert new.isna().mean() == pytest.approx(old.isna().mean(), abs=0.005)
         old, new = old.value_counts(normalize=True), new.value_counts(normalize=True)
-        assert set(new.index) <= set(old.index)
+        assert old.index.min() <= new.index.min() and new.index.max() <= old.index.max()
+        if marginal.scale == TEXT or len(old) <= copula.DEFAULT_RESOLUTION:
+            assert set(new.index) <= set(old.index)
         gaps = old.sub(new, fill_value=0).sort_index()
         assert (gaps if marginal.scale == TEXT else gaps.cumsum()).abs().max() < 0.01
 
@@ -98,6 +111,28 @@ def test_constant_empty_and_identical_columns_can_be_learnt(spark):
 
 def test_a_marginal_stays_small_however_many_values_there_are(spark):
     rows = spark.range(100_000).select(F.expr("if(id % 3 = 0, -1, id)").alias("value"))
-    [marginal] = fit_marginals(rows, resolution=300)
-    assert sum(marginal.slots) == 300
-    assert (marginal.values[0], marginal.slots[0], len(marginal.values)) == (-1, 100, 201)
+    [marginal], _ = fit_marginals(rows, resolution=300)
+    assert len(marginal.values) < 240 and marginal.masses().sum() == 100_000
+    assert (marginal.values[0], marginal.counts[0]) == (-1, 33_334)
+    assert marginal.values[-2:] == [99_997, 99_998]
+
+
+def test_the_model_keeps_rare_values_and_extremes(spark, large_dir):
+    orders = typed_ingest(spark, large_dir).select("addons", "total_price")
+    (addons, prices), _ = fit_marginals(orders, copula.DEFAULT_RESOLUTION)
+    source = as_pandas(orders)
+    assert set(addons.values) == set(source["addons"].dropna()) and len(addons.values) > 200
+    assert [prices.values[0], prices.values[-1]] == list(source["total_price"].agg(["min", "max"]))
+
+
+def test_texts_beyond_the_landmarks_are_drawn_at_their_true_shares(spark, tmp_path):
+    counts = {f"word {n}": 1 + n % 3 * 40 for n in range(60)}
+    rows = table("word string", [(word,) for word, count in counts.items() for _ in range(count)])
+    copula.fit(rows, resolution=4).save(spark, str(tmp_path))
+    model = copula.Copula.load(spark, str(tmp_path))
+    assert len(model.marginals[0].values) < 25
+
+    new = copula.sample(spark, model, 100 * sum(counts.values()), seed=0, key="id")
+    drawn = dict(listed(new.groupBy("word").count()))
+    assert drawn.keys() == counts.keys() and sum(drawn.values()) == 100 * sum(counts.values())
+    assert all(abs(drawn[word] - 100 * n) < 45 * n**0.5 for word, n in counts.items())
