@@ -30,6 +30,12 @@ class Measurement:
     mean_run_seconds: float
     answer: DataFrame
 
+    def __str__(self) -> str:
+        return (
+            f"{self.mode}: prepared in {self.prepare_seconds:.3f} s, "
+            f"then {self.mean_run_seconds:.3f} s per run on average"
+        )
+
 
 @contextmanager
 def prepared(rows: DataFrame, mode: Reuse) -> Iterator[DataFrame]:
@@ -51,14 +57,19 @@ def prepared(rows: DataFrame, mode: Reuse) -> Iterator[DataFrame]:
 def measure(
     rows: DataFrame, analysis: Callable[[DataFrame], DataFrame], mode: Reuse, runs: int
 ) -> Measurement:
-    """Run `analysis` to completion `runs` times on the prepared table.
+    """Time `runs` complete runs of `analysis` on the prepared table, which write nothing.
 
-    Each run saves its answer, so the last one stays valid after the table has been released.
+    One untimed run before them warms Spark up and saves the answer, so that it stays valid after
+    the table has been released.
     """
     if runs < 1:
         raise ValueError(f"At least one run is needed, not {runs}.")
     began = time.perf_counter()
     with prepared(rows, mode) as table:
-        ready = time.perf_counter()
-        answers = [checkpoint(analysis(table)) for _ in range(runs)]
-        return Measurement(mode, ready - began, (time.perf_counter() - ready) / runs, answers[-1])
+        prepare_seconds = time.perf_counter() - began
+        result = analysis(table)
+        answer = checkpoint(result)
+        began = time.perf_counter()
+        for _ in range(runs):
+            result.write.save(format="noop", mode="overwrite")
+        return Measurement(mode, prepare_seconds, (time.perf_counter() - began) / runs, answer)

@@ -1,11 +1,13 @@
 """The reports on device orders, run over a folder of Parquet tables."""
 
+import sys
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import Schema
+from tallyhouse.operators.fidelity import fidelity_report
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.devices import reports, spreads, upscaling
 from tallyhouse.plans.devices.orders import NUMBER_COLUMNS, new_order_ids, typed_orders
@@ -75,9 +77,15 @@ def price_spread(
 
 
 def price_spread_reuse_modes(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
-    """The price ranges as computed under each way of reusing the table; the times are logged."""
-    measurements = spreads.compare_reuse_modes(typed_ingest(spark, data_dir), runs)
-    return stack({found.mode.value: found.answer for found in measurements}, "reuse_mode")
+    """The price ranges as computed under each way of reusing the table.
+
+    The mean run times are printed on standard error, and kept in the metadata of `reuse_mode`.
+    """
+    measurements = spreads.compare_reuse_modes(_raw_orders(spark, data_dir), runs)
+    print(*measurements, sep="\n", file=sys.stderr)
+    answers = stack({found.mode.value: found.answer for found in measurements}, "reuse_mode")
+    times = {found.mode.value: found.mean_run_seconds for found in measurements}
+    return answers.withMetadata("reuse_mode", {"mean_run_seconds": times})
 
 
 def copula_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,5 +115,13 @@ def upscaled_price_spread(
     return spreads.price_spreads(spreads.orders_of_day(copula_sample(spark, data_dir, count, seed)))
 
 
+def synthetic_fidelity_report(
+    spark: SparkSession, data_dir: str, count: int = SYNTHETIC_ROWS, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Per column, how far the upscaled order file is from its source and what it has lost."""
+    synthetic = copula_sample(spark, data_dir, count, seed)
+    return fidelity_report(typed_ingest(spark, data_dir), synthetic)
+
+
 def _raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return ParquetStore(spark, data_dir).read("device_sales")

@@ -1,6 +1,5 @@
 """The range of prices among one day's orders, by gender and age."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +9,6 @@ from tallyhouse.functions.dates import iso_spellings, on_day
 from tallyhouse.functions.text import list_items
 from tallyhouse.operators.reuse import Measurement, Reuse, measure
 
-_log = logging.getLogger(__name__)
-
 # The sales day that is analysed unless another is asked for.
 SALES_DAY = date(2024, 9, 3)
 
@@ -47,21 +44,12 @@ def price_spreads(orders: DataFrame) -> DataFrame:
 
 
 def compare_reuse_modes(orders: DataFrame, runs: int, day: date = SALES_DAY) -> list[Measurement]:
-    """Time the spreads by gender and age under each way of reuse, and log the mean times."""
+    """Time the spreads by gender and age under each way of reuse."""
 
     def analysis(table: DataFrame) -> DataFrame:
         return orders_of_day(table, day).groupBy("gender", "age").agg(*_spreads())
 
-    measurements = [measure(orders, analysis, mode, runs) for mode in Reuse]
-    for found in measurements:
-        _log.info(
-            "%s: prepared in %.3f s, then %.3f s per run on average over %d",
-            found.mode,
-            found.prepare_seconds,
-            found.mean_run_seconds,
-            runs,
-        )
-    return measurements
+    return [measure(orders, analysis, mode, runs) for mode in Reuse]
 
 
 def _spreads() -> list[Column]:
