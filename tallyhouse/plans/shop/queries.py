@@ -37,7 +37,7 @@ def shop_nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate the shop, rebuild the mart from the replica and return its totals per day."""
     replica = ParquetStore.scratch(spark, "replica")
     mart.nightly_refresh(ParquetStore(spark, data_dir), replica)
-    return mart.daily_control_totals(replica.read(mart.MART_TABLE))
+    return replica.read(mart.CONTROL_TABLE)
 
 
 def shop_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:

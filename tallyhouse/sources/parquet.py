@@ -67,12 +67,16 @@ class ParquetStore(UpdatableStore):
             raise ValueError(f"{table} has no columns {sorted(unknown)}.")
         added = rows.to(stored.schema)
         if "=" in self._any_entry(table):
-            raise ValueError(f"{table} is partitioned; change it with rewrite_partitions.")
+            raise ValueError(f"{table} is partitioned; use append_to_partitions.")
         if Path(self.spark, self.location(table)).is_file():
             self.rewrite(table, stored.union(added))
         else:
             self._change(table, added, "append")
 
+    def append_to_partitions(self, table: str, rows: DataFrame, partition: str) -> None:
+        """Like `append`, for a table that is partitioned by a column. The rows are written once."""
+        self._change(table, rows.hint("rebalance", partition), "append", partition)
+
     def update(self, table: str, source: DataFrame, key: str, values: Mapping[str, Column]) -> None:
         stored = self.open(table)
         updated = stored.join(source, key, "left").withColumns(dict(values))
@@ -99,11 +103,11 @@ class ParquetStore(UpdatableStore):
             raise RuntimeError(f"{table} is written by {', '.join(others)}, not by {writer}.")
         (claims / writer).touch()
 
-    def _change(self, table: str, rows: DataFrame, action: str) -> None:
+    def _change(self, table: str, rows: DataFrame, action: str, *partition_by: str) -> None:
         self.settle(table)
         change = f"{action}-{uuid4().hex}"
         staged = self._pending(table) / change
-        rows.write.parquet(str(staged / _ROWS))
+        rows.write.partitionBy(*partition_by).parquet(str(staged / _ROWS))
         (staged / _WRITTEN).touch()
         self._publish(table, change)
         # The mark goes first, so that a half-removed copy is never taken for a pending change.
@@ -127,7 +131,9 @@ class ParquetStore(UpdatableStore):
         if not target.exists():
             staged.move_to(target)
         for name in sorted(staged.names()):
-            if name.endswith(".parquet"):
+            if "=" in name:
+                self._move_in(staged / name, target / name)
+            elif name.endswith(".parquet"):
                 (staged / name).move_to(target / name)
         self.spark.catalog.refreshByPath(str(target))
 

@@ -1,24 +1,29 @@
 """Parquet tables that take changes batch by batch and count a repeated batch once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import struct_type
+from tallyhouse.scratch import snapshot
 from tallyhouse.sources.parquet import ParquetStore
 
 BATCH_ID = "batch_id"
 
+_WORD, _BITS = "id_word", "id_bits"
+
 
 @dataclass(frozen=True)
 class RunningTotals:
-    """Sums per key, partitioned by calendar period so that a batch rewrites only its own periods.
+    """Sums per key to which every entry is added exactly once, in whatever order batches come.
 
-    `schema` lists the `keys`, the date column `period`, the column `sequence` and the sums.
-    `sequence` rises from batch to batch, and each stored row keeps the highest value added to it.
-    The totals thus record how far they have got, with no second record that could disagree.
+    `schema` lists the `keys`, the date column `period` that partitions the table, and the sums.
+    Beside the sums, a period holds a bitmap of the ids of its entries, 64 to a row. A batch appends
+    what it adds to both in one step, so the two cannot disagree, and rewrites nothing. Readers add
+    the batches up, and a period is compacted once `compact_every` batches have touched it.
     """
 
     store: ParquetStore
@@ -26,47 +31,70 @@ class RunningTotals:
     schema: str
     keys: Sequence[str]
     period: str
-    sequence: str
+    compact_every: int = 20
 
     def read(self) -> DataFrame:
-        """The stored totals."""
-        return self._declared(self.store.read(self.table, self.schema))
+        """The current totals."""
+        sums = self._stored().where(F.col(_WORD).isNull())
+        return self._summed(sums).select(*struct_type(self.schema).names)
 
-    def open(self) -> DataFrame:
-        """The stored totals as their writer must see them, after settling a batch cut short."""
+    def add(self, batch: DataFrame, entry_id: str) -> None:
+        """Add the rows of `batch` whose integer `entry_id` no earlier batch has brought."""
+        self.store.settle(self.table)
+        with snapshot(batch) as entries:
+            periods = [period for (period,) in entries.select(self.period).distinct().collect()]
+            bitmap = self._stored().where(self._within(periods) & F.col(_WORD).isNotNull())
+            history = dict(bitmap.groupBy(self.period).agg(F.collect_set(BATCH_ID)).collect())
+            batch_id = 1 + max((max(ids) for ids in history.values()), default=0)
+            with _absent_from(bitmap, entries, entry_id) as fresh:
+                marks = fresh.select(self.period, *_position(entry_id))
+                changes = self._summed(fresh.unionByName(marks, allowMissingColumns=True), batch_id)
+                if not fresh.isEmpty():
+                    self.store.append_to_partitions(self.table, changes, self.period)
+        if due := [period for period, ids in history.items() if len(ids) + 1 >= self.compact_every]:
+            compacted = self._summed(self._stored().where(self._within(due)), batch_id)
+            self.store.rewrite_partitions(self.table, compacted, self.period)
+
+    def not_yet_added(self, rows: DataFrame, entry_id: str) -> AbstractContextManager[DataFrame]:
+        """For the length of a `with` block, the rows whose ids no batch has brought."""
         self.store.settle(self.table)
-        return self.read()
-
-    def add(self, batch: DataFrame) -> None:
-        """Add the rows of `batch`, which has the table's columns, unless they were added before."""
-        batch = batch.persist()
-        try:
-            latest = dict(batch.groupBy(self.period).agg(F.max(self.sequence)).collect())
-            if latest:
-                self._merge(batch, list(latest), max(latest.values()))
-        finally:
-            batch.unpersist()
-
-    def _merge(self, batch: DataFrame, periods: list, latest: int) -> None:
+        return _absent_from(self._stored().where(F.col(_WORD).isNotNull()), rows, entry_id)
+
+    def _stored(self) -> DataFrame:
+        added = f"{_WORD} bigint, {_BITS} bigint, {BATCH_ID} bigint"
+        return self.store.read(self.table, f"{self.schema}, {added}")
+
+    def _within(self, periods: list) -> Column:
         period = F.col(self.period)
-        touched = period.isin([known for known in periods if known is not None])
-        stored = self.open().where(touched | period.isNull() if None in periods else touched)
-        reached = stored.agg(F.max(self.sequence)).first()[0]
-        if reached is not None:
-            if latest <= reached:
-                return
-            batch = batch.where(F.col(self.sequence) > reached)
-        group = [*self.keys, self.period]
-        sums = [name for name in stored.columns if name not in (*group, self.sequence)]
-        merged = (
-            stored.unionByName(batch)
-            .groupBy(*group)
-            .agg(F.max(self.sequence).alias(self.sequence), *(F.sum(s).alias(s) for s in sums))
+        dated = period.isin([known for known in periods if known is not None])
+        return dated | period.isNull() if None in periods else dated
+
+    def _summed(self, rows: DataFrame, batch_id: int = 0) -> DataFrame:
+        group, fields = [*self.keys, self.period], struct_type(self.schema)
+        sums = (F.sum(field.name).alias(field.name) for field in fields if field.name not in group)
+        totals = rows.groupBy(*group, _WORD).agg(*sums, F.bit_or(_BITS).alias(_BITS))
+        declared = (F.col(field.name).cast(field.dataType) for field in fields)
+        return totals.select(
+            *declared, _WORD, _BITS, F.lit(batch_id).cast("bigint").alias(BATCH_ID)
         )
-        self.store.rewrite_partitions(self.table, self._declared(merged), self.period)
 
-    def _declared(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(f.name).cast(f.dataType) for f in struct_type(self.schema)))
+
+def _position(entry_id: str) -> tuple[Column, Column]:
+    """The row of a bitmap that an id belongs to, and its bit there."""
+    word, bit = f"shiftright(bigint({entry_id}), 6)", f"shiftleft(1L, int({entry_id} & 63))"
+    return F.expr(word).alias(_WORD), F.expr(bit).alias(_BITS)
+
+
+@contextmanager
+def _absent_from(bitmap: DataFrame, rows: DataFrame, entry_id: str) -> Iterator[DataFrame]:
+    """The rows whose ids are not in `bitmap`. The two are compared as bitmaps, which are small."""
+    word, bit = _position(entry_id)
+    known = bitmap.select(_WORD, F.col(_BITS).alias("known"))
+    both = rows.select(word, bit).unionByName(known, allowMissingColumns=True).groupBy(_WORD)
+    absent = both.agg(F.expr(f"bit_or({_BITS}) & ~coalesce(bit_or(known), 0)").alias(_BITS))
+    with snapshot(absent.where(F.col(_BITS) != 0)) as wanted:
+        is_wanted = (word == F.col(_WORD)) & (bit.bitwiseAND(F.col(_BITS)) != 0)
+        yield rows.join(wanted, is_wanted, "left_semi")
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from tallyhouse.operators.messages import decode_json, encode_json
 from tallyhouse.plans.events.transactions import SuspicionRule, decode_transactions
 from tallyhouse.sources.parquet import ParquetStore
 from tallyhouse.sources.topics import Topic
-from tallyhouse.sources.upserts import BATCH_ID, RunningTotals
+from tallyhouse.sources.upserts import RunningTotals
 from tallyhouse.streaming.runner import into_table
 
 ALERT_SCHEMA = """
@@ -17,10 +17,7 @@ ALERT_SCHEMA = """
     location string, name string, registration_address string, last_known_location string
 """
 
-_TOTALS_SCHEMA = f"""
-    user_id bigint, alert_day date, alert_count bigint, alert_amount decimal(20,2),
-    {BATCH_ID} bigint
-"""
+_TOTALS_SCHEMA = "user_id bigint, alert_day date, alert_count bigint, alert_amount decimal(20,2)"
 
 
 def publish_alerts(
@@ -44,7 +41,7 @@ def decode_alerts(messages: DataFrame) -> DataFrame:
 
 def alert_totals_table(store: ParquetStore, table: str = "alert_totals") -> RunningTotals:
     """The number and value of suspicious payments per user and day of payment."""
-    return RunningTotals(store, table, _TOTALS_SCHEMA, ["user_id"], "alert_day", BATCH_ID)
+    return RunningTotals(store, table, _TOTALS_SCHEMA, ["user_id"], "alert_day")
 
 
 def total_alerts(
@@ -57,7 +54,7 @@ def total_alerts(
     """
 
     def add_batch(suspicious: DataFrame, batch_id: int) -> None:
-        totals.add(suspicious.withColumn(BATCH_ID, F.lit(batch_id)))
+        totals.add(suspicious.withColumn("delivery", F.lit(batch_id)), "delivery")
 
     suspicious = rule.apply(decode_transactions(transactions.subscribe())).select(
         "user_id",

@@ -12,7 +12,6 @@ from tallyhouse.plans.events.transactions import TRANSACTION_TOPIC, clients_of
 from tallyhouse.scratch import new_folder
 from tallyhouse.sources.parquet import ParquetStore
 from tallyhouse.sources.topics import FolderTopic
-from tallyhouse.sources.upserts import BATCH_ID
 from tallyhouse.streaming import activity, alerts, runner
 
 
@@ -29,7 +28,7 @@ def stream_daily_alert_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running number and value of suspicious payments per user and day."""
     totals = alerts.alert_totals_table(ParquetStore.scratch(spark, "alerts"))
     _drain(spark, alerts.total_alerts(logged_topic(spark, data_dir, TRANSACTION_TOPIC), totals))
-    return totals.read().drop(BATCH_ID)
+    return totals.read()
 
 
 def stream_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

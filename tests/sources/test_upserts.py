@@ -5,32 +5,36 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.upserts import KeyedTable, RunningTotals
 from tests.helpers import bag, listed, table
 
-TOTALS = "owner int, day date, amount bigint, no bigint"
+TOTALS = "owner int, day date, amount bigint"
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 
 
+def add(totals, rows):
+    totals.add(table(f"{TOTALS}, no bigint", rows), "no")
+
+
 def test_overlapping_batches_count_once_and_touch_only_their_own_periods(store):
-    totals = RunningTotals(store, "totals", TOTALS, ["owner"], period="day", sequence="no")
-    rows = [(1, JANUARY, 1, 1), (None, None, 2, 2), (1, FEBRUARY, 4, 3), (None, None, 8, 4)]
+    totals = RunningTotals(store, "totals", TOTALS, ["owner"], period="day")
+    rows = [(1, JANUARY, 1, 1), (None, None, 2, 63), (1, FEBRUARY, 4, 3), (None, None, 8, -1)]
 
     def january_files():
         return [name for name in totals.read().inputFiles() if str(JANUARY) in name]
 
-    totals.add(table(TOTALS, rows[:2]))
+    add(totals, rows[:2])
     before = january_files()
-    totals.add(table(TOTALS, rows[1:]))
-    totals.add(table(TOTALS, rows))
-    totals.add(table(TOTALS, []))
+    for batch in (rows[1:], rows, []):
+        add(totals, batch)
 
-    assert bag(totals.read()) == bag([rows[0], rows[2], (None, None, 10, 4)])
+    assert bag(totals.read()) == bag([rows[0][:3], rows[2][:3], (None, None, 10)])
     assert january_files() == before != []
 
 
-def test_totals_can_begin_with_undated_rows_alone(store):
-    totals = RunningTotals(store, "totals", TOTALS, ["owner"], period="day", sequence="no")
-    for no in (1, 2):
-        totals.add(table(TOTALS, [(1, None, 5, no)]))
-    assert listed(totals.read()) == [(1, None, 10, 2)]
+def test_undated_totals_are_compacted_and_still_know_their_entries(store):
+    totals = RunningTotals(store, "totals", TOTALS, ["owner"], period="day", compact_every=2)
+    for no in (2, 1, 2):
+        add(totals, [(1, None, 5, no)])
+    assert listed(totals.read()) == [(1, None, 10)]
+    assert store.read("totals").where("amount IS NOT NULL").count() == 1
 
 
 def test_a_keyed_table_repeats_a_batch_from_the_same_start_and_drops_old_versions(store):

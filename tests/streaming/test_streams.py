@@ -11,7 +11,6 @@ from tallyhouse.plans.ledger.replay import monthly_balances, replay
 from tallyhouse.schemas import ACCOUNT_OPERATIONS, TOPIC_MESSAGES
 from tallyhouse.sources.parquet import ParquetStore
 from tallyhouse.sources.topics import FolderTopic, stream_parquet
-from tallyhouse.sources.upserts import BATCH_ID
 from tallyhouse.streaming import activity, alerts, balances, runner
 from tests.helpers import arrow_table, assert_equals_sql, bag, listed, stopping_at
 
@@ -74,7 +73,7 @@ def test_alerts_are_neither_lost_nor_repeated(spark, inbox, messages, awkward_di
 def test_late_payments_correct_earlier_days_once(inbox, messages, awkward_dir, store):
     totals = alerts.alert_totals_table(store)
     inbox.feed(messages, lambda: alerts.total_alerts(inbox.topic("transactions"), totals))
-    assert_equals_sql(totals.read().drop(BATCH_ID), sql("stream_daily_alert_totals"), awkward_dir)
+    assert_equals_sql(totals.read(), sql("stream_daily_alert_totals"), awkward_dir)
 
 
 def test_each_message_lands_once(inbox, messages, awkward_dir, store):
