@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.shop import queries
 from tallyhouse.plans.shop import sales_mart as mart
+from tallyhouse.plans.shop.database_refresh import refresh_database
 from tallyhouse.plans.shop.orders import update_order_totals
-from tallyhouse.plans.shop.replication import SHOP_TABLES, replicate
+from tallyhouse.plans.shop.replication import NOT_REPLICATED, SHOP_TABLES, replicate
+from tallyhouse.plans.shop.rules import FOREIGN_KEYS, PRIMARY_KEYS
 from tallyhouse.plans.shop.validated_load import LOADED_TABLES, load_validated
 from tallyhouse.schemas import ORDER_DETAILS, SHOP_ORDERS
+from tallyhouse.sources.jdbc import JdbcStore
 from tallyhouse.sources.parquet import ParquetStore
 from tests.helpers import bag, listed, stopping_at, table
 
@@ -84,6 +87,48 @@ def test_the_incremental_mart_equals_a_rebuild_despite_stops(awkward, store, per
     assert bag(stored.read()) == bag(mart.daily_sales(orders, lines))
 
 
+def test_batches_out_of_order_and_orders_that_come_late_lose_nothing(awkward, store):
+    orders, lines = awkward.read("shop_orders"), awkward.read("order_details")
+    stored, early = mart.IncrementalSalesMart(store, "sales"), orders.where("order_id % 2 = 0")
+
+    for batch in ("order_detail_id % 3 = 1", "order_detail_id % 3 != 1"):
+        stored.add_lines(early, lines.where(batch))
+    assert bag(stored.read()) == bag(mart.daily_sales(early, lines))
+    stored.catch_up(awkward)
+    assert bag(stored.read()) == bag(mart.daily_sales(orders, lines))
+
+
+def test_a_database_with_enforced_keys_is_refreshed_whole_or_not_at_all(awkward, database, store):
+    for name, key in PRIMARY_KEYS.items():
+        database.replace(name, awkward.read(name).drop(*NOT_REPLICATED.get(name, ())).limit(0))
+        database.execute(
+            f'ALTER TABLE {name} ALTER COLUMN "{key}" NOT NULL',
+            f'ALTER TABLE {name} ADD PRIMARY KEY ("{key}")',
+            f'INSERT INTO {name} ("{key}") VALUES (-99)',
+        )
+    for link in FOREIGN_KEYS:
+        database.execute(
+            f'ALTER TABLE {link.table} ADD FOREIGN KEY ("{link.column}") REFERENCES {link.parent}',
+            f'UPDATE {link.table} SET "{link.column}" = -99',
+        )
+    with stopping_at(JdbcStore, "_assignment"):
+        refresh_database(awkward, database, store)
+    assert listed(database.read("order_details").select("order_id")) == [(-99,)]
+
+    refresh_database(awkward, database, store)
+
+    for name in SHOP_TABLES:
+        loaded, set_aside = database.read(name), store.read(f"quarantined_{name}")
+        whole = awkward.read(name).select(*loaded.columns)
+        assert bag(loaded) + bag(set_aside.drop("broken_references")) == bag(whole)
+    lost = store.read("quarantined_product_categories").select("category_id", "broken_references")
+    assert bag(lost) == bag([(25, "parent_category_id"), (26, "parent_category_id")])
+    sales = mart.daily_sales(database.read("shop_orders"), database.read("order_details"))
+    assert bag(database.read(mart.MART_TABLE).drop("load_date")) == bag(sales)
+    with pytest.raises(Exception, match="foreign key"):
+        database.execute("DELETE FROM shop_users")
+
+
 def test_every_row_is_either_loaded_or_quarantined_unchanged(spark, awkward, store, tmp_path):
     quarantine = ParquetStore(spark, str(tmp_path / "quarantine"))
     load_validated(awkward, store, quarantine)
