@@ -13,7 +13,8 @@ PLATE_NUMBER_LENGTH = 6
 
 ANY_LETTER = r"\p{L}"
 _WORD_CHARACTERS = r"\p{L}\p{M}\p{Nd}_"
-_RARE_SCRIPT = rf"[\x{{10000}}-\x{{10FFFF}}&&[{_WORD_CHARACTERS}]]"
+_BEYOND_FFFF = r"\x{10000}-\x{10FFFF}"
+_RARE_SCRIPT = f"[{_BEYOND_FFFF}&&[{_WORD_CHARACTERS}]]"
 
 
 def words(text: ColumnOrName, keep_empty: bool = False) -> Column:
@@ -56,7 +57,7 @@ def collapse_repeats(
     """
     text = column(text)
     if not whole_words:
-        part_of_word = rf"[{letters}&&[^\x{{10000}}-\x{{10FFFF}}]]++"
+        part_of_word = f"[{letters}&&[^{_BEYOND_FFFF}]]++"
         return F.regexp_replace(text, rf"(?U)({part_of_word})(?:\s++(?i:\1))++", "$1")
     in_word = f"[{_WORD_CHARACTERS}]"
     # Possessive repeats keep the matcher off the stack however long a run of copies is.
@@ -68,15 +69,19 @@ def collapse_repeats(
 
 
 def _collapse_word_by_word(text: Column, letters: str) -> Column:
-    """`collapse_repeats` without a back-reference: slower, but safe for every script."""
+    """`collapse_repeats` by comparing neighbours: slower, but safe for every script."""
     piece = rf"(?U)\s*+(?:[{_WORD_CHARACTERS}]++|[^\s{_WORD_CHARACTERS}]++)|\s++"
     pieces = F.regexp_extract_all(text, F.lit(piece), 0)
 
-    def folded(spaced_word: Column) -> Column:
-        return F.lower(F.regexp_replace(spaced_word, r"(?U)\s", ""))
+    def rare_letters(word: Column) -> Column:
+        return F.lower(F.regexp_replace(word, f"[^{_BEYOND_FFFF}]++", ""))
 
     def unless_copy(current: Column, previous: Column) -> Column:
         is_word = current.rlike(rf"(?U)\A\s++[{letters}]++\z")
-        return F.when(is_word & (folded(current) == folded(previous)), "").otherwise(current)
+        # All other letters go through the same back-reference, so both paths fold case alike.
+        masked = F.regexp_replace(F.concat(previous, current), f"[{_BEYOND_FFFF}]", "#")
+        is_copy = masked.rlike(r"(?U)\A\s*+(\S++)\s++(?i:\1)\z")
+        is_copy &= rare_letters(current) == rare_letters(previous)
+        return F.when(is_word & is_copy, "").otherwise(current)
 
     return F.array_join(F.zip_with(pieces, F.array_prepend(pieces, ""), unless_copy), "")

@@ -82,3 +82,10 @@ def test_blank_list_items_count_unless_skipped():
 def test_an_offer_splits_into_name_and_description():
     cases = {"a | b|c": ["a ", " b"], "a|": ["a", ""], "": ["", "empty"], None: [None, None]}
     assert applied(lambda text: F.array(*name_and_description(text)), cases) == [*cases.values()]
+
+
+def test_case_is_folded_alike_whatever_else_the_text_holds():
+    cases = {"ΟΔΟΣ οδοσ οδος": "ΟΔΟΣ", "İstanbul istanbul": "İstanbul", "ß SS": "ß SS"}
+    for rest in ("", ", \U00020000"):
+        found = applied(collapse_repeats, [text + rest for text in cases])
+        assert found == [text + rest for text in cases.values()]
