@@ -8,12 +8,15 @@ stored mart, or on just the parts it needs without the cost of the other joins.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import literal_array
 from tallyhouse.functions.numbers import plain_number
 from tallyhouse.operators.salting import busy_keys, salted_left_join
 from tallyhouse.plans.customers.sources import CustomerSource
 from tallyhouse.sources.store import Store
 
 MART_TABLE = "customer_mart"
+# Up to so many contact channels are resolved within each user's row; more take a join.
+MOST_INLINE_CHANNELS = 256
 
 MART_COLUMNS = """
     user_id purchase_id name email registration_date location_name segment_name discount
@@ -30,8 +33,7 @@ WIDE_COLUMNS = """
 def mart_rows(source: CustomerSource) -> DataFrame:
     """One row per purchase, and one with null purchase columns per user without any."""
     profiles = _with_location_and_service(segmented_users(source), source)
-    reachable = profiles.join(_contact_lists(source), "user_id", "left")
-    return _with_purchases(reachable, source).select(*MART_COLUMNS)
+    return _with_purchases(_with_contact_lists(profiles, source), source).select(*MART_COLUMNS)
 
 
 def wide_rows(source: CustomerSource) -> DataFrame:
@@ -89,8 +91,20 @@ def _with_location_and_service(users: DataFrame, source: CustomerSource) -> Data
     return users.join(source.locations(), "location_id", "left").join(earliest, "user_id", "left")
 
 
-def _contact_lists(source: CustomerSource) -> DataFrame:
-    """Each user's known channels as one text, in the user's order and with repeats."""
+def _with_contact_lists(users: DataFrame, source: CustomerSource) -> DataFrame:
+    """Add each user's known channels as one text, in the user's order and with repeats."""
+    known = source.contact_types().dropna().limit(MOST_INLINE_CHANNELS + 1).collect()
+    if len(known) > MOST_INLINE_CHANNELS:
+        return users.join(_joined_contact_lists(source), "user_id", "left")
+    names = dict(known)
+    by_id = F.map_from_arrays(
+        literal_array(names, "bigint"), literal_array(names.values(), "string")
+    )
+    chosen = F.array_compact(F.transform("contact_type_ids", lambda channel: by_id[channel]))
+    return users.withColumn("contact_types", F.when(F.size(chosen) > 0, F.array_join(chosen, ", ")))
+
+
+def _joined_contact_lists(source: CustomerSource) -> DataFrame:
     chosen = source.users().select(
         "user_id", F.posexplode("contact_type_ids").alias("position", "contact_type_id")
     )
@@ -103,6 +117,7 @@ def _contact_lists(source: CustomerSource) -> DataFrame:
 
 
 def _with_purchases(profiles: DataFrame, source: CustomerSource) -> DataFrame:
-    described = with_products(with_feedback(source.sales(), source), source)
+    # Reviews are the widest column, so they are attached last and cross one shuffle fewer.
+    described = with_feedback(with_products(source.sales(), source), source)
     busy = busy_keys(source.sales_per_user(), "user_id")
     return salted_left_join(profiles, described, "user_id", "purchase_id", busy)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.customers import mart, reports
-from tallyhouse.plans.customers.sources import ShopCustomers
+from tallyhouse.plans.customers import mart, matrices, reports
+from tallyhouse.plans.customers.sources import LinkedCustomers, ShopCustomers
 from tallyhouse.sources.parquet import ParquetStore
 
 
@@ -14,6 +14,12 @@ def customer_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(mart.MART_TABLE).drop("product_feedback_id")
 
 
+def customer_mart_from_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer mart with segments and contact channels taken from the link tables."""
+    source = LinkedCustomers(ParquetStore(spark, data_dir))
+    return mart.mart_rows(source).drop("product_feedback_id")
+
+
 def customer_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer, contact channel and purchase."""
     return mart.wide_rows(_shop(spark, data_dir))
@@ -72,6 +78,13 @@ def category_share_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.share_matrix(_priced_purchases(spark, data_dir))
 
 
+def category_matrices_from_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the spend and share matrices with a column for every group, and return their cells."""
+    target = ParquetStore.scratch(spark, "matrices")
+    matrices.write_matrices(category_share(spark, data_dir), target)
+    return matrices.matrix_cells(target)
+
+
 def feedback_purchase_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product feedback with the order line it is about, if there is one."""
     store = ParquetStore(spark, data_dir)

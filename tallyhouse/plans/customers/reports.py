@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import MONEY, discounted, line_total, money_total, quotient
 from tallyhouse.operators.ranking import rank_all, top_per_group, top_rows
 from tallyhouse.plans.customers.mart import MART_TABLE
+from tallyhouse.plans.customers.matrices import write_matrices
 from tallyhouse.sources.store import Store
 
 MAIN_GROUPS = ("Apparel", "Devices", "Garden", "Kitchen", "Reading")
@@ -51,14 +52,14 @@ def rating_stats(sums: DataFrame, key: str = "product_name") -> DataFrame:
     return known.groupBy(key).agg(mean.alias("mean_rating"), ratings.alias("rating_count"))
 
 
-def best_rated(stats: DataFrame, count: int = 10) -> DataFrame:
+def best_rated(stats: DataFrame, count: int = 10, key: str = "product_name") -> DataFrame:
     """The products with the highest mean rating, however few ratings it rests on."""
-    return top_rows(stats, [F.desc_nulls_last("mean_rating"), "product_name"], count)
+    return top_rows(stats, [F.desc_nulls_last("mean_rating"), key], count)
 
 
-def most_rated(stats: DataFrame, count: int = 10) -> DataFrame:
+def most_rated(stats: DataFrame, count: int = 10, key: str = "product_name") -> DataFrame:
     """The products with the most ratings."""
-    return top_rows(stats, [F.desc("rating_count"), "product_name"], count)
+    return top_rows(stats, [F.desc("rating_count"), key], count)
 
 
 def purchase_counts(purchases: DataFrame, key: str) -> DataFrame:
@@ -104,17 +105,23 @@ def share_matrix(purchases: DataFrame, groups: Sequence[str] = MAIN_GROUPS) -> D
     return totalled.select("user_id", *shares)
 
 
-def write_reports(store: Store, mart_table: str = MART_TABLE) -> None:
-    """Derive every report from the stored mart and keep them beside it."""
+def write_reports(
+    store: Store, mart_table: str = MART_TABLE, groups: Sequence[str] = MAIN_GROUPS
+) -> None:
+    """Derive every report from the stored mart and keep them beside it.
+
+    The two pivots have a column for each of `groups`; the two matrices, for each group there is.
+    """
     mart = store.read(mart_table)
     customers = mart.select("user_id", "discount").distinct()
     earliest = first_purchases(mart.select("user_id", "purchase_id", "product_id", "price"))
     store.replace("customer_summary", customer_totals(customers, mart))
     store.replace("first_purchases_per_customer", earliest)
     store.replace("category_popularity", group_popularity(purchase_counts(mart, "product_group")))
-    store.replace("category_spend_pivot", spend_matrix(mart))
+    store.replace("category_spend_pivot", spend_matrix(mart, groups))
     store.replace("category_share", group_shares(mart))
-    store.replace("category_share_pivot", share_matrix(mart))
+    store.replace("category_share_pivot", share_matrix(mart, groups))
+    write_matrices(group_shares(mart), store)
     store.replace("product_rating_stats", rating_stats(rating_sums(mart, "product_name")))
     stats = store.read("product_rating_stats")
     store.replace("top_rated_products", best_rated(stats))

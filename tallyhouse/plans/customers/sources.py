@@ -1,4 +1,4 @@
-"""The two forms that customer data comes in: the shop's own tables, and a ten-file export."""
+"""The forms that customer data comes in: the shop's tables, link tables and a ten-file export."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
@@ -12,6 +12,8 @@ from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.sources.csv import CsvStore, under_schema, with_record_numbers
 from tallyhouse.sources.store import Store
 
+_USUAL_LINES_PER_ORDER = 3
+
 
 class CustomerSource(ABC):
     """What the customer mart is made from. The first column of each table is its key."""
@@ -53,7 +55,7 @@ class CustomerSource(ABC):
         return self.sales().join(self.users(), "user_id", "left_semi")
 
     def sales_per_user(self) -> DataFrame:
-        """Each `user_id` among the sales, with their `count`."""
+        """Each `user_id` among the sales, with a rough `count` by which to spread busy ones."""
         return self.sales().groupBy("user_id").count()
 
 
@@ -87,9 +89,8 @@ class ShopCustomers(CustomerSource):
         return self._lines_of(self._read("shop_orders").join(self.users(), "user_id", "left_semi"))
 
     def sales_per_user(self) -> DataFrame:
-        per_order = self._read("order_details").groupBy("order_id").count()
-        orders = per_order.join(self._read("shop_orders"), "order_id")
-        return orders.groupBy("user_id").agg(F.sum("count").alias("count"))
+        lines = (F.count("*") * _USUAL_LINES_PER_ORDER).alias("count")
+        return self._read("shop_orders").groupBy("user_id").agg(lines)
 
     def product_feedback(self) -> DataFrame:
         purchase = integer_key("purchase_id").alias("purchase_id")
@@ -117,6 +118,21 @@ class ShopCustomers(CustomerSource):
         )
 
 
+class LinkedCustomers(ShopCustomers):
+    """The shop's tables, with segments and contact channels taken from two link tables.
+
+    A customer's channels keep the order of `row_no`, and the first listed segment counts.
+    """
+
+    def users(self) -> DataFrame:
+        segments, contacts = (
+            self._read(table).withColumnsRenamed({"customer_id": "user_id", "row_no": "position"})
+            for table in ("customer_segments", "customer_contacts")
+        )
+        listed = segments.join(self.segments(), "segment_id", "left_semi")
+        return _with_links(super().users().drop("segment_id", "contact_type_ids"), listed, contacts)
+
+
 EXPORT_SCHEMAS = {
     "customers": """
         user_id bigint, name string, email string, location_id bigint,
@@ -150,12 +166,8 @@ class ExportedCustomers(CustomerSource):
         self._numbered = cache(self._read_numbered)
 
     def users(self) -> DataFrame:
-        segments = first_per_key(self._numbered("customer_segments"), ["user_id"], "position")
-        chosen = F.sort_array(F.collect_list(F.struct("position", "contact_type_id")))
-        per_user = self._numbered("customer_contacts").groupBy("user_id")
-        contacts = per_user.agg(chosen["contact_type_id"].alias("contact_type_ids"))
-        segmented = self._read("customers").join(segments.drop("position"), "user_id", "left")
-        return segmented.join(contacts, "user_id", "left")
+        links = map(self._numbered, ("customer_segments", "customer_contacts"))
+        return _with_links(self._read("customers"), *links)
 
     def locations(self) -> DataFrame:
         return self._read("locations")
@@ -187,3 +199,11 @@ class ExportedCustomers(CustomerSource):
 
     def _text(self, table: str) -> DataFrame:
         return self._files.read_text(self._names.get(table, table))
+
+
+def _with_links(users: DataFrame, segments: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Add each user's first `segment_id` and all `contact_type_ids`, by the links' `position`."""
+    first = first_per_key(segments, ["user_id"], "position").drop("position")
+    chosen = F.sort_array(F.collect_list(F.struct("position", "contact_type_id")))
+    channels = contacts.groupBy("user_id").agg(chosen["contact_type_id"].alias("contact_type_ids"))
+    return users.join(first, "user_id", "left").join(channels, "user_id", "left")

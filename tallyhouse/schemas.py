@@ -29,6 +29,10 @@ CUSTOMER_FEEDBACK = """
     review string
 """
 
+CUSTOMER_CONTACTS = "row_no bigint, customer_id bigint, contact_type_id bigint"
+
+CUSTOMER_SEGMENTS = "row_no bigint, customer_id bigint, segment_id bigint"
+
 LOOKUP_LISTS = "entry_id bigint, list_name string, entry_name string, discount int, district string"
 
 DEVICE_SALES = """
@@ -62,6 +66,8 @@ TABLES = {
     "shop_orders": SHOP_ORDERS,
     "order_details": ORDER_DETAILS,
     "customer_feedback": CUSTOMER_FEEDBACK,
+    "customer_contacts": CUSTOMER_CONTACTS,
+    "customer_segments": CUSTOMER_SEGMENTS,
     "lookup_lists": LOOKUP_LISTS,
     "device_sales": DEVICE_SALES,
     "city_weather": CITY_WEATHER,

@@ -136,6 +136,8 @@ def awkward_tables(seed=0):
             *(PRICES, [0, 7, -1, 2**31 - 1, None], PUBLISHED, DAYS, DAYS, NOTES),
         ),
         "documents": drawn(range(40), TEXTS),
+        "customer_contacts": drawn(range(40), buyers, [6, 7, 7, 8, 1, 99, None]),
+        "customer_segments": drawn(range(25), buyers, [3, 4, 5, 6, 99, None]),
     }
     return {
         name: arrow_table(schemas[name], chance.sample(found, len(found)))

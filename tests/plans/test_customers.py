@@ -3,7 +3,7 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.cli.main import main
-from tallyhouse.plans.customers import mart, reports
+from tallyhouse.plans.customers import mart, matrices, reports
 from tallyhouse.plans.customers.sources import ExportedCustomers
 from tallyhouse.session import SQL_DEFAULTS
 from tallyhouse.sources.csv import CsvStore
@@ -92,6 +92,8 @@ def test_products_that_share_a_name_are_rated_together_unless_told_apart(rows):
     by_name, by_id = (reports.rating_sums(rows, key) for key in ("product_name", "product_id"))
     assert listed(reports.rating_stats(by_name)) == [("Rake", Decimal("6.5"), 2)]
     assert bag(reports.rating_stats(by_id, key="product_id")) == bag([(1, 9, 1), (2, 4, 1)])
+    best = reports.best_rated(reports.rating_stats(by_id, key="product_id"), 1, key="product_id")
+    assert listed(best) == [(1, 1, 9, 1)]
 
 
 def test_shares_round_halves_to_even_and_are_zero_of_nothing():
@@ -106,3 +108,24 @@ def test_shares_round_halves_to_even_and_are_zero_of_nothing():
 def test_groups_that_would_share_a_column_are_refused(rows):
     with pytest.raises(ValueError, match="column names"):
         reports.spend_matrix(rows, ["Garden", "garden"])
+
+
+def test_a_long_list_of_channels_gives_the_same_mart(export, rows, monkeypatch):
+    monkeypatch.setattr(mart, "MOST_INLINE_CHANNELS", 1)
+    assert bag(mart.mart_rows(export)) == bag(rows)
+
+
+def test_any_text_gets_a_column_of_its_own_and_too_many_groups_are_an_error(store):
+    bought = [(1, "Games", 3, 1), (1, "games", 1, 1), (2, "user_id`.", 5, 1), (2, "", 0, 1)]
+    schema = "user_id int, product_group string, price decimal(10,2), quantity int"
+    shares = reports.group_shares(table(schema, bought))
+
+    matrices.write_matrices(shares, store)
+
+    legend = sorted(listed(store.read(matrices.LEGEND_TABLE)))
+    assert [group for _, _, group in legend] == ["", "Games", "games", "user_id`."]
+    matrix = store.read(matrices.SHARE_TABLE)
+    assert matrix.columns == ["user_id", *(name for _, name, _ in legend)]
+    assert bag(matrix) == bag([(1, 0, 75, 25, 0), (2, 0, 0, 0, 100)])
+    with pytest.raises(ValueError, match="over 3 product groups"):
+        matrices.write_matrices(shares, store, most_groups=3)
