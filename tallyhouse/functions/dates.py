@@ -1,5 +1,7 @@
 """Reading dates from text and deriving calendar keys. None depends on the session's time zone."""
 
+import re
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -16,6 +18,15 @@ _ONE_OR_TWO_DIGITS = "[0-9]{1,2}"
 _ISO_DATE = f"{_YEAR}-{_ONE_OR_TWO_DIGITS}-{_ONE_OR_TWO_DIGITS}"
 _TIME_OF_DAY = r"[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?"
 
+# The part of a date that each field of a date pattern gives, and the digits that it accepts.
+_PATTERN_FIELDS = {
+    "yyyy": ("year", "[0-9]{4}"),
+    "MM": ("month", "[0-9]{2}"),
+    "M": ("month", _ONE_OR_TWO_DIGITS),
+    "dd": ("day", "[0-9]{2}"),
+    "d": ("day", _ONE_OR_TWO_DIGITS),
+}
+
 # What follows the weekday in each newspaper style, and its date pattern with the year in full.
 _NEWSPAPER_STYLES = {
     "month_first": (f"{_MONTH} {_ONE_OR_TWO_DIGITS}, {_YEAR}", "MMMM d, yyyy"),
@@ -39,6 +50,29 @@ def iso_day(text: ColumnOrName) -> Column:
     return F.when(text.rlike(rf"\A{_ISO_DATE}(?:{_TIME_OF_DAY})?\z"), text.try_cast("date"))
 
 
+def patterned_date(text: ColumnOrName, patterns: Sequence[str]) -> Column:
+    """The day that the first fitting pattern reads, with nothing around it, or null.
+
+    A pattern such as `dd.MM.yyyy` has `yyyy`, `MM` or `M`, and `dd` or `d`, between any characters
+    but letters. A doubled letter needs two digits. The day must exist.
+    """
+    text = column(text)
+
+    def read(pattern: str) -> Column:
+        pieces = re.split("([A-Za-z])(\\1*)", pattern)
+        fields = [_PATTERN_FIELDS.get(a + b, ("", "")) for a, b in zip(pieces[1::3], pieces[2::3])]
+        if sorted(part for part, _ in fields) != ["day", "month", "year"]:
+            raise ValueError(f"A date pattern has yyyy, MM or M, and dd or d, unlike {pattern}.")
+        groups = [*(f"(?<{part}>{digits})" for part, digits in fields), r"\z"]
+        shape = r"\A" + "".join(
+            re.escape(plain) + group for plain, group in zip(pieces[::3], groups)
+        )
+        reordered = F.regexp_replace(text, shape, "${year}-${month}-${day}")
+        return F.when(text.rlike(shape), iso_date(reordered))
+
+    return F.coalesce(*map(read, patterns))
+
+
 def iso_spellings(day: date) -> list[str]:
     """Every text that `iso_date` reads as `day`."""
     months, days = ({str(number), f"{number:02}"} for number in (day.month, day.day))

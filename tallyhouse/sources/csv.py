@@ -1,19 +1,23 @@
 """Delimited UTF-8 text with a header, quoted as RFC 4180 describes."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tallyhouse.files import Path
 from tallyhouse.functions.columns import Schema, column, struct_type
+from tallyhouse.functions.dates import patterned_date
 from tallyhouse.operators.inference import with_inferred_types
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.operators.reshape import NESTED_TYPES, conform
 from tallyhouse.sources.store import Store
 
+UNREAD_PREFIX = "unread_"
+
 _SUFFIX = ".csv"
 _OUTPUT_FILE = re.compile(r"\.?(part-\d+-|_SUCCESS|_temporary).*")
 _DIALECT = {
@@ -52,15 +56,23 @@ def read_csv(
     separator: str = ",",
     schema: Schema | None = None,
     multi_line: bool = True,
+    date_patterns: Sequence[str] = (),
 ) -> DataFrame:
     """Read a file or a folder of files, as text or under `schema`. Empty fields are null.
 
     With `multi_line`, quoted values may hold line breaks, at the price that each file is read by
     one task. Turn it off for very large files without such values and Spark will split them.
+
+    Dates are ISO dates unless `date_patterns` are named. They are then read as
+    `with_patterned_dates` describes or, without a schema, respelt by `with_iso_dates`.
     """
     reader = spark.read.options(sep=separator, multiLine=multi_line, **_DIALECT)
     text = reader.csv(path, enforceSchema=False)
-    return text if schema is None else under_schema(text, schema)
+    if schema is None:
+        return with_iso_dates(text, date_patterns)
+    if date_patterns:
+        return with_patterned_dates(text, schema, date_patterns)
+    return under_schema(text, schema)
 
 
 def under_schema(text: DataFrame, schema: Schema) -> DataFrame:
@@ -81,6 +93,35 @@ def under_schema(text: DataFrame, schema: Schema) -> DataFrame:
     raise ValueError(f"The headings {text.columns} do not fit the columns {declared}.")
 
 
+def with_patterned_dates(text: DataFrame, schema: Schema, patterns: Sequence[str]) -> DataFrame:
+    """Like `under_schema`, but dates follow one of `patterns`, such as `dd.MM.yyyy`.
+
+    For each date column, a further one named `unread_<column>` shows the text that fits no pattern.
+    Such a date is null; it neither fails the job nor affects the rest of its row.
+    """
+    fields = struct_type(schema)
+    dates = [field.name for field in fields if isinstance(field.dataType, DateType)]
+    dates_as_text = [StructField(f.name, StringType()) if f.name in dates else f for f in fields]
+    days = {name: patterned_date(name, patterns) for name in dates}
+    unread = {
+        UNREAD_PREFIX + name: F.when(day.isNull(), column(name)) for name, day in days.items()
+    }
+    return under_schema(text, StructType(dates_as_text)).withColumns(unread).withColumns(days)
+
+
+def with_iso_dates(text: DataFrame, patterns: Sequence[str]) -> DataFrame:
+    """Respell dates as ISO dates, for text whose schema is not known yet.
+
+    This applies to the columns in which most values fit one of `patterns`, found in one scan.
+    """
+    if not patterns or not text.columns:
+        return text
+    days = {name: patterned_date(name, patterns) for name in text.columns}
+    mostly = text.agg(*(2 * F.count(day) > F.count(column(n)) for n, day in days.items())).first()
+    dates = [name for name, is_date in zip(days, mostly) if is_date]
+    return text.withColumns({n: F.coalesce(days[n].cast("string"), column(n)) for n in dates})
+
+
 def with_record_numbers(text: DataFrame, name: str) -> DataFrame:
     """Number the records of freshly read files from 1, taking the files in name order."""
     place = F.struct(
@@ -105,6 +146,7 @@ class CsvStore(Store):
     separator: str = ","
     schemas: Mapping[str, Schema] = field(default_factory=dict, repr=False)
     multi_line: bool = True
+    date_patterns: Sequence[str] = ()
 
     def address(self) -> str:
         return f"csv:{Path(self.spark, self.root).qualified()}"
@@ -118,8 +160,9 @@ class CsvStore(Store):
         return [entry.removesuffix(_SUFFIX) for entry in entries if entry.endswith(_SUFFIX)]
 
     def read_text(self, table: str) -> DataFrame:
-        """The table under its own headings with every value as text, which needs no scan."""
-        return read_csv(self.spark, self.location(table), self.separator, None, self.multi_line)
+        """The table under its own headings with every value as text."""
+        layout = {"multi_line": self.multi_line, "date_patterns": self.date_patterns}
+        return read_csv(self.spark, self.location(table), self.separator, **layout)
 
     def read(self, table: str) -> DataFrame:
         if table in self.schemas:

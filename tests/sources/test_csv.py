@@ -61,3 +61,21 @@ def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
     with pytest.raises(FileExistsError):
         write_csv(spark.range(1), str(tmp_path))
     assert (tmp_path / "readings.csv").exists()
+
+
+def test_dates_follow_the_named_patterns_and_misfits_are_shown(spark, tmp_path):
+    misfits = ["3.9.2024", "31.04.2024", " 03.09.2024", "03.09.24", "03x09x2024", "03.09.0000"]
+    lines = [f"{day},{n}" for n, day in enumerate(["03.09.2024", "9/3/2024", "", *misfits])]
+    (tmp_path / "days.csv").write_text("\n".join(["day,n", *lines]))
+    layout = {"schema": "n int, day date", "date_patterns": ["dd.MM.yyyy", "M/d/yyyy"]}
+    found = read_csv(spark, str(tmp_path), **layout).orderBy("n").select("day", "unread_day")
+    read = [(date(2024, 9, 3), None)] * 2
+    assert listed(found) == [*read, (None, None), *((None, text) for text in misfits)]
+    with pytest.raises(ValueError, match="dd.MM.yy"):
+        read_csv(spark, str(tmp_path), schema="day date", date_patterns=["dd.MM.yy"])
+
+
+def test_a_column_of_patterned_dates_is_inferred_as_dates(spark, tmp_path):
+    (tmp_path / "films.csv").write_text("title,released\n01.02.2003,31.12.1999\nUp,29.02.2000\n")
+    films = CsvStore(spark, str(tmp_path), date_patterns=["dd.MM.yyyy"]).read("films")
+    assert bag(films) == bag([("01.02.2003", date(1999, 12, 31)), ("Up", date(2000, 2, 29))])
