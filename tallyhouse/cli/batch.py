@@ -8,7 +8,9 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.cli.locations import CsvFile
 from tallyhouse.operators import copula, inference, profile
+from tallyhouse.operators.fidelity import fidelity_report
 from tallyhouse.plans.catalog import categories, products
 from tallyhouse.plans.customers import mart as customers
 from tallyhouse.plans.customers import reports as customer_reporting
@@ -21,12 +23,14 @@ from tallyhouse.plans.ledger import replay
 from tallyhouse.plans.quality import audits
 from tallyhouse.plans.shop import orders, replication
 from tallyhouse.plans.shop import sales_mart as sales
+from tallyhouse.plans.shop.database_refresh import refresh_database
 from tallyhouse.plans.shop.validated_load import load_validated
 from tallyhouse.plans.texts.words import title_words
 from tallyhouse.plans.weather import files as weather
 from tallyhouse.queries import available_queries
-from tallyhouse.schemas import ACCOUNT_OPERATIONS, CATALOG_FEED
+from tallyhouse.schemas import ACCOUNT_OPERATIONS, CATALOG_FEED, TABLES
 from tallyhouse.sources.csv import CsvStore, under_schema
+from tallyhouse.sources.jdbc import JdbcStore
 from tallyhouse.sources.parquet import ParquetStore
 from tallyhouse.sources.store import Store, UpdatableStore
 
@@ -71,16 +75,40 @@ def catch_up_sales_mart(
 ) -> None:
     """Fold the order lines that SOURCE has gained into the incremental mart in TARGET.
 
-    Only the periods (day, week or month) that new lines fall in are rewritten.
+    Lines that came late, or before their order, are counted too, and none is counted twice.
     """
     sales.IncrementalSalesMart(target, table, period).catch_up(source)
 
 
 def nightly_refresh(source: Store, replica: Store, *, load_time: datetime | None = None) -> None:
-    """Replicate the shop from SOURCE to REPLICA, then rebuild the sales mart there."""
+    """Replicate the shop from SOURCE to REPLICA, then rebuild the sales mart there.
+
+    The control totals of every day are stored beside the mart, and the latest are shown.
+    """
     sales.nightly_refresh(source, replica, load_time)
-    totals = sales.daily_control_totals(replica.read(sales.MART_TABLE))
-    totals.orderBy("order_date_sk", ascending=False).show(_SHOWN_ROWS)
+    replica.read(sales.CONTROL_TABLE).orderBy("order_date_sk", ascending=False).show(_SHOWN_ROWS)
+
+
+def database_refresh(
+    source: Store,
+    target: JdbcStore,
+    *,
+    quarantine: Store | None = None,
+    load_time: datetime | None = None,
+) -> None:
+    """Refresh the database TARGET, whose foreign keys are enforced, and rebuild its sales mart.
+
+    Rows of SOURCE that TARGET cannot hold go to tables named quarantined_*, by default in TARGET.
+    """
+    refresh_database(source, target, quarantine, load_time)
+
+
+def import_csv(file: CsvFile, schema: str, target: Store, table: str) -> None:
+    """Store FILE as TABLE of the store TARGET under SCHEMA: DDL, or the name of a known table.
+
+    With --date-patterns, each date column gets another that shows the dates that were not read.
+    """
+    target.replace(table, file.read(schema=TABLES.get(schema, schema)))
 
 
 def validated_load(source: Store, target: Store, quarantine: Store) -> None:
@@ -133,9 +161,15 @@ def customer_mart_from_export(
     customers.build_customer_mart(ExportedCustomers(export, dict(names)), target)
 
 
-def customer_reports(store: Store) -> None:
-    """Derive the spend, rating and category reports from the customer mart in STORE."""
-    customer_reporting.write_reports(store)
+def customer_reports(
+    store: Store, *, groups: Sequence[str] = customer_reporting.MAIN_GROUPS
+) -> None:
+    """Derive the spend, rating and category reports from the customer mart in STORE.
+
+    spend_matrix and share_matrix get a column for every product group in the data. The two pivots
+    get one for each of --groups and one for all others.
+    """
+    customer_reporting.write_reports(store, groups=groups)
 
 
 def device_reports(order_file: DataFrame, target: Store) -> None:
@@ -159,12 +193,17 @@ def price_spread(
 
 def compare_reuse(order_file: DataFrame, *, day: date = spreads.SALES_DAY, runs: int = 3) -> None:
     """Time the price ranges of ORDER_FILE read afresh, cached, persisted and checkpointed."""
-    spreads.compare_reuse_modes(typed_order_file(order_file, spreads.INPUT_COLUMNS), runs, day)
+    typed = typed_order_file(order_file, spreads.INPUT_COLUMNS)
+    print(*spreads.compare_reuse_modes(typed, runs, day), sep="\n")
 
 
-def learn_model(table: DataFrame, model: str) -> None:
-    """Learn the distributions and correlations of any TABLE and save them in the folder MODEL."""
-    upscaling.learn_table(table).save(table.sparkSession, model)
+def learn_model(table: DataFrame, model: str, *, roles: Sequence[tuple[str, str]] = ()) -> None:
+    """Learn the distributions and correlations of any TABLE and save them in the folder MODEL.
+
+    Columns of ids are named and left out. To overrule the role that `describe` shows for a column,
+    give it one of id, category, number and date: --roles owner=id postcode=category
+    """
+    upscaling.learn_table(table, dict(roles)).save(table.sparkSession, model)
 
 
 def draw_rows(
@@ -180,6 +219,14 @@ def draw_rows(
     target.replace(table, upscaling.synthetic_rows(target.spark, learnt, count, seed))
 
 
+def check_synthetic(
+    source: DataFrame, synthetic: DataFrame, *, target: Store | None = None
+) -> None:
+    """Show or store, per column, how far the table SYNTHETIC is from the table SOURCE."""
+    report = fidelity_report(inference.without_ids(source), synthetic).orderBy("column_name")
+    _deliver(report, target, "synthetic_fidelity_report", shown=len(source.columns))
+
+
 def weather_report(readings: DataFrame, cities: DataFrame, folder: str) -> None:
     """Write each city's deviation from its district's mean temperature as CSV to FOLDER."""
     weather.write_report(weather.typed_readings(readings), weather.typed_city_list(cities), folder)
@@ -226,9 +273,9 @@ def list_queries() -> None:
         print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
 
 
-def _deliver(rows: DataFrame, target: Store | None, table: str) -> None:
+def _deliver(rows: DataFrame, target: Store | None, table: str, shown: int = _SHOWN_ROWS) -> None:
     if target is None:
-        rows.show(_SHOWN_ROWS)
+        rows.show(shown)
     else:
         target.replace(table, rows)
 
@@ -238,6 +285,8 @@ COMMANDS = (
     sales_mart,
     catch_up_sales_mart,
     nightly_refresh,
+    database_refresh,
+    import_csv,
     validated_load,
     update_order_totals,
     load_catalog,
@@ -251,6 +300,7 @@ COMMANDS = (
     compare_reuse,
     learn_model,
     draw_rows,
+    check_synthetic,
     weather_report,
     export_readings,
     word_count,

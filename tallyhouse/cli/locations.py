@@ -2,8 +2,9 @@
 
 import os
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,14 +37,22 @@ def read_connections(path: str) -> Connections:
         return tomllib.load(file)
 
 
+@dataclass(frozen=True)
+class CsvFile:
+    """A file, or a folder of files, that a command will `read` under a schema of its choice."""
+
+    read: Callable[..., DataFrame]
+
+
 @dataclass(frozen=True)
 class Locations:
-    """Opens locations in a session. `separator` and `multi_line` apply to all CSV files."""
+    """Opens locations in a session. The fields from `separator` on apply to all CSV files."""
 
     spark: SparkSession
     connections: Connections = field(default_factory=dict, repr=False)
     separator: str = ","
     multi_line: bool = True
+    date_patterns: Sequence[str] = ()
 
     def store(self, text: str) -> Store:
         location, options = self._resolved(text)
@@ -52,7 +61,7 @@ class Locations:
             return JdbcStore(self.spark, location, options, connections)
         if location.startswith("csv:"):
             root = location.removeprefix("csv:")
-            return CsvStore(self.spark, root, self.separator, TABLES, self.multi_line)
+            return CsvStore(self.spark, root, schemas=TABLES, **self._csv_layout())
         return ParquetStore(self.spark, location)
 
     def table(self, text: str) -> DataFrame:
@@ -62,7 +71,10 @@ class Locations:
             return self.store(store).read(table)
         if table.endswith(".parquet"):
             return self.spark.read.parquet(table)
-        return read_csv(self.spark, table, self.separator, multi_line=self.multi_line)
+        return self.csv_file(table).read()
+
+    def csv_file(self, path: str) -> CsvFile:
+        return CsvFile(partial(read_csv, self.spark, path, **self._csv_layout()))
 
     def topic(self, text: str) -> Topic:
         log, mark, name = text.rpartition("#")
@@ -73,6 +85,9 @@ class Locations:
             return KafkaTopic(self.spark, location.removeprefix("kafka:"), name, options)
         return FolderTopic(self.spark, location, name, options)
 
+    def _csv_layout(self) -> dict[str, object]:
+        return {name: getattr(self, name) for name in ("separator", "multi_line", "date_patterns")}
+
     def _resolved(self, text: str) -> tuple[str, dict[str, str]]:
         """A location and its options, with each `${NAME}` taken from the environment."""
         if text not in self.connections:

@@ -26,7 +26,11 @@ from tallyhouse.sources.topics import Topic
 
 def main(words: Sequence[str] | None = None) -> None:
     """Run the command that `words`, by default the process's arguments, ask for."""
-    parser = build_parser()
+    about = "Retail, ledger and event data jobs on Apache Spark."
+    run_command(build_parser("tallyhouse", about, (*batch.COMMANDS, *streams.COMMANDS)), words)
+
+
+def run_command(parser: argparse.ArgumentParser, words: Sequence[str] | None) -> None:
     given = parser.parse_args(words)
     parameters = inspect.signature(given.run).parameters
     if not parameters:
@@ -35,7 +39,8 @@ def main(words: Sequence[str] | None = None) -> None:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     connections = read_connections(given.connections) if given.connections else {}
     spark = build_session(f"tallyhouse {given.command}", dict(given.conf))
-    places = Locations(spark, connections, given.separator, not given.split_files)
+    layout = given.separator, not given.split_files, given.date_patterns
+    places = Locations(spark, connections, *layout)
     try:
         arguments = {
             name: _opened(getattr(given, name), _declared_type(parameter), name, places)
@@ -46,14 +51,14 @@ def main(words: Sequence[str] | None = None) -> None:
     given.run(**arguments)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    program: str, description: str, functions: Sequence[Callable[..., None]]
+) -> argparse.ArgumentParser:
     layout = {"formatter_class": argparse.RawDescriptionHelpFormatter, "epilog": locations.HELP}
-    parser = argparse.ArgumentParser(
-        "tallyhouse", description="Retail, ledger and event data jobs on Apache Spark.", **layout
-    )
+    parser = argparse.ArgumentParser(program, description=description, **layout)
     parser.add_argument("--version", action="version", version=__version__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for run in (*batch.COMMANDS, *streams.COMMANDS):
+    for run in functions:
         about = inspect.getdoc(run)
         command = commands.add_parser(
             run.__name__.replace("_", "-"), help=about.splitlines()[0], description=about, **layout
@@ -74,6 +79,13 @@ def _add_shared_options(command: argparse.ArgumentParser) -> None:
         action="store_true",
         help="let several tasks share a large CSV file; no value may then hold a line break",
     )
+    add(
+        "--date-patterns",
+        nargs="+",
+        default=(),
+        metavar="PATTERN",
+        help="how CSV files write dates, such as dd.MM.yyyy (default: year-month-day)",
+    )
     add("--conf", type=pair, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
 
 
@@ -103,6 +115,7 @@ def _declared_type(parameter: inspect.Parameter) -> type:
 def _parser_of(kind: type) -> Callable[[str], object]:
     parsers = {
         int: int,
+        float: float,
         Decimal: amount,
         date: date.fromisoformat,
         datetime: datetime.fromisoformat,
@@ -128,6 +141,8 @@ def pair(text: str) -> tuple[str, str]:
 def _opened(value: object, kind: type, name: str, places: Locations) -> object:
     if value is None or get_origin(kind) is not None:
         return value
+    if kind is locations.CsvFile:
+        return places.csv_file(value)
     if kind is DataFrame:
         return places.table(value)
     if not issubclass(kind, (Store, Topic)):

@@ -1,6 +1,7 @@
 """Each command, run as an operator would run it and held to the query that computes the same."""
 
 import csv
+from datetime import date
 
 import pytest
 
@@ -14,7 +15,7 @@ from tallyhouse.sources.csv import CsvStore
 from tallyhouse.sources.jdbc import JdbcStore
 from tallyhouse.sources.parquet import ParquetStore
 from tallyhouse.sources.topics import FolderTopic, KafkaTopic
-from tallyhouse.streaming.alerts import decode_alerts
+from tallyhouse.streaming.alerts import alert_totals_table, decode_alerts
 from tests.helpers import bag, listed, settings
 
 
@@ -57,6 +58,8 @@ def test_the_shop_pipeline_through_a_named_database(shop, store, database, tmp_p
 def test_the_nightly_jobs_on_a_folder(shop, store, capsys, assert_holds):
     run(f"nightly-refresh {shop.root} {store.root} --load-time 2025-01-09")
     assert "mart_rows" in capsys.readouterr().out
+    days = store.read("sales_mart").select("order_date_sk").distinct()
+    assert bag(store.read("daily_control_totals").select("order_date_sk")) == bag(days)
     run(f"catch-up-sales-mart {store.root} {store.root}")
     caught_up = IncrementalSalesMart(store, "sales_totals").read()
     assert bag(caught_up) == bag(store.read("sales_mart").drop("load_date"))
@@ -99,7 +102,7 @@ def test_the_device_reports_from_a_file(files, store, assert_holds):
         assert_holds(store.read(name), name)
 
 
-def test_price_spreads_from_a_file_with_headings_of_its_own(store, tmp_path, caplog):
+def test_price_spreads_from_a_file_with_headings_of_its_own(store, tmp_path, capsys):
     lines = [
         "Age,Gender,Total Price,Unit Price,Purchase Date,Add-ons",
         "30,Male,9.5,1,2024-1-2,Case",
@@ -115,7 +118,7 @@ def test_price_spreads_from_a_file_with_headings_of_its_own(store, tmp_path, cap
         ("gender", "Male", None, 2, 2, 5.5),
     ]
     run(f"compare-reuse {tmp_path}/orders.csv --runs 1")
-    timed = [line.partition(":")[0] for line in caplog.messages if "per run" in line]
+    timed = [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()]
     assert timed == ["plain", "cached", "persisted", "checkpointed"]
 
 
@@ -128,6 +131,16 @@ def test_any_file_can_be_described_learnt_and_scaled_up(files, store, tmp_path,
     assert drawn.count() == 20_000
     assert dict(drawn.dtypes)["reading_date"] == "date"
     assert drawn.dropna().corr("temp_high", "temp_low") > 0.8
+    tables = f"{files}/city_weather.csv {store.location('weather')}"
+    run(f"check-synthetic {tables} --separator ; --target {store.root}")
+    distances = [row.distance for row in store.read("synthetic_fidelity_report").collect()]
+    assert len(distances) == 4 and max(distances) < 0.05
+
+
+def test_a_file_with_dotted_dates_is_imported(store, tmp_path):
+    (tmp_path / "days.csv").write_text("city,reading_date,temp_high,temp_low\nA,03.09.2024,2,1\n")
+    run(f"import-csv {tmp_path}/days.csv city_weather {store.root} days --date-patterns dd.MM.yyyy")
+    assert listed(store.read("days")) == [("A", date(2024, 9, 3), 2, 1, None)]
 
 
 def test_the_weather_report_from_two_files(tmp_path):
@@ -175,7 +188,6 @@ def test_alerts_with_clients_that_were_added_twice(spark, shop, store, tmp_path,
 @pytest.mark.parametrize(
     ("command", "topic", "table", "query"),
     [
-        ("stream-alert-totals", "transactions", "alert_totals", "stream_daily_alert_totals"),
         ("stream-ingest", "activity", "activity", "stream_topic_ingest"),
         ("stream-counts", "activity", "action_counts", "stream_activity_counts"),
         ("stream-top-users", "activity", "leaderboard", "stream_top_users"),
@@ -186,6 +198,12 @@ def test_a_stream_into_a_table(shop, store, tmp_path, assert_holds, command, top
     assert_holds(store.read(table), query)
 
 
+def test_the_running_alert_totals(shop, store, tmp_path, assert_holds):
+    topic = f"{shop.location('topic_messages')}#transactions"
+    run(f"stream-alert-totals {topic} {store.root} {tmp_path}/checkpoint")
+    assert_holds(alert_totals_table(store).read(), "stream_daily_alert_totals")
+
+
 def test_queries_can_be_listed_and_shown(shop, capsys):
     run("list-queries")
     assert "district_mean: Each district" in capsys.readouterr().out
