@@ -25,3 +25,31 @@ def test_kafka_records_become_messages_with_ids_that_differ_between_partitions()
         "subscribe": "activity",
         "startingOffsets": "latest",
     }
+
+
+def test_the_history_of_a_kafka_topic_is_read_as_a_batch_from_its_start():
+    records = table("partition int, offset bigint, value binary", [(0, 0, b"first")])
+    session = mock.Mock()
+    session.read.load.return_value = records.withColumn("timestamp", F.timestamp_seconds(F.lit(0)))
+
+    history = KafkaTopic(session, "broker:9092", "activity").history()
+
+    assert listed(history) == [(0, datetime(1970, 1, 1), "first")]
+    assert session.read.load.call_args.kwargs["startingOffsets"] == "earliest"
+
+
+def test_only_the_payload_is_published_to_kafka_as_an_unkeyed_value(spark):
+    messages, writer, sent = table("id int, payload string", [(1, "{}")]), mock.Mock(), []
+    capture = property(lambda records: sent.append(records) or writer)
+    topic = KafkaTopic(spark, "broker:9092", "alerts", {"kafka.acks": "all"})
+
+    with mock.patch.object(type(messages), "writeStream", capture):
+        topic.publisher(messages)
+
+    assert [row.asDict() for row in sent[0].collect()] == [{"value": "{}"}]
+    writer.format.assert_called_once_with("kafka")
+    assert writer.format().options.call_args.kwargs == {
+        "topic": "alerts",
+        "kafka.bootstrap.servers": "broker:9092",
+        "kafka.acks": "all",
+    }

@@ -3,8 +3,10 @@
 import tomllib
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import tallyhouse
 from tallyhouse.queries import available_queries
@@ -16,12 +18,33 @@ COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_tex
 STREAMS = [name for name in QUERIES if name.startswith("stream_")]
 
 
+def assert_no_costly_step(rows):
+    plan = plan_of(rows)
+    for costly_step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+        assert costly_step not in plan
+
+
+@pytest.fixture(scope="module", autouse=True)
+def written_plans_checked():
+    """A job that stores its result returns a bare scan, so its plans are checked as it writes."""
+
+    def checking(write):
+        def checked(writer, *arguments, **named):
+            assert_no_costly_step(writer._df)
+            return write(writer, *arguments, **named)
+
+        return checked
+
+    writers = {name: checking(getattr(DataFrameWriter, name)) for name in ("parquet", "csv")}
+    with mock.patch.multiple(DataFrameWriter, **writers):
+        yield
+
+
 def check(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
 
     assert [" ".join(pair) for pair in result.dtypes] == COLUMNS[name]
-    for costly_step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert costly_step not in plan_of(result)
+    assert_no_costly_step(result)
     if name in SQL_FILES:
         assert_equals_sql(result, SQL_FILES[name].read_text(encoding="utf-8"), data_dir)
     else:
@@ -48,5 +71,10 @@ def test_streaming_query(spark, any_dir, name):
     check(spark, name, any_dir)
 
 
+def test_a_costly_step_is_noticed_before_it_is_written(spark, store):
+    with pytest.raises(AssertionError):
+        store.replace("pairs", spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
 def test_every_sql_file_belongs_to_a_query():
     assert SQL_FILES.keys() <= QUERIES.keys()
