@@ -12,13 +12,16 @@ from html import unescape
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that structure a text, and elements that lay out a page.
 TEXT_TAGS = HEADINGS | set(
-    "p pre blockquote ul ol li dl dt dd figure figcaption table caption thead tbody tfoot tr th".split()
+    """p pre blockquote ul ol li dl dt dd figure figcaption
+    table caption thead tbody tfoot tr th""".split()
 )
 BLOCK_TAGS = TEXT_TAGS | set(
     """html body main article section div td header footer nav aside menu form fieldset legend
     address center details summary dialog hgroup hr""".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 _INVISIBLE_TAGS = frozenset("noscript template svg canvas audio video object select button".split())
 # The open elements that a start tag ends.
 _ENDED_BY = defaultdict(
@@ -81,7 +84,8 @@ class Page:
 
 def parse_page(html: str) -> Page:
     reader = _Reader()
-    for text, raw, content, slash, tag, attributes, bracket in _TOKEN.findall(html.lstrip("\ufeff")):
+    tokens = _TOKEN.findall(html.lstrip("\ufeff"))
+    for text, raw, content, slash, tag, attributes, bracket in tokens:
         if text or bracket:
             reader.add_text(text or bracket)
         elif slash:
@@ -99,7 +103,7 @@ def parse_attributes(attributes: str) -> dict[str, str]:
 
 
 class _Reader:
-    """Follows the open elements, each as its tag, nearest block element, and linked and hidden flags."""
+    """Follows the open elements: tag, nearest block element, and whether linked and hidden."""
 
     def __init__(self):
         root = Element("", "", None, 0)
@@ -136,7 +140,9 @@ class _Reader:
             self.page.elements.append(element)
         hidden = hidden or tag in _INVISIBLE_TAGS or _is_hidden(tag, attributes)
         self._depths[tag].append(len(self._open))
-        self._open.append((tag, element, linked or tag == "a" and "href" in attributes.lower(), hidden))
+        self._open.append(
+            (tag, element, linked or tag == "a" and "href" in attributes.lower(), hidden)
+        )
 
     def end(self, tag: str) -> None:
         if depths := self._depths.get(tag):

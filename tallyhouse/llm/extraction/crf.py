@@ -1,4 +1,4 @@
-"""A linear-chain conditional random field with two labels (Lafferty, McCallum and Pereira, 2001)."""
+"""A linear-chain conditional random field with two labels (Lafferty et al., 2001)."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -45,7 +45,7 @@ class ChainField:
         return cls(dict(zip(names, weights.tolist())), transitions.tolist())
 
     def decode(self, features: Sequence[Sequence[str]], ties: Sequence[int]) -> list[bool]:
-        """The likeliest labels, by Viterbi's algorithm. A chain starts after a 0, which wins ties."""
+        """The likeliest labels, by Viterbi's algorithm. Chains start after a 0; 0 wins ties."""
         off, on, came_from = 0.0, -np.inf, []
         for names, tie in zip(features, ties):
             (stay_off, turn_on), (turn_off, stay_on) = self.transitions[tie]

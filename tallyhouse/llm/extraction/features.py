@@ -26,8 +26,8 @@ HINT_WORDS = {
     "footer": "footer foot contentinfo colophon copyright legal",
     "sidebar": "aside sidebar side rail widget widgets complementary",
     "teaser": "related recommended popular trending teaser more",
-    "advert": "ad ads advert adverts advertisement advertising adsbygoogle banner promo sponsor sponsored",
-    "notice": "cookie cookies consent gdpr notice alert dialog alertdialog modal popup overlay paywall",
+    "advert": "ad ads advert adverts advertisement advertising banner promo sponsor sponsored",
+    "notice": "cookie cookies consent gdpr notice alert dialog alertdialog modal popup overlay",
     "form": "form search login signup subscribe newsletter",
     "share": "share sharing social tags",
     "byline": "byline meta author",
@@ -37,6 +37,8 @@ _HINT_OF = {word: hint for hint, words in HINT_WORDS.items() for word in words.s
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _LONGEST_REMEMBERED = 200
+# The characters that make a block prose rather than a name, a date or a label.
+_LEAD = 40
 
 # How a block is tied to the one before it.
 SAME_STYLE, SAME_BOX, APART = range(3)
@@ -48,36 +50,43 @@ class Setting:
     """What the blocks of one element inherit.
 
     `box` is the nearest layout element with several blocks. `wrapper` describes the outermost one
-    that wraps this block alone, and is empty if there is none.
+    that wraps this block alone, and is empty if there is none. `series` tells how the nearest
+    element that is one of several alike begins, which sets comments apart from chapters.
     """
 
     ancestry: frozenset[str]
     furniture: frozenset[str]
     box: Element
     wrapper: str
+    series: str
 
 
 def settings_of(page: Page) -> dict[Element, Setting]:
     lengths = [0, *accumulate(len(block.text) for block in page.blocks)]
-    opening = _opening(page)
-    root, *elements = page.elements
-    settings = {root: Setting(frozenset(), frozenset(), root, "")}
-    for element in elements:
-        if element.last == element.first:
-            continue
-        above, (style, hints) = settings[element.parent], _naming(element)
+    opening, root = _opening(page), page.elements[0]
+    namings = {each: _naming(each) for each in page.elements[1:] if each.last > each.first}
+    alike = Counter((element.parent, style) for element, (style, _) in namings.items())
+    settings = {root: Setting(frozenset(), frozenset(), root, "", "")}
+    for element, (style, hints) in namings.items():
+        above, has_several = settings[element.parent], element.last - element.first > 1
         # A name such as "has-sidebar" on a frame around the whole page says nothing of its blocks.
         is_large = 2 * (lengths[element.last] - lengths[element.first]) > lengths[-1]
         if element.tag in ("html", "body") or is_large and element.holds(opening):
             hints = hints & {"content"}
         if element.tag in TEXT_TAGS:
             box, wrapper = above.box, above.wrapper
-        elif element.last - element.first > 1:
+        elif has_several:
             box, wrapper = element, ""
         else:
             box, wrapper = above.box, above.wrapper or (style if element.tag != "td" else "")
-        ancestry = above.ancestry.union([f"in:{element.tag}"], [f"hint:{hint}" for hint in hints])
-        settings[element] = Setting(ancestry, above.furniture | hints - {"content"}, box, wrapper)
+        is_item = has_several and (element.tag == "li" or alike[element.parent, style] > 1)
+        settings[element] = Setting(
+            above.ancestry.union([f"in:{element.tag}"], [f"hint:{hint}" for hint in hints]),
+            above.furniture | hints - {"content"},
+            box,
+            wrapper,
+            f"{element.tag},{_shape(page.blocks[element.first])}" if is_item else above.series,
+        )
     return settings
 
 
@@ -87,45 +96,74 @@ def describe(page: Page) -> tuple[list[list[str]], list[int]]:
         return [], []
     by_element = settings_of(page)
     settings = [by_element[block.element] for block in page.blocks]
-    prose, wrappers = Counter(), Counter()
-    for block, setting in zip(page.blocks, settings):
-        amount = len(block.text) * (1.001 - block.linked) * (0.02 if setting.furniture else 1)
-        prose[setting.box] += amount
-        wrappers[setting.box, setting.wrapper] += amount
-    siblings = Counter((box.parent, _naming(box)[0]) for box in prose)
-    # Boxes that come in rows are more often comments or teasers than the article.
-    core = max(prose, key=lambda box: prose[box] / siblings[box.parent, _naming(box)[0]] ** 0.5)
-    headline = _headline(page, core)
-    scope = core
-    while headline is not None and not scope.holds(headline):
-        scope = scope.parent
-    size = min(len(page.blocks).bit_length(), 4)
-    of_box = {box: _box_features(box, core, prose, siblings, headline) for box in prose}
-    features = []
-    for index, (block, setting) in enumerate(zip(page.blocks, settings)):
-        side = "before" if index < core.first else "within" if index < core.last else "after"
-        place = f"{side},{setting.box is core},{scope.holds(index)}"
-        turn = "none" if headline is None else (index > headline) - (index < headline)
-        usual = int(3.99 * wrappers[setting.box, setting.wrapper] / prose[setting.box])
-        marked = bool(setting.furniture)
-        features.append(
-            [
-                *setting.ancestry,
-                *of_box[setting.box],
-                *_text_features(block, page.title),
-                f"place:{place},{turn}",
-                f"place:{place},{block.element.tag}",
-                f"headline:{turn}",
-                f"page:{size},{marked},{block.linked > 0.5}",
-                f"end:{index == len(page.blocks) - 1},{size},{block.element.tag}",
-                f"wrapper:{bool(setting.wrapper)},{usual}",
-                f"furniture:{marked}",
-                f"furniture:{marked},{bool(setting.wrapper)},{'hint:content' in setting.ancestry}",
-            ]
-        )
+    outline = _Outline(page, settings)
+    features = [
+        [*setting.ancestry, *_text_features(block, page.title), *outline.place(index, setting)]
+        for index, (block, setting) in enumerate(zip(page.blocks, settings))
+    ]
     return features, [APART, *(_tie(*pair) for pair in pairwise(settings))]
 
 
+class _Outline:
+    """A page's bearings: the `core` box with most prose, the headline and the `lead` after it."""
+
+    def __init__(self, page: Page, settings: list[Setting]):
+        self._blocks, self._prose, self._by_wrapper = page.blocks, Counter(), Counter()
+        amounts, standing = [], Counter()
+        for block, setting in zip(page.blocks, settings):
+            amount = len(block.text) * (1.001 - block.linked) * (0.02 if setting.furniture else 1)
+            self._prose[setting.box] += amount
+            self._by_wrapper[setting.box, setting.wrapper] += amount
+            standing[setting.box] += amount * (0.4 if setting.series else 1)
+            amounts.append(amount)
+        self._core = max(standing, key=standing.get)
+        early = range(min(self._core.first + 3, self._core.last))
+        self._headline = max((i for i in early if page.blocks[i].element.tag == "h1"), default=-1)
+        later = range(self._headline + 1, len(amounts))
+        self._lead = next((settings[i].box for i in later if amounts[i] >= _LEAD), self._core)
+        self._scopes = [self._with_headline(box) for box in (self._core, self._lead)]
+        self._of_box = {box: self._box_features(box) for box in self._prose}
+
+    def place(self, index: int, setting: Setting) -> list[str]:
+        block, core, marked = self._blocks[index], self._core, bool(setting.furniture)
+        side = "before" if index < core.first else "within" if index < core.last else "after"
+        turn = (index > self._headline) - (index < self._headline) if self._headline >= 0 else None
+        near_core, near_lead = (scope.holds(index) for scope in self._scopes)
+        usual = self._by_wrapper[setting.box, setting.wrapper] / self._prose[setting.box]
+        size = min(len(self._blocks).bit_length(), 4)
+        return [
+            *self._of_box[setting.box],
+            f"core:{side},{setting.box is core},{near_core},{turn}",
+            f"core:{side},{setting.box is core},{near_core},{block.element.tag}",
+            f"lead:{setting.box is self._lead},{near_lead},{turn}",
+            f"headline:{turn}",
+            f"series:{setting.series}",
+            f"page:{size},{marked},{block.linked > 0.5}",
+            f"end:{index == len(self._blocks) - 1},{size},{block.element.tag}",
+            f"wrapper:{bool(setting.wrapper)},{int(3.99 * usual)}",
+            f"furniture:{marked}",
+            f"furniture:{marked},{bool(setting.wrapper)},{'hint:content' in setting.ancestry}",
+        ]
+
+    def _box_features(self, box: Element) -> list[str]:
+        core = self._core
+        same_style = _naming(box)[0] == _naming(core)[0]
+        return [
+            f"share:{min(int(8 * (self._prose[box] / self._prose[core]) ** 0.5), 8)}",
+            f"blocks:{min((box.last - box.first).bit_length(), 5)}",
+            f"opens with:{_shape(self._blocks[box.first])}",
+            f"like core:{box.parent is core.parent},{same_style},{box is core}",
+            f"around core:{box.holds(core.first) and box is not core}",
+            f"has headline:{box.holds(self._headline)}",
+        ]
+
+    def _with_headline(self, box: Element) -> Element:
+        """The smallest element that holds both the box and the headline, if there is one."""
+        while self._headline >= 0 and not box.holds(self._headline):
+            box = box.parent
+        return box
+
+
 def _opening(page: Page) -> int:
     """Where the markup says that the article starts: at its longest `h1` or a landmark; else -1."""
     titles = [index for index, block in enumerate(page.blocks) if block.element.tag == "h1"]
@@ -133,24 +171,8 @@ def _opening(page: Page) -> int:
     return max(titles, key=lambda index: len(page.blocks[index].text), default=next(landmarks, -1))
 
 
-def _headline(page: Page, core: Element) -> int | None:
-    """The top-level heading that opens the box with most prose, or else is the last before it."""
-    early = page.blocks[: min(core.first + 3, core.last)]
-    return max((index for index, block in enumerate(early) if block.element.tag == "h1"), default=None)
-
-
-def _box_features(
-    box: Element, core: Element, prose: Counter, siblings: Counter, headline: int | None
-) -> list[str]:
-    style = _naming(box)[0]
-    return [
-        f"share:{min(int(8 * (prose[box] / prose[core]) ** 0.5), 8)}",
-        f"blocks:{min((box.last - box.first).bit_length(), 5)}",
-        f"siblings:{min(siblings[box.parent, style], 4)}",
-        f"like core:{box.parent is core.parent},{style == _naming(core)[0]},{box is core}",
-        f"around core:{box.holds(core.first) and box is not core}",
-        f"has headline:{headline is not None and box.holds(headline)}",
-    ]
+def _shape(block: Block) -> str:
+    return f"{block.element.tag},{len(block.text) < _LEAD}"
 
 
 def _text_features(block: Block, title: str) -> list[str]:
@@ -171,7 +193,8 @@ def _text_features(block: Block, title: str) -> list[str]:
 def _tie(before: Setting, after: Setting) -> int:
     if before.box is not after.box:
         return APART
-    return SAME_STYLE if (before.wrapper, before.furniture) == (after.wrapper, after.furniture) else SAME_BOX
+    is_alike = before.wrapper == after.wrapper and before.furniture == after.furniture
+    return SAME_STYLE if is_alike else SAME_BOX
 
 
 def _naming(element: Element) -> tuple[str, frozenset[str]]:

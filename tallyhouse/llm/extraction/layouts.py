@@ -48,7 +48,8 @@ class _Site:
         self._markup = {}
         for part, (element, names) in _PARTS.items():
             tag = element if element and self._chance(semantic) else "div"
-            name = random.choice(names.split()) if self._chance(named) else f"c{random.randrange(99)}"
+            is_named = self._chance(named)
+            name = random.choice(names.split()) if is_named else f"c{random.randrange(99)}"
             is_bare = self._chance(0.6 if tag != "div" else 0.05 if named else 0.3)
             self._markup[part] = tag, "" if is_bare else f' class="{name}"'
         self._paragraph = random.choices(["<p>{}</p>", "<div>{}</div>", "{}<br><br>"], [8, 1, 1])[0]
@@ -76,7 +77,9 @@ class _Site:
             story += self._some(0.45, self._comments)
         columns = [self._maybe_in("main", story), story and self._some(0.6, self._sidebar)]
         self._random.shuffle(columns)
-        top = self._some(0.7, self._header, self._menu) + self._some(0.3, self._notice, self._advert)
+        top = self._some(0.7, self._header, self._menu) + self._some(
+            0.3, self._notice, self._advert
+        )
         bottom = self._some(0.85, self._footer) + self._some(0.15, self._notice)
         if self._chance(0.1):
             if self._chance(0.6):
@@ -108,7 +111,9 @@ class _Site:
         random, parts = self._random, []
         for _ in range(random.randint(1, most)):
             if self._chance(0.12):
-                parts.append(self._kept(random.choice(["<h2>{}</h2>", "<h3>{}</h3>"]), self._phrase(5, 60)))
+                parts.append(
+                    self._kept(random.choice(["<h2>{}</h2>", "<h3>{}</h3>"]), self._phrase(5, 60))
+                )
             longest = self._longest if self._chance(0.85) else 30
             parts.append(self._kept(self._paragraph, self._prose(longest // 10, longest)))
             if self._chance(0.2):
@@ -124,7 +129,8 @@ class _Site:
                 )
                 items = [self._kept(inner, self._prose(4, longest, 0.5)) for _ in range(count)]
                 parts.append(outer.format("".join(items)))
-            parts.append(self._some(0.025, self._advert, self._advert, self._teaser, self._form, self._notice))
+            parts.append(self._some(0.05, self._advert))
+            parts.append(self._some(0.025, self._teaser, self._form, self._notice))
         return "".join(parts)
 
     def _header(self) -> str:
@@ -168,12 +174,17 @@ class _Site:
 
     def _comments(self) -> str:
         random = self._random
-        author = random.choice(["<div>{}</div>", "<p><b>{}</b></p>", "<span>{}</span>", "<h4>{}</h4>", ""])
-        longest, is_wrapped, is_list = random.choice([120, 300, 700]), self._chance(0.3), self._chance(0.25)
+        author = random.choice(
+            ["<div>{}</div>", "<p><b>{}</b></p>", "<span>{}</span>", "<h4>{}</h4>", ""]
+        )
+        longest = random.choice([120, 300, 700])
+        is_wrapped, is_list = self._chance(0.3), self._chance(0.25)
 
         def comment() -> str:
             name = self._link(4, 20) if self._chance(0.3) else escape(self._phrase(4, 35))
-            remark = "".join(f"<p>{self._filler(20, longest)}</p>" for _ in range(random.choice([1, 1, 2])))
+            remark = "".join(
+                f"<p>{self._filler(20, longest)}</p>" for _ in range(random.choice([1, 1, 2]))
+            )
             entry = author.format(name) + (self._box("remark", remark) if is_wrapped else remark)
             return f"<li>{entry}</li>" if is_list else self._box("comment", entry)
 
@@ -186,7 +197,8 @@ class _Site:
         return f"<{level}>{escape(self._phrase(5, 25))}</{level}>" * self._chance(0.65)
 
     def _blurb(self, shortest: int, longest: int, opening: str = "") -> str:
-        text = opening + self._filler(shortest, longest) + f" {self._link(4, 20)}" * self._chance(0.35)
+        link = f" {self._link(4, 20)}" * self._chance(0.35)
+        text = opening + self._filler(shortest, longest) + link
         return f"<p>{text}</p>" if self._chance(0.55) else text
 
     def _links(self, shortest: int, longest: int) -> str:

@@ -38,7 +38,7 @@ class Extractor:
         max_pages: int = MAX_TRAINING_PAGES,
         max_blocks: int = MAX_TRAINING_BLOCKS,
     ) -> "Extractor":
-        """Learn from at most `max_pages` distinct pages, picked by hash, of up to `max_blocks` blocks.
+        """Learn from those of `max_pages` pages, picked by hash, with at most `max_blocks` blocks.
 
         `main_text` holds a page's wanted blocks, parted by blank lines. Rows with a null in either
         column are ignored. An extractor that learned from nothing extracts nothing.
@@ -86,10 +86,14 @@ def self_labelled(
     sample = _sample(pages.select(column(html).alias("html")).dropna(), sample_pages)
     sample = stored(sample.withColumn("text", per_text(_visible_text, "string", "html")), "pages")
     sample = sample.where(F.col("text") != "")
-    obvious = sample.select("html", per_text(_obvious_main_text, "string", "html").alias("main_text"))
-    turns = F.sequence(F.lit(1), F.lit(ceil(new_layouts / max(sample.count(), 1))))
-    seeded = sample.select("text", "hash", F.explode(turns).alias("turn")).where(F.lit(new_layouts > 0))
-    page = per_text(in_new_layout, "html string, main_text string", "text", F.xxhash64("hash", "turn"))
+    obvious = sample.select(
+        "html", per_text(_obvious_main_text, "string", "html").alias("main_text")
+    )
+    turns = F.sequence(F.lit(0), F.lit(ceil(new_layouts / max(sample.count(), 1))))
+    seeded = sample.select("text", "hash", F.explode(F.array_remove(turns, 0)).alias("turn"))
+    page = per_text(
+        in_new_layout, "html string, main_text string", "text", F.xxhash64("hash", "turn")
+    )
     composed = seeded.select(page.alias("page")).select("page.*")
     return stored(obvious.union(composed), "labelled-pages").dropna()
 
