@@ -157,7 +157,8 @@ class Vocabulary:
         for cut in range(1, len(token)):
             halves = self._reachable.get(token[:cut]), self._reachable.get(token[cut:])
             if None not in halves and self._compatible(*halves):
-                self._halves[rank], self._merges[halves], self._reachable[token] = halves, rank, rank
+                self._halves[rank] = halves
+                self._merges[halves] = self._reachable[token] = rank
                 return
         if len(token) > 1:
             raise ValueError(f"Token {rank} is not the merge of two tokens that rank before it.")

@@ -50,7 +50,9 @@ def _leaders(graph: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
         for end in ("a", "b")
     ]
-    offers = graph.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
+    offers = graph.select(
+        F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best")
+    )
     return offers.groupBy("node").agg(F.min("best")["node"].alias("leader"))
 
 

@@ -38,7 +38,11 @@ class Walks:
 
     @classmethod
     def reaching(
-        cls, recall: float, parts: Sequence[np.ndarray], edit_rate: float, random: np.random.Generator
+        cls,
+        recall: float,
+        parts: Sequence[np.ndarray],
+        edit_rate: float,
+        random: np.random.Generator,
     ) -> "Walks":
         """As many walks as it takes to find the share `recall` of trial copies of `parts`.
 

@@ -27,7 +27,9 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 class ItemIndex:
     """Finds the items that a text holds within `edit_rate` word edits per word of the item."""
 
-    def __init__(self, items: Sequence[tuple[object, str]], edit_rate: float, recall: float, seed: int):
+    def __init__(
+        self, items: Sequence[tuple[object, str]], edit_rate: float, recall: float, seed: int
+    ):
         self._edit_rate = edit_rate
         self._numbers: dict[str, int] = {}
         self._items: list[tuple[object, list[int]]] = []
@@ -39,7 +41,9 @@ class ItemIndex:
                     by_size[int(log(len(part), _SIZE_RATIO))].append((len(self._items), part))
                 self._items.append((item_id, symbols))
         random = np.random.default_rng(seed)
-        self._tables = [_Tables(by_size[size], edit_rate, recall, random) for size in sorted(by_size)]
+        self._tables = [
+            _Tables(by_size[size], edit_rate, recall, random) for size in sorted(by_size)
+        ]
         # For the hash of each pair of adjacent words, a bit for each size that has such a pair.
         self._pair_bits = min(sum(len(symbols) for _, symbols in self._items).bit_length() + 6, 23)
         self._pair_sizes = np.zeros(1 << self._pair_bits, np.uint32)
@@ -48,7 +52,7 @@ class ItemIndex:
                 self._pair_sizes[self._pair_slots(part)] |= 1 << bit
 
     def search(self, text: str) -> list[tuple]:
-        """For each item found: its id, the edit distance, its words, and the span in code points."""
+        """For each item found: its id, the edit distance, its words and the span in the text."""
         folded = _folded(text)
         numbers = list(map(self._numbers.get, _WORD.findall(folded), repeat(UNKNOWN)))
         matches, places = [], None

@@ -67,7 +67,9 @@ def mark_leaks(
         for index in map(indexed, range(blocks)):
             found.append(work.store(docs.select(doc.alias("doc"), F.explode(matches(index)))))
             index.destroy()
-        per_doc = reduce(DataFrame.union, found).groupBy("doc").agg(F.collect_set("col").alias(output))
+        per_doc = reduce(DataFrame.union, found).groupBy("doc").agg(
+            F.collect_set("col").alias(output)
+        )
         marked = attach(docs, doc, stored(per_doc, "leaks"), "doc")
     return marked.withColumn(output, F.sort_array(F.coalesce(column(output), F.array())))
 

@@ -69,7 +69,9 @@ class LanguageModel:
         that many texts when it meets other families. `families` gives the space-separated codes of
         each family; a code such as `pt-BR` is looked up by its first part.
         """
-        labelled = docs.select(column(lang).cast("string").alias("lang"), column(text).alias("text"))
+        labelled = docs.select(
+            column(lang).cast("string").alias("lang"), column(text).alias("text")
+        )
         labelled = labelled.dropna().where(F.col("text").rlike(r"\p{L}"))
         with Workspace() as work:
             sample = work.store(_sample_vectors(labelled, max_per_language, work))
@@ -82,7 +84,9 @@ class LanguageModel:
                 classes[_TOP].add(family)
                 classes[family].add(language)
             machines = _train_machines(sample, classes, max_per_language)
-        return cls({name: Tournament.of(members, machines[name]) for name, members in classes.items()})
+        return cls(
+            {name: Tournament.of(members, machines[name]) for name, members in classes.items()}
+        )
 
     def identify(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Every row with `lang_pred` and a `score` from 0 to 1 that grows with the winning margins.
@@ -104,16 +108,20 @@ class LanguageModel:
 
 def _family(language: str, families: Mapping[str, str]) -> str:
     code = language.lower().replace("_", "-").split("-")[0]
-    return next((name for name, codes in families.items() if code in codes.split()), f"({language})")
+    return next(
+        (name for name, codes in families.items() if code in codes.split()), f"({language})"
+    )
 
 
 def _sample_vectors(labelled: DataFrame, count: int, work: Workspace) -> DataFrame:
-    """`lang`, `place`, `indices` and `values`. Texts are picked by their hashes and never shuffled."""
+    """`lang`, `place`, `indices` and `values`. The choice is made on hashes of the texts alone."""
     hashed = labelled.withColumn("hash", F.xxhash64("text"))
     picked = work.store(top_per_group(hashed.drop("text").distinct(), ["lang"], ["hash"], count))
     if picked.where(F.col(PLACE) == 1).count() > MAX_LANGUAGES:
         raise ValueError(f"There are over {MAX_LANGUAGES} languages.")
-    vectors = per_text(_with_excerpt, "array<struct<indices: array<int>, values: array<float>>>", "text")
+    vectors = per_text(
+        _with_excerpt, "array<struct<indices: array<int>, values: array<float>>>", "text"
+    )
     texts = hashed.join(F.broadcast(picked), ["lang", "hash"]).distinct()
     return texts.select("lang", PLACE, F.inline(vectors))
 
@@ -143,7 +151,9 @@ def _train_machines(sample: DataFrame, classes: Mapping[str, set[str]], count: i
     return machines
 
 
-def _entries(duels: list[tuple[str, str, str]], classes: Mapping[str, set[str]], count: int) -> Column:
+def _entries(
+    duels: list[tuple[str, str, str]], classes: Mapping[str, set[str]], count: int
+) -> Column:
     """A map from each language to its duels, its side in them and how many texts it brings."""
     entries = defaultdict(list)
     for duel, (name, first, second) in enumerate(duels):

@@ -102,7 +102,9 @@ def missing_spans(tree: Tree, other: Tree) -> list[tuple[int, int]]:
         borders = np.concatenate([[0], tree[f"{level}_ends"]])
         known, hashes = set(other[f"{level}_hashes"].tolist()), tree[f"{level}_hashes"].tolist()
         branches = zip(borders.searchsorted(starts).tolist(), borders.searchsorted(ends).tolist())
-        differing = [node for span in branches for node in range(*span) if hashes[node] not in known]
+        differing = [
+            node for span in branches for node in range(*span) if hashes[node] not in known
+        ]
         starts, ends = borders[:-1][differing], borders[1:][differing]
     # Where one span ends and the next starts, that border drops out and the two become one.
     outer = sorted(set(starts.tolist()) ^ set(ends.tolist()))

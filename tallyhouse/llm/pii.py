@@ -165,7 +165,9 @@ def masked(text: ColumnOrName, spans: Column) -> Column:
 
     def with_order(ordered: Column) -> Column:
         reaches = running(ordered["end"], F.lit(0), F.greatest)
-        rebuilt = let(_widened(text), lambda wide: let(reaches, lambda r: rebuild(wide, ordered, r)))
+        rebuilt = let(
+            _widened(text), lambda wide: let(reaches, lambda r: rebuild(wide, ordered, r))
+        )
         return F.when(F.size(ordered) > 0, rebuilt).otherwise(column(text))
 
     def sortable(span: Column) -> Column:

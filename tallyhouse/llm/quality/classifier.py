@@ -46,7 +46,8 @@ class QualityModel:
         columns to learn from: numbers by their order of magnitude, anything else as a category.
         """
         marks = labels.select(column(doc_id).alias("id"), column(label).cast("int").alias("label"))
-        marks = marks.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.min("label").alias("label"))
+        valid = marks.where(F.col("label").isin(0, 1))
+        marks = valid.groupBy("id").agg(F.min("label").alias("label"))
         present = marks.join(docs.select(column(doc_id).alias("id")).distinct(), "id", "left_semi")
         rows = docs.select(
             identity(doc_id, text).alias("doc"),
@@ -66,10 +67,12 @@ class QualityModel:
             ranked = vectors.select("vector.*", "label", F.xxhash64("doc", "vector").alias("rank"))
             table = ranked.toArrow().sort_by("rank").drop_columns("rank")
         examples = list(zip(*(values.to_numpy() for values in table.columns)))
-        return cls(FactorisationMachine.fit(examples, features.DIMENSIONS, rank, seed), tuple(metadata))
+        return cls(
+            FactorisationMachine.fit(examples, features.DIMENSIONS, rank, seed), tuple(metadata)
+        )
 
     def score(self, docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-        """Every row with its `score`, the chance of label 1, and `predicted`: 1 from `threshold` up.
+        """Every row with its `score`, the chance of label 1, and `predicted`: 1 from `threshold`.
 
         A null text is scored as an empty one, and null metadata is a value of its own. A model that
         saw no labels scores everything 0.5. Repeated rows stay repeated, columns of the same names
@@ -78,7 +81,9 @@ class QualityModel:
         scored = docs.withColumn("score", self._chance(docs, text))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
-    def accepted(self, docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    def accepted(
+        self, docs: DataFrame, text: str = "text", threshold: float = THRESHOLD
+    ) -> DataFrame:
         """The rows that `score` predicts to be good, with just their own columns."""
         name = unused_name(docs, "score")
         scored = docs.withColumn(name, self._chance(docs, text))

@@ -30,7 +30,9 @@ def vector(text: str, metadata: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     bins = _FIRST_BINS + np.minimum(statistics * _BINS, _BINS - 1).astype(int)
     tags = sorted({WORD_BUCKETS + value % METADATA_BUCKETS for value in metadata})
     indices = np.concatenate([buckets, _VALUES, bins, tags])
-    values = np.concatenate([np.sqrt(counts / len(words)), statistics, [0.5] * (len(bins) + len(tags))])
+    values = np.concatenate(
+        [np.sqrt(counts / len(words)), statistics, [0.5] * (len(bins) + len(tags))]
+    )
     return indices.astype(np.int32), values.astype(np.float32)
 
 

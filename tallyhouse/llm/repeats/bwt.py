@@ -1,9 +1,9 @@
 """Equal windows of a byte string, read from its suffix array and Burrows-Wheeler transform.
 
 Common prefixes are found in order of increasing length, by extending suffix intervals backwards one
-symbol at a time (Beller, Gog, Ohlebusch and Schnattinger, "Computing the longest common prefix array
-based on the Burrows-Wheeler transform", 2013). The search stops at the window length: neighbouring
-suffixes that have not parted by then share a window.
+symbol at a time (Beller, Gog, Ohlebusch and Schnattinger, "Computing the longest common prefix
+array based on the Burrows-Wheeler transform", 2013). The search stops at the window length:
+neighbouring suffixes that have not parted by then share a window.
 """
 
 import numpy as np

@@ -1,11 +1,10 @@
-"""Exact removal of repeated passages (Lee et al., "Deduplicating Training Data Makes Language Models
-Better", 2022), without a suffix array of the whole corpus.
+"""Exact removal of repeated passages (Lee et al., 2022) without one suffix array of the corpus.
 
 Texts are cut into segments so that equal windows get equal anchors. A segment that is alone under
 its anchor can hold no repeat and goes no further. The others are shuffled by anchor, and each task
-indexes its share in small blocks. Two steps keep a passage that very many documents share out of any
-one task: identical segments are indexed once, and an anchor that still has too many is replaced by
-longer ones, at last by the window itself.
+indexes its share in small blocks. Two steps keep a passage that very many documents share out of
+any one task: identical segments are indexed once, and an anchor that still has too many is replaced
+by longer ones, at last by the window itself.
 """
 
 from collections.abc import Iterator
@@ -85,7 +84,7 @@ def _repeated_ranges(
 
 
 def _candidates(texts: DataFrame, window: int, anchor: int, work: Workspace) -> DataFrame:
-    """The segments, with their bytes, that may hold a repeat. They are found without moving text."""
+    """The segments that may hold a repeat, chosen by their anchors and then given their bytes."""
     with Workspace() as brief:
         every = brief.store(_cut(texts, window, anchor, with_bytes=False))
         shared = every.join(brief.store(_shared_anchors(every)), "anchor", "left_semi")
@@ -100,7 +99,8 @@ def _candidates(texts: DataFrame, window: int, anchor: int, work: Workspace) ->
 
 
 def _cut(texts: DataFrame, window: int, anchor: int, with_bytes: bool) -> DataFrame:
-    fields = "start int, length int, anchor bigint, periodic boolean" + ", bytes binary" * with_bytes
+    fields = "start int, length int, anchor bigint, periodic boolean"
+    fields += ", bytes binary" if with_bytes else ""
     return texts.select("doc", "start", "bytes").mapInArrow(
         lambda batches: segments.cut(batches, window, anchor, with_bytes), _with_doc(texts, fields)
     )

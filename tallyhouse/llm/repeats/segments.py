@@ -47,10 +47,10 @@ def cut(batches: Batches, window: int, anchor: int, with_bytes: bool) -> Iterato
         runs = np.repeat(np.arange(len(parts)), parts)
         firsts = borders[runs] + spans(np.zeros_like(parts), parts) * _MOST_WINDOWS
         lasts = np.minimum(firsts + _MOST_WINDOWS, borders[runs + 1]) - 1
-        sources = rows[owners[runs]]
+        sources, offsets = rows[owners[runs]], firsts - begins[owners[runs]]
         columns = {
             "doc": batch["doc"].take(sources),
-            "start": batch["start"].to_numpy()[sources] + (firsts - begins[owners[runs]]).astype("i4"),
+            "start": (batch["start"].to_numpy()[sources] + offsets).astype(np.int32),
             "length": (lasts - firsts + window).astype(np.int32),
             "anchor": anchors[changes.searchsorted(firsts, "right") - 1].view(np.int64),
             "periodic": recurrences.searchsorted(lasts) > recurrences.searchsorted(firsts),
@@ -84,7 +84,9 @@ def later_windows(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
         closes, rows = np.append(opens[1:], True), rows[opens]
         shift = block["start"].to_numpy()[rows] - begins[rows]
         starts, ends = later[opens] + shift, later[closes] + shift + window
-        found = {"doc": block["doc"].take(rows), "start": starts.astype("i4"), "end": ends.astype("i4")}
+        found = {
+            "doc": block["doc"].take(rows), "start": starts.astype("i4"), "end": ends.astype("i4")
+        }
         yield from pa.table(found).to_batches()
 
 

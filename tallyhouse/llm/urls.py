@@ -46,7 +46,9 @@ def declared_aliases(pages: DataFrame, url: str = "url", html: str = "html") ->
     tag = F.col("tag")
     canonical = tag.rlike("(?i)^link") & _attribute(tag, "rel").rlike(r"(?i)\bcanonical\b")
     refresh = tag.rlike("(?i)^meta") & _attribute(tag, "http-equiv").rlike("(?i)^refresh$")
-    destination = F.regexp_extract(_attribute(tag, "content"), r"""(?i)url\s*=\s*['"]?([^'"]*)""", 1)
+    destination = F.regexp_extract(
+        _attribute(tag, "content"), r"""(?i)url\s*=\s*['"]?([^'"]*)""", 1
+    )
     reference = F.when(canonical, _attribute(tag, "href")).when(refresh, destination)
     return (
         pages.select(column(url).alias("source"), F.explode(F.array_remove(tags, "")).alias("tag"))

@@ -55,7 +55,9 @@ def simhash(text, width=3):
     """The fingerprint as an unsigned number."""
     words = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     starts = range(max(len(words) - width + 1, 1)) if words else ()
-    hashes = [f"{xxhash.xxh64(' '.join(words[s : s + width]), 42).intdigest():064b}" for s in starts]
+    hashes = [
+        f"{xxhash.xxh64(' '.join(words[s : s + width]), 42).intdigest():064b}" for s in starts
+    ]
     return int("0" + "".join("01"[2 * bits.count("1") > len(bits)] for bits in zip(*hashes)), 2)
 
 
