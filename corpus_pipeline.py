@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's `documents` through all stages, storing each result in the shared folder."""
+    """Take the folder's `documents` through all stages, storing each result as Parquet."""
     docs = ParquetStore(spark, sf_dir).read("documents")
     *cleaning, (last_name, last_stage) = STAGES
     with Workspace() as work:
