@@ -44,8 +44,12 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings to the session for the length of the block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+    """Apply SQL settings to the session for the length of the block.
+
+    Only what the block changed is put back, so blocks that overlap in time leave nothing behind.
+    """
+    found = {key: spark.conf.get(key, None) for key in settings}
+    before = {key: value for key, value in found.items() if value != settings[key]}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
