@@ -57,9 +57,7 @@ def guarded_balance(
     steps = rows.withColumns({"_opening": opening.cast("bigint"), "_change": change.cast("bigint")})
     fields = [*order_by, *(name for name in steps.columns if name not in order_by)]
     in_order = F.sort_array(F.collect_list(F.struct(*fields))).alias("_rows")
-    sizes = rows.groupBy(account).count()
-    # Stored, the busy accounts have a known size, by which Spark decides whether to broadcast them.
-    busy = stored(sizes.where(F.col("count") > division.busy_above).select(account), "busy")
+    busy = rows.groupBy(account).count().where(F.col("count") > division.busy_above)
 
     def replayed_whole(ordinary: DataFrame) -> DataFrame:
         nothing = {BLOCK: F.lit(None).cast("int"), "_carried": F.lit(None).cast("bigint")}
@@ -68,6 +66,8 @@ def guarded_balance(
 
     if busy.isEmpty():
         return replayed_whole(steps)
+    # Stored, the busy accounts have a known size, by which Spark decides whether to broadcast them.
+    busy = stored(busy.select(account), "busy-accounts")
     numbered = number_rows(steps.join(busy, account, "left_semi"), [account, *order_by], "_no", 0)
     placed = numbered.withColumn("_piece", F.expr(f"_no div {division.piece_rows}"))
     placed = placed.withColumn(BLOCK, F.expr(f"int(_piece div {division.leg_pieces})"))
