@@ -3,6 +3,7 @@
 import io
 import pathlib
 from collections.abc import Callable
+from threading import Lock
 from zipfile import ZIP_DEFLATED, ZipFile
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from tallyhouse.scratch import new_folder
 
 _LIBRARY = pathlib.Path(__file__).parents[1]
 _ARCHIVE = "tallyhouse-tasks.zip"
+_sending = Lock()
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = "4m"
@@ -30,16 +32,13 @@ def prepare_tasks(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    context = spark.sparkContext
-    if not _LIBRARY.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with ZipFile(content, "w", ZIP_DEFLATED) as archive:
-        for source in sorted(_LIBRARY.rglob("*.py")):
-            archive.writestr(source.relative_to(_LIBRARY.parent).as_posix(), source.read_bytes())
-    path = Path(spark, new_folder(spark, "library")) / _ARCHIVE
-    path.write_bytes(content.getvalue())
-    context.addPyFile(path.qualified())
+    with _sending:
+        is_sent = any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles)
+        # A library that is itself run from an archive has come to the executors the same way.
+        if _LIBRARY.is_dir() and not is_sent:
+            path = Path(spark, new_folder(spark, "library")) / _ARCHIVE
+            path.write_bytes(_archived_library())
+            spark.sparkContext.addPyFile(path.qualified())
 
 
 def per_text(
@@ -65,3 +64,11 @@ def per_text(
 def utf8(text: ColumnOrName) -> Column:
     """The bytes of a text; none for a null text."""
     return F.coalesce(column(text).cast("binary"), F.lit(b""))
+
+
+def _archived_library() -> bytes:
+    content = io.BytesIO()
+    with ZipFile(content, "w", ZIP_DEFLATED) as archive:
+        for source in sorted(_LIBRARY.rglob("*.py")):
+            archive.writestr(source.relative_to(_LIBRARY.parent).as_posix(), source.read_bytes())
+    return content.getvalue()
