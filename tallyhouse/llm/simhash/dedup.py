@@ -68,8 +68,9 @@ def drop_near_duplicates(
     with Workspace() as work:
         members = _members(docs, doc_id, text, shingle_words, max_distance, work)
         keepers = stored(members.groupBy("group").agg(F.min("doc").alias(key)), "simhash")
-    kept = docs.withColumn(key, identity(doc_id, text)).join(keepers, key, "left_semi")
-    return kept.dropDuplicates([key]).select(*map(column, docs.columns))
+    # Repeated rows collapse before the one shuffle that the texts take, which the join reuses.
+    distinct = docs.withColumn(key, identity(doc_id, text)).dropDuplicates([key])
+    return distinct.join(keepers, key, "left_semi").select(*map(column, docs.columns))
 
 
 def _members(
