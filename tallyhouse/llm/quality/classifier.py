@@ -74,9 +74,9 @@ class QualityModel:
     def score(self, docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
         """Every row with its `score`, the chance of label 1, and `predicted`: 1 from `threshold`.
 
-        A null text is scored as an empty one, and null metadata is a value of its own. A model that
-        saw no labels scores everything 0.5. Repeated rows stay repeated, columns of the same names
-        are replaced, and no rows give no rows.
+        A null text is scored as an empty one, and null or missing metadata is a value of its own. A
+        model that saw no labels scores everything 0.5. Repeated rows stay repeated, columns of the
+        same names are replaced, and no rows give no rows.
         """
         scored = docs.withColumn("score", self._chance(docs, text))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -100,6 +100,8 @@ class QualityModel:
 
 def _metadata_hashes(docs: DataFrame, names: Sequence[str]) -> Column:
     def coarse(name: str) -> Column:
+        if name not in docs.columns:
+            return F.lit(None)
         value = column(name)
         if isinstance(docs.schema[name].dataType, NumericType):
             return F.signum(value) * F.rint(F.log2(F.abs(value.cast("double")) + 1))

@@ -91,7 +91,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its quality, by a model that has not seen the labels of the held-out fifth."""
     docs = ParquetStore(spark, data_dir).read("documents")
-    scored = quality_model(docs, data_dir).score(spread(docs))
+    scored = quality_model(spark, data_dir).score(spread(docs))
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
 
 
@@ -128,9 +128,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
-    """The model that the folder's labels teach about `docs`, leaving out the held-out fifth."""
-    labels = ParquetStore(docs.sparkSession, data_dir).read("labels")
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The model that the folder's labelled documents teach, leaving out the held-out fifth."""
+    docs, labels = map(ParquetStore(spark, data_dir).read, ("documents", "labels"))
     return QualityModel.fit(docs, labels.where(~held_out("doc_id")), metadata=["n_chars"])
 
 
