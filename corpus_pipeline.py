@@ -18,8 +18,8 @@ from tallyhouse.sources.parquet import ParquetStore
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. If no document has a label, all stay."""
-    return quality_model(docs, sf_dir).accepted(spread(docs))
+    """Drop what a classifier taught by the folder's labels rejects. Without labels, all stay."""
+    return quality_model(spark, sf_dir).accepted(spread(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
