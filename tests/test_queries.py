@@ -1,5 +1,6 @@
 """Every ready-made query against its SQL, on ordinary, awkward and empty tables."""
 
+import inspect
 import tomllib
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -8,12 +9,12 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
-import tallyhouse
 from tallyhouse.queries import available_queries
 from tests.helpers import assert_equals_sql, plan_of
 
 QUERIES = available_queries()
-SQL_FILES = {path.stem: path for path in Path(tallyhouse.__file__).parent.rglob("*.sql")}
+FOLDERS = {Path(inspect.getfile(query)).parent for query in QUERIES.values()}
+SQL_FILES = {path.stem: path for folder in FOLDERS for path in folder.glob("*.sql")}
 COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
 STREAMS = [name for name in QUERIES if name.startswith("stream_")]
 
