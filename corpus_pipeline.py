@@ -4,15 +4,17 @@ Each stage takes all that the one before it kept. A stage that is given no rows
 a null text as an empty one, and passes columns that it does not know through unchanged.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import let, record
 from tallyhouse.llm import pii
 from tallyhouse.llm.bpe import Tokenizer
 from tallyhouse.llm.decontamination.leaks import drop_contaminated
-from tallyhouse.llm.frames import Workspace, stored
+from tallyhouse.llm.frames import Workspace, stored, with_fields
 from tallyhouse.llm.queries import quality_model
 from tallyhouse.llm.simhash.dedup import drop_near_duplicates
+from tallyhouse.llm.tasks import utf8
 from tallyhouse.operators.reshape import spread
 from tallyhouse.sources.parquet import ParquetStore
 
@@ -33,15 +35,28 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind and count `n_chars` anew. A null text stays null."""
-    masked = docs.withColumn("text", pii.masked("text", pii.personal_spans("text")))
-    return masked.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
+    """Replace personal data by its kind and count `n_chars` anew. Other rows stay as they are."""
+    size = F.col("n_chars") if "n_chars" in docs.columns else F.length("text")
+
+    def outcome(masked: Column) -> Column:
+        resized = F.when(masked != F.col("text"), F.length(masked)).otherwise(size)
+        return record(text=masked, n_chars=resized.cast("long"))
+
+    return with_fields(docs, let(pii.masked("text", pii.personal_spans("text")), outcome))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and `n_tokens`, and any columns of those names too."""
-    encoded = docs.withColumn("token_ids", Tokenizer(spark).encode("text")).drop("text")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Replace each text by its `token_ids`, `n_tokens` and whether decoding them is `lossless`.
+
+    Columns of these names are replaced too.
+    """
+    tokenizer = Tokenizer(spark)
+    return (
+        docs.withColumn("token_ids", tokenizer.encode("text"))
+        .withColumn("n_tokens", F.size("token_ids").cast("long"))
+        .withColumn("lossless", tokenizer.decode("token_ids") == utf8("text"))
+        .drop("text")
+    )
 
 
 STAGES = [
