@@ -95,9 +95,10 @@ class Vocabulary:
         self._tokens = {rank: token for token, rank in self._ids.items()}
         self._halves: dict[int, tuple[int, int]] = {}
         self._merges: dict[tuple[int, int], int] = {}
-        self._reachable = {chr(value): self._ids[chr(value)] for value in range(256)}
         for rank, token in sorted(self._tokens.items()):
-            self._find_halves(token, rank)
+            if len(token) > 1:
+                self._halves[rank] = halves = self._last_merge(token)
+                self._merges[halves] = rank
 
     def encode(self, text: str) -> np.ndarray:
         pieces = map(self._pieces.__getitem__, self._pattern.findall(text))
@@ -152,21 +153,20 @@ class Vocabulary:
                 return True
         return False
 
-    def _find_halves(self, token: str, rank: int) -> None:
-        """Record the one cut of `token` whose sides the earlier merges would leave apart."""
+    def _last_merge(self, token: str) -> tuple[int, int]:
+        """The one cut of `token` whose sides the merges so far make, and leave apart."""
         for cut in range(1, len(token)):
-            halves = self._reachable.get(token[:cut]), self._reachable.get(token[cut:])
-            if None not in halves and self._compatible(*halves):
-                self._halves[rank] = halves
-                self._merges[halves] = self._reachable[token] = rank
-                return
-        if len(token) > 1:
-            raise ValueError(f"Token {rank} is not the merge of two tokens that rank before it.")
+            sides = token[:cut], token[cut:]
+            if all(len(side) == 1 or self._ids.get(side) in self._halves for side in sides):
+                left, right = map(self._ids.get, sides)
+                if self._compatible(left, right):
+                    return left, right
+        raise ValueError(f"Token {self._ids[token]} is not the merge of two that rank before it.")
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
-        for token, rank in self._reachable.items():
+        for token, rank in self._ids.items():
             automaton.add_word(token, (rank, len(token) - 1))
         automaton.make_automaton()
         return automaton
@@ -179,7 +179,7 @@ class Vocabulary:
             prefixes = (token[:length] for length in range(len(token) - 1, 0, -1))
             return next((self._ids[part] for part in prefixes if part in self._ids), _NO_TOKEN)
 
-        return {rank: longest_prefix(token) for token, rank in self._reachable.items()}
+        return {rank: longest_prefix(token) for token, rank in self._ids.items()}
 
     @cached_property
     def _remembered_compatible(self):

@@ -34,7 +34,7 @@ COLUMNS = {
     queries.languages: "doc_id:bigint,held_out:boolean,lang_pred:string,score:double",
     queries.near_duplicates: "doc_id:bigint,fingerprint:string,component_id:bigint",
     corpus_pipeline.run: "doc_id:bigint,lang:string,source:string,n_chars:bigint,"
-    "token_ids:array<int>,n_tokens:bigint",
+    "token_ids:array<int>,n_tokens:bigint,lossless:boolean",
 }
 
 
@@ -152,7 +152,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, encode):
     found = sorted(corpus_pipeline.run(spark, str(tmp_path)).collect())
 
     kept = {n: texts[n].replace(address, "[EMAIL]") for n in [*range(3, 80, 2), 105]}
-    assert found == [(n, len(t), "kept", encode(t), len(encode(t))) for n, t in kept.items()]
+    assert found == [(n, len(t), "kept", encode(t), len(encode(t)), True) for n, t in kept.items()]
 
 
 def test_empty_tables_give_empty_results_with_the_usual_columns(spark, small_dir, tmp_path):
