@@ -3,7 +3,7 @@
 import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 from itertools import combinations
 from math import tanh
 
@@ -12,6 +12,8 @@ import numpy as np
 _HASH_BITS = 14
 DIMENSIONS = 1 << _HASH_BITS
 LONGEST_GRAM = 4
+# Bounds the working memory for a very long text.
+_GRAMS_AT_ONCE = 1 << 16
 
 _PENALTY, _TOLERANCE, _MOST_PASSES = 1.0, 0.05, 30
 _MIXER = np.uint32(0x9E3779B1)
@@ -31,13 +33,20 @@ def gram_vector(text: str) -> Vector | None:
     codes = codes[np.concatenate([[True], is_letter[1:] | is_letter[:-1]])]
     if len(codes) == 1:
         return None
-    grams = [codes * _MIXER]
-    for offset in range(1, LONGEST_GRAM):
-        grams.append((grams[-1][:-1] ^ codes[offset:]) * _MIXER)
-    buckets = np.concatenate(grams) >> np.uint32(32 - _HASH_BITS)
-    counts = np.bincount(buckets)
+    starts = range(0, len(codes), _GRAMS_AT_ONCE)
+    counts = reduce(np.add, (_gram_counts(codes[start:]) for start in starts))
     indices = (counts > 0).nonzero()[0]
-    return indices.astype(np.int32), np.sqrt(counts[indices] / len(buckets), dtype=np.float32)
+    counts = counts[indices]
+    return indices.astype(np.int32), np.sqrt(counts / counts.sum(), dtype=np.float32)
+
+
+def _gram_counts(codes: np.ndarray) -> np.ndarray:
+    """By bucket, the n-grams that start among the first `_GRAMS_AT_ONCE` codes."""
+    grams = [codes[:_GRAMS_AT_ONCE] * _MIXER]
+    for offset in range(1, LONGEST_GRAM):
+        following = codes[offset : offset + _GRAMS_AT_ONCE]
+        grams.append((grams[-1][: len(following)] ^ following) * _MIXER)
+    return np.bincount(np.concatenate(grams) >> np.uint32(32 - _HASH_BITS), minlength=DIMENSIONS)
 
 
 def separate(vectors: Sequence[Vector], signs: Sequence[int]) -> np.ndarray:
