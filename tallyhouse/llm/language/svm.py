@@ -1,6 +1,5 @@
 """One-versus-one linear support vector machines over hashed character n-grams."""
 
-import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
@@ -9,6 +8,8 @@ from math import tanh
 
 import numpy as np
 
+from tallyhouse.llm.arrays import code_points, lower_case_table
+
 _HASH_BITS = 14
 DIMENSIONS = 1 << _HASH_BITS
 LONGEST_GRAM = 4
@@ -28,7 +29,7 @@ def gram_vector(text: str) -> Vector | None:
 
     Letters are lowered, and every run of anything else stands for one space.
     """
-    codes = _letters().take(np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4"))
+    codes = _letters().take(code_points(f" {text} "))
     is_letter = codes != _SPACE
     codes = codes[np.concatenate([[True], is_letter[1:] | is_letter[:-1]])]
     if len(codes) == 1:
@@ -102,9 +103,4 @@ class Tournament:
 
 @cache
 def _letters() -> np.ndarray:
-    """For every code point, its lower case if it is a letter, and a space otherwise."""
-    every = np.arange(sys.maxunicode + 1, dtype="<u4")
-    codes = np.where(np.char.isalpha(every.view("<U1")), every, _SPACE)
-    capitals = np.flatnonzero(np.char.isupper(codes.view("<U1")))
-    codes[capitals] = [ord(chr(code).lower()[0]) for code in capitals.tolist()]
-    return codes
+    return lower_case_table(np.char.isalpha, _SPACE)

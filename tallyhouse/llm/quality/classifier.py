@@ -67,9 +67,8 @@ class QualityModel:
             ranked = vectors.select("vector.*", "label", F.xxhash64("doc", "vector").alias("rank"))
             table = ranked.toArrow().sort_by("rank").drop_columns("rank")
         examples = list(zip(*(values.to_numpy() for values in table.columns)))
-        return cls(
-            FactorisationMachine.fit(examples, features.DIMENSIONS, rank, seed), tuple(metadata)
-        )
+        machine = FactorisationMachine.fit(examples, features.DIMENSIONS, rank, seed)
+        return cls(machine, tuple(metadata))
 
     def score(self, docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
         """Every row with its `score`, the chance of label 1, and `predicted`: 1 from `threshold`.

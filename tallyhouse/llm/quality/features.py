@@ -7,6 +7,8 @@ from zlib import crc32
 
 import numpy as np
 
+from tallyhouse.llm.arrays import code_points
+
 WORD_BUCKETS = 1 << 14
 METADATA_BUCKETS = 1 << 10
 
@@ -37,7 +39,7 @@ def vector(text: str, metadata: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _structure(text: str, hashes: np.ndarray, counts: np.ndarray) -> list[float]:
-    kinds = np.bincount(_kinds().take(np.frombuffer(text.encode("utf-32-le"), "<u4")), minlength=7)
+    kinds = np.bincount(_kinds().take(code_points(text)), minlength=7)
     symbols, letters, capitals, digits, spaces, stops, pauses = kinds.tolist()
     lines = [line for line in map(str.strip, text.split("\n")) if line]
     characters, words, line_count = max(len(text), 1), max(len(hashes), 1), max(len(lines), 1)

@@ -43,9 +43,8 @@ def hamming_links(
         count = values.count()
         if not count:
             return values.select(F.col("value").alias("low"), F.col("value").alias("high")).limit(0)
-        plan = _plan(
-            values, count, distance, partitions or pigeonhole.partition_count(count, distance)
-        )
+        partitions = partitions or pigeonhole.partition_count(count, distance)
+        plan = _plan(values, count, distance, partitions)
         masks = [mask_of(partition) for partition in plan.partitions]
         index = values.withColumn("mask", F.explode(literal_array(masks, "bigint")))
         index = index.withColumn("key", F.col("value").bitwiseAND(F.col("mask")))
