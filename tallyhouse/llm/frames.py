@@ -9,16 +9,18 @@ from tallyhouse import scratch
 from tallyhouse.functions.columns import ColumnOrName, column
 from tallyhouse.session import configured
 
-# Corpus tables are large, and once they are stored the shuffles that made them are of no use.
-_SPARING_DISK = {
+_WHILE_STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
+    # Once rows are stored, the shuffles that made them are of no further use.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Joins skip their sorts once every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` now and read them back from a new table in the cluster's shared folder."""
-    with configured(rows.sparkSession, _SPARING_DISK):
+    with configured(rows.sparkSession, _WHILE_STORING):
         return scratch.stored(rows, purpose)
 
 
@@ -30,7 +32,7 @@ class Workspace(ExitStack):
     """
 
     def store(self, rows: DataFrame) -> DataFrame:
-        with configured(rows.sparkSession, _SPARING_DISK):
+        with configured(rows.sparkSession, _WHILE_STORING):
             return self.enter_context(scratch.snapshot(rows))
 
 

@@ -8,6 +8,8 @@ neighbouring suffixes that have not parted by then share a window.
 
 import numpy as np
 
+from tallyhouse.llm.arrays import spans
+
 # Symbols are bytes plus one, after which 0 ends the text. Seven of them fit in a sort key.
 _SYMBOL_BITS, _PACKED = 9, 7
 
@@ -82,8 +84,3 @@ def bounded_lcp(transform: np.ndarray, limit: int) -> np.ndarray:
         lows, highs = lows[fresh], highs[fresh]
         lcp[highs] = shared
     return lcp[:size]
-
-
-def spans(starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
-    """The integers of the given ranges, end to end."""
-    return np.repeat(starts - (np.cumsum(widths) - widths), widths) + np.arange(widths.sum())

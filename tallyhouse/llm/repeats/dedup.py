@@ -3,8 +3,8 @@
 Texts are cut into segments so that equal windows get equal anchors. A segment that is alone under
 its anchor can hold no repeat and goes no further. The others are shuffled by anchor, and each task
 indexes its share in small blocks. Two steps keep a passage that very many documents share out of
-any one task: identical segments are indexed once, and an anchor that still has too many is replaced
-by longer ones, at last by the window itself.
+any one task: identical texts and segments are indexed once, and an anchor that still has too many
+segments is replaced by longer ones, at last by the window itself.
 """
 
 from collections.abc import Iterator
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.columns import let
 from tallyhouse.llm.frames import Workspace, attach, identity, stored, unused_name, with_fields
 from tallyhouse.llm.repeats import segments
 from tallyhouse.llm.tasks import prepare_tasks, utf8
@@ -60,42 +61,62 @@ def _repeated_ranges(
     texts: DataFrame, window: int, largest_group: int, work: Workspace
 ) -> Iterator[DataFrame]:
     """Tables of `doc`, `start` and `end` that together cover just the bytes to remove."""
+    copies = work.store(_later_copies(texts.where(F.length("bytes") >= window), work))
+    yield copies
     anchor = max(1, window // 3)
-    found, to_index = _candidates(texts, window, anchor, work), []
+    found = _candidates(texts, texts.join(copies, "doc", "left_anti"), window, anchor, work)
+    to_index = []
     while True:
         firsts = work.store(_first_occurrences(found))
-        yield _later_copies(found, firsts)
+        # The index never sees a segment that has an identical one before it.
+        later = found.join(firsts, ["doc", "start"], "left_anti")
+        yield later.select("doc", "start", (F.col("start") + F.col("length")).alias("end"))
         groups = work.store(_shared_anchors(firsts))
-        sized = firsts.join(groups, "anchor").select("anchor", "doc", "start", "bytes", "members")
-        crowded = F.col("members") > largest_group
-        if anchor == window or groups.where(crowded).isEmpty():
-            to_index.append(sized)
+        crowded = (F.col("members") > largest_group) & F.lit(anchor < window)
+        to_index.append((firsts, groups.where(~crowded)))
+        if groups.where(crowded).isEmpty():
             break
-        sized = work.store(sized)
-        to_index.append(sized.where(~crowded))
+        crowd = firsts.join(work.store(groups.where(crowded)), "anchor", "left_semi")
         anchor = window - (window - anchor) // 4
-        crowd = sized.where(crowded).repartition("doc", "start")
-        found = work.store(_cut(crowd, window, anchor, with_bytes=True))
-    shards = reduce(DataFrame.union, to_index).drop("members").repartition("anchor")
-    yield shards.sortWithinPartitions("anchor", "doc", "start").mapInArrow(
-        lambda batches: segments.later_windows(batches, window),
-        _with_doc(texts, "start int, end int"),
+        found = work.store(_cut(crowd.repartition("doc", "start"), window, anchor, with_bytes=True))
+    chosen = (firsts.join(groups, "anchor", "left_semi") for firsts, groups in to_index)
+    shards = reduce(DataFrame.union, chosen).drop("periodic").repartition("anchor")
+    yield work.store(
+        shards.sortWithinPartitions("anchor", "doc", "start").mapInArrow(
+            lambda batches: segments.later_windows(batches, window),
+            _with_doc(texts, "start int, end int"),
+        )
     )
 
 
-def _candidates(texts: DataFrame, window: int, anchor: int, work: Workspace) -> DataFrame:
-    """The segments that may hold a repeat, chosen by their anchors and then given their bytes."""
+def _later_copies(texts: DataFrame, work: Workspace) -> DataFrame:
+    """The whole range of each text that an earlier document has too."""
+    digest, end = F.unhex(F.sha2("bytes", 256)).alias("digest"), F.length("bytes").alias("end")
+    digests = work.store(texts.select(digest, "doc", "start", end))
+    groups = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("rows"))
+    paired = digests.join(work.store(groups.where(F.col("rows") > 1)), "digest")
+    return paired.where(F.col("doc") > F.col("first")).select("doc", "start", "end").distinct()
+
+
+def _candidates(
+    texts: DataFrame, searched: DataFrame, window: int, anchor: int, work: Workspace
+) -> DataFrame:
+    """The segments of `searched` that may hold a repeat, chosen by anchor and then given bytes."""
     with Workspace() as brief:
-        every = brief.store(_cut(texts, window, anchor, with_bytes=False))
+        every = brief.store(_cut(searched, window, anchor, with_bytes=False))
         shared = every.join(brief.store(_shared_anchors(every)), "anchor", "left_semi")
         places = F.collect_set(F.struct("start", "length", "anchor", "periodic"))
         wanted = work.store(shared.groupBy("doc").agg(places.alias("places")))
 
-    def filled(place: Column) -> Column:
-        return place.withField("bytes", F.substring("bytes", place["start"] + 1, place["length"]))
+    def filled(data: Column) -> Column:
+        def with_bytes(place: Column) -> Column:
+            return place.withField("bytes", F.substring(data, place["start"] + 1, place["length"]))
+
+        return F.transform("places", with_bytes)
 
-    joined = texts.join(wanted, "doc")
-    return work.store(joined.select("doc", F.inline(F.transform("places", filled))))
+    # Bound by `let`, the text is not copied out of its row again for every segment.
+    cut_out = F.inline(let(F.col("bytes"), filled))
+    return work.store(texts.join(wanted, "doc").select("doc", cut_out))
 
 
 def _cut(texts: DataFrame, window: int, anchor: int, with_bytes: bool) -> DataFrame:
@@ -115,20 +136,9 @@ def _shared_anchors(found: DataFrame) -> DataFrame:
 
 
 def _first_occurrences(found: DataFrame) -> DataFrame:
-    """Each distinct segment at its first place in the corpus, with its number of `copies`."""
-    distinct = found.groupBy("anchor", "periodic", "bytes").agg(
-        F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("copies")
-    )
-    return distinct.select("anchor", "periodic", "bytes", "first.doc", "first.start", "copies")
-
-
-def _later_copies(found: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The segments that the index never sees because an identical one stands before them."""
-    digest = F.unhex(F.sha2("bytes", 256)).alias("digest")
-    place, end = F.struct("doc", "start"), F.col("start") + F.col("length")
-    originals = firsts.where(F.col("copies") > 1).select(digest, place.alias("first"))
-    copies = found.select(digest, "doc", "start", end.alias("end")).join(originals, "digest")
-    return copies.where(place > F.col("first")).select("doc", "start", "end")
+    """Each distinct segment at its first place in the corpus."""
+    segment, first = ["anchor", "periodic", "bytes"], F.min(F.struct("doc", "start")).alias("first")
+    return found.groupBy(*segment).agg(first).select(*segment, "first.*")
 
 
 def _with_doc(texts: DataFrame, fields: str) -> StructType:

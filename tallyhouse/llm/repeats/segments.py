@@ -11,7 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhouse.llm.repeats.bwt import spans, window_classes
+from tallyhouse.llm.arrays import spans
+from tallyhouse.llm.repeats.bwt import window_classes
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -19,7 +20,7 @@ Batches = Iterable[pa.RecordBatch]
 _MOST_WINDOWS = 512
 # Sizes at which the working arrays stay near the processor's cache.
 _HASHED_AT_ONCE = 1 << 15
-_INDEXED_AT_ONCE = 1 << 18
+_INDEXED_AT_ONCE = 1 << 17
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
