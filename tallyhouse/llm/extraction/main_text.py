@@ -21,6 +21,8 @@ MAX_TRAINING_PAGES = 2_000
 MAX_TRAINING_BLOCKS = 500
 SAMPLE_PAGES = 200
 NEW_LAYOUTS = 1_000
+# How much of a sampled page's text is lent to the new layouts.
+_FILLER_CHARACTERS = 8_000
 
 
 @dataclass(frozen=True)
@@ -51,10 +53,10 @@ class Extractor:
             F.col("main_text"),
         )
         sample = _sample(pages.dropna(), max_pages)
-        table = sample.select("hash", chain.alias("chain")).dropna().toArrow().sort_by("hash")
+        found = sample.select("hash", chain.alias("chain")).toArrow().sort_by("hash")["chain"]
         chains = [
             Chain([list(map(sys.intern, names.split("\n"))) for names in features], ties, labels)
-            for features, ties, labels in (row.as_py().values() for row in table["chain"])
+            for features, ties, labels in (row.as_py().values() for row in found.drop_null())
         ]
         return cls(ChainField.fit(chains, TIES))
 
@@ -84,18 +86,15 @@ def self_labelled(
     of all of them also fill about `new_layouts` pages of other designs.
     """
     sample = _sample(pages.select(column(html).alias("html")).dropna(), sample_pages)
-    sample = stored(sample.withColumn("text", per_text(_visible_text, "string", "html")), "pages")
+    sample = stored(sample.withColumn("text", per_text(_filler, "string", "html")), "pages")
     sample = sample.where(F.col("text") != "")
-    obvious = sample.select(
-        "html", per_text(_obvious_main_text, "string", "html").alias("main_text")
-    )
+    own_label = per_text(_obvious_main_text, "string", "html").alias("main_text")
     turns = F.sequence(F.lit(0), F.lit(ceil(new_layouts / max(sample.count(), 1))))
     seeded = sample.select("text", "hash", F.explode(F.array_remove(turns, 0)).alias("turn"))
-    page = per_text(
-        in_new_layout, "html string, main_text string", "text", F.xxhash64("hash", "turn")
-    )
-    composed = seeded.select(page.alias("page")).select("page.*")
-    return stored(obvious.union(composed), "labelled-pages").dropna()
+    seed = F.xxhash64("hash", "turn")
+    page = per_text(in_new_layout, "html string, main_text string", "text", seed).alias("page")
+    composed = seeded.select(page).select("page.*")
+    return stored(sample.select("html", own_label).union(composed), "labelled-pages").dropna()
 
 
 def _sample(rows: DataFrame, count: int) -> DataFrame:
@@ -105,8 +104,8 @@ def _sample(rows: DataFrame, count: int) -> DataFrame:
     return hashed.where(F.col("hash") <= F.lit(highest.first()[0])).distinct()
 
 
-def _visible_text(html: str) -> str:
-    return " ".join(block.text for block in parse_page(html).blocks)
+def _filler(html: str) -> str:
+    return " ".join(block.text for block in parse_page(html).blocks)[:_FILLER_CHARACTERS].strip()
 
 
 def _obvious_main_text(html: str) -> str | None:
