@@ -1,25 +1,23 @@
-"""The index of one block of benchmark items, and its search through a text."""
+"""The index of one block of benchmark items, and its search through texts."""
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import repeat
+from itertools import pairwise
 from math import ceil, log
 
 import numpy as np
+import pyarrow.compute as pc
 
+from tallyhouse.llm.arrays import spans
 from tallyhouse.llm.decontamination.embedding import UNKNOWN, Walks, allowed_edits
+from tallyhouse.llm.decontamination.words import Words
 
 # The embedding loses its grip as edits add up, so longer items are indexed in equal parts. One of
 # them has no more than its share of the edits, and it is the whole item that is then verified.
 LONGEST_WINDOW = 80
 # Parts whose sizes lie within this ratio share their walks.
 _SIZE_RATIO = 1.25
-_WINDOWS_AT_ONCE = 1024
-
-# Kana and Han characters are a word each; other words are runs of letters and digits.
-_UNSPACED = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
-_WORD = re.compile(f"[^\\W_{_UNSPACED}]+|[{_UNSPACED}]")
+_WINDOWS_AT_ONCE = 256
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -31,54 +29,60 @@ class ItemIndex:
         self, items: Sequence[tuple[object, str]], edit_rate: float, recall: float, seed: int
     ):
         self._edit_rate = edit_rate
-        self._numbers: dict[str, int] = {}
+        words = Words.of([text for _, text in items])
+        self._vocabulary = words.spellings.unique()
         self._items: list[tuple[object, list[int]]] = []
-        by_size = defaultdict(list)
-        for item_id, text in items:
-            if words := _WORD.findall(_folded(text)):
-                symbols = [self._numbers.setdefault(w, len(self._numbers) + 1) for w in words]
-                for part in np.array_split(symbols, ceil(len(symbols) / LONGEST_WINDOW)):
+        symbols, by_size = self._symbols(words), defaultdict(list)
+        for (item_id, _), (first, last) in zip(items, pairwise(words.firsts)):
+            if first < last:
+                item = symbols[first:last]
+                for part in np.array_split(item, ceil(len(item) / LONGEST_WINDOW)):
                     by_size[int(log(len(part), _SIZE_RATIO))].append((len(self._items), part))
-                self._items.append((item_id, symbols))
+                self._items.append((item_id, item.tolist()))
         random = np.random.default_rng(seed)
         self._tables = [
             _Tables(by_size[size], edit_rate, recall, random) for size in sorted(by_size)
         ]
         # For the hash of each pair of adjacent words, a bit for each size that has such a pair.
-        self._pair_bits = min(sum(len(symbols) for _, symbols in self._items).bit_length() + 6, 23)
+        self._pair_bits = min(len(symbols).bit_length() + 5, 23)
         self._pair_sizes = np.zeros(1 << self._pair_bits, np.uint32)
         for bit, size in enumerate(sorted(by_size)):
             for _, part in by_size[size]:
                 self._pair_sizes[self._pair_slots(part)] |= 1 << bit
 
-    def search(self, text: str) -> list[tuple]:
-        """For each item found: its id, the edit distance, its words and the span in the text."""
-        folded = _folded(text)
-        numbers = list(map(self._numbers.get, _WORD.findall(folded), repeat(UNKNOWN)))
-        matches, places = [], None
-        for index, starts in sorted(self._candidates(np.array(numbers, np.int64)).items()):
+    def search(self, texts: Sequence[str]) -> list[list[tuple]]:
+        """For each text and item in it: its id, the edit distance, its words and the span."""
+        words, matches = Words.of(texts), [[] for _ in texts]
+        symbols = self._symbols(words)
+        for (text, index), starts in sorted(self._candidates(symbols, words.firsts).items()):
             item_id, item = self._items[index]
             allowed = allowed_edits(len(item), self._edit_rate)
-            regions = _regions(sorted(starts), len(item) + 2 * allowed)
-            distance, end = min(closest_end(item, numbers, *region) for region in regions)
+            first, last = words.firsts[text : text + 2].tolist()
+            regions = _regions(sorted(starts), len(item) + 2 * allowed, first, last)
+            distance, end = min(closest_end(item, symbols, *region) for region in regions)
             if distance <= allowed:
-                before = numbers[max(end - len(item) - allowed, 0) : end]
+                before = symbols[max(end - len(item) - allowed, first) : end]
                 _, length = closest_end(item[::-1], before[::-1], 0, len(before))
-                places = places or [word.span() for word in _WORD.finditer(folded)]
-                span = places[end - length][0], places[end - 1][1]
-                matches.append((item_id, distance, len(item), *span))
+                span = words.span(text, end - length, end)
+                matches[text].append((item_id, distance, len(item), *span))
         return matches
 
-    def _candidates(self, symbols: np.ndarray) -> dict[int, list[int]]:
-        """For each item that some window collides with, the starts of those windows."""
+    def _symbols(self, words: Words) -> np.ndarray:
+        numbers = pc.add(pc.index_in(words.spellings, self._vocabulary), 1)
+        return numbers.fill_null(UNKNOWN).to_numpy().astype(np.int64, copy=False)
+
+    def _candidates(self, symbols: np.ndarray, firsts: np.ndarray) -> dict[tuple, list[int]]:
+        """For each text and item that some window of it collides with, those windows' starts."""
         sizes = self._pair_sizes[self._pair_slots(symbols)]
         known = sizes.nonzero()[0]
         sizes, found = sizes[known], defaultdict(list)
         for bit, tables in enumerate(self._tables):
-            starts = tables.possible_starts(known[sizes & (1 << bit) != 0], len(symbols))
-            for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-                for item, start in tables.collisions(symbols, starts[first:][:_WINDOWS_AT_ONCE]):
-                    found[item].append(start)
+            possible = tables.possible_starts(known[sizes & (1 << bit) != 0], len(symbols))
+            for done in range(0, len(possible), _WINDOWS_AT_ONCE):
+                items, starts = tables.collisions(symbols, possible[done:][:_WINDOWS_AT_ONCE])
+                texts = firsts.searchsorted(starts, "right") - 1
+                for text, item, start in zip(texts.tolist(), items.tolist(), starts.tolist()):
+                    found[text, item].append(start)
         return found
 
     def _pair_slots(self, symbols: np.ndarray) -> np.ndarray:
@@ -115,24 +119,24 @@ class _Tables:
         latest = pairs[: len(pairs) - needed + 1]
         earliest = pairs[needed - 1 :] + (2 - self._reach)
         dense = earliest <= latest
-        if not dense.any():
-            return ()
-        opened = np.bincount(np.maximum(earliest[dense], 0), minlength=words)
-        return np.cumsum(opened - np.bincount(latest[dense] + 1, minlength=words)).nonzero()[0]
-
-    def collisions(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
-        nearby = symbols[starts[0] : starts[-1] + self._reach]
-        keys = self._walks.keys(nearby, starts - starts[0])[0].ravel()
+        # Both ends rise, so each stretch need only begin where the one before it stopped.
+        stops = latest[dense] + 1
+        begins = np.maximum(earliest[dense], np.append(0, stops)[:-1])
+        return spans(begins, stops - begins)
+
+    def collisions(self, symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The item and the start of each pair of an item and a window that share a key."""
+        windows = symbols.take(starts[:, None] + np.arange(self._reach), mode="clip")
+        keys = self._walks.keys(windows.ravel(), np.arange(len(starts)) * self._reach)[0].ravel()
         lows = self._keys.searchsorted(keys)
         hits = np.flatnonzero(self._keys.take(lows, mode="clip") == keys)
         counts = self._keys.searchsorted(keys[hits], "right") - lows[hits]
-        entries = np.repeat(lows[hits] - counts.cumsum() + counts, counts) + np.arange(counts.sum())
-        windows = np.repeat(hits % len(starts), counts)
-        pairs = np.unique(self._owners[entries].astype(np.int64) * len(starts) + windows)
-        return zip((pairs // len(starts)).tolist(), starts[pairs % len(starts)].tolist())
+        items = self._owners[spans(lows[hits], counts)].astype(np.int64)
+        pairs = np.unique(items * len(starts) + np.repeat(hits % len(starts), counts))
+        return pairs // len(starts), starts[pairs % len(starts)]
 
 
-def closest_end(item: list[int], text: list[int], first: int, last: int) -> tuple[int, int]:
+def closest_end(item: list[int], text: np.ndarray, first: int, last: int) -> tuple[int, int]:
     """The least edit distance from `item` to any stretch of `text[first:last]`, and where it ends.
 
     This is Myers' bit-vector algorithm (1999), with a column of the table held in one integer.
@@ -142,7 +146,7 @@ def closest_end(item: list[int], text: list[int], first: int, last: int) -> tupl
         places[symbol] |= 1 << place
     every, top = (1 << len(item)) - 1, 1 << (len(item) - 1)
     up, down, distance, best = every, 0, len(item), (len(item), first)
-    for end, symbol in enumerate(text[first:last], first + 1):
+    for end, symbol in enumerate(text[first:last].tolist(), first + 1):
         equal = places.get(symbol, 0)
         level = ((equal & up) + up) ^ up | equal | down
         rises, falls = down | ~(level | up), up & level
@@ -156,17 +160,10 @@ def closest_end(item: list[int], text: list[int], first: int, last: int) -> tupl
     return best
 
 
-def _regions(starts: list[int], margin: int) -> Iterator[tuple[int, int]]:
-    """The stretches within `margin` words of the sorted `starts`, merged where they overlap."""
-    first = last = starts[0]
-    for start in starts:
-        if start - last > 2 * margin:
-            yield max(first - margin, 0), last + margin
-            first = start
-        last = start
-    yield max(first - margin, 0), last + margin
-
-
-def _folded(text: str) -> str:
-    """In lower case and of the same length, whatever stands around a letter."""
-    return text.replace("İ", "i").lower().replace("ς", "σ")
+def _regions(starts: list[int], margin: int, low: int, high: int) -> Iterator[tuple[int, int]]:
+    """The stretches between `low` and `high` within `margin` of the sorted `starts`, merged."""
+    first = starts[0]
+    for start, following in pairwise([*starts, float("inf")]):
+        if following - start > 2 * margin:
+            yield max(first - margin, low), min(start + margin, high)
+            first = following

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import column
 from tallyhouse.llm.decontamination.index import ItemIndex
 from tallyhouse.llm.frames import Workspace, attach, identity, stored, unused_name
-from tallyhouse.llm.tasks import per_text
+from tallyhouse.llm.tasks import per_batch
 
 EDIT_RATE = 0.2
 TARGET_RECALL = 0.99
@@ -58,7 +58,7 @@ def mark_leaks(
         return docs.sparkSession.sparkContext.broadcast(ItemIndex(rows, edit_rate, recall, seed))
 
     def matches(index: Broadcast) -> Column:
-        return per_text(lambda text: index.value.search(text), f"array<{match}>", text)
+        return per_batch(lambda texts: index.value.search(texts), f"array<{match}>", text)
 
     if blocks == 1:
         return docs.withColumn(output, F.sort_array(matches(indexed(0))))

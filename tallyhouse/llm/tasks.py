@@ -44,7 +44,14 @@ def prepare_tasks(spark: SparkSession) -> None:
 def per_text(
     function: Callable[..., object], result_type: str, text: ColumnOrName, *others: Column
 ) -> Column:
-    """What `function` makes of each whole text and the row's `others`, over Arrow batches.
+    """What `function` makes of each whole text and the row's `others`; see `per_batch`."""
+    return per_batch(lambda *columns: list(map(function, *columns)), result_type, text, *others)
+
+
+def per_batch(
+    function: Callable[..., list], result_type: str, text: ColumnOrName, *others: Column
+) -> Column:
+    """What `function` makes of the lists of whole texts and of `others` in each Arrow batch.
 
     A null text is passed as an empty one, and bytes that are not UTF-8 as U+FFFD.
     """
@@ -55,8 +62,8 @@ def per_text(
     @F.arrow_udf(spark_type)
     def apply(*columns: pa.Array) -> pa.Array:
         texts, *rest = (values.to_pylist() for values in columns)
-        decoded = (data.decode(errors="replace") for data in texts)
-        return pa.array(list(map(function, decoded, *rest)), arrow_type)
+        decoded = [data.decode(errors="replace") for data in texts]
+        return pa.array(function(decoded, *rest), arrow_type)
 
     return apply(utf8(text), *others)
 

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -37,7 +38,8 @@ TEXTS = {
     st.lists(st.integers(0, 3), min_size=1, max_size=70), st.lists(st.integers(0, 4), max_size=90)
 )
 def test_the_bit_vector_distance_is_exact(item, words):
-    assert closest_end(item, words, 0, len(words))[0] == edit_distance(item, words, anywhere=True)
+    distance, _ = closest_end(item, np.array(words), 0, len(words))
+    assert distance == edit_distance(item, words, anywhere=True)
 
 
 def test_recall_at_the_most_edits_allowed_and_no_false_match():
@@ -54,7 +56,7 @@ def test_recall_at_the_most_edits_allowed_and_no_false_match():
             place = chance.randrange(len(copy))
             copy[place : place + 1] = chance.choice([[], ["x"], ["x", copy[place]]])
         text = " ".join([*invented_words(-trial - 99, 30), *copy, "the", "end"])
-        matches = index.search(text)
+        [matches] = index.search([text])
         found.append([match[0] for match in matches] == [number])
         for item_id, distance, words, start, end in matches:
             assert distance == edit_distance(items[item_id], text[start:end].split())
@@ -66,7 +68,12 @@ def test_recall_at_the_most_edits_allowed_and_no_false_match():
 def test_a_verbatim_copy_of_any_size_is_always_found(size):
     item = " ".join(invented_words(size, size))
     index = ItemIndex([("q", item)], EDIT_RATE, recall=0.01, seed=size)
-    assert index.search(f"x {item}") == [("q", 0, size, 2, 2 + len(item))]
+    assert index.search(["", f"x {item}"]) == [[], [("q", 0, size, 2, 2 + len(item))]]
+
+
+def test_a_match_never_spans_two_texts():
+    index = ItemIndex([(1, QUESTION)], EDIT_RATE, TARGET_RECALL, seed=0)
+    assert index.search([QUESTION[:42], QUESTION[42:]]) == [[], []]
 
 
 @pytest.mark.parametrize("block_characters", [10_000, 200])
