@@ -9,30 +9,34 @@ once, which makes the time linear in the length of the text.
 
 import base64
 import os
-from collections.abc import Iterable, Mapping
-from functools import cached_property, lru_cache
-from itertools import chain
+from array import array
+from collections.abc import Callable, Mapping, Sized
+from functools import cached_property
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, column
-from tallyhouse.llm.tasks import per_text, prepare_tasks
+from tallyhouse.llm.tasks import prepare_tasks
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # The pieces that are encoded apart: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# What one Python worker remembers: some tens of megabytes in all.
-_REMEMBERED_PAIRS = 1 << 17
-_REMEMBERED_PIECES = 1 << 18
-_LONGEST_REMEMBERED_PIECE = 32
+# The first bytes in UTF-8 of all white space characters, and of some others.
+_MAY_START_WHITE_SPACE = [*range(ord(" ") + 1), 0xC2, 0xE1, 0xE2, 0xE3]
 
+# What each of a Python worker's three memos may hold: some tens of megabytes.
+_REMEMBERED_KEYS = 1 << 19
+_LONGEST_REMEMBERED_KEY = 32
+
+_ID_BYTES = 4
 _NO_TOKEN = -1
 
 
@@ -53,7 +57,12 @@ class Tokenizer:
     def encode(self, text: ColumnOrName) -> Column:
         """The token ids of each whole text, without special tokens; none if it is null or empty."""
         vocabulary = self._vocabulary
-        return per_text(lambda text: vocabulary.value.encode(text), "array<int>", text)
+
+        @F.arrow_udf("array<int>")
+        def encode(texts: pa.Array) -> pa.Array:
+            return vocabulary.value.encode(texts)
+
+        return encode(F.make_valid_utf8(column(text)))
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The bytes that each array of ids stands for.
@@ -64,10 +73,9 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def decode(arrays: pa.Array) -> pa.Array:
-            rows = arrays.to_numpy(zero_copy_only=False)
-            return pa.array([vocabulary.value.decode(row.tolist()) for row in rows], pa.binary())
+            return vocabulary.value.decode(arrays)
 
-        return decode(F.coalesce(column(ids), F.array().cast("array<int>")))
+        return decode(column(ids))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -93,6 +101,7 @@ class Vocabulary:
         self._pattern = regex.compile(pattern)
         self._ids = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self._tokens = {rank: token for token, rank in self._ids.items()}
+        self._longest = max(map(len, self._ids))
         self._halves: dict[int, tuple[int, int]] = {}
         self._merges: dict[tuple[int, int], int] = {}
         for rank, token in sorted(self._tokens.items()):
@@ -100,39 +109,48 @@ class Vocabulary:
                 self._halves[rank] = halves = self._last_merge(token)
                 self._merges[halves] = rank
 
-    def encode(self, text: str) -> np.ndarray:
-        pieces = map(self._pieces.__getitem__, self._pattern.findall(text))
-        return np.fromiter(chain.from_iterable(pieces), np.int32)
-
-    def decode(self, ids: Iterable[int]) -> bytes | None:
-        try:
-            return "".join(map(self._tokens.__getitem__, ids)).encode("latin-1")
-        except KeyError:
-            return None
-
-    def encode_piece(self, piece: str) -> tuple[int, ...]:
-        """The tokens of one match of the split pattern."""
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. A word that recurs among the texts is looked at only once."""
+        # Cutting at spaces, and taking a word for a known piece, is right for this pattern only.
+        by_words = self._pattern.pattern == SPLIT_PATTERN
+        words, firsts = _cut_into_words(texts.fill_null(""), by_words)
+        coded, pieces, split = words.dictionary_encode(), self._pieces, self._pattern.findall
+        packed = [
+            by_words and pieces.get(word) or b"".join([pieces[piece] for piece in split(word)])
+            for word in coded.dictionary.to_numpy(zero_copy_only=False)
+        ]
+        ends = np.cumsum([0, *map(len, packed)]) // _ID_BYTES
+        distinct = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32))
+        per_word = distinct.take(coded.indices)
+        return pa.ListArray.from_arrays(per_word.offsets.take(firsts), per_word.values)
+
+    def decode(self, arrays: pa.ListArray) -> pa.BinaryArray:
+        unknown = len(self._spellings) - 1
+        ids = arrays.values.fill_null(unknown).to_numpy()
+        tokens = self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        return pc.binary_join(pa.ListArray.from_arrays(arrays.offsets, tokens), b"")
+
+    def _encode_piece(self, piece: str) -> bytes:
+        """The ids of one match of the split pattern, packed."""
         data = piece.encode().decode("latin-1")
-        if data in self._ids:
-            return (self._ids[data],)
-        longest = [_NO_TOKEN] * (len(data) + 1)
-        for last, (token, reach) in self._automaton.iter(data):
-            longest[last - reach] = token
-        spelling, shorter, compatible = self._tokens, self._shorter, self._remembered_compatible
-        dead_ends, chosen, position, token = set(), [], 0, longest[0]
-        while position < len(data):
-            if token == _NO_TOKEN:
-                dead_ends.add(position)
-                position -= len(spelling[chosen[-1]])
-                token = shorter[chosen.pop()]
-                continue
-            end = position + len(spelling[token])
-            if end in dead_ends or chosen and not compatible(chosen[-1], token):
-                token = shorter[token]
+        reach, matches, compatible = self._automaton.longest_prefix, self._matches, self._pairs
+        chosen, untried, dead_ends = [], [], set()
+        position, size, previous, options = 0, len(data), _NO_TOKEN, None
+        while position < size:
+            if options is None:
+                ahead = data[position : position + self._longest]
+                options = iter(matches[ahead[: reach(ahead)]])
+            for token, length in options:
+                if compatible[previous, token] and position + length not in dead_ends:
+                    chosen.append(token)
+                    untried.append((position, previous, options))
+                    position, previous, options = position + length, token, None
+                    break
             else:
-                chosen.append(token)
-                position, token = end, longest[end]
-        return tuple(chosen)
+                dead_ends.add(position)
+                chosen.pop()
+                position, previous, options = untried.pop()
+        return array("i", chosen).tobytes()
 
     def _compatible(self, left: int, right: int) -> bool:
         """Whether merging the bytes of two adjacent tokens gives back just those two.
@@ -165,41 +183,62 @@ class Vocabulary:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for token, rank in self._ids.items():
-            automaton.add_word(token, (rank, len(token) - 1))
-        automaton.make_automaton()
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for token in self._ids:
+            automaton.add_word(token)
         return automaton
 
     @cached_property
-    def _shorter(self) -> dict[int, int]:
-        """For each token, the longest other token that it begins with."""
+    def _matches(self) -> "_Memo":
+        """For each path through the automaton, the tokens along it, longest first, with lengths."""
 
-        def longest_prefix(token: str) -> int:
-            prefixes = (token[:length] for length in range(len(token) - 1, 0, -1))
-            return next((self._ids[part] for part in prefixes if part in self._ids), _NO_TOKEN)
+        def along(path: str) -> tuple[tuple[int, int], ...]:
+            prefixes = (path[:length] for length in range(len(path), 0, -1))
+            return tuple((self._ids[part], len(part)) for part in prefixes if part in self._ids)
 
-        return {rank: longest_prefix(token) for token, rank in self._ids.items()}
+        return _Memo(along)
 
     @cached_property
-    def _remembered_compatible(self):
-        return lru_cache(_REMEMBERED_PAIRS)(self._compatible)
+    def _pairs(self) -> "_Memo":
+        return _Memo(lambda pair: self._compatible(*pair))
 
     @cached_property
-    def _pieces(self) -> "_PieceCache":
-        return _PieceCache(self)
+    def _pieces(self) -> "_Memo":
+        return _Memo(self._encode_piece)
+
+    @cached_property
+    def _spellings(self) -> pa.BinaryArray:
+        """The bytes of each id, and a last null for any other."""
+        tokens = map(self._tokens.get, range(max(self._tokens) + 2))
+        return pa.array([None if token is None else token.encode("latin-1") for token in tokens])
 
 
-class _PieceCache(dict):
-    """The tokens of short pieces that were seen lately. It starts afresh when it is full."""
+class _Memo(dict):
+    """The results of a function for short keys seen lately. It starts afresh when it is full."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
+    def __init__(self, function: Callable):
+        self._function = function
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        tokens = self._vocabulary.encode_piece(piece)
-        if len(self) >= _REMEMBERED_PIECES:
+    def __missing__(self, key: Sized) -> object:
+        result = self._function(key)
+        if len(self) >= _REMEMBERED_KEYS:
             self.clear()
-        if len(piece) <= _LONGEST_REMEMBERED_PIECE:
-            self[piece] = tokens
-        return tokens
+        if len(key) <= _LONGEST_REMEMBERED_KEY:
+            self[key] = result
+        return result
+
+
+def _cut_into_words(texts: pa.Array, at_spaces: bool) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before each space that surely opens a piece, and where each text's words begin.
+
+    That is so wherever the next character is no white space. Nothing is copied.
+    """
+    texts = texts.cast(pa.large_string())
+    _, offsets, content = texts.buffers()
+    borders = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    data = np.frombuffer(content, np.uint8)[borders[0] : borders[-1] if at_spaces else 0]
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    opening = spaces[~np.isin(data[spaces + 1], _MAY_START_WHITE_SPACE)]
+    cuts = np.sort(np.concatenate([borders, borders[0] + opening]), kind="stable")
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+    return words, cuts.searchsorted(borders)

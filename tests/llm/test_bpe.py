@@ -2,6 +2,7 @@ import base64
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -11,6 +12,8 @@ from tallyhouse.llm.bpe import DEFAULT_RANKS, SPLIT_PATTERN, Tokenizer, Vocabula
 from tests.helpers import listed, table
 from tests.llm.corpus import documents, prose
 
+ANY_TEXT = st.text(st.characters(exclude_categories=["Cs", "Cn"]))
+SPACES = st.text("a \n\xa0\u2003\u3000")
 BYTES = {bytes([value]): value for value in range(256)}
 
 
@@ -21,6 +24,10 @@ def plain_encoder(ranks):
     return encoding.encode_ordinary
 
 
+def encoded(vocabulary, *texts):
+    return vocabulary.encode(pa.array(["sliced off", *texts])[1:]).to_pylist()
+
+
 @pytest.fixture(scope="module", params=[DEFAULT_RANKS, "byte_bpe_multi_50k.tiktoken"])
 def encoders(request):
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], request.param))
@@ -28,25 +35,25 @@ def encoders(request):
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("aeinst '0.=\n\x1c\x85é😀"))
+@given(ANY_TEXT | SPACES | st.text("aeinst '0.=\n\x1c\x85é😀"))
 def test_any_text_is_encoded_as_by_merging_and_decodes_to_itself(encoders, text):
     vocabulary, expected = encoders
-    ids = vocabulary.encode(text).tolist()
-    assert ids == expected(text)
-    assert vocabulary.decode(ids) == text.encode()
+    texts = [text, "", f" {text}", text[::-1], text]
+    ids = encoded(vocabulary, *texts)
+    assert ids == list(map(expected, texts))
+    assert vocabulary.decode(pa.array(ids)).to_pylist() == list(map(str.encode, texts))
 
 
 @pytest.mark.parametrize("letters", ["a", "ab", "etaoinshr", "01", "-=", "日本語の"])
 def test_long_pieces_that_need_backtracking(encoders, letters):
     vocabulary, expected = encoders
     piece = "".join(random.Random(0).choices(letters, k=10_001))
-    assert vocabulary.encode(piece).tolist() == expected(piece)
+    assert encoded(vocabulary, piece) == [expected(piece)]
 
 
 def test_the_longest_match_gives_way_to_an_earlier_merge():
     vocabulary = Vocabulary(BYTES | {b"bc": 256, b"ab": 257, b"aa": 258})
-    assert vocabulary.encode("abc").tolist() == [ord("a"), 256]
-    assert vocabulary.encode("aaa").tolist() == [258, ord("a")]
+    assert encoded(vocabulary, "abc", "aaa") == [[ord("a"), 256], [258, ord("a")]]
 
 
 @pytest.mark.parametrize("ranks", [{b"a": 0}, BYTES | {b"abc": 256}])
@@ -62,9 +69,9 @@ def test_columns_of_odd_texts_and_odd_ids(spark, tmp_path):
     tokenizer = Tokenizer(spark, str(tmp_path / "ranks"))
     texts = [None, "", "<|endoftext|>\0", "ba ba", "ba ba", prose(0, 60_000)]
 
-    encoded = documents(texts).orderBy("doc_id").select(tokenizer.encode("text").alias("ids"))
+    ids = documents(texts).orderBy("doc_id").select(tokenizer.encode("text").alias("ids"))
 
-    assert listed(encoded.select("ids", tokenizer.decode("ids"))) == [
+    assert listed(ids.select("ids", tokenizer.decode("ids"))) == [
         (plain_encoder(ranks)(text or ""), (text or "").encode()) for text in texts
     ]
     odd_ids = table("ids array<int>", [(None,), ([97, None],), ([999],), ([257],)]).coalesce(1)
