@@ -62,7 +62,9 @@ class Tokenizer:
         def encode(texts: pa.Array) -> pa.Array:
             return vocabulary.value.encode(texts)
 
-        return encode(F.make_valid_utf8(column(text)))
+        # Spark would fuse a bare function with each Python function that reads the ids, and so
+        # encode the text again for every one of them.
+        return F.coalesce(encode(F.make_valid_utf8(column(text))), F.array())
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The bytes that each array of ids stands for.

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm.bpe import DEFAULT_RANKS, SPLIT_PATTERN, Tokenizer, Vocabulary, read_ranks
-from tests.helpers import listed, table
+from tests.helpers import listed, plan_of, table
 from tests.llm.corpus import documents, prose
 
 ANY_TEXT = st.text(st.characters(exclude_categories=["Cs", "Cn"]))
@@ -74,6 +74,7 @@ def test_columns_of_odd_texts_and_odd_ids(spark, tmp_path):
     assert listed(ids.select("ids", tokenizer.decode("ids"))) == [
         (plain_encoder(ranks)(text or ""), (text or "").encode()) for text in texts
     ]
+    assert plan_of(ids.select("ids", tokenizer.decode("ids"))).count("encode(") == 1
     odd_ids = table("ids array<int>", [(None,), ([97, None],), ([999],), ([257],)]).coalesce(1)
     assert listed(odd_ids.select(tokenizer.decode("ids"))) == [(b"",), (None,), (None,), (b" ba",)]
     assert documents([]).select(tokenizer.encode("text")).collect() == []
