@@ -5,10 +5,11 @@ raise or lower their score. Everything happens within a row, so there is no shuf
 patterns are possessive, so long runs of digits or letters cost linear time and no stack.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from operator import add
+from itertools import groupby, starmap
+from operator import add, attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,7 @@ _OTHER_NUMBERS = "order|invoice|serial|tracking|isbn|sku|part|version|bestellung
 _TELEPHONE = "(?:tele)?phone|tel|call|mobile|cell|fax|telefon|téléphone|tél|teléfono|móvil"
 
 # The first five kinds are reported whatever their context. The others need supporting words.
+# Most patterns look behind only after their first character, which is where a search usually fails.
 RECOGNISERS = (
     Recogniser(
         kind="email",
@@ -60,7 +62,7 @@ RECOGNISERS = (
     ),
     Recogniser(
         kind="ip",
-        pattern=r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+        pattern=r"[0-9](?<![0-9].)[0-9]*+(?:\.[0-9]++){3}",
         is_valid=validators.is_ipv4,
         prior=0.7,
         support="ip|address|host|client|login|adresse|dirección",
@@ -84,7 +86,7 @@ RECOGNISERS = (
     ),
     Recogniser(
         kind="iban",
-        pattern=r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}"
+        pattern=r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}"
         r"(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: (?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3})?)"
         r"(?![A-Za-z0-9])",
         is_valid=validators.is_iban,
@@ -94,7 +96,7 @@ RECOGNISERS = (
     ),
     Recogniser(
         kind="ssn",
-        pattern=r"(?<![0-9-])[0-9]{3}([ -])[0-9]{2}\1[0-9]{4}(?!-?[0-9])",
+        pattern=r"[0-9](?<![0-9-].)[0-9]{2}([ -])[0-9]{2}\1[0-9]{4}(?!-?[0-9])",
         is_valid=validators.is_social_security_number,
         prior=0.4,
         support="ssn|social security|taxpayer",
@@ -102,7 +104,7 @@ RECOGNISERS = (
     ),
     Recogniser(
         kind="nhs_number",
-        pattern=r"(?<![0-9+-])[0-9]{3}([ -]?)[0-9]{3}\1[0-9]{4}(?!-?[0-9])",
+        pattern=r"[0-9](?<![0-9+-].)[0-9]{2}([ -]?)[0-9]{3}\1[0-9]{4}(?!-?[0-9])",
         is_valid=validators.is_nhs_number,
         prior=0.3,
         support="nhs|patient",
@@ -143,7 +145,11 @@ def personal_spans(
 
         return let(F.when(F.size(spans) > 0, _widened(text)), in_context)
 
-    proposals = F.array_compact(F.array(*(_proposal(column(text), each) for each in recognisers)))
+    def proposed(clue: str, alike: Iterable[Recogniser]) -> Column:
+        found = F.array(*(_proposal(column(text), recogniser) for recogniser in alike))
+        return F.when(column(text).rlike(clue), F.array_compact(found)).otherwise(F.array())
+
+    proposals = F.concat(*starmap(proposed, groupby(recognisers, attrgetter("clue"))))
     confirmed = F.filter(F.flatten(F.transform(proposals, _placed)), is_confirmed)
     return F.filter(let(confirmed, scored), lambda span: span["score"] >= threshold)
 
@@ -200,8 +206,7 @@ def _proposal(text: Column, recogniser: Recogniser) -> Column:
         gaps = F.slice(F.split(text, recogniser.pattern), 1, F.size(matches))
         return F.when(F.size(matches) > 0, record(kind=recogniser.kind, matches=matches, gaps=gaps))
 
-    matches = F.regexp_extract_all(text, F.lit(recogniser.pattern), 0)
-    return F.when(text.rlike(recogniser.clue), let(matches, with_gaps))
+    return let(F.regexp_extract_all(text, F.lit(recogniser.pattern), 0), with_gaps)
 
 
 def _placed(proposal: Column) -> Column:
