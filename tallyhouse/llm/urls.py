@@ -82,7 +82,8 @@ def judge_urls(
         urls = work.store(pages.select(page_url.alias("url")).distinct())
         named = urls.withColumn("node", _name("url"))
         nodes = named.select("node").union(components.select("node"))
-        own = work.store(_longest_rules(nodes, rules))
+        # URLs compress so well that Spark would take this table for small and broadcast it.
+        own = work.store(_longest_rules(nodes, rules)).hint("merge")
         by_precedence = F.struct("own.allows", "own.length", "own.rule")
         shared = components.join(own, "node").groupBy("component")
         shared = work.store(shared.agg(F.max(by_precedence).alias("shared")))
