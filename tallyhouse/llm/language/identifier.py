@@ -116,9 +116,7 @@ def _family(language: str, families: Mapping[str, str]) -> str:
 def _sample_vectors(labelled: DataFrame, count: int, work: Workspace) -> DataFrame:
     """`lang`, `place`, `indices` and `values`. The choice is made on hashes of the texts alone."""
     hashed = labelled.withColumn("hash", F.xxhash64("text"))
-    picked = work.store(top_per_group(hashed.drop("text").distinct(), ["lang"], ["hash"], count))
-    if picked.where(F.col(PLACE) == 1).count() > MAX_LANGUAGES:
-        raise ValueError(f"There are over {MAX_LANGUAGES} languages.")
+    picked = work.store(_lowest_hashes(work.store(hashed.drop("text").distinct()), count))
     vectors = per_text(
         _with_excerpt, "array<struct<indices: array<int>, values: array<float>>>", "text"
     )
@@ -126,6 +124,20 @@ def _sample_vectors(labelled: DataFrame, count: int, work: Workspace) -> DataFra
     return texts.select("lang", PLACE, F.inline(vectors))
 
 
+def _lowest_hashes(hashes: DataFrame, count: int) -> DataFrame:
+    """The `count` lowest of each language, with their `place`.
+
+    Hashes are spread evenly, so all but about twice that many are ruled out before they are sorted.
+    """
+    sizes = dict(hashes.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"There are over {MAX_LANGUAGES} languages.")
+    bounds = [((2 * count + 100) / size - 0.5) * 2**64 for size in sizes.values()]
+    bound = F.map_from_arrays(literal_array(sizes, "string"), literal_array(bounds, "double"))
+    low = hashes.where(F.col("hash") <= bound[F.col("lang")])
+    return top_per_group(low, ["lang"], ["hash"], count)
+
+
 def _with_excerpt(text: str) -> list[Vector]:
     excerpt = text[len(text) // 2 :].split(maxsplit=_EXCERPT_WORDS + 1)[1 : _EXCERPT_WORDS + 1]
     return [vector for vector in map(gram_vector, (text, " ".join(excerpt))) if vector]
