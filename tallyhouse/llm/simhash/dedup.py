@@ -68,8 +68,10 @@ def drop_near_duplicates(
     with Workspace() as work:
         members = _members(docs, doc_id, text, shingle_words, max_distance, work)
         keepers = stored(members.groupBy("group").agg(F.min("doc").alias(key)), "simhash")
-    # Repeated rows collapse before the one shuffle that the texts take, which the join reuses.
-    distinct = docs.withColumn(key, identity(doc_id, text)).dropDuplicates([key])
+    # Repeated rows collapse before the one shuffle that the texts take. The join reuses it only if
+    # the key has exactly the stored type, down to which fields may be null.
+    doc = identity(doc_id, text).cast(keepers.schema[key].dataType)
+    distinct = docs.withColumn(key, doc).dropDuplicates([key])
     return distinct.join(keepers, key, "left_semi").select(*map(column, docs.columns))
 
 

@@ -7,7 +7,7 @@ import pytest
 from tallyhouse.llm.simhash import pigeonhole
 from tallyhouse.llm.simhash.dedup import drop_near_duplicates, near_duplicate_groups, simhash
 from tallyhouse.llm.simhash.hamming import hamming_links
-from tests.helpers import applied, bag, listed, table
+from tests.helpers import applied, bag, listed, plan_of, settings, table
 from tests.llm import brute_force
 from tests.llm.corpus import DOCS, assert_clashes_survive, prose, with_clashes
 
@@ -76,6 +76,9 @@ def test_every_row_gets_the_smallest_id_of_its_group():
 
 
 def test_exactly_one_row_of_each_group_stays():
-    kept = drop_near_duplicates(with_clashes(table(DOCS, ROWS))).collect()
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = drop_near_duplicates(with_clashes(table(DOCS, ROWS)).checkpoint())
+        assert plan_of(result).count("Exchange") == 2
+        kept = result.collect()
     assert bag([row[:2] for row in kept]) == bag([ROWS[index] for index in (1, 3, 5, 7, 8)])
     assert_clashes_survive(kept)
