@@ -66,6 +66,22 @@ class Tokenizer:
         # encode the text again for every one of them.
         return F.coalesce(encode(F.make_valid_utf8(column(text))), F.array())
 
+    def encode_checked(self, text: ColumnOrName) -> Column:
+        """A struct of the `token_ids`, `n_tokens` and whether decoding them is `lossless`.
+
+        It needs one Python worker for each task, where `encode` and `decode` together need two.
+        """
+        vocabulary = self._vocabulary
+
+        @F.arrow_udf("token_ids array<int>, n_tokens bigint, lossless boolean")
+        def round_trip(texts: pa.Array) -> pa.Array:
+            ids = vocabulary.value.encode(texts)
+            same = pc.equal(vocabulary.value.decode(ids), texts.fill_null("").cast(pa.binary()))
+            fields = ids, ids.value_lengths().cast(pa.int64()), same
+            return pa.StructArray.from_arrays(fields, ["token_ids", "n_tokens", "lossless"])
+
+        return round_trip(F.make_valid_utf8(column(text)))
+
     def decode(self, ids: ColumnOrName) -> Column:
         """The bytes that each array of ids stands for.
 
