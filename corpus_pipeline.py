@@ -14,7 +14,6 @@ from tallyhouse.llm.decontamination.leaks import drop_contaminated
 from tallyhouse.llm.frames import Workspace, stored, with_fields
 from tallyhouse.llm.queries import quality_model
 from tallyhouse.llm.simhash.dedup import drop_near_duplicates
-from tallyhouse.llm.tasks import utf8
 from tallyhouse.operators.reshape import spread
 from tallyhouse.sources.parquet import ParquetStore
 
@@ -50,13 +49,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Columns of these names are replaced too.
     """
-    tokenizer = Tokenizer(spark)
-    return (
-        docs.withColumn("token_ids", tokenizer.encode("text"))
-        .withColumn("n_tokens", F.size("token_ids").cast("long"))
-        .withColumn("lossless", tokenizer.decode("token_ids") == utf8("text"))
-        .drop("text")
-    )
+    return with_fields(docs, Tokenizer(spark).encode_checked("text")).drop("text")
 
 
 STAGES = [
