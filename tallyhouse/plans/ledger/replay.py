@@ -94,15 +94,18 @@ def advance_balances(
 
     A known account's balance joins its operations as an `open` without a time, which sorts first.
     """
-    touched = operations.select("account_id").distinct()
-    brought_forward = balances.join(touched, "account_id", "left_semi").select(
+    openings = balances.select(
         "account_id",
         F.lit(OPEN).alias("kind"),
         F.col("balance").alias("amount"),
         "accepted_count",
         "refused_count",
     )
-    combined = operations.unionByName(checkpoint(brought_forward), allowMissingColumns=True)
+    # Stored, the accounts have a known size. If they are few, Spark then discards all other
+    # accounts' rows as it scans them, ahead of any shuffle that makes `balances`.
+    with snapshot(operations.select("account_id").distinct()) as touched:
+        brought_forward = checkpoint(openings.join(touched, "account_id", "left_semi"))
+    combined = operations.unionByName(brought_forward, allowMissingColumns=True)
 
     def tally(name: str, counts: Column) -> Column:
         return F.sum(F.coalesce(name, counts.cast("bigint"))).alias(name)

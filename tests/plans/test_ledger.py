@@ -1,7 +1,11 @@
+from unittest import mock
+
 from tallyhouse.operators.guarded_balance import Division
-from tallyhouse.plans.ledger.replay import monthly_balances, replay, statement
+from tallyhouse.plans.ledger.replay import advance_balances, monthly_balances, replay, statement
 from tallyhouse.schemas import ACCOUNT_OPERATIONS
-from tests.helpers import MANY_PARTITIONS, bag, listed, settings, table
+from tallyhouse.scratch import checkpoint
+from tallyhouse.streaming.balances import balances_table
+from tests.helpers import MANY_PARTITIONS, bag, listed, plan_of, settings, table
 
 
 def account(*operations):
@@ -40,3 +44,19 @@ def test_dividing_the_busy_accounts_changes_no_report(spark, awkward_dir):
         whole, divided = replay(operations), replay(operations, division=Division(7, 3, 10))
         for report in (statement, monthly_balances):
             assert bag(report(divided)) == bag(report(whole))
+
+
+def test_a_small_batch_shuffles_only_the_balances_of_its_own_accounts(spark, store):
+    balances, plans = balances_table(store), []
+    balances.upsert(0, lambda _: table(balances.schema, [(n, 10, 1, 0) for n in range(100)]))
+    # Like a batch from a message broker, this one has no size that Spark could plan by.
+    batch = spark.createDataFrame(account(("withdraw", 4)).rdd, ACCOUNT_OPERATIONS)
+
+    def noting_plan(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    with mock.patch("tallyhouse.plans.ledger.replay.checkpoint", noting_plan):
+        assert listed(advance_balances(balances.read(), batch)) == [(1, 6, 2, 0)]
+    [plan] = plans
+    assert plan.index("Exchange hashpartitioning(account_id") < plan.index("LeftSemi")
