@@ -16,16 +16,19 @@ from tallyhouse.llm.simhash import dedup as near_copies
 from tallyhouse.sources.store import Store
 
 
-def extract_text(
-    pages: DataFrame, target: Store, table: str, *, labelled: DataFrame | None = None
-) -> None:
-    """Replace the html of PAGES by their main text.
+def learn_extraction(pages: DataFrame, model: str) -> None:
+    """Learn to tell the main text of PAGES from the rest of their html, into the file MODEL.
 
-    --labelled names a table of html and main_text to learn from; otherwise the pages label a sample
-    of themselves.
+    If PAGES have no column main_text to learn from, a sample of them labels itself.
     """
-    extractor = Extractor.fit(self_labelled(pages) if labelled is None else labelled)
-    target.replace(table, pages.withColumn("text", extractor.extract("html")).drop("html"))
+    labelled = pages if "main_text" in pages.columns else self_labelled(pages)
+    Extractor.fit(labelled).save(pages.sparkSession, model)
+
+
+def extract_text(pages: DataFrame, model: str, target: Store, table: str) -> None:
+    """Replace the html of PAGES by their main text, with a MODEL from learn-extraction."""
+    text = Extractor.load(target.spark, model).extract("html")
+    target.replace(table, pages.withColumn("text", text).drop("html"))
 
 
 def judge_urls(
@@ -46,23 +49,34 @@ def judge_urls(
     target.replace(table, urls.judge_urls(pages.drop("html"), rules, aliases))
 
 
-def identify_language(docs: DataFrame, labelled: DataFrame, target: Store, table: str) -> None:
-    """Add the language of each text of DOCS, as learned from the table LABELLED (text, lang)."""
-    target.replace(table, LanguageModel.fit(labelled).identify(docs))
+def learn_languages(labelled: DataFrame, model: str) -> None:
+    """Learn the languages of the table LABELLED (text, lang), into the file MODEL."""
+    LanguageModel.fit(labelled).save(labelled.sparkSession, model)
+
+
+def identify_language(docs: DataFrame, model: str, target: Store, table: str) -> None:
+    """Add the language of each text of DOCS, with a MODEL from learn-languages."""
+    target.replace(table, LanguageModel.load(target.spark, model).identify(docs))
+
+
+def learn_quality(
+    docs: DataFrame, labels: DataFrame, model: str, *, metadata: Sequence[str] = ()
+) -> None:
+    """Learn the quality of DOCS from the table LABELS (doc_id, quality), into the file MODEL."""
+    classifier.QualityModel.fit(docs, labels, metadata=metadata).save(docs.sparkSession, model)
 
 
 def score_quality(
     docs: DataFrame,
-    labels: DataFrame,
+    model: str,
     target: Store,
     table: str,
     *,
-    metadata: Sequence[str] = (),
     threshold: float = classifier.THRESHOLD,
 ) -> None:
-    """Add the quality of each text of DOCS, as learned from the table LABELS (doc_id, quality)."""
-    model = classifier.QualityModel.fit(docs, labels, metadata=metadata)
-    target.replace(table, model.score(docs, threshold=threshold))
+    """Add the quality of each text of DOCS, with a MODEL from learn-quality."""
+    learned = classifier.QualityModel.load(target.spark, model)
+    target.replace(table, learned.score(docs, threshold=threshold))
 
 
 def drop_near_duplicates(
@@ -118,9 +132,12 @@ def tokenize(docs: DataFrame, target: Store, table: str, *, ranks_file: str | No
 
 
 COMMANDS = (
+    learn_extraction,
     extract_text,
     judge_urls,
+    learn_languages,
     identify_language,
+    learn_quality,
     score_quality,
     drop_near_duplicates,
     remove_repeats,
@@ -132,5 +149,5 @@ COMMANDS = (
 
 
 def main(words: Sequence[str] | None = None) -> None:
-    about = "Prepare a text corpus for training. Each command writes TABLE in the store TARGET."
+    about = "Prepare a training corpus. Each command writes a MODEL file or a TABLE in TARGET."
     run_command(build_parser("python -m tallyhouse.llm", about, COMMANDS), words)

@@ -1,10 +1,12 @@
 """Training the extractor on labelled pages, and applying it to a crawl in one scan."""
 
 import sys
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from difflib import SequenceMatcher
 from math import ceil
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tallyhouse.llm.extraction.crf import Chain, ChainField
 from tallyhouse.llm.extraction.features import TIES, describe, settings_of
 from tallyhouse.llm.extraction.layouts import in_new_layout
 from tallyhouse.llm.frames import stored
+from tallyhouse.llm.models import Model
 from tallyhouse.llm.tasks import per_text
 
 SEPARATOR = "\n\n"
@@ -26,7 +29,7 @@ _FILLER_CHARACTERS = 8_000
 
 
 @dataclass(frozen=True)
-class Extractor:
+class Extractor(Model):
     """Labels each leaf block of a page as main text or not."""
 
     field: ChainField
@@ -73,6 +76,13 @@ class Extractor:
         labels = self.field.decode(*describe(page))
         return SEPARATOR.join(block.text for block, is_main in zip(page.blocks, labels) if is_main)
 
+    def _contents(self) -> tuple[dict, Sequence[np.ndarray]]:
+        return asdict(self.field), ()
+
+    @classmethod
+    def _restored(cls, description: dict, arrays: Sequence[np.ndarray]) -> "Extractor":
+        return cls(ChainField(**description))
+
 
 def self_labelled(
     pages: DataFrame,

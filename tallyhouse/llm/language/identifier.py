@@ -6,10 +6,11 @@ its own.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import column, literal_array
 from tallyhouse.llm.frames import Workspace, with_fields
 from tallyhouse.llm.language.svm import Tournament, Vector, gram_vector, separate
+from tallyhouse.llm.models import Model
 from tallyhouse.llm.tasks import per_text
 from tallyhouse.operators.ranking import PLACE, top_per_group
 
@@ -49,7 +51,7 @@ _TOP = ""
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageModel(Model):
     """A tournament among the families, and one among the languages of each family."""
 
     tournaments: Mapping[str, Tournament]
@@ -105,6 +107,15 @@ class LanguageModel:
         language, score = self.tournaments[family].winner(vector)
         return language, family_score * score
 
+    def _contents(self) -> tuple[dict, Sequence[np.ndarray]]:
+        arrays = [part for each in self.tournaments.values() for part in (each.pairs, each.weights)]
+        return {name: each.classes for name, each in self.tournaments.items()}, arrays
+
+    @classmethod
+    def _restored(cls, description: dict, arrays: Sequence[np.ndarray]) -> "LanguageModel":
+        tournaments = map(Tournament, description.values(), arrays[::2], arrays[1::2])
+        return cls(dict(zip(description, tournaments)))
+
 
 def _family(language: str, families: Mapping[str, str]) -> str:
     code = language.lower().replace("_", "-").split("-")[0]

@@ -1,14 +1,16 @@
 """Learning document quality from a sample of labelled rows, and scoring a corpus in one scan."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallyhouse.functions.columns import column
 from tallyhouse.llm.frames import Workspace, identity, unused_name
+from tallyhouse.llm.models import Model
 from tallyhouse.llm.quality import features
 from tallyhouse.llm.quality.factorisation import FactorisationMachine
 from tallyhouse.llm.tasks import per_text
@@ -19,7 +21,7 @@ RANK = 8
 
 
 @dataclass(frozen=True)
-class QualityModel:
+class QualityModel(Model):
     """A factorisation machine of about a megabyte, and the metadata columns that it reads."""
 
     machine: FactorisationMachine
@@ -96,6 +98,13 @@ class QualityModel:
 
         return per_text(chance, "double", text, _metadata_hashes(docs, self.metadata))
 
+    def _contents(self) -> tuple[dict, Sequence[np.ndarray]]:
+        return {"metadata": self.metadata}, astuple(self.machine)
+
+    @classmethod
+    def _restored(cls, description: dict, arrays: Sequence[np.ndarray]) -> "QualityModel":
+        return cls(FactorisationMachine(*arrays), tuple(description["metadata"]))
+
 
 def _metadata_hashes(docs: DataFrame, names: Sequence[str]) -> Column:
     def coarse(name: str) -> Column:

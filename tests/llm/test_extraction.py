@@ -123,3 +123,8 @@ def test_hand_labels_can_ask_for_another_part_of_the_page():
         table("html string, main_text string", [*labelled, (None, ""), ("x", None)])
     )
     assert extractor.main_text(f"{STORY}<aside>A note.</aside>") == "A note."
+
+
+def test_a_saved_extractor_is_the_same_extractor(spark, extractor, tmp_path):
+    extractor.save(spark, str(tmp_path / "extraction.npz"))
+    assert Extractor.load(spark, str(tmp_path / "extraction.npz")) == extractor

@@ -69,3 +69,9 @@ def test_the_model_does_not_depend_on_the_layout(training, model):
 def test_a_single_language_is_always_the_answer():
     docs = table(LABELLED, [("text", "en")])
     assert listed(LanguageModel.fit(docs).identify(docs)) == [("text", "en", "en", 1)]
+
+
+def test_a_saved_model_predicts_alike(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "languages.npz"))
+    loaded = LanguageModel.load(spark, str(tmp_path / "languages.npz"))
+    assert all(loaded.predict(text) == model.predict(text) for text, _ in samples([100, 101]))

@@ -1,4 +1,5 @@
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -83,3 +84,13 @@ def test_without_labels_everything_is_accepted():
     docs = documents(["any text"])
     untaught = QualityModel.fit(docs, table(LABELS, []))
     assert listed(untaught.score(docs)) == [(0, "any text", 0.5, 1)]
+
+
+def test_a_saved_model_scores_alike_and_is_refused_once_outdated(spark, model, tmp_path):
+    path, docs = str(tmp_path / "quality.npz"), documents([text_of(300), text_of(301), None])
+    saved = QualityModel(model.machine, ("doc_id",))
+    saved.save(spark, path)
+
+    assert bag(QualityModel.load(spark, path).score(docs)) == bag(saved.score(docs))
+    with mock.patch.object(QualityModel, "VERSION", 0), pytest.raises(ValueError, match="version"):
+        QualityModel.load(spark, path)
