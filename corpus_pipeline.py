@@ -7,6 +7,7 @@ a null text as an empty one, and passes columns that it does not know through un
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.cli.main import build_parser, run_command
 from tallyhouse.functions.columns import let, record
 from tallyhouse.llm import pii
 from tallyhouse.llm.bpe import Tokenizer
@@ -14,6 +15,7 @@ from tallyhouse.llm.decontamination.leaks import drop_contaminated
 from tallyhouse.llm.frames import Workspace, stored, with_fields
 from tallyhouse.llm.queries import quality_model
 from tallyhouse.llm.simhash.dedup import drop_near_duplicates
+from tallyhouse.llm.stages import bring_up_to_date
 from tallyhouse.operators.reshape import spread
 from tallyhouse.sources.parquet import ParquetStore
 
@@ -59,6 +61,7 @@ STAGES = [
     ("personal_data", mask_personal_data),
     ("tokens", encode_tokens),
 ]
+SIDE_TABLES = {"quality": ["labels"], "decontamination": ["benchmark"]}
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -69,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = work.store(stage(spark, docs, sf_dir))
         return stored(last_stage(spark, docs, sf_dir), f"corpus-{last_name}")
+
+
+def prepare(source: ParquetStore, target: ParquetStore) -> None:
+    """Take the documents of SOURCE through all stages, keeping a table of each in TARGET.
+
+    Run again, it goes on after a stop and repeats only the stages whose inputs have changed. The
+    table stage_report counts the rows that each stage was given and kept.
+    """
+    target.replace("stage_report", bring_up_to_date(STAGES, source, target, SIDE_TABLES))
+
+
+if __name__ == "__main__":
+    run_command(build_parser("corpus_pipeline.py", __doc__, [prepare]), None)
